@@ -1,0 +1,31 @@
+import pytest
+
+from martwright.models import queries
+from martwright.plain_sql import plain_sql
+from tests.support import assert_matches_sql
+
+STATEMENTS = {
+    queries.stg_orders: "stg_orders",
+    queries.stg_order_items: "stg_order_items",
+    queries.stg_order_payments: "stg_order_payments",
+    queries.stg_reviews: "stg_reviews",
+    queries.stg_customers: "stg_customers",
+    queries.stg_products: "stg_products",
+    queries.stg_sellers: "stg_sellers",
+    queries.stg_category_translation: "stg_category_translation",
+    queries.stg_geolocation: "stg_geolocation",
+    queries.order_payment_totals: "order_payment_totals",
+    queries.order_review_scores: "order_review_scores",
+    queries.order_enriched: "order_enriched",
+    queries.daily_sales: "daily_sales",
+    queries.seller_performance: "seller_performance",
+    queries.state_sales: "state_sales",
+    queries.publish_partitioned_enriched: "monthly_partition_totals",
+    queries.enriched_with_geolocation: "enriched_with_geolocation",
+    queries.multi_source_daily_sales: "multi_source_daily_sales",
+}
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_matches_plain_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), plain_sql(STATEMENTS[query]), data_dir)
