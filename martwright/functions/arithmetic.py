@@ -1,10 +1,10 @@
 """Ratios, exact money arithmetic and statistics that give null where they are undefined."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(38, 9)"
-# One digit short of a total, which leaves Spark room to subtract without dropping a place.
+# One digit short of a total, which leaves Spark room to add without dropping a place.
 _MONEY_OPERAND = "decimal(37, 9)"
 
 
@@ -17,6 +17,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
+def exact_sum(amount: Column | str, other: Column | str) -> Column:
+    """`amount` plus `other` with all nine places."""
+    return _column(amount).cast(_MONEY_OPERAND) + _column(other).cast(_MONEY_OPERAND)
+
+
 def exact_difference(amount: Column | str, other: Column | str) -> Column:
     """`amount` minus `other` with all nine places."""
     return _column(amount).cast(_MONEY_OPERAND) - _column(other).cast(_MONEY_OPERAND)
@@ -42,17 +47,26 @@ def settled(mean: Column | str) -> Column:
     return F.round(mean, 9)
 
 
-def correlation(x: str, y: str) -> Column:
-    """Aggregate: the Pearson correlation of two filled columns, null if either is constant."""
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
+def correlation(x: str, y: str, window: WindowSpec | None = None) -> Column:
+    """The Pearson correlation of two columns per group or over `window`.
+
+    It is null if either is constant. The columns must be null in the same rows.
+    """
+    spread = _over(F.stddev_pop(x), window) * _over(F.stddev_pop(y), window)
+    pearson = F.try_divide(_over(F.covar_pop(x, y), window), spread)
+    defined = _varies(x, window) & _varies(y, window)
+    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
 
 
 def slope(x: str, y: str) -> Column:
-    """Aggregate: the least-squares change in `y` per unit of `x`, null if `x` is constant."""
-    return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+    """The least-squares change in `y` per unit of `x` in a group, null if `x` is constant."""
+    return F.when(_varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+
+
+def _varies(column: str, window: WindowSpec | None = None) -> Column:
+    """Whether the values differ by more than floating-point noise."""
+    return settled(_over(F.max(column), window) - _over(F.min(column), window)) > 0
 
 
-def varies(column: str) -> Column:
-    """Aggregate: whether the values differ by more than floating-point noise."""
-    return settled(F.max(column) - F.min(column)) > 0
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)

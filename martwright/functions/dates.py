@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, independent of the session's time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
 def utc_date(timestamp: str) -> Column:
     """The UTC date of a timestamp column."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")

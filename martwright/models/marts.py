@@ -16,6 +16,7 @@ from martwright.models.measures import (
     Measure,
     aggregates,
 )
+from martwright.operators.frames import stack, with_absent_columns
 
 
 def with_calendar(orders: DataFrame) -> DataFrame:
@@ -76,3 +77,31 @@ STATE_SALES = Mart(
 )
 
 MARTS = (DAILY_SALES, SELLER_PERFORMANCE, STATE_SALES)
+
+OVERVIEW_SCHEMA = (
+    "mart string, group_key string, seller_state string, total_orders bigint, "
+    "revenue decimal(38, 9), avg_review_score double, avg_delivery_days double"
+)
+
+
+def overview(daily: DataFrame, sellers: DataFrame, states: DataFrame) -> DataFrame:
+    """The three marts stacked into one table, with the measures that they have in common."""
+
+    def common(mart: Mart, rows: DataFrame, revenue: str) -> DataFrame:
+        return with_absent_columns(rows, {"seller_state": "string"}).selectExpr(
+            f"'{mart.name}' AS mart",
+            f"string({mart.keys[0]}) AS group_key",
+            "seller_state",
+            "total_orders",
+            f"{revenue} AS revenue",
+            "avg_review_score",
+            "avg_delivery_days",
+        )
+
+    return stack(
+        [
+            common(DAILY_SALES, daily, "gross_merchandise_value"),
+            common(SELLER_PERFORMANCE, sellers, "total_item_revenue"),
+            common(STATE_SALES, states, "gross_merchandise_value"),
+        ]
+    )

@@ -6,21 +6,17 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 
 from martwright import schema
-from martwright.functions.conversions import Kind, lenient_sql, strict_sql
+from martwright.functions.conversions import lenient_sql, strict_sql
 from martwright.schema import RawTable
 
 
 def select_list(table: RawTable) -> list[str]:
-    """The SQL expressions that make up the staging model of `table`.
-
-    A value that does not convert fails the job. Geocoded coordinates are the exception: they are
-    noisy by nature, and become null.
-    """
-    return [
-        f"{(lenient_sql if kind is Kind.REAL else strict_sql)(column, kind)}"
-        f" AS {table.renames.get(column, column)}"
-        for column, kind in table.columns.items()
-    ]
+    """The SQL expressions that make up the staging model of `table`."""
+    expressions = []
+    for column, kind in table.columns.items():
+        convert = strict_sql if column in table.strict_columns else lenient_sql
+        expressions.append(f"{convert(column, kind)} AS {table.renames.get(column, column)}")
+    return expressions
 
 
 def stage(raw: DataFrame, table: RawTable, *extra: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Small conveniences for making, combining and sizing DataFrames."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked
 
 
+def with_absent_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add, as nulls of the given type, those of the named columns that `rows` lacks."""
+    absent = {name: kind for name, kind in types.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of metadata as a DataFrame that needs no Python workers to be evaluated."""
     struct = StructType.fromDDL(schema)

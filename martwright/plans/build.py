@@ -90,6 +90,11 @@ def build_models(warehouse: Warehouse, layouts: Mapping[str, Layout] | None = No
     return store_report(warehouse, outcomes)
 
 
+def built_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables that a build writes."""
+    return [warehouse.intermediate(ORDER_ENRICHED), *(warehouse.mart(mart.name) for mart in MARTS)]
+
+
 def build_staging(warehouse: Warehouse) -> list[Outcome]:
     """Define the staging views and run their tests."""
 

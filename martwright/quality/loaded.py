@@ -1,0 +1,43 @@
+"""What arrived in the raw layer, read back from the tables themselves."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martwright.functions.conversions import quoted
+from martwright.operators.frames import literal_rows, stack
+from martwright.plans.ingest import LAST_DROP_NOTE
+from martwright.quality.profile import measure_columns
+from martwright.storage.warehouse import Layer, Warehouse
+
+_TABLE_AUDIT_SCHEMA = (
+    "table_name string, last_drop string, row_count bigint, column_names string, null_values bigint"
+)
+
+
+def audit_columns(warehouse: Warehouse) -> DataFrame:
+    """Rows, nulls and characters per raw column: control totals to compare with the sender's."""
+    tables = {name: table.read() for name, table in warehouse.contents(Layer.RAW).items()}
+    return measure_columns(
+        tables,
+        row_count="count(*)",
+        null_count="count_if({value} IS NULL)",
+        total_chars="coalesce(sum(length({value})), 0)",
+    )
+
+
+def audit_tables(warehouse: Warehouse) -> DataFrame:
+    """Per raw table, the drop that last wrote it, its columns, and its rows and nulls."""
+    audits = [literal_rows(warehouse.spark, [], _TABLE_AUDIT_SCHEMA)]
+    for name, table in warehouse.contents(Layer.RAW).items():
+        rows = table.read()
+        nulls = " + ".join(f"count_if({quoted(column)} IS NULL)" for column in rows.columns)
+        audits.append(
+            rows.agg(
+                F.lit(name).alias("table_name"),
+                F.lit(table.note(LAST_DROP_NOTE)).alias("last_drop"),
+                F.count("*").alias("row_count"),
+                F.lit(",".join(sorted(rows.columns))).alias("column_names"),
+                F.expr(nulls).alias("null_values"),
+            )
+        )
+    return stack(audits)

@@ -23,8 +23,12 @@ class RawTable:
         return ", ".join(f"{column} string" for column in self.columns)
 
     @property
-    def converted_columns(self) -> dict[str, Kind]:
-        return {column: kind for column, kind in self.columns.items() if kind is not TEXT}
+    def strict_columns(self) -> dict[str, Kind]:
+        """The columns in which staging refuses a value that does not convert.
+
+        Geocoded coordinates are not among them: they are noisy by nature, and become null.
+        """
+        return {name: kind for name, kind in self.columns.items() if kind not in (TEXT, REAL)}
 
     @property
     def typed_key(self) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.conversions import quoted
-from martwright.operators.frames import stack
+from martwright.operators.frames import literal_rows, stack
 from martwright.sources.csv_records import FIELD, ends_inside_quotes, join_lines
 from martwright.storage.files import FileSystem, literal_path
 from martwright.storage.scratch import Scratch
@@ -112,6 +112,8 @@ def read_records(spark: SparkSession, headers: Sequence[Header], scratch: Scratc
     `source` is the file's index in `headers`, and `fields` are still quoted: see `value_sql`.
     A first pass finds the files in which every line is a record. Those need no shuffle.
     """
+    if not headers:
+        return literal_rows(spark, [], "source int, record string, fields array<string>")
     lines = [_read_lines(spark, source, header) for source, header in enumerate(headers)]
     header_text = F.get(F.lit([header.text for header in headers]), "source")
     irregular = _irregular_sources(stack(lines), header_text)

@@ -16,7 +16,6 @@ MESSAGE_SCHEMA = (
     "message_id bigint, arrived_at timestamp_ltz, event_time timestamp_ltz, "
     "source_table string, payload string"
 )
-ENVELOPE = ("message_id", "arrived_at", "event_time")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -43,7 +42,7 @@ def check_messages(feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES) ->
         {
             table.name: {
                 column: refused_sql(f"fields.{column}", kind)
-                for column, kind in table.converted_columns.items()
+                for column, kind in table.strict_columns.items()
             }
             for table in tables
         }
@@ -65,9 +64,10 @@ def check_messages(feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES) ->
 
 
 def usable_changes(checked: DataFrame, table: RawTable) -> DataFrame:
-    """The usable messages for `table`, as its text columns followed by the `ENVELOPE`."""
+    """The usable messages for `table`: its text columns, then the message's id and times."""
     return checked.where(f"source_table = '{table.name}' AND reason IS NULL").selectExpr(
-        *(f"fields.{column}" for column in table.columns), *ENVELOPE
+        *(f"fields.{column}" for column in table.columns),
+        "* EXCEPT (source_table, payload, fields, reason, column_name)",
     )
 
 

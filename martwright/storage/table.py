@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.conversions import quoted
-from martwright.operators.frames import stack
+from martwright.operators.frames import literal_rows, stack
 from martwright.operators.keyed import without_keys
 from martwright.storage.files import FileSystem, base_name, literal_path
 from martwright.storage.journal import Journal
@@ -100,6 +100,15 @@ class Table:
         names = [n for n in state.schema.names if hidden or not n.startswith(HIDDEN_PREFIX)]
         return self._rows(state).selectExpr(*(quoted(name) for name in names if name != DELETED))
 
+    def row_count(self) -> int | None:
+        """The rows that a reader sees, or None if there is no table yet."""
+        return self.read().count() if self.exists() else None
+
+    def create_if_absent(self, schema: str) -> None:
+        """Publish an empty table with these columns, unless there is a table already."""
+        if not self.exists():
+            self._publish(Version().widened(StructType.fromDDL(schema)))
+
     def adopt(self, segment: Segment) -> None:
         """Publish existing Parquet data as the table's content, without copying or changing it."""
         folder = FileSystem(self.spark, segment.folder).qualified(segment.folder)
@@ -159,7 +168,7 @@ class Table:
             if DELETED in state.schema.names:
                 patched = patched.where(~F.col(DELETED).eqNullSafe(True))
             parts.append(patched)
-        return stack(parts)
+        return stack(parts) if parts else literal_rows(self.spark, [], state.schema.toDDL())
 
     def _patched_rows(self, state: Version) -> DataFrame:
         return stack(
