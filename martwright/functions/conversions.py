@@ -45,7 +45,8 @@ def lenient_sql(text: str, kind: Kind) -> str:
         case Kind.TEXT:
             return text
         case Kind.WHOLE:
-            casts = {NUMBER_TEXT: f"try_cast(try_cast({text} AS decimal(19, 0)) AS bigint)"}
+            # Spark takes up to 20 digits to fit a bigint, and would optimise the overflow away.
+            casts = {NUMBER_TEXT: f"try_cast(try_cast({text} AS decimal(21, 0)) AS bigint)"}
         case Kind.MONEY:
             casts = {NUMBER_TEXT: f"try_cast({text} AS decimal(28, 9))"}
         case Kind.REAL:
@@ -59,9 +60,15 @@ def lenient_sql(text: str, kind: Kind) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def refused_sql(text: str, kind: Kind) -> str:
-    """True where the expression `text` has a value that does not convert to `kind`."""
-    return f"({text} IS NOT NULL AND {lenient_sql(text, kind)} IS NULL)"
+def refusals_sql(values: str) -> str:
+    """Those of `values`, an array of (column_name, value, kind), that do not convert.
+
+    One loop serves any number of columns. A branch for each would make the generated code too
+    long for the JVM to compile.
+    """
+    kinds = (Kind.TIMESTAMP, Kind.MONEY, Kind.WHOLE)
+    refused = " ".join(f"WHEN '{k}' THEN {lenient_sql('v.value', k)} IS NULL" for k in kinds)
+    return f"filter({values}, v -> v.value IS NOT NULL AND CASE v.kind {refused} END)"
 
 
 def strict_sql(column: str, kind: Kind) -> str:

@@ -101,7 +101,8 @@ def theme_of(themes: Sequence[Theme]) -> Column:
 
 
 def _complaint_vocabulary(comments: DataFrame) -> list[str]:
-    tallies = [F.expr("count_if(is_complaint) AS bad"), F.expr("count_if(NOT is_complaint) AS other")]
+    is_complaint = F.col("is_complaint")
+    tallies = [F.count_if(is_complaint).alias("bad"), F.count_if(~is_complaint).alias("other")]
     all_bad, all_other = comments.agg(*tallies).first()
     words = (
         comments.select("is_complaint", F.explode("words").alias("word"))
@@ -112,7 +113,8 @@ def _complaint_vocabulary(comments: DataFrame) -> list[str]:
     if all_bad and all_other:
         bad, other, chance = F.col("bad"), F.col("other"), all_bad / (all_bad + all_other)
         z_score = (bad - chance * (bad + other)) / F.sqrt((bad + other) * chance * (1 - chance))
-        words = words.where((bad / all_bad >= MIN_LIFT * other / all_other) & (z_score >= MIN_Z_SCORE))
+        lifted = bad / all_bad >= MIN_LIFT * other / all_other
+        words = words.where(lifted & (z_score >= MIN_Z_SCORE))
     return [row.word for row in words.orderBy(F.desc("bad"), "word").take(VOCABULARY_SIZE)]
 
 

@@ -15,7 +15,7 @@ from martwright.models.enriched import delivery_days
 from martwright.models.geolocation import location_of
 from martwright.models.marts import with_calendar
 from martwright.models.staging import Staging
-from martwright.operators.skew import find_hot_keys, salted_left_join
+from martwright.operators.skew import JoinSide
 from martwright.storage.scratch import Scratch
 from martwright.storage.warehouse import Warehouse
 
@@ -41,23 +41,21 @@ def order_features(staging: Staging, locations: DataFrame) -> DataFrame:
     orders = with_calendar(staging.orders).withColumns(
         {"actual_days": delivery_days(), "delivery_date": utc_date("order_delivered_customer_date")}
     )
-    orders = salted_left_join(
-        unambiguous_orders(orders, "customer_id", "order_date", "delivery_date", "actual_days"),
-        _places(staging.customers, "customer", locations),
-        "customer_id",
-        find_hot_keys(staging.orders, "customer_id"),
+    addressed = JoinSide.probed(orders, "customer_id").left_join(
+        _places(staging.customers, "customer", locations), "customer_id"
     )
-    lines = salted_left_join(
-        staging.items.withColumn("is_line", F.lit(True)),
-        _places(staging.sellers, "seller", locations),
-        "seller_id",
-        find_hot_keys(staging.items, "seller_id"),
+    outcome = ["order_date", "delivery_date", "actual_days"]
+    destinations = unambiguous_orders(
+        addressed.rows, *outcome, "customer_lat", "customer_lng", "customer_state"
     )
-    hot_orders = find_hot_keys(staging.items, "order_id")
+    lines = staging.items.withColumn("is_line", F.lit(True))
+    origins = JoinSide.probed(lines, "order_id", "seller_id").left_join(
+        _places(staging.sellers, "seller", locations), "seller_id"
+    )
+    shipments = JoinSide(destinations).left_join(origins, "order_id").rows
     distance = great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
     return (
-        salted_left_join(orders, lines, "order_id", hot_right=hot_orders)
-        .groupBy("order_id", "order_date", "delivery_date", "actual_days")
+        shipments.groupBy("order_id", *outcome)
         .agg(
             F.max(distance).alias("distance_km"),
             F.bool_or(F.col("customer_state") != F.col("seller_state")).alias("crosses_states"),

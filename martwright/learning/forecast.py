@@ -46,7 +46,8 @@ def forecast_state_orders(
     The error against the actual counts is reported beside that of repeating the last week.
     """
     with Scratch(warehouse.spark) as scratch:
-        counts = scratch.materialize(counts).withColumn("day", F.datediff("order_date", F.lit(first_day)))
+        day = F.datediff("order_date", F.lit(first_day))
+        counts = scratch.materialize(counts).withColumn("day", day)
         history = counts.where("day < 0")
         national = dict(history.groupBy("day").agg(F.sum("total_orders")).collect())
         expected = F.lit(national_forecast(national, days).tolist())

@@ -46,10 +46,8 @@ def place_sites(points: DataFrame, count: int = 5, iterations: int = 10) -> Data
                 # No later iteration could change anything either.
                 break
             sites, served = moved, _serve(points, moved)
-    rows = [
-        (number, *site, *((served[number].points, served[number].weight) if number in served else (0, 0)))
-        for number, site in enumerate(sites, start=1)
-    ]
+    loads = {number: (row.points, row.weight) for number, row in served.items()}
+    rows = [(number, *site, *loads.get(number, (0, 0))) for number, site in enumerate(sites, 1)]
     return literal_rows(spark, rows, SITE_SCHEMA)
 
 

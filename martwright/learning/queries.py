@@ -1,4 +1,7 @@
-"""The fitted models, each trained and applied on a folder of Parquet tables."""
+"""The fitted models. `data_dir` is a built warehouse, or a folder of raw Parquet tables.
+
+In a warehouse, the models and their predictions are also published as its tables.
+"""
 
 from datetime import date
 
@@ -13,30 +16,31 @@ from martwright.learning import (
     segments,
 )
 from martwright.learning.seller_effects import seller_effects
-from martwright.models import queries as models
+from martwright.models.layers import open_layers
 from martwright.models.marts import SELLER_PERFORMANCE
-from martwright.models.queries import read_enriched, read_locations, read_staging
+from martwright.schema import ITEMS, ORDERS, REVIEWS
 from martwright.storage.scratch import materialize
-from martwright.storage.warehouse import Warehouse
 
 TRAINING_CUTOFF = date(2024, 1, 1)
 
 
 def warehouse_placement(spark: SparkSession, data_dir: str, sites: int = 5) -> DataFrame:
     """Where to put fulfilment centres so that they are close to the value delivered."""
-    points = placement.demand_points(read_staging(spark, data_dir), read_locations(spark, data_dir))
+    layers = open_layers(spark, data_dir)
+    points = placement.demand_points(layers.staging(), layers.locations())
     return placement.place_sites(points, sites)
 
 
 def seller_delivery_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's delivery days, adjusted for how remote its customers are."""
-    return seller_effects(read_enriched(spark, data_dir))
+    return seller_effects(open_layers(spark, data_dir).enriched())
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of sellers that are alike in size, satisfaction and speed."""
-    sellers = materialize(SELLER_PERFORMANCE.build(read_enriched(spark, data_dir)))
-    model = Warehouse.in_scratch(spark).intermediate(segments.SEGMENT_MODEL)
+    layers = open_layers(spark, data_dir)
+    sellers = materialize(layers.mart(SELLER_PERFORMANCE))
+    model = layers.output().intermediate(segments.SEGMENT_MODEL)
     segments.fit_segments(sellers, model)
     return segments.assign_segments(sellers, model)
 
@@ -45,9 +49,9 @@ def predict_delivery_days(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The days that each order from `cutoff` on is expected to take, and those it took."""
-    staging = read_staging(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return delivery_time.predict_delivery_days(
-        Warehouse.in_scratch(spark), staging, read_locations(spark, data_dir), cutoff
+        layers.output(), layers.staging(), layers.locations(), cutoff
     ).predictions
 
 
@@ -55,25 +59,23 @@ def predict_low_review(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The risk of a bad review for each order from `cutoff` on, and whether it got one."""
-    return review_risk.predict_low_review(
-        Warehouse.in_scratch(spark),
-        models.stg_orders(spark, data_dir),
-        models.stg_order_items(spark, data_dir),
-        models.stg_reviews(spark, data_dir),
-        cutoff,
-    ).predictions
+    layers = open_layers(spark, data_dir)
+    orders, items, reviews = map(layers.staged, (ORDERS, ITEMS, REVIEWS))
+    result = review_risk.predict_low_review(layers.output(), orders, items, reviews, cutoff)
+    return result.predictions
 
 
 def forecast_state_orders(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 6, 3)
 ) -> DataFrame:
     """Four weeks of expected daily orders per state, beside the actual ones."""
-    counts = forecast.daily_state_orders(read_enriched(spark, data_dir))
-    result = forecast.forecast_state_orders(Warehouse.in_scratch(spark), counts, first_day)
+    layers = open_layers(spark, data_dir)
+    counts = forecast.daily_state_orders(layers.enriched())
+    result = forecast.forecast_state_orders(layers.output(), counts, first_day)
     return result.predictions.drop("baseline_orders")
 
 
 def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the comments in bad reviews, and how much each concerns each seller."""
-    reviews, items = models.stg_reviews(spark, data_dir), models.stg_order_items(spark, data_dir)
-    return complaint_themes.seller_themes(reviews, items)
+    layers = open_layers(spark, data_dir)
+    return complaint_themes.seller_themes(layers.staged(REVIEWS), layers.staged(ITEMS))

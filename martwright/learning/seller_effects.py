@@ -25,7 +25,7 @@ def seller_effects(enriched: DataFrame, iterations: int = 10, shrinkage: float =
         # Cached by seller, so that only the sums per state are shuffled in an iteration.
         by_seller = (
             cells.withColumn("excess", F.col("days") - mean * F.col("n"))
-            .withColumn("seller_weight", F.sum("n").over(seller) + shrinkage)
+            .withColumn("weight", F.sum("n").over(seller) + shrinkage)
             .persist()
         )
         try:
@@ -34,9 +34,8 @@ def seller_effects(enriched: DataFrame, iterations: int = 10, shrinkage: float =
                 state_effect = F.expr(f"sum(excess - n * seller_effect) / (sum(n) + {shrinkage})")
                 states = fitted.groupBy("customer_state").agg(state_effect.alias("state_effect"))
                 unexplained = F.sum(F.expr("excess - n * state_effect")).over(seller)
-                fitted = by_seller.join(scratch.materialize(states), "customer_state", "left").withColumn(
-                    "seller_effect", unexplained / F.col("seller_weight")
-                )
+                with_states = by_seller.join(scratch.materialize(states), "customer_state", "left")
+                fitted = with_states.withColumn("seller_effect", unexplained / F.col("weight"))
             return materialize(
                 fitted.groupBy("seller_id").agg(
                     F.sum("n").alias("observations"),

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.concurrency import run_each
 from martwright.functions.dates import elapsed_days
 from martwright.models.staging import Staging
-from martwright.operators.skew import find_hot_keys, salted_left_join
+from martwright.operators.skew import JoinSide
 
 ORDER_ENRICHED = "order_enriched"
 
@@ -35,7 +36,14 @@ COLUMNS = (
     "delivery_days",
 )
 
-_EXTENSIBLE_MODELS = ("orders", "items", "customers", "products", "sellers")
+# The staging models that are joined row by row, and the columns by which.
+_JOIN_KEYS = {
+    "orders": ("order_id", "customer_id"),
+    "items": ("order_id", "product_id", "seller_id"),
+    "customers": ("customer_id",),
+    "products": ("product_id",),
+    "sellers": ("seller_id",),
+}
 
 
 class Extension(NamedTuple):
@@ -73,30 +81,48 @@ def enrich_orders(staging: Staging, extensions: Sequence[Extension] = ()) -> Dat
     on each line of the order, so they must not be summed over this table.
 
     Orders and lines each get their attributes while they are narrow, and meet last. The wide
-    rows are thus never shuffled.
+    rows are thus never shuffled. Hot orders, customers, products and sellers are salted.
     """
-    hot_orders = find_hot_keys(staging.orders, "order_id")
-    hot_lines = find_hot_keys(staging.items, "order_id")
-    for extension in extensions:
-        staging = _extended(staging, extension)
+    orders, items, customers, products, sellers = _join_sides(staging, extensions)
+    lines = (
+        items.left_join(products, "product_id")
+        .left_join(staging.categories, "product_category_name")
+        .left_join(sellers, "seller_id")
+    )
+    enriched = (
+        _by_order(orders.left_join(customers, "customer_id"), customers)
+        .left_join(payments_per_order(staging.payments), "order_id")
+        .left_join(reviews_per_order(staging.reviews), "order_id")
+        .left_join(_by_order(lines, products, sellers), "order_id")
+    )
+    added = [column for rows, key in extensions for column in rows.columns if column != key]
+    return enriched.rows.withColumn("delivery_days", delivery_days()).selectExpr(*COLUMNS, *added)
 
-    products = staging.products.join(staging.categories, "product_category_name", "left")
-    lines = staging.items.join(products, "product_id", "left")
-    lines = lines.join(staging.sellers, "seller_id", "left")
 
-    orders = staging.orders.withColumn("delivery_days", delivery_days())
-    orders = orders.join(staging.customers, "customer_id", "left")
-    for facts in (payments_per_order(staging.payments), reviews_per_order(staging.reviews)):
-        orders = salted_left_join(orders, facts, "order_id", hot_orders)
+def _join_sides(staging: Staging, extensions: Sequence[Extension]) -> list[JoinSide]:
+    """The models of `_JOIN_KEYS`, searched for hot keys and with their extensions joined."""
+    owners = [_owner(staging, extension.key) for extension in extensions]
 
-    added = [column for rows, key in extensions for column in rows.columns if column != key]
-    enriched = salted_left_join(orders, lines, "order_id", hot_orders, hot_lines)
-    return enriched.selectExpr(*COLUMNS, *added)
+    def prepare(name: str) -> JoinSide:
+        own = [e for e, owner in zip(extensions, owners, strict=True) if owner == name]
+        keys = dict.fromkeys([*_JOIN_KEYS[name], *(extension.key for extension in own)])
+        side = JoinSide.probed(getattr(staging, name), *keys)
+        for rows, key in own:
+            side = side.left_join(rows, key)
+        return side
+
+    return run_each(staging.orders.sparkSession, prepare, _JOIN_KEYS)
+
+
+def _owner(staging: Staging, column: str) -> str:
+    for name in _JOIN_KEYS:
+        if column in getattr(staging, name).columns:
+            return name
+    raise ValueError(f"no staging model has a column {column} to join on")
 
 
-def _extended(staging: Staging, extension: Extension) -> Staging:
-    for name in _EXTENSIBLE_MODELS:
-        model = getattr(staging, name)
-        if extension.key in model.columns:
-            return staging._replace(**{name: model.join(extension.rows, extension.key, "left")})
-    raise ValueError(f"no staging model has a column {extension.key} to join on")
+def _by_order(joined: JoinSide, *dimensions: JoinSide) -> JoinSide:
+    """Search again for hot orders if a heavily repeated dimension row may have made some."""
+    ids = {key for keys in _JOIN_KEYS.values() for key in keys}
+    multiplied = any(ids.intersection(dimension.hot) for dimension in dimensions)
+    return JoinSide.probed(joined.rows, "order_id") if multiplied else joined

@@ -21,8 +21,8 @@ from martwright.operators.frames import stack, with_absent_columns
 
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Add `order_date` and `order_month`, the UTC date and month of the purchase."""
-    purchase = "order_purchase_timestamp"
-    return orders.withColumns({"order_date": utc_date(purchase), "order_month": utc_month(purchase)})
+    bought = "order_purchase_timestamp"
+    return orders.withColumns({"order_date": utc_date(bought), "order_month": utc_month(bought)})
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,10 @@ class Mart:
     measures: tuple[Measure, ...]
     condition: str = "true"
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.keys, *(measure.name for measure in self.measures)]
+
     def lines(self, enriched: DataFrame) -> DataFrame:
         return with_calendar(enriched).where(self.condition)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import TimestampType
 from martwright.models.marts import DAILY_SALES
 from martwright.models.measures import Aggregate
 from martwright.operators.frames import stack
-from martwright.operators.skew import find_hot_keys, salted_left_join
+from martwright.operators.skew import JoinSide
 
 LINE_COLUMNS = ("order_id", "order_purchase_timestamp", "price", "freight_value")
 
@@ -53,9 +53,9 @@ def stage_wholesale_items(line_items: DataFrame) -> DataFrame:
 
 def wholesale_lines(orders: DataFrame, line_items: DataFrame) -> DataFrame:
     """One row per wholesale order line, and one per order without lines."""
-    orders, items = stage_wholesale_orders(orders), stage_wholesale_items(line_items)
-    hot_orders, hot_items = find_hot_keys(orders, "order_id"), find_hot_keys(items, "order_id")
-    return salted_left_join(orders, items, "order_id", hot_orders, hot_items)
+    staged_orders = JoinSide.probed(stage_wholesale_orders(orders), "order_id")
+    staged_items = JoinSide.probed(stage_wholesale_items(line_items), "order_id")
+    return staged_orders.left_join(staged_items, "order_id").rows
 
 
 def daily_sales_by_source(lines_by_system: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,87 +5,59 @@ from pyspark.sql import functions as F
 
 from martwright import schema
 from martwright.models import marts
-from martwright.models.enriched import (
-    ORDER_ENRICHED,
-    enrich_orders,
-    payments_per_order,
-    reviews_per_order,
-)
-from martwright.models.geolocation import enrich_with_locations, zip_locations
+from martwright.models.enriched import ORDER_ENRICHED, payments_per_order, reviews_per_order
+from martwright.models.layers import open_layers
+from martwright.models.layouts import BY_MONTH_AND_SELLER, publish
 from martwright.models.measures import MERCHANDISE_VALUE, TOTAL_ITEMS, TOTAL_ORDERS
 from martwright.models.order_systems import daily_sales_by_source, wholesale_lines
-from martwright.models.staging import Staging, stage
-from martwright.plans.build import BY_MONTH_AND_SELLER, check_model, publish
-from martwright.sources.export import read_raw, read_table
-from martwright.storage.scratch import materialize
+from martwright.plans.build import check_model, store_report
+from martwright.sources.export import read_table
 from martwright.storage.warehouse import Warehouse
 
 
-def read_staged(spark: SparkSession, data_dir: str, table: schema.RawTable) -> DataFrame:
-    return stage(read_raw(spark, data_dir, table), table)
-
-
-def read_staging(spark: SparkSession, data_dir: str) -> Staging:
-    return Staging.of(lambda table: read_staged(spark, data_dir, table))
-
-
-def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table as a plan, from which Spark prunes what its one reader does not need."""
-    return enrich_orders(read_staging(spark, data_dir))
-
-
-def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location of every zip prefix, computed once for all the joins that use it."""
-    return materialize(zip_locations(stg_geolocation(spark, data_dir)))
-
-
-def read_located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_with_locations(read_staging(spark, data_dir), read_locations(spark, data_dir))
-
-
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, with their five steps as UTC timestamps."""
-    return read_staged(spark, data_dir, schema.ORDERS)
+    return open_layers(spark, data_dir).staged(schema.ORDERS)
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines, with exact money."""
-    return read_staged(spark, data_dir, schema.ITEMS)
+    return open_layers(spark, data_dir).staged(schema.ITEMS)
 
 
 def stg_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments, with exact money."""
-    return read_staged(spark, data_dir, schema.PAYMENTS)
+    return open_layers(spark, data_dir).staged(schema.PAYMENTS)
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews, with their free text intact."""
-    return read_staged(spark, data_dir, schema.REVIEWS)
+    return open_layers(spark, data_dir).staged(schema.REVIEWS)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, with the id that is new for each order and the id of the person."""
-    return read_staged(spark, data_dir, schema.CUSTOMERS)
+    return open_layers(spark, data_dir).staged(schema.CUSTOMERS)
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, with whole-number measures and two misspelled column names corrected."""
-    return read_staged(spark, data_dir, schema.PRODUCTS)
+    return open_layers(spark, data_dir).staged(schema.PRODUCTS)
 
 
 def stg_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers and their addresses."""
-    return read_staged(spark, data_dir, schema.SELLERS)
+    return open_layers(spark, data_dir).staged(schema.SELLERS)
 
 
 def stg_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English name of each product category."""
-    return read_staged(spark, data_dir, schema.CATEGORIES)
+    return open_layers(spark, data_dir).staged(schema.CATEGORIES)
 
 
 def stg_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoded points, with coordinates as numbers."""
-    return read_staged(spark, data_dir, schema.GEOLOCATION)
+    return open_layers(spark, data_dir).staged(schema.GEOLOCATION)
 
 
 def order_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +73,7 @@ def order_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched table in the intermediate layer and read it back."""
     table = Warehouse.in_scratch(spark).intermediate(ORDER_ENRICHED)
-    return publish(table, read_enriched(spark, data_dir))
+    return publish(table, open_layers(spark, data_dir).enriched())
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +94,7 @@ def state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_partitioned_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched table by purchase month and seller, and sum up each partition."""
     table = Warehouse.in_scratch(spark).intermediate(ORDER_ENRICHED)
-    stored = publish(table, read_enriched(spark, data_dir), BY_MONTH_AND_SELLER)
+    stored = publish(table, open_layers(spark, data_dir).enriched(), BY_MONTH_AND_SELLER)
     return stored.groupBy("order_month").agg(
         TOTAL_ITEMS.named("line_count").column(),
         TOTAL_ORDERS.column(),
@@ -133,7 +105,8 @@ def publish_partitioned_enriched(spark: SparkSession, data_dir: str) -> DataFram
 
 def enriched_with_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each order line was sent from and to, and how far apart those places are."""
-    return read_located(spark, data_dir).select(
+    located = open_layers(spark, data_dir).located()
+    return located.select(
         "order_id",
         "order_item_id",
         "seller_id",
@@ -150,12 +123,13 @@ def multi_source_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     wholesale = wholesale_lines(
         read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem")
     )
-    marketplace = read_enriched(spark, data_dir)
+    marketplace = open_layers(spark, data_dir).enriched()
     return daily_sales_by_source({"marketplace": marketplace, "wholesale": wholesale})
 
 
 def _publish_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    table = Warehouse.in_scratch(spark).mart(mart.name)
-    stored = publish(table, mart.build(read_enriched(spark, data_dir)))
-    check_model(mart.name, stored)
+    """Publish one mart. The outcome of its test is logged, and stored in the audit layer."""
+    warehouse = Warehouse.in_scratch(spark)
+    stored = publish(warehouse.mart(mart.name), open_layers(spark, data_dir).mart(mart))
+    store_report(warehouse, check_model(mart.name, stored))
     return stored

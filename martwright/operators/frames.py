@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Inputs above this size get the treatment for large data; the setting overrides it.
+SMALL_BYTES = 10 * 2**20
+SMALL_BYTES_SETTING = "spark.martwright.smallBytes"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
@@ -30,6 +34,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`, taken from file sizes without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` can be broadcast or left to one task, by the size of the files behind them.
+
+    This is Spark's own estimate, and runs no job.
+    """
+    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

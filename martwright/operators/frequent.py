@@ -1,6 +1,7 @@
 """Frequent values of a column, in one pass and in bounded memory."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +12,29 @@ MERGE_GROUPS = 64
 SKETCH_ERROR = 3.5
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, column: str, share: float, per: Sequence[str] = ()
+) -> DataFrame:
     """The values that hold at least `share` of the rows, null being a value like any other.
 
     Returns `value`, its `approx_rows` and the exact `total_rows`. Estimates are off by at most a
     quarter of `share` times the total, so no value below half of `share` is reported, and the
-    result has at most 2 / `share` rows.
+    result has at most 2 / `share` rows. With `per`, all this holds per value of those columns.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     tolerance = share / 4
     counters = math.ceil(SKETCH_ERROR / tolerance)
-    sketches = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    sketches = rows.groupBy(*per, F.spark_partition_id() % MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("sketch"),
         F.count("*").alias("sketched_rows"),
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(sketched_rows) AS total_rows"
+    merged = sketches.groupBy(*per).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("sketched_rows").alias("total_rows"),
     )
     return merged.selectExpr(
+        *per,
         f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (value, approx_rows)",
         "total_rows",
     ).where(F.col("approx_rows") >= (share - tolerance) * F.col("total_rows"))

@@ -1,10 +1,18 @@
-"""Choosing rows by key. A key is a list of column names or SQL expressions."""
+"""Choosing rows by key. A key is a list of column names or SQL expressions; null equals null."""
 
 from collections.abc import Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import is_small
+from martwright.storage.scratch import Scratch
+
+# The 64-bit words of a Bloom filter, and so the most rows that its broadcast can have. Of the rows
+# that are not wanted, it lets 0.2% through with 4 million keys and 4% with 16 million.
+BLOOM_WORDS = 2**21
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the columns in `order`.
@@ -20,17 +28,59 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`; null equals null."""
-    return _filter_by_key(rows, wanted, key, "left_semi")
+def key_columns(key: Sequence[str]) -> list[Column]:
+    """The parts of a key, under names that no table uses."""
+    return [F.expr(f"{part} AS _key_{index}") for index, part in enumerate(key)]
+
+
+def same_key(key: Sequence[str]) -> Column:
+    """The condition that joins rows to the `key_columns` of other rows."""
+    return F.expr(" AND ".join(f"({part}) <=> _key_{index}" for index, part in enumerate(key)))
+
+
+class KeySet:
+    """The keys of a batch, with which to pick rows out of tables that are too large to shuffle.
+
+    Few keys are broadcast. For more, a Bloom filter of fixed size is broadcast instead, and only
+    the rows that pass it are shuffled to meet the keys. Nothing is computed until it is needed.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], scratch: Scratch):
+        self._source, self._key, self._scratch = rows, key, scratch
+        self._keys: DataFrame | None = None
+        self._bloom_filter: DataFrame | None = None
+        self._lock = Lock()
+
+    def prepare(self) -> None:
+        """Compute the keys now, once for all the tables that they will be applied to."""
+        with self._lock:
+            if self._keys is not None:
+                return
+            keys = self._source.select(*key_columns(self._key)).distinct()
+            keys = self._scratch.materialize(keys)
+            if not is_small(keys):
+                word, bits = _bloom_slot(keys.columns)
+                words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+                self._bloom_filter = self._scratch.materialize(words)
+            self._keys = keys
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is in the set."""
+        self.prepare()
+        if self._bloom_filter is None:
+            return rows.join(F.broadcast(self._keys), same_key(self._key), "semi")
+        word, bits = _bloom_slot(self._key)
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        likely = rows.join(F.broadcast(self._bloom_filter), passes, "semi")
+        return likely.join(self._keys, same_key(self._key), "semi")
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `unwanted`; null equals null."""
-    return _filter_by_key(rows, unwanted, key, "left_anti")
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose key is in the set: small inputs are not worth cutting down."""
+        return rows if is_small(rows) else self.select(rows)
 
 
-def _filter_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.selectExpr(*(f"{part} AS _key_{index}" for index, part in enumerate(key)))
-    same_key = " AND ".join(f"({part}) <=> _key_{index}" for index, part in enumerate(key))
-    return rows.join(keys, F.expr(same_key), how)
+def _bloom_slot(key: Sequence[str]) -> tuple[Column, Column]:
+    """The word of the filter that a key falls in, and the three bits that it sets there."""
+    parts = ", ".join(key)
+    bits = [f"shiftleft(1L, shiftright(hash({parts}), {shift}) & 63)" for shift in (0, 6, 12)]
+    return F.expr(f"pmod(xxhash64({parts}), {BLOOM_WORDS})"), F.expr(" | ".join(bits))

@@ -2,27 +2,31 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 never splits the right side of a left join. That leaves out joins with an aggregate, chains of
-joins on one key, and an order with a huge number of lines. These are salted here.
+joins on one key, and an order with a huge number of lines. So hot keys are looked for beforehand,
+and salted. The search only steers the partitioning: whatever it finds or misses, the result is
+exactly that of a plain left join.
 """
 
 import math
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import estimated_bytes
+from martwright.operators.frames import is_small
 from martwright.operators.frequent import frequent_values
 
-# A key column of this size fits one task whole, so it is not searched for hot keys.
-SMALL_COLUMN_BYTES = 8 * 2**20
-# The least share of the rows that makes a key hot. It bounds the list of hot keys at 2,000.
+# The part of the rows in which hot keys are looked for.
+PROBE_SHARE = 0.02
+# The least share of the rows that makes a key hot. It bounds a column's hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
 
+_SPREAD = "_spread"
+
 
 class Load(NamedTuple):
-    """The rows of a hot key, and the number of pieces into which they should be split."""
+    """About how many rows a hot key has, and the number of pieces into which they are split."""
 
     rows: int
     pieces: int
@@ -31,40 +35,59 @@ class Load(NamedTuple):
 HotKeys = Mapping[str | None, Load]
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of a text column, null included, that would fill half a shuffle partition."""
-    keys = rows.select(key)
-    if estimated_bytes(keys) <= SMALL_COLUMN_BYTES:
-        return {}
+class JoinSide:
+    """The input or the result of a left join, with the hot keys of its join columns."""
+
+    def __init__(self, rows: DataFrame, hot: Mapping[str, HotKeys] | None = None):
+        self._rows = rows
+        self.hot = hot or {}
+
+    @classmethod
+    def probed(cls, rows: DataFrame, *keys: str) -> Self:
+        """Look for hot keys in the text columns `keys`, in one pass. Small inputs need none."""
+        hot = {} if is_small(rows.select(*keys)) else find_hot_keys(rows, keys)
+        if hot:
+            # The input partition separates even identical rows, and is the same in a retried task.
+            rows = rows.withColumn(_SPREAD, F.hash(*keys).cast("bigint") + F.spark_partition_id())
+        return cls(rows, hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop(_SPREAD) if self.hot else self._rows
+
+    def left_join(self, right: "JoinSide | DataFrame", key: str) -> "JoinSide":
+        """Join by `key`, with each hot key spread over several tasks.
+
+        The side on which a hot key has more rows is split into pieces, and the key's rows on the
+        other side are copied to every piece. A plain DataFrame is taken to have no hot keys.
+        """
+        if isinstance(right, DataFrame):
+            right = JoinSide(right)
+        split_left, split_right = _choose_sides(self.hot.get(key, {}), right.hot.get(key, {}))
+        if not split_left and not split_right:
+            return JoinSide(self._rows.join(right.rows, key, "left"), self.hot)
+        left_rows = self._rows.withColumn("_salt", _salts(key, split_left, copy=split_right))
+        right_rows = (
+            right._rows.withColumn("_salt", _salts(key, split_right, copy=split_left))
+            .withColumn("_matched", F.lit(True))
+            .drop(_SPREAD)
+        )
+        # A copy of a left row may meet an empty piece, although its key has matches in others.
+        idle_copy = F.col("_matched").isNull() & F.col(key).isin(*split_right).eqNullSafe(True)
+        joined = left_rows.join(right_rows, [key, "_salt"], "left").where(~idle_copy)
+        return JoinSide(joined.drop("_salt", "_matched"), self.hot)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
+    """Per column that has any, the values (null too) that would fill half a shuffle partition."""
     piece_share = 0.5 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(keys, key, max(piece_share, MIN_HOT_SHARE))
-    return {
-        value: Load(count, math.ceil(2 * count / total / piece_share))
-        for value, count, total in frequent.collect()
-    }
-
-
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot_left: HotKeys | None = None,
-    hot_right: HotKeys | None = None,
-) -> DataFrame:
-    """Exactly `left.join(right, key, "left")`, with each hot key spread over several tasks.
-
-    The side on which a hot key has more rows is split into pieces, and the key's rows on the
-    other side are copied to every piece. Every key in `hot_right` must occur in `right`.
-    """
-    split_left, split_right = _choose_sides(hot_left or {}, hot_right or {})
-    if not split_left and not split_right:
-        return left.join(right, key, "left")
-    left = left.withColumn("_salt", _salts(key, split=split_left, copy=split_right))
-    right = right.where(F.col(key).isNotNull()).withColumn("_matched", F.lit(True))
-    right = right.withColumn("_salt", _salts(key, split=split_right, copy=split_left))
-    # A copy of a left row may meet an empty piece, although its key has matches in others.
-    idle_copy = F.col("_matched").isNull() & F.col(key).isin(*split_right).eqNullSafe(True)
-    return left.join(right, [key, "_salt"], "left").where(~idle_copy).drop("_salt", "_matched")
+    probe = rows.select(*keys).sample(PROBE_SHARE, seed=0).unpivot([], list(keys), "name", "key")
+    frequent = frequent_values(probe, "key", max(piece_share, MIN_HOT_SHARE), per=["name"])
+    hot: dict[str, dict] = {}
+    for name, value, count, total in frequent.collect():
+        pieces = math.ceil(2 * count / total / piece_share)
+        hot.setdefault(name, {})[value] = Load(round(count / PROBE_SHARE), pieces)
+    return hot
 
 
 def _choose_sides(hot_left: HotKeys, hot_right: HotKeys) -> tuple[HotKeys, HotKeys]:
@@ -77,9 +100,8 @@ def _choose_sides(hot_left: HotKeys, hot_right: HotKeys) -> tuple[HotKeys, HotKe
 
 
 def _salts(key: str, split: HotKeys, copy: HotKeys) -> Column:
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    first = F.spark_partition_id() % _pieces(key, split)
-    return F.explode(F.sequence(first, first + _pieces(key, copy) - 1))
+    salt = F.pmod(_SPREAD, _pieces(key, split)) if split else F.lit(0)
+    return F.explode(F.sequence(salt, salt + _pieces(key, copy) - 1)) if copy else salt
 
 
 def _pieces(key: str, hot: HotKeys) -> Column:

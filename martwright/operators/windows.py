@@ -62,7 +62,8 @@ def with_running_total(rows: DataFrame, amount: str, order: Sequence[Column]) ->
     of the ranges before it, of which there is one per shuffle partition.
     """
     # The range limits come from a sample, so both readers below must see the same cut.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(cut)
     in_order = whole_summary().orderBy("_range")
     offsets = (
         ranges.groupBy("_range")

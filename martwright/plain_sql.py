@@ -1,18 +1,12 @@
 """What the queries return, stated in plain SQL (DuckDB dialect).
 
 Each package keeps one statement per result in its `sql` folder. They say in a few lines what the
-Spark code computes at scale, and the tests compare the two. A statement may read any other by
-name, or as `<name>_after_feed` to read it over the raw tables with the change feed merged in.
+Spark code computes at scale, and the tests compare the two. A statement may read any other by name.
 """
 
 import re
-from collections.abc import Mapping
-from graphlib import TopologicalSorter
 from pathlib import Path
 
-from martwright.schema import TABLES_BY_NAME
-
-_AFTER_FEED = "_after_feed"
 _INPUT = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -20,25 +14,14 @@ def plain_sql(name: str, *further_roots: Path) -> str:
     """The statement `name`, preceded by the statements that it reads from."""
     roots = (Path(__file__).parent, *further_roots)
     files = {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
-    texts, inputs, pending = {}, {}, [name]
-    while pending:
-        current = pending.pop()
-        texts[current] = _statement(current, files)
-        mentioned = _INPUT.findall(texts[current])
-        inputs[current] = [m for m in mentioned if m in files or m.endswith(_AFTER_FEED)]
-        pending += [other for other in inputs[current] if other not in texts]
-    steps = [f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(inputs).static_order()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps: dict[str, str] = {}
 
+    def include(step: str) -> None:
+        text = files[step].read_text(encoding="utf-8")
+        for other in _INPUT.findall(text):
+            if other in files and other not in steps:
+                include(other)
+        steps[step] = f"{step} AS (\n{text})"
 
-def _statement(name: str, files: Mapping[str, Path]) -> str:
-    if not name.endswith(_AFTER_FEED):
-        return files[name].read_text(encoding="utf-8")
-    base = name.removesuffix(_AFTER_FEED)
-    if base in TABLES_BY_NAME:
-        columns = ", ".join(f"content ->> '{c}' AS {c}" for c in TABLES_BY_NAME[base].columns)
-        return f"SELECT {columns} FROM merged_rows WHERE table_name = '{base}'\n"
-    known = {*files, *TABLES_BY_NAME}
-    return _INPUT.sub(
-        lambda match: match[0] + (_AFTER_FEED if match[1] in known else ""), _statement(base, files)
-    )
+    include(name)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"

@@ -2,35 +2,50 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import utc_date
 from martwright.models.enriched import enrich_orders
+from martwright.models.layouts import in_date_range, with_layout_columns
 from martwright.models.marts import DAILY_SALES
-from martwright.plans.incremental import current_staging, narrowed
+from martwright.operators.frames import stack, with_absent_columns
+from martwright.operators.keyed import KeySet
+from martwright.plans.incremental import IN_STEP_WITH, read_staged, staging_for
+from martwright.schema import ORDERS
 from martwright.storage.scratch import Scratch
+from martwright.storage.table import DELETED
 from martwright.storage.warehouse import Warehouse
 
 # The hidden column that is true in the mart rows that a back-fill wrote.
-BACKFILLED = "__backfilled"
+_BACKFILLED = "__backfilled"
 
 
 def backfill(warehouse: Warehouse, first_date: date, last_date: date) -> None:
     """Replace the stored daily mart's rows from `first_date` through `last_date`.
 
     Only the orders purchased in that range are enriched. Dates in it that have no orders any
-    more are removed, and all other rows stay as they were published.
+    more are removed. All other rows, and the stored enriched table, stay as they were published.
     """
     if first_date > last_date:
         raise ValueError(f"the range from {first_date} to {last_date} is empty")
-    staging = current_staging(warehouse)
-    orders = staging.orders.where(utc_date("order_purchase_timestamp").between(first_date, last_date))
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        return in_date_range(rows, first_date, last_date)
+
+    mart = warehouse.mart(DAILY_SALES.name)
+    withdrawn = in_range(mart.read()).select("order_date", F.lit(True).alias(DELETED))
     with Scratch(warehouse.spark) as scratch:
-        orders = scratch.materialize(orders)
-        in_range = narrowed(
-            staging._replace(orders=orders), orders.select("order_id").distinct(), scratch
-        )
-        rows = DAILY_SALES.build(enrich_orders(in_range)).withColumn(BACKFILLED, F.lit(True))
-        warehouse.mart(DAILY_SALES.name).replace_where(
-            F.col("order_date").between(first_date, last_date), rows
-        )
+        order_ids = KeySet(in_range(read_staged(warehouse, ORDERS)), ["order_id"], scratch)
+        staging = staging_for(warehouse, order_ids, scratch)
+        enriched = enrich_orders(staging._replace(orders=in_range(staging.orders)))
+        rebuilt = DAILY_SALES.build(enriched).withColumn(_BACKFILLED, F.lit(True))
+        rows = with_layout_columns(stack([rebuilt, withdrawn]), mart.version().layout)
+        mart.upsert(rows, DAILY_SALES.keys, notes={IN_STEP_WITH: None})
+
+
+def read_backfilled(warehouse: Warehouse) -> DataFrame:
+    """The stored daily mart, with `backfilled` telling which rows a back-fill wrote."""
+    rows = warehouse.mart(DAILY_SALES.name).read(hidden=True)
+    return with_absent_columns(rows, {_BACKFILLED: "boolean"}).selectExpr(
+        *DAILY_SALES.columns, f"{_BACKFILLED} IS TRUE AS backfilled"
+    )

@@ -7,11 +7,10 @@ from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.concurrency import run_each
-from martwright.functions.dates import utc_date
 from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
+from martwright.models.layouts import publish
 from martwright.models.marts import MARTS, Mart
 from martwright.models.staging import Staging, select_list
 from martwright.operators.frames import literal_rows
@@ -26,8 +25,9 @@ log = logging.getLogger(__name__)
 
 BUILD_RESULTS = "build_results"
 
-# For an enriched table that is mostly read by date range or by seller.
-BY_MONTH_AND_SELLER = Layout(partition_by=("order_month",), cluster_by=("seller_id",))
+REBUILD_AUDIT_SCHEMA = (
+    "table_name string, failed_tests bigint, status string, rows_before bigint, rows_after bigint"
+)
 
 
 class Status(StrEnum):
@@ -90,6 +90,23 @@ def build_models(warehouse: Warehouse, layouts: Mapping[str, Layout] | None = No
     return store_report(warehouse, outcomes)
 
 
+def audit_rebuild(warehouse: Warehouse) -> DataFrame:
+    """Rebuild all models, and show per table what its readers saw before and see afterwards.
+
+    `status` is `built`, or `skipped` if `failed_tests` of the staging tests held the table back.
+    """
+    spark, tables = warehouse.spark, built_tables(warehouse)
+    before = run_each(spark, Table.row_count, tables)
+    status = {outcome.node: outcome.status for outcome in build_models(warehouse).outcomes}
+    after = run_each(spark, Table.row_count, tables)
+    failed_tests = sum(status[check.name] is Status.FAIL for check in STAGING_CHECKS)
+    rows = [
+        (table.name, failed_tests, status[table.name], *counts)
+        for table, *counts in zip(tables, before, after, strict=True)
+    ]
+    return literal_rows(spark, rows, REBUILD_AUDIT_SCHEMA)
+
+
 def built_tables(warehouse: Warehouse) -> list[Table]:
     """The tables that a build writes."""
     return [warehouse.intermediate(ORDER_ENRICHED), *(warehouse.mart(mart.name) for mart in MARTS)]
@@ -124,22 +141,6 @@ def build_mart(
     return check_model(mart.name, publish(warehouse.mart(mart.name), rows, layout, notes))
 
 
-def publish(
-    table: Table, rows: DataFrame, layout: Layout = PLAIN, notes: Notes | None = None
-) -> DataFrame:
-    """Replace `table` by `rows` and read it back.
-
-    A layout may partition by `order_date` or `order_month`; they are derived where absent.
-    """
-    if derived := [name for name in layout.partition_by if name not in rows.columns]:
-        dated = "order_date" in rows.columns
-        date = F.col("order_date") if dated else utc_date("order_purchase_timestamp")
-        calendar = {"order_date": date, "order_month": F.trunc(date, "month")}
-        rows = rows.withColumns({name: calendar[name] for name in derived if name in calendar})
-    table.replace(rows, layout=layout, notes=notes)
-    return table.read()
-
-
 def check_model(name: str, rows: DataFrame) -> list[Outcome]:
     """Count a model's rows and run the tests declared for it, in one pass. Logs the outcomes."""
     checks = [check for check in (*STAGING_CHECKS, *MART_CHECKS) if check.relation == name]

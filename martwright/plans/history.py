@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.models.staging import stage
 from martwright.operators.keyed import latest_per_key
-from martwright.operators.skew import find_hot_keys, salted_left_join
+from martwright.operators.skew import JoinSide
 from martwright.schema import ORDERS
 from martwright.sources.feed import changes_for
 from martwright.storage.scratch import Scratch
@@ -28,9 +28,8 @@ def publish_order_history(warehouse: Warehouse, exported: DataFrame, feed: DataF
     with Scratch(warehouse.spark) as scratch:
         versions = scratch.materialize(stage(changes, ORDERS, "event_time AS valid_from"))
         first_change = versions.groupBy("order_id").agg(F.min("valid_from").alias("valid_to"))
-        originals = salted_left_join(
-            stage(exported, ORDERS), first_change, "order_id", find_hot_keys(exported, "order_id")
-        )
+        exported_orders = JoinSide.probed(stage(exported, ORDERS), "order_id")
+        originals = exported_orders.left_join(first_change, "order_id").rows
         history = _with_valid_to(versions).unionByName(originals, allowMissingColumns=True)
         table.replace(
             history.selectExpr(

@@ -1,54 +1,64 @@
 """Keeping the enriched table and the marts current, at a cost that follows the changes.
 
 A batch of changes is merged into the raw tables, and only the orders that it touches are enriched
-again. The unit is the whole order, so every mart measure, even the distinct order count, can be
-corrected by taking out the old rows of those orders and putting in the new ones. A mart keeps the
-sums and counts behind its means in hidden columns for that, and its history is never reread.
+again. The stored tables are scanned for those orders, but never shuffled or rewritten.
+
+The unit is the whole order, so every mart measure, even the distinct order count, can be corrected
+by taking out the old rows of those orders and putting in the new ones. A mart keeps the sums and
+counts behind its means in hidden columns for that, and its history is never summed up again.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_all, run_each
-from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
+from martwright.models.enriched import COLUMNS, ORDER_ENRICHED, enrich_orders
+from martwright.models.layouts import with_layout_columns
 from martwright.models.marts import MARTS, Mart
 from martwright.models.measures import Aggregate, Measure, aggregates
 from martwright.models.staging import Staging, stage
-from martwright.operators.frames import estimated_bytes, stack
-from martwright.operators.keyed import with_keys
-from martwright.plans.merge import CheckedBatch, check_batch, merge_batch
-from martwright.schema import CUSTOMERS, PRODUCTS, SELLERS
+from martwright.operators.frames import is_small, stack
+from martwright.operators.keyed import KeySet
+from martwright.plans.merge import CheckedBatch, check_batch, merge_batch, quarantine
+from martwright.schema import (
+    CATEGORIES,
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+    RawTable,
+)
 from martwright.sources.feed import arrival_batches
 from martwright.storage.scratch import Scratch
-from martwright.storage.table import DELETED
+from martwright.storage.table import DELETED, RowFilter
 from martwright.storage.warehouse import Warehouse
 
-# A dimension up to this size is joined whole; a larger one is first cut to the keys in use.
-SMALL_DIMENSION_BYTES = 10 * 2**20
-
 # The note in which a mart records the version of the enriched table that it sums up.
-_IN_STEP_WITH = "enriched_version"
-_LINES = Measure("__lines", Aggregate.COUNT, "*")
-
+IN_STEP_WITH = "enriched_version"
 
-def current_staging(warehouse: Warehouse) -> Staging:
-    return Staging.of(lambda table: stage(warehouse.raw(table.name).read(), table))
+_LINES = Measure("__lines", Aggregate.COUNT, "*")
 
 
 def initialize(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
     """Build in full whatever of the enriched table and `marts` is absent or out of step."""
     enriched = warehouse.intermediate(ORDER_ENRICHED)
     if not enriched.exists():
-        enriched.replace(enrich_orders(current_staging(warehouse)))
+        enriched.replace(enrich_orders(Staging.of(partial(read_staged, warehouse))))
     version = enriched.version().number
 
     def rebuild(mart: Mart) -> None:
         table = warehouse.mart(mart.name)
-        if table.note(_IN_STEP_WITH) != version:
+        stored = table.version()
+        if stored.notes.get(IN_STEP_WITH) != version:
             rows = _finished(mart, _totals(mart, enriched.read(version)))
-            table.replace(rows, notes={_IN_STEP_WITH: version})
+            rows = with_layout_columns(rows, stored.layout)
+            table.replace(rows, layout=stored.layout, notes={IN_STEP_WITH: version})
 
     run_each(warehouse.spark, rebuild, marts)
 
@@ -58,29 +68,25 @@ def apply_changes(warehouse: Warehouse, feed: DataFrame, marts: Sequence[Mart] =
 
     Repeating a batch changes nothing, and completes it if it had failed. No test gates this.
     """
-    initialize(warehouse, marts)
-    enriched = warehouse.intermediate(ORDER_ENRICHED)
-    before = enriched.read()
-    with Scratch(warehouse.spark) as scratch:
-        batch = check_batch(feed, scratch)
-        affected, _ = run_all(
-            warehouse.spark,
-            lambda: scratch.materialize(affected_orders(batch, before)),
-            lambda: merge_batch(warehouse, batch),
+    spark, enriched = warehouse.spark, warehouse.intermediate(ORDER_ENRICHED)
+    with Scratch(spark) as scratch:
+        batch, _ = run_all(
+            spark, partial(check_batch, feed, scratch), partial(initialize, warehouse, marts)
         )
         if not batch.tables:
+            quarantine(warehouse, batch)
             return
-        staging = narrowed(current_staging(warehouse), affected, scratch)
-        new_rows = enriched.upsert(enrich_orders(staging), ["order_id"])
-        old_rows = with_keys(before, affected, ["order_id"])
-        notes = {_IN_STEP_WITH: enriched.version().number}
-
-        def correct(mart: Mart) -> None:
-            table = warehouse.mart(mart.name)
-            rows = _corrected(mart, table.read(hidden=True), old_rows, new_rows)
-            table.upsert(rows, mart.keys, notes=notes)
-
-        run_each(warehouse.spark, correct, marts)
+        orders, _ = run_all(
+            spark,
+            partial(affected_orders, batch, enriched.scan(), scratch),
+            partial(merge_batch, warehouse, batch),
+        )
+        before = enriched.version()
+        new_rows = enrich_orders(staging_for(warehouse, orders, scratch))
+        new_rows = enriched.upsert(with_layout_columns(new_rows, before.layout), ["order_id"])
+        old_rows = enriched.read(before.number, narrow=orders.select)
+        signed = stack([old_rows, new_rows.withColumn("is_new", F.lit(True))])
+        run_each(spark, lambda mart: _correct(warehouse, mart, signed, scratch), marts)
 
 
 def catch_up(
@@ -91,44 +97,75 @@ def catch_up(
         apply_changes(warehouse, batch, marts)
 
 
-def affected_orders(batch: CheckedBatch, enriched: DataFrame) -> DataFrame:
-    """The distinct `order_id`s that a batch names, or whose customer, product or seller it does.
+def affected_orders(batch: CheckedBatch, enriched: DataFrame, scratch: Scratch) -> KeySet:
+    """The orders that a batch names, or whose customer, product or seller it does.
 
     Orders without an id are treated as one order, with a null id.
     """
-    order_tables = [table.name for table in batch.tables if "order_id" in table.key]
-    named = batch.messages.where(F.col("reason").isNull() & F.col("source_table").isin(order_tables))
-    referring = [
-        enriched.join(batch.changes(table).select(*table.key).distinct(), list(table.key), "semi")
-        for table in (CUSTOMERS, PRODUCTS, SELLERS)
-        if table in batch.tables
-    ]
-    ids = [named.select("fields.order_id"), *(rows.select("order_id") for rows in referring)]
-    return stack(ids).distinct()
-
-
-def narrowed(staging: Staging, order_ids: DataFrame, scratch: Scratch) -> Staging:
-    """Cut the staging models down to the rows that the given, distinct orders need."""
-
-    def of_orders(facts: DataFrame) -> DataFrame:
-        return facts.join(order_ids, "order_id", "semi")
-
-    def in_use(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-        if estimated_bytes(dimension) <= SMALL_DIMENSION_BYTES:
-            return dimension
-        return dimension.join(scratch.materialize(facts.select(key).distinct()), key, "semi")
-
-    orders, items = with_keys(staging.orders, order_ids, ["order_id"]), of_orders(staging.items)
-    customers, products, sellers = run_all(
-        order_ids.sparkSession,
-        lambda: in_use(staging.customers, orders, "customer_id"),
-        lambda: in_use(staging.products, items, "product_id"),
-        lambda: in_use(staging.sellers, items, "seller_id"),
+    changed = batch.changed_entities()
+    order_ids = changed.where("entity = 'order_id'").selectExpr("id AS order_id")
+    if entities := [t.key[0] for t in (CUSTOMERS, PRODUCTS, SELLERS) if t in batch.tables]:
+        references = enriched.unpivot("order_id", entities, "entity", "id")
+        referred_to = KeySet(changed.where("entity != 'order_id'"), ["entity", "id"], scratch)
+        order_ids = order_ids.union(referred_to.select(references).select("order_id"))
+    orders = KeySet(order_ids, ["order_id"], scratch)
+    orders.prepare()
+    return orders
+
+
+def read_staged(
+    warehouse: Warehouse, table: RawTable, narrow: RowFilter | None = None
+) -> DataFrame:
+    """The current rows of a raw table, typed."""
+    return stage(warehouse.raw(table.name).read(narrow=narrow), table)
+
+
+def staging_for(warehouse: Warehouse, order_ids: KeySet, scratch: Scratch) -> Staging:
+    """The staging models, cut down to what enriching some orders needs. Each is scanned once."""
+
+    def extract(table: RawTable, narrow: RowFilter) -> DataFrame:
+        rows = read_staged(warehouse, table, narrow)
+        if is_small(warehouse.raw(table.name).scan()):
+            return rows
+        return scratch.materialize(rows.select(*(c for c in rows.columns if c in COLUMNS)))
+
+    def referred_to(table: RawTable, facts: DataFrame) -> DataFrame:
+        return extract(table, KeySet(facts, table.key, scratch).prune)
+
+    orders, items, payments, reviews = run_all(
+        warehouse.spark,
+        partial(extract, ORDERS, order_ids.select),
+        partial(extract, ITEMS, order_ids.select),
+        partial(read_staged, warehouse, PAYMENTS, order_ids.prune),
+        partial(read_staged, warehouse, REVIEWS, order_ids.prune),
     )
-    payments, reviews = of_orders(staging.payments), of_orders(staging.reviews)
-    return Staging(
-        orders, items, payments, reviews, customers, products, sellers, staging.categories
+    dimensions = run_all(
+        warehouse.spark,
+        partial(referred_to, CUSTOMERS, orders),
+        partial(referred_to, PRODUCTS, items),
+        partial(referred_to, SELLERS, items),
+        partial(read_staged, warehouse, CATEGORIES),
     )
+    return Staging(orders, items, payments, reviews, *dimensions)
+
+
+def _correct(warehouse: Warehouse, mart: Mart, signed: DataFrame, scratch: Scratch) -> None:
+    """Add the enriched rows in `signed` that are new to a mart, and take the others out of it."""
+    table, names = warehouse.mart(mart.name), [part.name for part in _additive(mart)]
+    changes = _totals(mart, signed, "is_new").selectExpr(
+        *mart.keys, *(f"if(is_new, {n}, -{n}) AS {n}" for n in names), "true AS touched"
+    )
+    if not is_small(table.scan()):
+        changes = scratch.materialize(changes)
+    stored = table.read(hidden=True, narrow=KeySet(changes, mart.keys, scratch).prune)
+    totals = (
+        stack([stored.select(*mart.keys, *names), changes])
+        .groupBy(*mart.keys)
+        .agg(F.bool_or("touched").alias("touched"), *(F.sum(name).alias(name) for name in names))
+    )
+    rows = _finished(mart, totals.where("touched")).withColumn(DELETED, F.col(_LINES.name) == 0)
+    notes = {IN_STEP_WITH: warehouse.intermediate(ORDER_ENRICHED).version().number}
+    table.upsert(with_layout_columns(rows, table.version().layout), mart.keys, notes=notes)
 
 
 def _additive(mart: Mart) -> list[Measure]:
@@ -146,8 +183,9 @@ def _additive(mart: Mart) -> list[Measure]:
     return parts
 
 
-def _totals(mart: Mart, enriched: DataFrame) -> DataFrame:
-    return mart.lines(enriched).groupBy(*mart.keys).agg(*aggregates(*_additive(mart)))
+def _totals(mart: Mart, enriched: DataFrame, *further_keys: str) -> DataFrame:
+    groups = mart.lines(enriched).groupBy(*mart.keys, *further_keys)
+    return groups.agg(*aggregates(*_additive(mart)))
 
 
 def _finished(mart: Mart, totals: DataFrame) -> DataFrame:
@@ -160,23 +198,3 @@ def _finished(mart: Mart, totals: DataFrame) -> DataFrame:
     visible = [formulas[measure.aggregate].format(measure.name) for measure in mart.measures]
     hidden = [part.name for part in _additive(mart) if part not in mart.measures]
     return totals.selectExpr(*mart.keys, *visible, *hidden)
-
-
-def _corrected(
-    mart: Mart, stored: DataFrame, old_rows: DataFrame, new_rows: DataFrame
-) -> DataFrame:
-    """The mart rows that change when `new_rows` take the place of `old_rows`."""
-    names = [part.name for part in _additive(mart)]
-    negated = [f"-{name} AS {name}" for name in names]
-    totals = (
-        stack(
-            [
-                stored.selectExpr(*mart.keys, *names, "false AS touched"),
-                _totals(mart, old_rows).selectExpr(*mart.keys, *negated, "true AS touched"),
-                _totals(mart, new_rows).selectExpr("*", "true AS touched"),
-            ]
-        )
-        .groupBy(*mart.keys)
-        .agg(F.bool_or("touched").alias("touched"), *(F.sum(name).alias(name) for name in names))
-    )
-    return _finished(mart, totals.where("touched")).withColumn(DELETED, F.col(_LINES.name) == 0)

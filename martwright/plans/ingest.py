@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 DROP_COLUMN = "__drop"
 LAST_DROP_NOTE = "last_drop"
 
+LOAD_AUDIT_SCHEMA = "drop_name string, table_name string, rows_loaded bigint, rows_set_aside bigint"
+
 
 class WriteMode(StrEnum):
     """What a file does to its table. A merge lets the last record of each key replace it."""
@@ -148,8 +151,8 @@ class _Loader:
         loads = []
         if self.options.staged:
             # Later drops are converted while earlier ones are published.
-            staged = results_in_order(spark, lambda d: run_each(spark, self._convert, d), deliveries)
-            for converted in staged:
+            convert_all = partial(run_each, spark, self._convert)
+            for converted in results_in_order(spark, convert_all, deliveries):
                 loads += run_each(spark, self._publish, converted)
         else:
             for files in deliveries:
@@ -207,8 +210,8 @@ class _Loader:
                 records, key = segment.read(table.spark), _merge_key(table.name)
                 if audit.rows_set_aside:
                     keyless = records.where(_lacks_key(table.name)).drop(RECORD_ORDER)
-                    quarantine = self.warehouse.audit(quarantine_name(table.name))
-                    quarantine.upsert(keyless.withColumnRenamed(DROP_COLUMN, "drop_name"), ["drop_name"])
+                    keyless = keyless.withColumnRenamed(DROP_COLUMN, "drop_name")
+                    self.warehouse.audit(quarantine_name(table.name)).upsert(keyless, ["drop_name"])
                 keyed = records.where(f"NOT ({_lacks_key(table.name)})")
                 winners = latest_per_key(keyed, key, [RECORD_ORDER]).drop(RECORD_ORDER)
                 table.upsert(winners, key, notes=notes)

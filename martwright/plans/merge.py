@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_all, run_each
 from martwright.models.staging import stage
 from martwright.operators.frames import literal_rows, stack, with_absent_columns
-from martwright.operators.keyed import latest_per_key
+from martwright.operators.keyed import KeySet, key_columns, latest_per_key
 from martwright.schema import FEED_TABLES, RawTable
-from martwright.sources.feed import (
-    check_messages,
-    rejected_messages,
-    unchecked_rows,
-    usable_changes,
-)
+from martwright.sources.feed import check_messages, rejected_messages, usable_changes
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
@@ -38,12 +33,16 @@ AUDIT_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckedBatch:
-    """Messages that were parsed and checked once, with what was counted on the way."""
+    """Messages that were parsed and checked once, with what was counted on the way.
+
+    The two times span the events of the usable messages.
+    """
 
     messages: DataFrame
     usable: Mapping[RawTable, int]
     rejected: int
     first_event_micros: int | None
+    last_event_micros: int | None
 
     @property
     def tables(self) -> list[RawTable]:
@@ -53,15 +52,30 @@ class CheckedBatch:
     def changes(self, table: RawTable) -> DataFrame:
         return usable_changes(self.messages, table)
 
+    def changed_entities(self) -> DataFrame:
+        """Per usable message, the `id` of the order, customer, product or seller it is about.
+
+        `entity` is the name of the column that holds such ids.
+        """
+        branches = []
+        for table in self.usable:
+            column = "order_id" if "order_id" in table.key else table.key[0]
+            about = f"struct('{column}' AS entity, fields.{column} AS id)"
+            branches.append(f"WHEN '{table.name}' THEN {about}")
+        about = F.expr(f"CASE source_table {' '.join(branches)} END").alias("about")
+        return self.messages.where("reason IS NULL").select(about).select("about.*")
+
 
 def check_batch(
     feed: DataFrame, scratch: Scratch, tables: Sequence[RawTable] = FEED_TABLES
 ) -> CheckedBatch:
     """Check the messages of `feed` against `tables`, and keep the result in `scratch`."""
     counts = Observation()
+    usable_event = "if(reason IS NULL, unix_micros(event_time), NULL)"
     tallies = [
         "count(reason) AS rejected",
-        "min(unix_micros(event_time)) AS first_event",
+        f"min({usable_event}) AS first_event",
+        f"max({usable_event}) AS last_event",
         *(f"count_if(reason IS NULL AND source_table = '{t.name}') AS {t.name}" for t in tables),
     ]
     checked = (
@@ -72,7 +86,9 @@ def check_batch(
     messages = scratch.materialize(checked)
     totals = counts.get
     usable = {table: totals[table.name] for table in tables}
-    return CheckedBatch(messages, usable, totals["rejected"], totals["first_event"])
+    return CheckedBatch(
+        messages, usable, totals["rejected"], totals["first_event"], totals["last_event"]
+    )
 
 
 def quarantine(warehouse: Warehouse, batch: CheckedBatch) -> None:
@@ -83,24 +99,22 @@ def quarantine(warehouse: Warehouse, batch: CheckedBatch) -> None:
 
 def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> None:
     """Upsert the usable `changes` that are newer than what is stored."""
-    key = table.typed_key
+    key, version = table.typed_key, [EVENT_TIME, MESSAGE_ID]
     if not key:
         raise ValueError(f"cannot merge into {table.name}: no key is declared")
-    versioned = changes.selectExpr(
-        *table.columns, f"event_time AS {EVENT_TIME}", f"message_id AS {MESSAGE_ID}"
+    rivals = changes.selectExpr(
+        *table.columns,
+        f"event_time AS {EVENT_TIME}",
+        f"message_id AS {MESSAGE_ID}",
+        "false AS is_stored",
     )
-    winners = latest_per_key(versioned, key, [EVENT_TIME, MESSAGE_ID])
-    if MESSAGE_ID in stored.version().schema.names:
-        version = f"struct({EVENT_TIME}, {MESSAGE_ID})"
-        applied = (
-            stored.read(hidden=True)
-            .where(f"{MESSAGE_ID} IS NOT NULL")
-            .selectExpr(*_key_columns(table), f"{version} AS applied_version")
-        )
-        same_key = " AND ".join(f"{part} = key_{index}" for index, part in enumerate(key))
-        outdated = F.expr(f"{same_key} AND {version} <= applied_version")
-        winners = winners.join(applied, outdated, "left_anti")
-    stored.upsert(winners, key)
+    with Scratch(stored.spark) as scratch:
+        if MESSAGE_ID in stored.version().schema.names:
+            applied = stored.scan().select(*table.key, *version).where(f"{MESSAGE_ID} IS NOT NULL")
+            applied = KeySet(changes, key, scratch).prune(applied)
+            rivals = stack([rivals, applied.withColumn("is_stored", F.lit(True))])
+        winners = latest_per_key(rivals, key, [*version, "is_stored"])
+        stored.upsert(winners.where("NOT is_stored").drop("is_stored"), key)
 
 
 def read_merged(stored: Table, table: RawTable) -> DataFrame:
@@ -121,40 +135,42 @@ def merge_batch(warehouse: Warehouse, batch: CheckedBatch) -> None:
     run_all(warehouse.spark, partial(quarantine, warehouse, batch), *merges)
 
 
+def merge_messages(
+    warehouse: Warehouse, feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES
+) -> None:
+    """Check the messages of `feed` against `tables`, and merge them as one batch."""
+    with Scratch(warehouse.spark) as scratch:
+        merge_batch(warehouse, check_batch(feed, scratch, tables))
+
+
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Merge all of `feed`, and return per table what that did to its rows and keys."""
-    before = {table: warehouse.raw(table.name).read() for table in FEED_TABLES}
 
-    def audit(table: RawTable) -> tuple:
-        after = warehouse.raw(table.name).read()
-        return table.name, *_merge_counts(table, before[table], batch.changes(table), after).first()
+    def merge(table: RawTable) -> tuple:
+        stored, changes = warehouse.raw(table.name), batch.changes(table)
+        stored.create_if_absent(table.text_schema)
+        before = stored.read()
+        at_stake = stored.read(narrow=KeySet(changes, table.typed_key, scratch).prune)
+        merge_changes(stored, table, changes)
+        counts = _merge_counts(table.typed_key, changes, at_stake, before, stored.read())
+        return table.name, *counts.first()
 
     with Scratch(warehouse.spark) as scratch:
         batch = check_batch(feed, scratch)
-        merge_batch(warehouse, batch)
-        audits = run_each(warehouse.spark, audit, FEED_TABLES)
+        quarantine(warehouse, batch)
+        audits = run_each(warehouse.spark, merge, FEED_TABLES)
     return literal_rows(warehouse.spark, audits, AUDIT_SCHEMA)
 
 
-def append_unchecked(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Append every payload to its raw table as it is, leaving it to the build to test them."""
-    run_each(
-        warehouse.spark,
-        lambda table: warehouse.raw(table.name).append(unchecked_rows(feed, table)),
-        FEED_TABLES,
-    )
-
-
 def _merge_counts(
-    table: RawTable, before: DataFrame, changes: DataFrame, after: DataFrame
+    key: Sequence[str], changes: DataFrame, at_stake: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
-    changed_keys = changes.selectExpr(*_key_columns(table))
-    key = changed_keys.columns
-    displaced = before.selectExpr(*_key_columns(table)).join(changed_keys.distinct(), key, "semi")
+    """The audit of one merge. `at_stake` has at least the rows of `before` that were replaced."""
     per_key = (
-        stack([changed_keys, displaced.withColumn("displaced", F.lit(True))])
-        .groupBy(*key)
-        .agg(F.count("displaced").alias("displaced"))
+        stack([changes, at_stake.withColumn("is_stored", F.lit(True))])
+        .groupBy(*key_columns(key))
+        .agg(F.count("is_stored").alias("displaced"), F.count("message_id").alias("messages"))
+        .where("messages > 0")
     )
     return stack(
         [per_key, before.selectExpr("true AS is_before"), after.selectExpr("true AS is_after")]
@@ -165,7 +181,3 @@ def _merge_counts(
         "coalesce(sum(displaced), 0) AS rows_replaced",
         "count(is_after) AS rows_after",
     )
-
-
-def _key_columns(table: RawTable) -> list[str]:
-    return [f"{part} AS key_{index}" for index, part in enumerate(table.typed_key)]

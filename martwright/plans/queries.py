@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.concurrency import run_all
 from martwright.models.enriched import ORDER_ENRICHED
+from martwright.models.layers import Layers
 from martwright.models.marts import DAILY_SALES, SELLER_PERFORMANCE, STATE_SALES, Mart
-from martwright.models.queries import read_enriched
 from martwright.plans import history
-from martwright.plans.backfill import BACKFILLED, backfill
+from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models
-from martwright.plans.incremental import catch_up
-from martwright.plans.merge import check_batch, merge_batch, merge_changes, merge_feed, read_merged
+from martwright.plans.incremental import apply_changes, catch_up
+from martwright.plans.merge import merge_feed, merge_messages, read_merged
+from martwright.reports.trends import restatements
 from martwright.schema import CORE_TABLES, FEED_TABLES, ITEMS, ORDERS
 from martwright.sources.export import read_feed, read_raw, scratch_warehouse
-from martwright.sources.feed import arrival_batches, changes_for
-from martwright.storage.scratch import Scratch
+from martwright.sources.feed import arrival_batches, messages_for
 from martwright.storage.warehouse import Warehouse
 
 FEED_BATCHES = 2
@@ -34,10 +34,10 @@ def merge_feed_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order_items(spark: SparkSession, data_dir: str, batches: int = FEED_BATCHES) -> DataFrame:
     """Merge the feed's order lines batch by batch; return them typed, with the winning message."""
-    stored = scratch_warehouse(spark, data_dir, [ITEMS]).raw(ITEMS.name)
-    for batch in arrival_batches(read_feed(spark, data_dir), batches):
-        merge_changes(stored, ITEMS, changes_for(batch, ITEMS))
-    return read_merged(stored, ITEMS).drop("event_time")
+    warehouse = scratch_warehouse(spark, data_dir, [ITEMS])
+    for batch in arrival_batches(messages_for(read_feed(spark, data_dir), [ITEMS]), batches):
+        merge_messages(warehouse, batch, [ITEMS])
+    return read_merged(warehouse.raw(ITEMS.name), ITEMS).drop("event_time")
 
 
 def incremental_order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,14 @@ def incremental_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, STATE_SALES).mart(STATE_SALES.name).read()
 
 
+def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The already published dates whose orders or merchandise value the feed went on to change."""
+    warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
+    apply_changes(warehouse, read_feed(spark, data_dir), [DAILY_SALES])
+    mart = warehouse.mart(DAILY_SALES.name)
+    return restatements(mart.read(version=1), mart.read())
+
+
 def backfill_daily_sales(
     spark: SparkSession,
     data_dir: str,
@@ -69,16 +77,13 @@ def backfill_daily_sales(
     """The export's daily mart, with one range of dates rebuilt after the feed was merged."""
     warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
     mart = warehouse.mart(DAILY_SALES.name)
-    with Scratch(spark) as scratch:
-        run_all(
-            spark,
-            lambda: mart.replace(DAILY_SALES.build(read_enriched(spark, data_dir))),
-            lambda: merge_batch(warehouse, check_batch(read_feed(spark, data_dir), scratch)),
-        )
-    backfill(warehouse, first_date, last_date)
-    return mart.read(hidden=True).selectExpr(
-        f"* EXCEPT ({BACKFILLED})", f"coalesce({BACKFILLED}, false) AS backfilled"
+    run_all(
+        spark,
+        lambda: mart.replace(Layers(spark, data_dir).mart(DAILY_SALES)),
+        lambda: merge_messages(warehouse, read_feed(spark, data_dir)),
     )
+    backfill(warehouse, first_date, last_date)
+    return read_backfilled(warehouse)
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The daily run: load the export, test staging, build the enriched table, build the marts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 from uuid import uuid4
@@ -24,6 +24,7 @@ from martwright.plans.build import (
 )
 from martwright.plans.ingest import LoadOptions, WriteMode, load_folder
 from martwright.storage.journal import Journal
+from martwright.storage.segment import PLAIN, Layout
 from martwright.storage.warehouse import Layer, Warehouse
 
 LOAD, STAGING = "load", "staging"
@@ -45,23 +46,29 @@ def refresh(
 
     Returns the row counts and test results, and raises `RunFailed` if a test failed.
     """
-    options = LoadOptions(write_mode, staging_location=f"{output_base}/incoming")
+    options = LoadOptions(write_mode, staging_location=default_staging(output_base))
     warehouse = Warehouse(spark, output_base)
     return DailyRun(warehouse, source_folder, options, run_id or uuid4().hex).run()
 
 
+def default_staging(output_base: str) -> str:
+    """Where a run stages its files, unless told otherwise: beside the layers of the warehouse."""
+    return f"{output_base}/incoming"
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """A run that can stop anywhere and be resumed by another process under the same `run_id`.
 
     All its progress is stored in the warehouse: finished steps in the run's ledger, and in each
-    table a note of the attempt that wrote it.
+    table a note of the attempt that wrote it. `layouts` partitions or clusters tables, by name.
     """
 
     warehouse: Warehouse
     source_folder: str
     options: LoadOptions
     run_id: str
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     def run(self, until: str | None = None) -> Report:
         """Do the unfinished steps; with `until`, stop after the phase that has that step."""
@@ -108,16 +115,16 @@ class DailyRun:
         return ledger
 
     def _do(self, step: str, ledger: "_Ledger") -> None:
-        receipt = (self._note_name, ledger.attempt)
+        receipt, layout = (self._note_name, ledger.attempt), self.layouts.get(step, PLAIN)
         if step == LOAD:
             loads = load_folder(self.warehouse, self.source_folder, self.options, receipt)
             outcomes = [Outcome(load.table_name, Status.LOADED, load.rows_loaded) for load in loads]
         elif step == STAGING:
             outcomes = build_staging(self.warehouse)
         elif step == ORDER_ENRICHED:
-            outcomes = build_enriched(self.warehouse, notes=dict([receipt]))
+            outcomes = build_enriched(self.warehouse, layout, dict([receipt]))
         else:
-            outcomes = build_mart(self.warehouse, _MARTS[step], notes=dict([receipt]))
+            outcomes = build_mart(self.warehouse, _MARTS[step], layout, dict([receipt]))
         ledger.finish(step, outcomes)
 
     def _conclude(self, ledger: "_Ledger") -> Report:

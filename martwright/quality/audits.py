@@ -1,9 +1,9 @@
-"""Audits that look for what the gating tests don't: broken grains, links and timelines."""
+"""Audits that look for what the gating tests don't: grains, links, timelines and spellings."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import elapsed_seconds
@@ -44,9 +44,11 @@ def grain_violations(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
 
     One distinct row means plain repeats; more mean that the rows contradict each other.
     """
-    copies = rows.dropna(subset=list(grain)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return (
-        copies.groupBy(*grain)
+        rows.dropna(subset=list(grain))
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*grain)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where("row_count > 1")
     )
@@ -78,10 +80,10 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order row and `rule` that it breaks, with how far the steps are apart."""
     findings = [
         F.when(
-            F.col(later) < F.col(earlier),
-            F.struct(F.lit(rule).alias("rule"), elapsed_seconds(later, earlier).alias("gap_seconds")),
+            F.col(then) < F.col(first),
+            F.struct(F.lit(rule).alias("rule"), elapsed_seconds(then, first).alias("gap_seconds")),
         )
-        for rule, (earlier, later) in STEP_ORDER.items()
+        for rule, (first, then) in STEP_ORDER.items()
     ]
     undated = F.when(
         F.expr("order_status = 'delivered' AND order_delivered_customer_date IS NULL"),
@@ -94,6 +96,26 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ from a more frequent one only in case, accents or outer blanks.
+
+    The marts compare text exactly, so each such spelling splits a group in two.
+    """
+    spellings = (
+        rows.unpivot([], list(columns), "column_name", "spelling")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+    )
+    folded = F.collate(F.trim("spelling"), "UNICODE_CI_AI")
+    alike = Window.partitionBy("column_name", folded).orderBy(F.desc("row_count"), "spelling")
+    return spellings.select(
+        "*",
+        F.first("spelling").over(alike).alias("usual_spelling"),
+        F.first("row_count").over(alike).alias("usual_rows"),
+    ).where("spelling != usual_spelling")
+
+
 def _orphans(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
     # Grouping both sides together reduces a hot key within each task, which a join would not.
     keys = stack(

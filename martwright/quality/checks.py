@@ -7,6 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import count_or_zero
 from martwright.operators.frames import stack
 
 
@@ -77,10 +78,10 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _count_failures(rows: DataFrame, nulls: Sequence[Check], key: Check | None) -> DataFrame:
     tallies = {check: f"nulls_{index}" for index, check in enumerate(nulls)}
     counts = [F.count("*").alias("rows_checked")]
-    counts += [F.expr(f"count_if({c.column_name} IS NULL) AS {name}") for c, name in tallies.items()]
+    counts += [F.count_if(F.isnull(c.column_name)).alias(name) for c, name in tallies.items()]
     totals = rows.groupBy(*(key.columns if key else ())).agg(*counts)
     if key:
-        sums = [F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ["rows_checked", *tallies.values()]]
+        sums = [count_or_zero(F.sum(n)).alias(n) for n in ["rows_checked", *tallies.values()]]
         repeated = F.expr(f"count_if(rows_checked > 1 AND {_filled(key.columns)}) AS repeated")
         totals = totals.agg(*sums, repeated)
         tallies[key] = "repeated"

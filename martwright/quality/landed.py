@@ -15,7 +15,7 @@ from martwright.functions.conversions import (
     Kind,
     lenient_sql,
     matches_sql,
-    refused_sql,
+    refusals_sql,
 )
 from martwright.operators.frames import literal_rows
 from martwright.schema import TABLES_BY_NAME
@@ -79,33 +79,28 @@ def find_cast_failures(warehouse: Warehouse, files: Sequence[SourceFile]) -> Dat
     for source, (file, header) in enumerate(zip(files, headers, strict=True)):
         kinds = _converted_columns(file)
         columns = [
-            {"index": index, "column_name": name, "target_type": kinds[name]}
+            {"index": index, "column_name": name, "kind": kinds[name]}
             for index, name in enumerate(header.columns)
             if name in kinds
         ]
         checks.append((*_describe(source, file), header.text, columns))
     schema = (
         f"{_FILE_SCHEMA}, header string, "
-        "checks array<struct<index: int, column_name: string, target_type: string>>"
-    )
-    values = (
-        f"transform(checks, c -> struct(c.column_name, {value_sql('get(fields, c.index)')}"
-        " AS bad_value, c.target_type))"
-    )
-    refused = " OR ".join(
-        f"(v.target_type = '{kind}' AND {refused_sql('v.bad_value', kind)})"
-        for kind in (Kind.WHOLE, Kind.MONEY, Kind.TIMESTAMP)
+        "checks array<struct<index: int, column_name: string, kind: string>>"
     )
+    value = value_sql("get(fields, c.index)")
+    values = f"transform(checks, c -> struct(c.column_name, {value} AS value, c.kind))"
     quarantine = warehouse.audit(CAST_QUARANTINE)
     with Scratch(spark) as scratch:
         quarantine.replace(
             read_records(spark, headers, scratch)
             .join(F.broadcast(literal_rows(spark, checks, schema)), "source")
-            .withColumn("failures", F.expr(f"filter({values}, v -> {refused})"))
+            .withColumn("failures", F.expr(refusals_sql(values)))
             .where("size(failures) > 0")
             .select("drop_name", "file_path", "table_name", "header", "record", "failures")
         )
     failures = quarantine.read().select("drop_name", "file_path", F.inline("failures"))
+    failures = failures.withColumnsRenamed({"value": "bad_value", "kind": "target_type"})
     return failures.groupBy(*failures.columns).agg(F.count("*").alias("occurrences"))
 
 

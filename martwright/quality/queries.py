@@ -1,63 +1,73 @@
-"""The audits, run on a folder of Parquet tables."""
+"""The audits. `data_dir` is a built warehouse, or a folder of raw Parquet tables.
+
+Those of the change feed read it from `change_feed.parquet` in that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.models import queries as models
 from martwright.models.enriched import ORDER_ENRICHED
+from martwright.models.layers import open_layers
 from martwright.models.marts import MARTS
+from martwright.operators.frames import stack
 from martwright.plans.merge import FEED_QUARANTINE
 from martwright.quality import freshness
 from martwright.quality.audits import (
     ENRICHMENT_LINKS,
     grain_report,
     orphan_report,
+    spelling_variants,
     timeline_violations,
 )
 from martwright.quality.declared import GRAIN_CHECKS
 from martwright.quality.profile import profile_columns
 from martwright.quality.reconciliation import reconcile_layers, reconcile_payments
-from martwright.schema import CORE_TABLES, ITEMS, RAW_TABLES
-from martwright.sources.export import read_feed, read_raw
+from martwright.schema import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_TABLES, SELLERS
+from martwright.sources.export import read_feed
 from martwright.sources.feed import check_messages, rejected_messages
 from martwright.storage.warehouse import Warehouse
 
 
 def dq_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that several lines, payments, reviews or translations share: repeats or conflicts."""
-    checked = {check.relation for check in GRAIN_CHECKS}
-    staged = {
-        table.model: models.read_staged(spark, data_dir, table)
-        for table in CORE_TABLES
-        if table.model in checked
-    }
+    layers, checked = open_layers(spark, data_dir), {check.relation for check in GRAIN_CHECKS}
+    staged = {table.model: layers.staged(table) for table in CORE_TABLES if table.model in checked}
     return grain_report(staged, GRAIN_CHECKS)
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each join of the enriched table, how many rows point to nothing."""
-    tables = {table.name: read_raw(spark, data_dir, table) for table in CORE_TABLES}
-    return orphan_report(tables, ENRICHMENT_LINKS)
+    layers = open_layers(spark, data_dir)
+    return orphan_report({table.name: layers.raw(table) for table in CORE_TABLES}, ENRICHMENT_LINKS)
 
 
 def dq_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose recorded steps cannot have happened in that order."""
-    return timeline_violations(models.stg_orders(spark, data_dir))
+    return timeline_violations(open_layers(spark, data_dir).staged(ORDERS))
+
+
+def dq_address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual spellings of the customers' and sellers' states and cities, with the usual one."""
+    layers = open_layers(spark, data_dir)
+    return stack(
+        spelling_variants(layers.raw(table), [f"{party}_state", f"{party}_city"]).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for party, table in {"customer": CUSTOMERS, "seller": SELLERS}.items()
+    )
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue traced from the staged lines through the enriched table into each mart."""
-    enriched = models.order_enriched(spark, data_dir)
-    layers = {ITEMS.model: models.stg_order_items(spark, data_dir), ORDER_ENRICHED: enriched}
-    return reconcile_layers(layers | {mart.name: mart.build(enriched) for mart in MARTS})
+    layers = open_layers(spark, data_dir).joined_once()
+    lines = {ITEMS.model: layers.staged(ITEMS), ORDER_ENRICHED: layers.enriched()}
+    return reconcile_layers(lines | {mart.name: layers.mart(mart) for mart in MARTS})
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments do not match price plus freight."""
-    return reconcile_payments(
-        models.stg_orders(spark, data_dir),
-        models.stg_order_items(spark, data_dir),
-        models.stg_order_payments(spark, data_dir),
-    )
+    staged = open_layers(spark, data_dir).staged
+    return reconcile_payments(staged(ORDERS), staged(ITEMS), staged(PAYMENTS))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +84,5 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, lengths and an estimate of the distinct values of every raw column."""
-    return profile_columns({table.name: read_raw(spark, data_dir, table) for table in RAW_TABLES})
+    layers = open_layers(spark, data_dir)
+    return profile_columns({table.name: layers.raw(table) for table in RAW_TABLES})

@@ -1,12 +1,11 @@
 """What sells: categories, products, and the drill-down over month, state and category."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import amount_or_zero, ratio
 from martwright.models.marts import with_calendar
 from martwright.models.measures import (
-    DELIVERY_DAYS,
     ITEM_REVENUE,
     MERCHANDISE_VALUE,
     REVIEW_SCORE,
@@ -16,14 +15,17 @@ from martwright.models.measures import (
 )
 from martwright.operators.frequent import frequent_values
 
+# The dimensions of the drill-down, and what each adds to `rolled_up` where it is left out.
+DIMENSIONS = {"order_month": 4, "customer_state": 2, "category": 1}
+
 
 def category_by_month(enriched: DataFrame) -> DataFrame:
     """Sales per month and category, by English name where there is one, with rank and share."""
-    category = F.coalesce("product_category_name_english", "product_category_name", F.lit("unknown"))
+    label = F.coalesce("product_category_name_english", "product_category_name", F.lit("unknown"))
     sales = (
         with_calendar(enriched)
         .where("product_id IS NOT NULL AND order_month IS NOT NULL")
-        .groupBy("order_month", category.alias("category"))
+        .groupBy("order_month", label.alias("category"))
         .agg(*aggregates(TOTAL_ORDERS, TOTAL_ITEMS, ITEM_REVENUE, REVIEW_SCORE))
         .withColumn("item_revenue", amount_or_zero("item_revenue"))
     )
@@ -41,13 +43,31 @@ def drilldown(enriched: DataFrame) -> DataFrame:
 
     `rolled_up` tells a dimension that is left out from one that is null: it adds 4 for the month,
     2 for the state and 1 for the category.
+
+    A cube with a distinct count would shuffle every order eight times. Here each order is marked
+    in just one of its cells per group, so the counts add up and only the small totals are cubed.
     """
     lines = with_calendar(enriched).withColumnRenamed("product_category_name_english", "category")
-    measures = (TOTAL_ORDERS, TOTAL_ITEMS, MERCHANDISE_VALUE, REVIEW_SCORE, DELIVERY_DAYS)
-    return (
-        lines.cube("order_month", "customer_state", "category")
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *aggregates(*measures))
-        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    cells = lines.groupBy("order_id", *DIMENSIONS).agg(
+        *aggregates(TOTAL_ITEMS, MERCHANDISE_VALUE),
+        F.sum("avg_review_score").alias("score_sum"),
+        F.count("avg_review_score").alias("scores"),
+        F.sum("delivery_days").alias("day_sum"),
+        F.count("delivery_days").alias("deliveries"),
+    )
+    marks = {f"orders_{level}": mark for level, mark in sorted(_order_marks().items())}
+    marked = cells.withColumns(marks).drop("order_id")
+    sums = [F.sum(name).alias(name) for name in marked.columns if name not in DIMENSIONS]
+    totals = marked.groupBy(*DIMENSIONS).agg(*sums)
+    cube = totals.cube(*DIMENSIONS).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+    return cube.select(
+        "rolled_up",
+        *DIMENSIONS,
+        F.get(F.array(*marks), "rolled_up").alias("total_orders"),
+        TOTAL_ITEMS.name,
+        MERCHANDISE_VALUE.name,
+        ratio("score_sum", "scores").alias("avg_review_score"),
+        ratio("day_sum", "deliveries").alias("avg_delivery_days"),
     )
 
 
@@ -57,3 +77,20 @@ def best_selling_products(items: DataFrame, share: float = 0.002) -> DataFrame:
     return frequent_values(units, "product_id", share).toDF(
         "product_id", "approx_units", "total_units"
     )
+
+
+def _order_marks() -> dict[int, Column]:
+    """Per `rolled_up` level, 1 in the first of an order's cells within each group, else 0.
+
+    Every subset of three dimensions begins one of their three rotations, so three sorts do.
+    """
+    names, marks = list(DIMENSIONS), {}
+    for start in range(len(names)):
+        rotation = names[start:] + names[:start]
+        cells_of_order = Window.partitionBy("order_id").orderBy(*rotation)
+        for kept in range(len(names) + 1):
+            group = F.struct("order_id", *rotation[:kept])
+            is_first = ~group.eqNullSafe(F.lag(group).over(cells_of_order))
+            level = sum(DIMENSIONS[name] for name in rotation[kept:])
+            marks.setdefault(level, (is_first & F.col("order_id").isNotNull()).cast("int"))
+    return marks

@@ -14,7 +14,7 @@ from martwright.models.measures import (
     TOTAL_ORDERS,
     aggregates,
 )
-from martwright.operators.skew import find_hot_keys, salted_left_join
+from martwright.operators.skew import JoinSide
 from martwright.operators.windows import exact_quantiles
 
 # A review, or an order's mean review, of at most this score is a bad one.
@@ -66,12 +66,8 @@ def lateness_impact(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         .when(days_late() <= 7, "late_1_7")
         .otherwise("late_8_plus")
     )
-    scored = salted_left_join(
-        orders.select("order_id", outcome.alias("outcome")),
-        reviews_per_order(reviews),
-        "order_id",
-        find_hot_keys(orders, "order_id"),
-    )
+    outcomes = JoinSide.probed(orders.select("order_id", outcome.alias("outcome")), "order_id")
+    scored = outcomes.left_join(reviews_per_order(reviews), "order_id").rows
     return scored.groupBy("outcome").agg(
         F.count("*").alias("total_orders"),
         F.count("avg_review_score").alias("reviewed_orders"),
@@ -95,6 +91,33 @@ def stage_times(orders: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"count": "measured", "mean": "avg_hours"})
 
 
+def dispatch_punctuality(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller, how many of its orders reached the carrier after its deadline, and how late.
+
+    Unlike delivery time, this is in the seller's hands alone. Of several deadlines that a seller
+    has in one order, the last counts.
+    """
+    deadlines = (
+        items.where("seller_id IS NOT NULL")
+        .groupBy("order_id", "seller_id")
+        .agg(F.max("shipping_limit_date").alias("deadline"))
+    )
+    handovers = orders.groupBy("order_id").agg(F.min("order_delivered_carrier_date").alias("sent"))
+    is_late = F.col("hours_late") > 0
+    return (
+        deadlines.join(handovers, "order_id")
+        .withColumn("hours_late", elapsed_micros("deadline", "sent") / MICROS_PER_HOUR)
+        .where("hours_late IS NOT NULL")
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("dispatched_orders"),
+            F.count_if(is_late).alias("late_orders"),
+            _share(is_late).alias("late_share"),
+            F.avg(F.when(is_late, F.col("hours_late"))).alias("avg_hours_late"),
+        )
+    )
+
+
 def delivery_percentiles(enriched: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Typical and worst delivery days per state; a rank is off by 1 / `accuracy` of its lines."""
     percentiles = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}

@@ -1,17 +1,16 @@
-"""The reports, computed straight from a folder of Parquet tables.
+"""The reports. `data_dir` is a built warehouse, or a folder of raw Parquet tables.
 
-On a built warehouse, pass its stored marts to the functions that these call.
+From a warehouse they read the stored enriched table and marts; otherwise they compute those first.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models import queries as models
+from martwright.models.layers import open_layers
 from martwright.models.marts import DAILY_SALES, SELLER_PERFORMANCE, STATE_SALES
-from martwright.models.queries import read_enriched, read_located
 from martwright.reports import assortment, buyers, logistics, sellers, states, trends
-from martwright.storage.warehouse import Warehouse
+from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 
 
 def daily_gmv_series(
@@ -56,7 +55,7 @@ def sales_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, satisfaction and speed, with growth over a month and over a year."""
-    return trends.monthly_growth(read_enriched(spark, data_dir))
+    return trends.monthly_growth(_enriched(spark, data_dir))
 
 
 def daily_sales_anomalies(
@@ -77,7 +76,7 @@ def state_order_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """States by delivery time, against the national mean."""
-    return states.slowest(read_enriched(spark, data_dir))
+    return states.slowest(_enriched(spark, data_dir))
 
 
 def state_satisfaction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,8 @@ def state_satisfaction_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 def underserved_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """States whose buyers spend well but are few, ranked by the value left to win."""
-    return states.underserved(read_enriched(spark, data_dir), models.stg_customers(spark, data_dir))
+    layers = open_layers(spark, data_dir)
+    return states.underserved(layers.enriched(), layers.staged(CUSTOMERS))
 
 
 def top_sellers(
@@ -121,74 +121,84 @@ def seller_state_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every combination of month, state and category, with exact order counts."""
-    return assortment.drilldown(read_enriched(spark, data_dir))
+    return assortment.drilldown(_enriched(spark, data_dir))
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per product category, with its rank and share."""
-    return assortment.category_by_month(read_enriched(spark, data_dir))
+    return assortment.category_by_month(_enriched(spark, data_dir))
 
 
 def approx_best_selling_products(
     spark: SparkSession, data_dir: str, share: float = 0.002
 ) -> DataFrame:
     """The products with a notable share of all units sold, found in bounded memory."""
-    return assortment.best_selling_products(models.stg_order_items(spark, data_dir), share)
+    return assortment.best_selling_products(open_layers(spark, data_dir).staged(ITEMS), share)
 
 
 def shipping_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, freight and delivery time between each pair of states."""
-    return logistics.shipping_lanes(read_enriched(spark, data_dir))
+    return logistics.shipping_lanes(_enriched(spark, data_dir))
 
 
 def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time, freight and satisfaction by the distance shipped."""
-    return logistics.by_distance(read_located(spark, data_dir))
+    return logistics.by_distance(open_layers(spark, data_dir).located())
 
 
 def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much missing the estimated delivery date lowers review scores."""
-    orders, reviews = models.stg_orders(spark, data_dir), models.stg_reviews(spark, data_dir)
-    return logistics.lateness_impact(orders, reviews)
+    layers = open_layers(spark, data_dir)
+    return logistics.lateness_impact(layers.staged(ORDERS), layers.staged(REVIEWS))
 
 
 def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that orders spend in approval, handling and transit, month by month."""
-    return logistics.stage_times(models.stg_orders(spark, data_dir))
+    return logistics.stage_times(open_layers(spark, data_dir).staged(ORDERS))
+
+
+def seller_dispatch_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each seller misses its deadline for handing an order to the carrier."""
+    layers = open_layers(spark, data_dir)
+    return logistics.dispatch_punctuality(layers.staged(ORDERS), layers.staged(ITEMS))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case delivery days per state."""
-    return logistics.delivery_percentiles(read_enriched(spark, data_dir))
+    return logistics.delivery_percentiles(_enriched(spark, data_dir))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly amounts and installments per payment method."""
-    payments = models.stg_order_payments(spark, data_dir)
-    return buyers.payment_mix(models.stg_orders(spark, data_dir), payments)
+    layers = open_layers(spark, data_dir)
+    return buyers.payment_mix(layers.staged(ORDERS), layers.staged(PAYMENTS))
 
 
 def repeat_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many persons of each monthly cohort buy again in later months."""
-    customers = models.stg_customers(spark, data_dir)
-    return buyers.repeat_cohorts(models.stg_orders(spark, data_dir), customers)
+    layers = open_layers(spark, data_dir)
+    return buyers.repeat_cohorts(layers.staged(ORDERS), layers.staged(CUSTOMERS))
 
 
 def approx_buyer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per state and month, and estimate all roll-ups from those."""
-    orders, customers = models.stg_orders(spark, data_dir), models.stg_customers(spark, data_dir)
-    sketches = Warehouse.in_scratch(spark).intermediate(buyers.BUYER_SKETCHES)
-    sketches.replace(buyers.buyer_sketches(orders, customers))
+    layers = open_layers(spark, data_dir)
+    sketches = layers.output().intermediate(buyers.BUYER_SKETCHES)
+    sketches.replace(buyers.buyer_sketches(layers.staged(ORDERS), layers.staged(CUSTOMERS)))
     return buyers.buyer_rollup(sketches.read())
 
 
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_layers(spark, data_dir).enriched()
+
+
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DAILY_SALES.build(read_enriched(spark, data_dir))
+    return open_layers(spark, data_dir).mart(DAILY_SALES)
 
 
 def _sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SELLER_PERFORMANCE.build(read_enriched(spark, data_dir))
+    return open_layers(spark, data_dir).mart(SELLER_PERFORMANCE)
 
 
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return STATE_SALES.build(read_enriched(spark, data_dir))
+    return open_layers(spark, data_dir).mart(STATE_SALES)

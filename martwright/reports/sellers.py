@@ -23,10 +23,11 @@ def top(sellers: DataFrame, length: int = 100, min_score: float = GOOD_SCORE) ->
     for ranking, measure in _RANKINGS.items():
         order = _descending(measure)
         best = candidates.orderBy(*order).limit(length)
+        position = F.row_number().over(whole_summary().orderBy(*order))
         lists.append(
             best.select(
                 F.lit(ranking).alias("ranking"),
-                F.row_number().over(whole_summary().orderBy(*order)).cast("bigint").alias("position"),
+                position.cast("bigint").alias("position"),
                 "seller_id",
                 "seller_state",
                 "total_orders",

@@ -15,6 +15,7 @@ from martwright.functions.arithmetic import (
     settled,
 )
 from martwright.functions.dates import month_number
+from martwright.models.layouts import in_date_range
 from martwright.models.marts import with_calendar
 from martwright.models.measures import (
     DELIVERY_DAYS,
@@ -31,7 +32,7 @@ GMV = MERCHANDISE_VALUE.name
 def gmv_series(daily: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """The dashboard's time series: value and score per date in the range, numbered in order."""
     position = F.row_number().over(whole_summary().orderBy("order_date")).cast("bigint")
-    return daily.where(F.col("order_date").between(first_date, last_date)).select(
+    return in_date_range(daily, first_date, last_date).select(
         "order_date", position.alias("position"), GMV, "avg_review_score"
     )
 
@@ -88,7 +89,9 @@ def review_vs_delivery(daily: DataFrame) -> DataFrame:
 
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Each date's merchandise value against that of the calendar day before."""
-    paired = with_lookbacks(_dated(daily), F.unix_date("order_date"), previous_gmv=Lookback(GMV, 1, 1))
+    paired = with_lookbacks(
+        _dated(daily), F.unix_date("order_date"), previous_gmv=Lookback(GMV, 1, 1)
+    )
     change = exact_difference(GMV, "previous_gmv")
     direction = F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat")
     return paired.select(
@@ -162,6 +165,19 @@ def anomalies(
     )
 
 
+def restatements(published: DataFrame, latest: DataFrame) -> DataFrame:
+    """The dates of an earlier daily mart whose orders or value differ in the latest one."""
+    now = latest.selectExpr("order_date AS date", "total_orders AS orders", f"{GMV} AS gmv")
+    paired = published.join(now, F.col("order_date").eqNullSafe(F.col("date")), "left")
+    return paired.select(
+        "order_date",
+        F.col("total_orders").alias("published_orders"),
+        (count_or_zero("orders") - F.col("total_orders")).alias("orders_change"),
+        F.col(GMV).alias("published_gmv"),
+        exact_difference(amount_or_zero("gmv"), amount_or_zero(GMV)).alias("gmv_change"),
+    ).where("orders_change != 0 OR gmv_change != 0")
+
+
 def _dated(daily: DataFrame) -> DataFrame:
     return daily.where("order_date IS NOT NULL")
 

@@ -9,7 +9,7 @@ split a file with multi-line fields, nor tell a short record from a long or uncl
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +57,7 @@ class Header:
     """The first record of the CSV file, or folder of part files, at `path`."""
 
     path: str
+    uri: str
     line_index: int
     text: str
     columns: Sequence[str]
@@ -103,7 +104,7 @@ def read_header(spark: SparkSession, path: str) -> Header:
         raise MalformedCsv(f"cannot read the header of {path}: {error}") from error
     if "" in columns or len(set(columns)) < len(columns):
         raise MalformedCsv(f"the header of {path} has empty or repeated names: {text}")
-    return Header(path, line_index, text, columns)
+    return Header(path, files.uri(path), line_index, text, columns)
 
 
 def read_records(spark: SparkSession, headers: Sequence[Header], scratch: Scratch) -> DataFrame:
@@ -114,15 +115,14 @@ def read_records(spark: SparkSession, headers: Sequence[Header], scratch: Scratc
     """
     if not headers:
         return literal_rows(spark, [], "source int, record string, fields array<string>")
-    lines = [_read_lines(spark, source, header) for source, header in enumerate(headers)]
     header_text = F.get(F.lit([header.text for header in headers]), "source")
-    irregular = _irregular_sources(stack(lines), header_text)
+    is_regular = _regular_sources(_read_lines(spark, dict(enumerate(headers))), header_text)
     parts = []
-    if plain := [frame for source, frame in enumerate(lines) if source not in irregular]:
-        records = stack(plain).withColumn("record", _without_carriage_return("line"))
+    if regular := {source: h for source, h in enumerate(headers) if is_regular[source]}:
+        records = _read_lines(spark, regular).withColumn("record", _without_carriage_return("line"))
         parts.append(records.where(F.col("record") != header_text).drop("line"))
-    if irregular:
-        records = join_lines(stack(lines[source] for source in irregular), scratch).withColumns(
+    if irregular := {source: h for source, h in enumerate(headers) if not is_regular[source]}:
+        records = join_lines(_read_lines(spark, irregular), scratch).withColumns(
             {"record": _without_carriage_return("record"), "split": F.lit(0).cast("bigint")}
         )
         header_index = F.get(F.lit([header.line_index for header in headers]), "source")
@@ -150,25 +150,33 @@ def value_sql(field: str) -> str:
     )
 
 
-def _read_lines(spark: SparkSession, source: int, header: Header) -> DataFrame:
+def _read_lines(spark: SparkSession, headers: Mapping[int, Header]) -> DataFrame:
+    """The lines of all files in one scan, each with its key in `headers` as its `source`."""
+    paths = [literal_path(header.path) for header in headers.values()]
     # Directly above a file scan, these ids follow the line order and survive a task's retry.
-    return spark.read.text(literal_path(header.path), lineSep="\n").selectExpr(
-        f"{source} AS source",
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS part",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",
         "value AS line",
     )
+    if len(headers) == 1:
+        return lines.withColumn("source", F.lit(*headers))
+    uris = [(source, header.uri) for source, header in headers.items()]
+    sources = F.broadcast(literal_rows(spark, uris, "source int, uri string"))
+    folder = "left(part, length(part) - length(substring_index(part, '/', -1)) - 1)"
+    candidates = lines.withColumn("uri", F.expr(f"explode(array(part, {folder}))"))
+    return candidates.join(sources, "uri").drop("uri")
 
 
-def _irregular_sources(lines: DataFrame, header_text: Column) -> list[int]:
-    """The files with a field that spans lines, or whose header cannot be told by its text."""
+def _regular_sources(lines: DataFrame, header_text: Column) -> dict[int, bool]:
+    """Per source, whether no field spans lines and the header can be told by its text."""
     parts = lines.groupBy("source", "part").agg(
         F.bool_or(ends_inside_quotes(F.col("line"))).alias("spans_lines"),
         F.count_if(_without_carriage_return("line") == header_text).alias("headers"),
     )
-    irregular = parts.where("spans_lines OR headers != 1").select("source").distinct()
-    return sorted(row.source for row in irregular.collect())
+    regular = F.expr("bool_and(headers = 1 AND NOT spans_lines)")
+    return dict(parts.groupBy("source").agg(regular).collect())
 
 
 def _below_header(records: DataFrame, header_index: Column, header_text: Column) -> DataFrame:

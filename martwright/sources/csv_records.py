@@ -31,7 +31,7 @@ def join_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     records from 0, empty ones included. A quote that is never closed fails the job.
     """
     traced = scratch.materialize(_trace_both_cases(lines))
-    numbered = traced.join(_split_starts(traced), _SPLIT).selectExpr(
+    numbered = traced.join(scratch.materialize(_split_starts(traced)), _SPLIT).selectExpr(
         *_SPLIT,
         "position AS line_position",
         "line",

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.concurrency import run_each
 from martwright.schema import RawTable
-from martwright.sources.feed import MESSAGE_SCHEMA
+from martwright.sources.feed import read_messages
 from martwright.storage.files import literal_path
 from martwright.storage.segment import Segment
 from martwright.storage.warehouse import Warehouse
@@ -26,7 +26,7 @@ def read_raw(spark: SparkSession, data_dir: str, table: RawTable) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_feed", MESSAGE_SCHEMA)
+    return read_messages(spark, _table_path(data_dir, "change_feed"))
 
 
 def adopt_export(warehouse: Warehouse, data_dir: str, tables: Iterable[RawTable]) -> None:

@@ -6,11 +6,12 @@ Everything here is a plain projection, so it serves batch and streaming DataFram
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.conversions import refused_sql
+from martwright.functions.conversions import refusals_sql
 from martwright.schema import FEED_TABLES, RawTable
+from martwright.storage.files import literal_path
 
 MESSAGE_SCHEMA = (
     "message_id bigint, arrived_at timestamp_ltz, event_time timestamp_ltz, "
@@ -24,6 +25,11 @@ _STRICT_JSON = {
 }
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages stored as Parquet at `path`."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(literal_path(path))
+
+
 def messages_for(feed: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
     return feed.where(F.col("source_table").isin(*(table.name for table in tables)))
 
@@ -35,18 +41,7 @@ def check_messages(feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES) ->
     `missing_key` and `bad_value` (staging would refuse it). No message fails the job.
     """
     names = ", ".join(f"'{table.name}'" for table in tables)
-    missing_key = _first_column_sql(
-        {t.name: {column: f"fields.{column} IS NULL" for column in t.key} for t in tables}
-    )
-    bad_value = _first_column_sql(
-        {
-            table.name: {
-                column: refused_sql(f"fields.{column}", kind)
-                for column, kind in table.strict_columns.items()
-            }
-            for table in tables
-        }
-    )
+    missing_key, bad_value = _missing_key_sql(tables), _bad_value_sql(tables)
     reason = f"""
         CASE WHEN source_table IS NULL OR source_table NOT IN ({names}) THEN 'unknown_table'
              WHEN fields IS NULL THEN 'bad_json'
@@ -119,11 +114,27 @@ def _parse_in_list(tables: Sequence[RawTable]) -> Column:
     return F.from_json(document, f"objects array<struct<{fields}>>, corrupt string", _STRICT_JSON)
 
 
-def _first_column_sql(conditions_by_table: dict[str, dict[str, str]]) -> str:
-    """The name of the first column whose condition holds, among those of the message's table."""
+def _missing_key_sql(tables: Sequence[RawTable]) -> str:
+    """The name of the first key column of the message's table that is null."""
     branches = [
-        f"WHEN source_table = '{table}' AND {condition} THEN '{column}'"
-        for table, conditions in conditions_by_table.items()
-        for column, condition in conditions.items()
+        f"WHEN source_table = '{table.name}' AND fields.{column} IS NULL THEN '{column}'"
+        for table in tables
+        for column in table.key
     ]
-    return f"CASE {' '.join(branches)} END" if branches else "string(NULL)"
+    return f"CASE {' '.join(branches)} END"
+
+
+def _bad_value_sql(tables: Sequence[RawTable]) -> str:
+    """The name of the first column of the message's table whose value does not convert."""
+    branches = []
+    for table in tables:
+        values = [
+            f"struct('{column}' AS column_name, fields.{column} AS value, '{kind}' AS kind)"
+            for column, kind in table.strict_columns.items()
+        ]
+        if values:
+            branches.append(f"WHEN '{table.name}' THEN array({', '.join(values)})")
+    if not branches:
+        return "string(NULL)"
+    refusals = refusals_sql(f"CASE source_table {' '.join(branches)} END")
+    return f"get({refusals}, 0).column_name"

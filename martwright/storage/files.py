@@ -41,6 +41,10 @@ class FileSystem:
         """The absolute form of `path`, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute form of `path` with special characters escaped, as Spark reports it."""
+        return self._path(self.qualified(path)).toUri().toString()
+
     def same_as(self, other: "FileSystem") -> bool:
         return self._hadoop.getUri().equals(other._hadoop.getUri())
 

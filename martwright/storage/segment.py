@@ -1,6 +1,5 @@
 """Folders of Parquet files that are written once, and the ways to arrange rows in them."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,8 +17,8 @@ class Layout:
     A filter on the first skips whole folders, and a filter on the second skips row groups.
     """
 
-    partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
+    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         order = [*self.partition_by, *self.cluster_by]

@@ -1,40 +1,44 @@
 """Parquet tables that readers never see half written.
 
-Plain Parquet has no transactions, and Spark cannot overwrite a folder that it is reading. So
-every write goes to a new folder, and a journal entry then names the folders that make up the
+Spark cannot overwrite a folder that it is reading, and a failed overwrite leaves no table at all.
+So every write goes to a new folder, and a journal entry then names the folders that make up the
 table. Nothing is ever deleted: running readers are safe, and old versions stay readable.
 
-An upsert writes only the changed rows, as a patch that hides older rows with the same key, so
-its cost follows the size of the change and not that of the table.
+An upsert writes only the changed rows, as a patch, so its cost follows the size of the change and
+not that of the table. Readers drop the replaced rows with one anti-join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.conversions import quoted
 from martwright.operators.frames import literal_rows, stack
-from martwright.operators.keyed import without_keys
+from martwright.operators.keyed import key_columns, same_key
 from martwright.storage.files import FileSystem, base_name, literal_path
 from martwright.storage.journal import Journal
 from martwright.storage.segment import PLAIN, Layout, Segment
 
 # Columns with this prefix hold the jobs' own bookkeeping, and ordinary readers don't see them.
 HIDDEN_PREFIX = "__"
-# An upserted row with true in this column removes its key from the table.
+# An upserted row with true in this column removes the stored rows of its key and adds none.
 DELETED = "__deleted"
+# The version that wrote a row. It is null in the rows that precede all patches.
+_WRITTEN_IN = "__written_in"
+_JOURNAL_FOLDER = "_versions"
 
-# Patches slow reads down. Beyond this number they are combined into one, and if they have
-# outgrown this share of the table's size, the table is rewritten without them.
-MAX_PATCHES = 4
+# Patches slow reads down. Beyond this number the small ones are combined, and if together they
+# have outgrown this share of the table's size, the table is rewritten without them.
+MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.25
 
 Notes = Mapping[str, Any]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,7 @@ class Table:
         self.path = path
         self.name = base_name(path)
         self._files = FileSystem(spark, path)
-        self._journal = Journal(spark, f"{path}/_versions")
+        self._journal = Journal(spark, f"{path}/{_JOURNAL_FOLDER}")
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, by default the latest."""
@@ -84,7 +88,8 @@ class Table:
         if number == 0:
             return Version()
         entry = self._journal.read(number)
-        return Version(**{**entry, "layout": Layout(**entry["layout"])})
+        layout = Layout(**{role: tuple(columns) for role, columns in entry["layout"].items()})
+        return Version(**{**entry, "layout": layout})
 
     def exists(self) -> bool:
         return self._journal.length() > 0
@@ -92,13 +97,24 @@ class Table:
     def note(self, name: str, default: Any = None) -> Any:
         return self.version().notes.get(name, default)
 
-    def read(self, version: int | None = None, *, hidden: bool = False) -> DataFrame:
-        """The rows of a version, by default the latest. Later writes don't affect the result."""
-        state = self.version(version)
-        if state.number == 0:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        names = [n for n in state.schema.names if hidden or not n.startswith(HIDDEN_PREFIX)]
-        return self._rows(state).selectExpr(*(quoted(name) for name in names if name != DELETED))
+    def read(
+        self, version: int | None = None, *, hidden: bool = False, narrow: RowFilter | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the latest. Later writes don't affect the result.
+
+        `narrow` filters the files' rows before any shuffle. It may look only at columns of the
+        key by which the table is upserted.
+        """
+        rows = self._live_rows(self._published(version), narrow)
+        names = [name for name in rows.columns if hidden or not name.startswith(HIDDEN_PREFIX)]
+        return rows.selectExpr(*map(quoted, names))
+
+    def scan(self) -> DataFrame:
+        """All rows in the latest version's files, with hidden columns and even if since replaced.
+
+        This spares the anti-join where an outdated row does no harm.
+        """
+        return self._scan(self._published())
 
     def row_count(self) -> int | None:
         """The rows that a reader sees, or None if there is no table yet."""
@@ -121,17 +137,12 @@ class Table:
         state = Version(self._journal.length(), layout=layout).widened(rows.schema)
         self._publish(replace(state, folders=[self._store(rows, layout)]), notes)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Swap the rows that meet `condition` for `rows`. This copies the others."""
-        state = self.version()
-        kept = self._rows(state).where(~condition.eqNullSafe(True))
-        self.replace(stack([kept, rows]), layout=state.layout)
-
     def append(self, rows: DataFrame | Segment, *, notes: Notes | None = None) -> None:
         """Add `rows`, leaving the stored files untouched. A segment is moved into the table."""
-        state = self.version().widened(rows.schema)
+        state = self.version()
         if state.patches:
-            state = self._rewritten(state)
+            rows = _stamped(rows.read(self.spark) if isinstance(rows, Segment) else rows, state)
+        state = state.widened(rows.schema)
         folders = [*state.folders, self._store(rows, state.layout)]
         self._publish(replace(state, folders=folders), notes)
 
@@ -144,54 +155,91 @@ class Table:
         """
         if not key:
             raise ValueError(f"cannot merge into {self.name}: no key is declared")
-        state = self.version().widened(rows.schema)
+        state = self.version()
         if state.patches and state.patch_key != list(key):
             state = self._rewritten(state)
+        rows = _stamped(rows, state)
+        state = state.widened(rows.schema)
         patch = Segment.write(rows, self._new_folder())
         state = replace(state, patches=[*state.patches, patch.folder], patch_key=list(key))
         self._publish(self._tidied(state), notes)
-        return patch.read(self.spark)
+        return patch.read(self.spark).drop(_WRITTEN_IN)
+
+    def compact(self) -> str:
+        """Bring the table's content into one plain Parquet folder, and return that."""
+        state = self._published()
+        if state.patches or len(state.folders) != 1:
+            state = self._rewritten(state)
+            self._publish(state)
+        return state.folders[0]
 
-    def compact(self) -> None:
-        """Rewrite the table into one folder of well-sized files, with the same content."""
-        self._publish(self._rewritten(self.version()))
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the latest `keep_versions` versions reads.
 
-    def _rows(self, state: Version) -> DataFrame:
-        parts = []
-        if state.folders:
+        They can be expired while no job writes to the table.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self._published().number
+        kept = [self.version(number) for number in range(latest, 0, -1)[:keep_versions]]
+        used = {base_name(path) for state in kept for path in (*state.folders, *state.patches)}
+        used.add(_JOURNAL_FOLDER)
+        return sorted(e.path for e in self._files.entries(self.path) if e.name not in used)
+
+    def _published(self, number: int | None = None) -> Version:
+        state = self.version(number)
+        if state.number == 0:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return state
+
+    def _scan(self, state: Version) -> DataFrame:
+        groups = [[*state.folders, *state.patches]]
+        if state.layout.partition_by:
             # Spark infers partition values under one root folder at a time.
-            roots = [[f] for f in state.folders] if state.layout.partition_by else [state.folders]
-            stored = stack(self._scan(state, folders) for folders in roots)
-            parts.append(self._unless_patched(state, stored, state.patches))
-        if state.patches:
-            patched = self._patched_rows(state)
-            if DELETED in state.schema.names:
-                patched = patched.where(~F.col(DELETED).eqNullSafe(True))
-            parts.append(patched)
-        return stack(parts) if parts else literal_rows(self.spark, [], state.schema.toDDL())
-
-    def _patched_rows(self, state: Version) -> DataFrame:
-        return stack(
-            self._unless_patched(state, self._scan(state, [patch]), state.patches[index + 1 :])
-            for index, patch in enumerate(state.patches)
+            groups = [*([folder] for folder in state.folders), state.patches]
+        scans = [
+            self.spark.read.schema(state.schema).parquet(*map(literal_path, folders))
+            for folders in groups
+            if folders
+        ]
+        return stack(scans) if scans else literal_rows(self.spark, [], state.schema.toDDL())
+
+    def _newest_rows(self, state: Version, narrow: RowFilter | None = None) -> DataFrame:
+        """The rows that no later patch replaces, deletion marks included."""
+        narrow = narrow or (lambda rows: rows)
+        rows = narrow(self._scan(state))
+        if not state.patches:
+            return rows
+        patched = (
+            narrow(self._scan(replace(state, folders=())))
+            .groupBy(*key_columns(state.patch_key))
+            .agg(F.max(_WRITTEN_IN).alias("_patched_in"))
         )
+        outdated = same_key(state.patch_key) & F.expr(f"coalesce({_WRITTEN_IN}, 0) < _patched_in")
+        return rows.join(patched, outdated, "anti")
 
-    def _unless_patched(self, state: Version, rows: DataFrame, later: Sequence[str]) -> DataFrame:
-        return without_keys(rows, self._scan(state, later), state.patch_key) if later else rows
-
-    def _scan(self, state: Version, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(state.schema).parquet(*map(literal_path, folders))
+    def _live_rows(self, state: Version, narrow: RowFilter | None = None) -> DataFrame:
+        rows, names = self._newest_rows(state, narrow), state.schema.names
+        if DELETED in names:
+            rows = rows.where(f"{DELETED} IS NOT TRUE")
+        return rows.selectExpr(*(quoted(n) for n in names if n not in (DELETED, _WRITTEN_IN)))
 
     def _tidied(self, state: Version) -> Version:
         if len(state.patches) <= MAX_PATCHES:
             return state
-        patch_bytes = sum(map(self._files.size, state.patches))
-        if patch_bytes > MAX_PATCH_SHARE * sum(map(self._files.size, state.folders)):
+        sizes = [self._files.size(patch) for patch in state.patches]
+        if sum(sizes) > MAX_PATCH_SHARE * sum(map(self._files.size, state.folders)):
             return self._rewritten(state)
-        return replace(state, patches=[self._store(self._patched_rows(state), PLAIN)])
+        # Sparing the patches that outweigh all later ones keeps a row from being copied often.
+        spared = 0
+        while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        rows = self._newest_rows(replace(state, folders=(), patches=state.patches[spared:]))
+        return replace(state, patches=[*state.patches[:spared], self._store(rows, PLAIN)])
 
     def _rewritten(self, state: Version) -> Version:
-        return replace(state, folders=[self._store(self._rows(state), state.layout)], patches=())
+        folder = self._store(self._live_rows(state), state.layout)
+        return replace(state, folders=[folder], patches=())
 
     def _store(self, rows: DataFrame | Segment, layout: Layout) -> str:
         folder = self._new_folder()
@@ -209,3 +257,8 @@ class Table:
     def _publish(self, state: Version, notes: Notes | None = None) -> None:
         state = replace(state, number=state.number + 1, notes={**state.notes, **(notes or {})})
         self._journal.write(state.number, asdict(state))
+
+
+def _stamped(rows: DataFrame, state: Version) -> DataFrame:
+    """Mark `rows` as written by the version that follows `state`."""
+    return rows.withColumn(_WRITTEN_IN, F.lit(state.number + 1))

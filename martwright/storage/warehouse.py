@@ -7,7 +7,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.storage.files import FileSystem, base_name
+from martwright.functions.conversions import quoted
+from martwright.storage.files import FileSystem, base_name, literal_path
 from martwright.storage.journal import Journal
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
@@ -49,14 +50,18 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.base = base.rstrip("/")
-        self.name = base_name(base)
+        self.base = str(base).rstrip("/")
+        self.name = base_name(self.base)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the shared checkpoint folder."""
         return cls(spark, Scratch(spark).path("analytics"))
 
+    def exists(self) -> bool:
+        """Whether any raw table has been written here."""
+        return FileSystem(self.spark, self.base).exists(self.folder(Layer.RAW))
+
     def folder(self, layer: Layer) -> str:
         return f"{self.base}/{self.name}_{layer}"
 
@@ -87,12 +92,35 @@ class Warehouse:
         }
         return {name: relation for name, relation in relations.items() if relation.exists()}
 
+    def tables(self) -> list[Table]:
+        """The published tables of all layers."""
+        layers = [layer for layer in Layer if layer is not Layer.STAGING]
+        return [table for layer in layers for table in self.contents(layer).values()]
+
     def register_views(self) -> None:
-        """Make the current contents available to SQL, as in `shop_marts_daily_sales`."""
+        """Make the current contents known to this session's SQL, as in `shop_marts_daily_sales`."""
         for layer in Layer:
             for name, relation in self.contents(layer).items():
-                view_name = re.sub(r"[^A-Za-z0-9]", "_", f"{self.name}_{layer}_{name}")
-                relation.read().createOrReplaceTempView(view_name)
+                relation.read().createOrReplaceTempView(_sql_name(f"{self.name}_{layer}_{name}"))
+
+    def share_marts(self) -> None:
+        """Point lasting catalog views, as in `shop_marts.daily_sales`, at the current marts.
+
+        The views read plain Parquet folders, so their readers don't need this library.
+        """
+        database = _sql_name(f"{self.name}_{Layer.MARTS}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, table in self.contents(Layer.MARTS).items():
+            folder = quoted(literal_path(table.compact()))
+            columns = ", ".join(map(quoted, table.read().columns))
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{_sql_name(name)}"
+                f" AS SELECT {columns} FROM parquet.{folder}"
+            )
 
     def _table(self, layer: Layer, name: str) -> Table:
         return Table(self.spark, f"{self.folder(layer)}/{name}")
+
+
+def _sql_name(name: str) -> str:
+    return re.sub(r"[^A-Za-z0-9]", "_", name)

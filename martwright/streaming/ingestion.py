@@ -11,16 +11,18 @@ from martwright.concurrency import run_all, run_each
 from martwright.functions.arithmetic import count_or_zero
 from martwright.models.marts import MARTS, Mart
 from martwright.operators.frames import literal_rows, stack
+from martwright.operators.keyed import KeySet
 from martwright.plans.incremental import apply_changes, initialize
 from martwright.plans.ingest import DROP_COLUMN
 from martwright.plans.merge import (
     FEED_QUARANTINE,
     CheckedBatch,
     check_batch,
-    merge_batch,
+    merge_messages,
     quarantine,
+    read_merged,
 )
-from martwright.schema import FEED_TABLES, RawTable
+from martwright.schema import FEED_TABLES, ORDERS, RawTable
 from martwright.sources.csv_files import read_csv
 from martwright.sources.discovery import CSV_SUFFIX
 from martwright.sources.feed import messages_for
@@ -52,7 +54,7 @@ def append_feed(
             digest = F.unhex(F.sha2("payload", 256))
             batch = check_batch(feed.withColumn(_PAYLOAD_DIGEST, digest), scratch)
             appends = [
-                partial(_append_new, warehouse.raw(table.name), table, batch, mark)
+                partial(_append_new, warehouse.raw(table.name), table, batch, mark, scratch)
                 for table in batch.tables
             ]
             run_all(warehouse.spark, partial(quarantine, warehouse, batch), *appends)
@@ -62,7 +64,8 @@ def append_feed(
 
 def append_audit(warehouse: Warehouse) -> DataFrame:
     """What became of the messages that `append_feed` received, per target table."""
-    parts = [literal_rows(warehouse.spark, [], "target string, rejected bigint, usable bigint, appended bigint")]
+    schema = "target string, rejected bigint, usable bigint, appended bigint"
+    parts = [literal_rows(warehouse.spark, [], schema)]
     for table in (warehouse.raw(raw.name) for raw in FEED_TABLES):
         if usable := table.note(_USABLE_NOTE):
             parts.append(
@@ -77,7 +80,8 @@ def append_audit(warehouse: Warehouse) -> DataFrame:
         target = F.when(known, F.col("source_table")).otherwise("unknown")
         parts.append(rejected.read().select(target.alias("target"), F.lit(1).alias("rejected")))
     sums = [count_or_zero(F.sum(name)).alias(name) for name in ("rejected", "usable", "appended")]
-    return stack(parts).groupBy("target").agg(*sums).selectExpr(
+    totals = stack(parts).groupBy("target").agg(*sums)
+    return totals.selectExpr(
         "target",
         "rejected + usable AS received",
         "rejected",
@@ -95,12 +99,17 @@ def merge_feed(
     """Keep raw tables current. No change is too late, and none overwrites a newer one."""
 
     def handle(feed: DataFrame, _: BatchMark) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            merge_batch(warehouse, check_batch(feed, scratch, tables))
+        merge_messages(warehouse, feed, tables)
 
     return start(warehouse, "merge_feed", messages_for(messages, tables), handle, interval)
 
 
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """The merged orders, typed, with the time of each one's last change as `updated_at`."""
+    orders = read_merged(warehouse.raw(ORDERS.name), ORDERS)
+    return orders.drop("message_id").withColumnRenamed("event_time", "updated_at")
+
+
 def maintain_marts(
     warehouse: Warehouse,
     messages: DataFrame,
@@ -152,7 +161,9 @@ def load_landing_files(
     return start(warehouse, f"landing_{table.name}", paths, handle, interval)
 
 
-def _append_new(stored: Table, table: RawTable, batch: CheckedBatch, mark: BatchMark) -> None:
+def _append_new(
+    stored: Table, table: RawTable, batch: CheckedBatch, mark: BatchMark, scratch: Scratch
+) -> None:
     if mark.is_in(stored):
         return
     identity = [_EVENT_MICROS, _PAYLOAD_DIGEST]
@@ -164,7 +175,8 @@ def _append_new(stored: Table, table: RawTable, batch: CheckedBatch, mark: Batch
     )
     if _EVENT_MICROS in stored.version().schema.names:
         # Parquet's statistics skip the files whose changes all precede this batch.
-        known = stored.read(hidden=True).where(F.col(_EVENT_MICROS) >= batch.first_event_micros)
-        changes = changes.join(known, identity, "left_anti")
+        known = stored.scan().where(F.col(_EVENT_MICROS) >= batch.first_event_micros)
+        known = KeySet(changes, identity, scratch).prune(known.select(*identity))
+        changes = changes.join(known, identity, "anti")
     usable = stored.note(_USABLE_NOTE, 0) + batch.usable[table]
     stored.append(changes, notes={**mark.notes, _USABLE_NOTE: usable})

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.concurrency import run_all
-from martwright.functions.dates import elapsed_micros, micros, utc_date
+from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros, micros, utc_date
 from martwright.models.staging import stage
 from martwright.operators.frames import stack
-from martwright.plans.merge import EVENT_TIME, CheckedBatch, check_batch, merge_changes
+from martwright.operators.keyed import KeySet
+from martwright.plans.merge import CheckedBatch, check_batch, merge_changes
 from martwright.schema import ORDERS, PAYMENTS
 from martwright.sources.feed import changes_for, messages_for
 from martwright.storage.scratch import Scratch
+from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.runner import BatchMark, start
 
@@ -23,6 +25,8 @@ OVERDUE_ORDERS = "overdue_orders"
 
 # An order with one of these statuses is no longer awaited.
 CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
+# The note in which the list of overdue orders keeps its clock, in days since 1970.
+_CLOCK_NOTE = "clock_day"
 
 
 def count_hourly_orders(
@@ -48,6 +52,7 @@ def count_hourly_orders(
         .withWatermark("event_time", f"{max_delay.total_seconds()} seconds")
         .groupBy(F.window("event_time", "1 hour"), "order_status", "order_id")
         .agg(
+            # The current timestamp is fixed per batch, so this is 1 in an order's first batch only.
             (F.min("batch_time") == F.max("batch_time")).cast("bigint").alias("total_orders"),
             F.max("event_time").alias("last_event_time"),
         )
@@ -99,10 +104,11 @@ def match_payments(
             horizon = batch.first_event_micros - micros(deadline)
             placed, _ = run_all(
                 warehouse.spark,
-                lambda: scratch.materialize(_touched_orders(batch, matches.read(), horizon)),
+                lambda: scratch.materialize(_touched_orders(batch, matches, horizon, scratch)),
                 lambda: payment_log.append(_payment_events(batch)),
             )
             recent = payment_log.read().where(F.col("paid_micros") >= horizon)
+            recent = KeySet(placed, ["order_id"], scratch).prune(recent)
             matches.upsert(_settle(placed, recent, deadline), ["order_id"])
 
     timely = messages_for(messages, [ORDERS, PAYMENTS]).where(_arrived_within(max_delay))
@@ -120,18 +126,20 @@ def list_overdue_orders(
     watched, overdue = warehouse.intermediate("watched_orders"), warehouse.mart(OVERDUE_ORDERS)
     if not watched.exists():
         watched.replace(warehouse.raw(ORDERS.name).read().where(_is_open()))
+    overdue.create_if_absent(
+        "order_id string, order_status string, estimated_date date, days_overdue int"
+    )
 
     def handle(feed: DataFrame, _: BatchMark) -> None:
-        merge_changes(watched, ORDERS, changes_for(feed, ORDERS))
-        orders = stage(watched.read(hidden=True), ORDERS, EVENT_TIME)
-        clock = F.lit(orders.agg(F.max(utc_date(EVENT_TIME))).first()[0]).cast("date")
-        estimated = utc_date("order_estimated_delivery_date")
-        overdue.replace(
-            orders.where(_is_open() & (estimated < clock))
-            .select("order_id", "order_status", estimated.alias("estimated_date"))
-            .distinct()
-            .withColumn("days_overdue", F.datediff(clock, "estimated_date"))
-        )
+        with Scratch(warehouse.spark) as scratch:
+            batch = check_batch(feed, scratch, [ORDERS])
+            if not batch.tables:
+                return
+            merge_changes(watched, ORDERS, batch.changes(ORDERS))
+        day = batch.last_event_micros // MICROS_PER_DAY
+        day = max(day, overdue.note(_CLOCK_NOTE, day))
+        rows = _overdue(stage(watched.read(), ORDERS), F.date_from_unix_date(F.lit(day)))
+        overdue.replace(rows, notes={_CLOCK_NOTE: day})
 
     return start(warehouse, OVERDUE_ORDERS, messages_for(messages, [ORDERS]), handle, interval)
 
@@ -145,12 +153,24 @@ def _is_open() -> Column:
     return F.expr("order_id IS NOT NULL AND order_delivered_customer_date IS NULL") & ~closed
 
 
+def _overdue(orders: DataFrame, clock: Column) -> DataFrame:
+    estimated = utc_date("order_estimated_delivery_date")
+    return (
+        orders.where(_is_open() & (estimated < clock))
+        .select("order_id", "order_status", estimated.alias("estimated_date"))
+        .distinct()
+        .withColumn("days_overdue", F.datediff(clock, "estimated_date"))
+    )
+
+
 def _payment_events(batch: CheckedBatch) -> DataFrame:
     payments = stage(batch.changes(PAYMENTS), PAYMENTS, "unix_micros(event_time) AS paid_micros")
     return payments.select("order_id", "payment_sequential", "paid_micros").distinct()
 
 
-def _touched_orders(batch: CheckedBatch, matches: DataFrame, horizon: int) -> DataFrame:
+def _touched_orders(
+    batch: CheckedBatch, matches: Table, horizon: int, scratch: Scratch
+) -> DataFrame:
     """(order_id, placed_at) of the orders placed since `horizon` that the batch creates or pays."""
     created = batch.changes(ORDERS).where("order_status = 'created'")
     mentions = stack(
@@ -159,12 +179,13 @@ def _touched_orders(batch: CheckedBatch, matches: DataFrame, horizon: int) -> Da
             batch.changes(PAYMENTS).select("order_id"),
         ]
     )
-    known = matches.join(mentions.select("order_id").distinct(), "order_id", "semi")
+    known = matches.read(narrow=KeySet(mentions, ["order_id"], scratch).prune)
     return (
-        stack([mentions, known])
+        stack([mentions.withColumn("touched", F.lit(True)), known])
         .groupBy("order_id")
-        .agg(F.min("placed_at").alias("placed_at"))
-        .where(F.unix_micros("placed_at") >= horizon)
+        .agg(F.min("placed_at").alias("placed_at"), F.bool_or("touched").alias("touched"))
+        .where(F.col("touched") & (F.unix_micros("placed_at") >= horizon))
+        .drop("touched")
     )
 
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.marts import DAILY_SALES
-from martwright.plans.merge import read_merged
 from martwright.schema import CORE_TABLES, ORDERS
 from martwright.sources.export import read_feed, scratch_warehouse
 from martwright.storage.warehouse import Warehouse
@@ -24,8 +23,7 @@ def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders kept current from the feed, each with the time of its last change."""
     warehouse = scratch_warehouse(spark, data_dir, [ORDERS])
     replay(warehouse, read_feed(spark, data_dir), partial(ingestion.merge_feed, tables=[ORDERS]))
-    orders = read_merged(warehouse.raw(ORDERS.name), ORDERS)
-    return orders.drop("message_id").withColumnRenamed("event_time", "updated_at")
+    return ingestion.current_orders(warehouse)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,12 @@ class BatchMark(NamedTuple):
         return table.note(f"stream:{self.stream}", -1) >= self.number
 
 
-def read_feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The messages in the Parquet files that appear in the folder `inbox`."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(inbox)
+def read_feed_stream(
+    spark: SparkSession, inbox: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The messages in the Parquet files that appear in the folder `inbox`, oldest file first."""
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(inbox)
 
 
 def start(
