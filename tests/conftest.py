@@ -1,34 +1,46 @@
-"""A Spark session, and the data folders on which queries are compared with their SQL."""
+"""A Spark session, and the data folders on which whole queries are tested."""
 
 import os
 import random
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from martwright.operators.frames import SMALL_BYTES_SETTING
 from martwright.schema import RAW_TABLES
+from martwright.sources.export import adopt_export
 from martwright.storage.warehouse import Warehouse
+from tests import shop
+from tests.support import altered_copy, write_export
 
-DATA_TABLES = [*(table.name for table in RAW_TABLES), "change_feed", "orders", "lineitem"]
+# On test-sized data a query spends its time in planning, so several are run side by side.
+CONCURRENT_QUERIES = 6
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time, far from UTC: no result may depend on it.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        # These only make thousands of tiny jobs start sooner.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -40,12 +52,22 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     before = {}
 
     def set_value(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, str(value))
 
     yield set_value
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(set_conf: Callable[[str, object], None]) -> None:
+    """Make the library and Spark treat every input as too large to broadcast."""
+    set_conf(SMALL_BYTES_SETTING, 0)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture
@@ -54,46 +76,72 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def shop_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_export(tmp_path_factory.mktemp("shop"), **shop.TABLES, change_feed=shop.FEED)
 
 
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+@pytest.fixture
+def stocked(warehouse: Warehouse, shop_dir: str) -> Warehouse:
+    """A warehouse with the raw tables of the small shop."""
+    adopt_export(warehouse, shop_dir, RAW_TABLES)
+    return warehouse
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The tiny sample with made-up nulls, repeated rows and repeated keys in its raw tables."""
-    generator = random.Random(7)
+def data_dirs(shop_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The data folders, by the names that tests give as their `data` parameter."""
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(given / "sf0.01"),
+        "messy": altered_copy(given / "sf0.001", tmp_path_factory.mktemp("messy"), _messed_up),
+        "empty": altered_copy(given / "sf0.001", tmp_path_factory.mktemp("empty"), _emptied),
+        "shop": shop_dir,
+    }
 
-    def mess_up(name: str, table: pa.Table) -> pa.Table:
-        if not name.startswith("raw_") and name != "lineitem":
-            return table
-        rows, first = table.to_pylist(), table.column_names[0]
-        extra = len(rows) // 12
-        rows += generator.choices(rows, k=extra)
-        for row in generator.choices(rows, k=extra):
-            rows.append({**generator.choice(rows), first: row[first]})
-        holed = [{k: v for k, v in row.items() if generator.random() > 0.04} for row in rows]
-        return pa.Table.from_pylist(holed, table.schema)
 
-    return _altered_copy(tiny_dir, tmp_path_factory.mktemp("messy"), mess_up)
+@pytest.fixture
+def data_dir(data_dirs: dict[str, str], data: str) -> str:
+    return data_dirs[data]
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return _altered_copy(tiny_dir, tmp_path_factory.mktemp("empty"), lambda _, table: table[:0])
+@pytest.fixture
+def result(pending_results: dict[tuple, Future], query: Callable, data: str) -> pa.Table:
+    """What the test's `query` parameter returns on its `data` parameter."""
+    return pending_results[query, data].result()
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def pending_results(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]
+) -> Iterator[dict[tuple, Future]]:
+    """Start the queries whose `result` the selected tests of a module will ask for."""
 
+    def run(query: Callable, data: str) -> pa.Table:
+        return query(spark, data_dirs[data]).toArrow()
 
-def _altered_copy(source: str, target: Path, alter: Callable[[str, pa.Table], pa.Table]) -> str:
-    for name in DATA_TABLES:
-        table = pq.read_table(f"{source}/{name}.parquet")
-        pq.write_table(alter(name, table), target / f"{name}.parquet")
-    return str(target)
+    cases = dict.fromkeys(
+        (item.callspec.params["query"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+def _messed_up(name: str, table: pa.Table) -> pa.Table:
+    """A raw table with nulls, repeated rows and repeated keys that are made up for the tests."""
+    if not name.startswith("raw_") and name != "lineitem":
+        return table
+    generator = random.Random(name)
+    rows, first = table.to_pylist(), table.column_names[0]
+    extra = len(rows) // 12
+    rows += generator.choices(rows, k=extra)
+    for row in generator.choices(rows, k=extra):
+        rows.append({**generator.choice(rows), first: row[first]})
+    holed = [{k: v for k, v in row.items() if generator.random() > 0.04} for row in rows]
+    return pa.Table.from_pylist(holed, table.schema)
+
+
+def _emptied(name: str, table: pa.Table) -> pa.Table:
+    return table[:0]

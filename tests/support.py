@@ -1,8 +1,11 @@
 """Helpers to build small inputs and to compare results."""
 
+import csv
+import io
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +18,7 @@ from martwright.operators.frames import literal_rows
 from martwright.schema import RAW_TABLES, RawTable
 from martwright.sources.feed import MESSAGE_SCHEMA
 
+DATA_TABLES = [*(table.name for table in RAW_TABLES), "change_feed", "orders", "lineitem"]
 FEED_ARROW_SCHEMA = pa.schema(
     {
         "message_id": pa.int64(),
@@ -63,7 +67,26 @@ def write_export(folder: Path, **rows: Sequence[Mapping]) -> str:
     schemas = {t.name: pa.schema(dict.fromkeys(t.columns, pa.string())) for t in RAW_TABLES}
     for name, schema in {**schemas, "change_feed": FEED_ARROW_SCHEMA}.items():
         table = pa.Table.from_pylist(list(rows.get(name, [])), schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
+    return str(folder)
+
+
+def altered_copy(source: Path, target: Path, alter: Callable[[str, pa.Table], pa.Table]) -> str:
+    """Copy a data folder, passing each table and its name through `alter`."""
+    for name in DATA_TABLES:
+        table = pq.read_table(source / f"{name}.parquet")
+        pq.write_table(alter(name, table), target / f"{name}.parquet")
+    return str(target)
+
+
+def write_csv_export(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
+    """Write the rows of the nine raw tables as one CSV file each."""
+    folder.mkdir(parents=True)
+    for table in RAW_TABLES:
+        with open(folder / f"{table.name}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, list(table.columns))
+            writer.writeheader()
+            writer.writerows(rows[table.name])
     return str(folder)
 
 
@@ -74,9 +97,16 @@ def write_files(folder: Path, contents: Mapping[str, str]) -> str:
     return str(folder)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows as sorted tuples, nulls first and timestamps in UTC."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first and timestamps in UTC."""
+    rows = rows.select(list(columns)) if columns else rows
+    return _sorted_rows(rows if isinstance(rows, pa.Table) else rows.toArrow())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -86,10 +116,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), _sorted_rows(expected))
+    assert rows.schema.names == expected.schema.names
+    assert_same_rows(rows_of(rows), rows_of(expected))
 
 
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
