@@ -43,9 +43,10 @@ def fit_segments(sellers: DataFrame, model: Table, segments: int = 5, starts: in
             .sortWithinPartitions("seller_id", "seller_state")
             .select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
         )
+        # Unlike the default solver, this one copes with fewer distinct points than segments.
         fits = run_each(
             sellers.sparkSession,
-            lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(points),
+            lambda seed: KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points),
             range(starts),
         )
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))

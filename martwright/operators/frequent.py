@@ -29,7 +29,8 @@ def frequent_values(
         F.expr(f"approx_top_k_accumulate({column}, {counters})").alias("sketch"),
         F.count("*").alias("sketched_rows"),
     )
-    merged = sketches.groupBy(*per).agg(
+    # Grouping by a constant gives no row for no input, where Spark cannot combine zero sketches.
+    merged = sketches.groupBy(*per, F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("sketched_rows").alias("total_rows"),
     )

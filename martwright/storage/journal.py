@@ -1,7 +1,7 @@
 """A folder of numbered JSON documents, each of which appears whole or not at all."""
 
 import json
-from bisect import bisect_left
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,16 +15,22 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._files = FileSystem(spark, folder)
+        self._last_seen = 0
+        self._first_line = lru_cache(maxsize=2)(self._files.first_line)
 
     def length(self) -> int:
-        """The number of the last entry, found by bisection rather than by a long listing."""
-        bound = 1
-        while self._has(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda n: not self._has(n))
+        """The number of the last entry, found by a few probes rather than by a long listing."""
+        last, step = self._last_seen, 1
+        while self._has(last + step):
+            last, step = last + step, step * 2
+        while step := step // 2:
+            if self._has(last + step):
+                last += step
+        self._last_seen = last
+        return last
 
     def read(self, number: int) -> dict:
-        _, text = self._files.first_line(self._entry(number))
+        _, text = self._first_line(self._entry(number))
         return json.loads(text)
 
     def latest(self) -> dict | None:
@@ -36,6 +42,7 @@ class Journal:
         draft = f"{self._folder}/draft-{uuid4().hex}"
         self._files.create_text(draft, json.dumps(entry))
         self._files.move(draft, self._entry(number))
+        self._last_seen = number
 
     def append(self, entry: dict) -> None:
         self.write(self.length() + 1, entry)

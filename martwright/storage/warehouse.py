@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.base = str(base).rstrip("/")
         self.name = base_name(self.base)
+        self._open_table = cache(partial(Table, spark))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Self:
@@ -119,7 +121,7 @@ class Warehouse:
             )
 
     def _table(self, layer: Layer, name: str) -> Table:
-        return Table(self.spark, f"{self.folder(layer)}/{name}")
+        return self._open_table(f"{self.folder(layer)}/{name}")
 
 
 def _sql_name(name: str) -> str:

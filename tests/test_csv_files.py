@@ -30,7 +30,7 @@ def read_text(spark, tmp_path):
 
 def awkward_records(count, seed):
     generator = random.Random(seed)
-    pieces = ["a", "é", "🙂", " ", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", '\n"', '",']
+    pieces = ["é", "🙂", " ", ",", '"', '""', "\\", "\n", "\n\n", "\r", "\r\n", '\n"', '",', "#"]
 
     def value():
         return "".join(generator.choices(pieces, k=generator.choice([1, 2, 5, 40])))

@@ -113,10 +113,12 @@ def test_predicted_days_beat_the_training_median(result, data, data_dir, query):
 @pytest.mark.parametrize("query", [learning.predict_low_review])
 def test_risk_ranks_bad_reviews_above_good_ones(result, data, data_dir, query):
     scores = dict(rows_of(run_sql(plain_sql("order_review_scores"), data_dir).drop_null()))
-    labels = {o: scores[o] <= 2 if o in scores else None for o in split_orders(data_dir)[1].index}
+    earlier, later = split_orders(data_dir)
+    labels = {order: scores[order] <= 2 if order in scores else None for order in later.index}
     assert rows_of(result, "order_id", "low_review") == list(labels.items())
     risks = result.to_pandas()
-    assert risks.risk.between(0, 1).all()
+    had_training = earlier.index.isin(scores).any()
+    assert (risks.risk.between(0, 1) if had_training else risks.risk.isna()).all()
     if data == "sample":
         bad, good = (risks.risk[risks.low_review.eq(low)].to_numpy() for low in (True, False))
         assert (np.sign(bad[:, None] - good).mean() + 1) / 2 >= 0.68
