@@ -2,8 +2,8 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from argparse import Action, ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from enum import Enum
 from types import ModuleType, UnionType
@@ -29,19 +29,18 @@ _TEXT_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and deliver its result. The exit status is 1 if a data test failed."""
     options = vars(build_parser().parse_args(argv))
-    job, settings, output, show = map(options.pop, ("_job", "conf", "output", "show"))
+    job, settings = options.pop("_job"), options.pop("conf")
+    delivery = {name: options.pop(name) for name in ("order_by", "output", "show")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    spark = spark or start_session(dict(setting.split("=", 1) for setting in settings))
+    spark = spark or start_session(settings)
     try:
         result, status = job(spark, **options), 0
     except RunFailed as failure:
         log.error("%s", failure)
         result, status = failure.report.frame(spark), 1
-    if result is not None and output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(show, truncate=False)
+    if result is not None:
+        _deliver(result, **delivery)
     return status
 
 
@@ -64,6 +63,14 @@ def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame | None]]:
     }
 
 
+def _deliver(rows: DataFrame, order_by: list[str] | None, output: str | None, show: int) -> None:
+    rows = rows.orderBy(order_by) if order_by else rows
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(show, truncate=False)
+
+
 def _add_commands(add_parser: Callable[..., ArgumentParser], module: ModuleType) -> None:
     for name, job in jobs_of(module).items():
         command = _documented(add_parser, name.replace("_", "-"), job)
@@ -71,9 +78,10 @@ def _add_commands(add_parser: Callable[..., ArgumentParser], module: ModuleType)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=50, help="otherwise, the rows to print")
-        command.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
+        command.add_argument("--conf", action=_Pairs, help="Spark settings")
 
 
 def _documented(add_parser: Callable[..., ArgumentParser], name: str, by: object) -> ArgumentParser:
@@ -86,15 +94,30 @@ def _documented(add_parser: Callable[..., ArgumentParser], name: str, by: object
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind, default = parameter.annotation, parameter.default
+    if get_origin(kind) is UnionType:
+        kind = get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
+    if get_origin(kind) is Mapping:
+        return {"action": _Pairs}
     option = {"required": True} if default is parameter.empty else {"default": default}
     if option.get("default"):
         option["help"] = "default: %(default)s"
     if get_origin(kind) is Sequence:
-        option["nargs"] = "+"
-    if get_origin(kind) in (Sequence, UnionType):
-        kind = get_args(kind)[0]
+        return {**option, "nargs": "+"}
     if issubclass(kind, Enum):
         option["choices"] = list(kind)
     return {**option, "type": _TEXT_READERS.get(kind, kind)}
+
+
+class _Pairs(Action):
+    """An option that gathers `name=value` words into a dictionary."""
+
+    def __init__(self, **options: Any):
+        super().__init__(nargs="+", metavar="NAME=VALUE", **options)
+
+    def __call__(self, parser: ArgumentParser, options: Namespace, words: list[str], *_) -> None:
+        if not all("=" in word for word in words):
+            parser.error(f"{self.option_strings[0]} takes NAME=VALUE")
+        earlier = getattr(options, self.dest) or {}
+        setattr(options, self.dest, earlier | dict(word.split("=", 1) for word in words))

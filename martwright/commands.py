@@ -4,7 +4,7 @@
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from enum import StrEnum
 from uuid import uuid4
@@ -69,6 +69,8 @@ def refresh(
     write_mode: WriteMode = WriteMode.REPLACE,
     load_mode: LoadMode = LoadMode.STAGED,
     staging: str | None = None,
+    table_modes: Mapping[str, WriteMode] | None = None,
+    file_names: Mapping[str, str] | None = None,
     run_id: str | None = None,
     until: str | None = None,
     only: str | None = None,
@@ -79,10 +81,17 @@ def refresh(
 
     The id of a run that stopped resumes it. `until` stops after a step, and `only` does one step
     again: load, staging, order_enriched or a mart. Layout columns are given as <table>.<column>.
+    `table_modes` and `file_names` give single raw tables another write mode or source file.
     """
     if only and (until or not run_id):
         raise ValueError("to do only one step, give the id of its run and no step to stop after")
-    options = LoadOptions(write_mode, load_mode, staging or default_staging(warehouse))
+    options = LoadOptions(
+        write_mode,
+        load_mode,
+        staging or default_staging(warehouse),
+        table_modes=table_modes or {},
+        file_names=file_names or {},
+    )
     layouts = _layouts(partition_by, cluster_by)
     run = DailyRun(Warehouse(spark, warehouse), source, options, run_id or uuid4().hex, layouts)
     log.info("run id: %s", run.run_id)
@@ -97,14 +106,19 @@ def load(
     load_mode: LoadMode = LoadMode.STAGED,
     staging: str | None = None,
     tables: Sequence[str] = (),
+    table_modes: Mapping[str, WriteMode] | None = None,
+    file_names: Mapping[str, str] | None = None,
     drops: bool = False,
 ) -> DataFrame:
     """Load a folder of CSV files into the raw tables, and report the rows of each.
 
     A staged load needs a `staging` folder. With `drops`, the source holds one folder per delivery,
     and those that have not been loaded yet are taken in the order of their names.
+    `table_modes` and `file_names` give single raw tables another write mode or source file.
     """
-    options = LoadOptions(write_mode, load_mode, staging, tables or None)
+    options = LoadOptions(
+        write_mode, load_mode, staging, tables or None, table_modes or {}, file_names or {}
+    )
     loads = (load_drops if drops else load_folder)(Warehouse(spark, warehouse), source, options)
     return literal_rows(spark, loads, LOAD_AUDIT_SCHEMA)
 

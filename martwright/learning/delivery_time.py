@@ -102,9 +102,9 @@ def _places(parties: DataFrame, party: str, locations: DataFrame) -> DataFrame:
     """One state and location per customer or seller, even if its id is repeated."""
     located, prefix = location_of(party, locations)
     state = F.upper(F.trim(f"{party}_state")).alias(f"{party}_state")
+    addresses = JoinSide.probed(parties, prefix).left_join(located, prefix).rows
     return (
-        parties.join(located, prefix, "left")
-        .groupBy(f"{party}_id")
+        addresses.groupBy(f"{party}_id")
         .agg(F.max(F.struct(f"{party}_lat", f"{party}_lng", state)).alias("place"))
         .select(f"{party}_id", "place.*")
     )

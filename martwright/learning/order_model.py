@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import literal_rows
+from martwright.operators.skew import JoinSide
 from martwright.storage.scratch import Scratch
 from martwright.storage.segment import Segment
 from martwright.storage.table import Table
@@ -46,28 +47,30 @@ class OrderModel:
             self.table.replace(literal_rows(spark, [], "seller_id string, excess double, n bigint"))
             return
         own = training.select("order_id", (F.col("label") - mean).alias("own_excess"))
-        pairs = order_sellers.join(own, "order_id")
+        per_seller = (
+            order_sellers.join(own, "order_id")
+            .groupBy("seller_id")
+            .agg(F.sum("own_excess").alias("excess"), F.count("*").alias("n"))
+        )
         with Scratch(spark) as scratch:
-            records = Segment.write(
-                pairs.groupBy("seller_id").agg(
-                    F.sum("own_excess").alias("excess"), F.count("*").alias("n")
-                ),
-                scratch.path("records"),
-            )
+            records = Segment.write(per_seller, scratch.path("records"))
             # An order's own label is left out of the record that it is trained on.
-            others = pairs.join(records.read(spark), "seller_id").selectExpr(
-                "order_id", "excess - own_excess AS excess", "n - 1 AS n"
+            others = (
+                _records_of(order_sellers, records.read(spark))
+                .join(own, "order_id")
+                .selectExpr("order_id", "excess - own_excess AS excess", "n - 1 AS n")
             )
-            vector = array_to_vector(F.expr(f"array({', '.join(self._inputs.values())})"))
-            examples = _with_records(training, others).select("label", vector.alias("features"))
-            fitted = estimator.fit(examples)
+            inputs = f"array({', '.join(self._inputs.values())}) AS inputs"
+            examples = _with_records(training, others).selectExpr("label", inputs)
+            examples = scratch.materialize(examples)
+            fitted = estimator.fit(examples.withColumn("features", array_to_vector("inputs")))
             weights = dict(zip(self._inputs, fitted.coefficients.toArray().tolist(), strict=True))
             self.table.replace(records, notes={"intercept": fitted.intercept, "weights": weights})
 
     def score(self, orders: DataFrame, order_sellers: DataFrame) -> DataFrame:
         """Add `margin`, the stored model's linear predictor; null if it had nothing to learn."""
         stored = self.table.version()
-        records = order_sellers.join(self.table.read(stored.number), "seller_id")
+        records = _records_of(order_sellers, self.table.read(stored.number))
         margin = F.lit(stored.notes.get("intercept")).cast("double")
         for name, weight in stored.notes.get("weights", {}).items():
             margin += F.expr(f"{weight!r}D * {self._inputs[name]}")
@@ -94,6 +97,10 @@ def sellers_of_orders(items: DataFrame) -> DataFrame:
     return items.select("order_id", "seller_id").dropna().distinct()
 
 
+def _records_of(order_sellers: DataFrame, records: DataFrame) -> DataFrame:
+    return JoinSide.probed(order_sellers, "seller_id").left_join(records, "seller_id").rows
+
+
 def _with_records(orders: DataFrame, records: DataFrame) -> DataFrame:
     record = F.col("excess") / (F.col("n") + PRIOR_ORDERS)
     per_order = records.groupBy("order_id").agg(

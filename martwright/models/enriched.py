@@ -90,10 +90,10 @@ def enrich_orders(staging: Staging, extensions: Sequence[Extension] = ()) -> Dat
         .left_join(sellers, "seller_id")
     )
     enriched = (
-        _by_order(orders.left_join(customers, "customer_id"), customers)
+        orders.left_join(customers, "customer_id")
         .left_join(payments_per_order(staging.payments), "order_id")
         .left_join(reviews_per_order(staging.reviews), "order_id")
-        .left_join(_by_order(lines, products, sellers), "order_id")
+        .left_join(lines, "order_id")
     )
     added = [column for rows, key in extensions for column in rows.columns if column != key]
     return enriched.rows.withColumn("delivery_days", delivery_days()).selectExpr(*COLUMNS, *added)
@@ -119,10 +119,3 @@ def _owner(staging: Staging, column: str) -> str:
         if column in getattr(staging, name).columns:
             return name
     raise ValueError(f"no staging model has a column {column} to join on")
-
-
-def _by_order(joined: JoinSide, *dimensions: JoinSide) -> JoinSide:
-    """Search again for hot orders if a heavily repeated dimension row may have made some."""
-    ids = {key for keys in _JOIN_KEYS.values() for key in keys}
-    multiplied = any(ids.intersection(dimension.hot) for dimension in dimensions)
-    return JoinSide.probed(joined.rows, "order_id") if multiplied else joined

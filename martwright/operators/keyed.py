@@ -70,9 +70,13 @@ class KeySet:
         if self._bloom_filter is None:
             return rows.join(F.broadcast(self._keys), same_key(self._key), "semi")
         word, bits = _bloom_slot(self._key)
-        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        same_word = word == F.col("_word")
+        passes = same_word & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
         likely = rows.join(F.broadcast(self._bloom_filter), passes, "semi")
-        return likely.join(self._keys, same_key(self._key), "semi")
+        # With the word among its keys, this join shares its shuffle with no later one. Only then
+        # does adaptive execution split a hot key in either.
+        keys = self._keys.withColumn("_word", _bloom_slot(self._keys.columns)[0])
+        return likely.join(keys, same_word & same_key(self._key), "semi")
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """At least the rows whose key is in the set: small inputs are not worth cutting down."""

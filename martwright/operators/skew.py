@@ -22,7 +22,8 @@ PROBE_SHARE = 0.02
 # The least share of the rows that makes a key hot. It bounds a column's hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
 
-_SPREAD = "_spread"
+# A number per row from which its salt is taken, in all sides that have hot keys.
+_SPREAD, _RIGHT_SPREAD = "_spread", "_right_spread"
 
 
 class Load(NamedTuple):
@@ -38,9 +39,12 @@ HotKeys = Mapping[str | None, Load]
 class JoinSide:
     """The input or the result of a left join, with the hot keys of its join columns."""
 
-    def __init__(self, rows: DataFrame, hot: Mapping[str, HotKeys] | None = None):
+    def __init__(
+        self, rows: DataFrame, hot: Mapping[str, HotKeys] | None = None, multiplied: bool = False
+    ):
         self._rows = rows
-        self.hot = hot or {}
+        self.hot = dict(hot or {})
+        self._multiplied = multiplied
 
     @classmethod
     def probed(cls, rows: DataFrame, *keys: str) -> Self:
@@ -53,7 +57,7 @@ class JoinSide:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SPREAD) if self.hot else self._rows
+        return self._rows.drop(_SPREAD)
 
     def left_join(self, right: "JoinSide | DataFrame", key: str) -> "JoinSide":
         """Join by `key`, with each hot key spread over several tasks.
@@ -63,19 +67,27 @@ class JoinSide:
         """
         if isinstance(right, DataFrame):
             right = JoinSide(right)
-        split_left, split_right = _choose_sides(self.hot.get(key, {}), right.hot.get(key, {}))
+        split_left, split_right = _choose_sides(self._hot_keys(key), right._hot_keys(key))
         if not split_left and not split_right:
-            return JoinSide(self._rows.join(right.rows, key, "left"), self.hot)
+            return JoinSide(self._rows.join(right.rows, key, "left"), self.hot, self._multiplied)
         left_rows = self._rows.withColumn("_salt", _salts(key, split_left, copy=split_right))
-        right_rows = (
-            right._rows.withColumn("_salt", _salts(key, split_right, copy=split_left))
-            .withColumn("_matched", F.lit(True))
-            .drop(_SPREAD)
+        right_rows = right._rows.withColumn("_salt", _salts(key, split_right, copy=split_left))
+        joined = left_rows.join(
+            right_rows.withColumnRenamed(_SPREAD, _RIGHT_SPREAD), [key, "_salt"], "left"
         )
+        if not split_right:
+            return JoinSide(joined.drop("_salt", _RIGHT_SPREAD), self.hot, self._multiplied)
         # A copy of a left row may meet an empty piece, although its key has matches in others.
-        idle_copy = F.col("_matched").isNull() & F.col(key).isin(*split_right).eqNullSafe(True)
-        joined = left_rows.join(right_rows, [key, "_salt"], "left").where(~idle_copy)
-        return JoinSide(joined.drop("_salt", "_matched"), self.hot)
+        idle_copy = F.isnull(_RIGHT_SPREAD) & F.col(key).isin(*split_right).eqNullSafe(True)
+        spreads = [F.zeroifnull(c) for c in (_SPREAD, _RIGHT_SPREAD) if c in joined.columns]
+        joined = joined.where(~idle_copy).withColumn(_SPREAD, sum(spreads))
+        return JoinSide(joined.drop("_salt", _RIGHT_SPREAD), multiplied=True)
+
+    def _hot_keys(self, key: str) -> HotKeys:
+        # A row that met a hot key on the right has become many, which makes its other keys hot.
+        if self._multiplied and key not in self.hot:
+            self.hot[key] = find_hot_keys(self.rows, [key]).get(key, {})
+        return self.hot.get(key, {})
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:

@@ -50,13 +50,17 @@ class LoadMode(StrEnum):
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How to load. `tables` limits the load to some tables; `table_modes` overrides the mode."""
+    """How to load. `tables` limits the load to some tables.
+
+    `table_modes` and `file_names` give single tables another write mode or file name.
+    """
 
     write_mode: WriteMode = WriteMode.REPLACE
     load_mode: LoadMode = LoadMode.STAGED
     staging_location: str | None = None
     tables: Collection[str] | None = None
     table_modes: Mapping[str, WriteMode] = field(default_factory=dict)
+    file_names: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.staged and not self.staging_location:
@@ -87,7 +91,7 @@ def load_folder(
     A `receipt`, a name and a value, is noted in each table together with its rows. A file is not
     appended to a table that already has a note of that name, so a broken load can be repeated.
     """
-    drop = discover(warehouse.spark, folder)
+    drop = discover(warehouse.spark, folder, options.file_names)
     if not drop.selected:
         raise FileNotFoundError(f"no CSV file to load in {folder}")
 
@@ -113,7 +117,7 @@ def load_drops(warehouse: Warehouse, landing: str, options: LoadOptions) -> list
 
     with Scratch(warehouse.spark) as scratch:
         loader = _Loader(warehouse, options, scratch, is_due, lambda drop: {bookmark: drop})
-        return loader.load(discover_drops(warehouse.spark, landing))
+        return loader.load(discover_drops(warehouse.spark, landing, options.file_names))
 
 
 def read_loaded(warehouse: Warehouse, table: RawTable) -> DataFrame:

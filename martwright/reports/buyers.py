@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.arithmetic import amount_or_zero, ratio
 from martwright.functions.dates import month_number
 from martwright.models.marts import with_calendar
+from martwright.operators.skew import JoinSide
 
 BUYER_SKETCHES = "buyer_sketches"
 
@@ -99,4 +100,6 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def _purchases(orders: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """The dated orders with the person behind them and its `attributes`, where all are known."""
     persons = customers.select("customer_id", "customer_unique_id", *attributes).dropna().distinct()
-    return with_calendar(orders).where("order_month IS NOT NULL").join(persons, "customer_id")
+    dated = JoinSide.probed(with_calendar(orders), "customer_id")
+    purchases = dated.left_join(persons, "customer_id").rows
+    return purchases.where("order_month IS NOT NULL AND customer_unique_id IS NOT NULL")

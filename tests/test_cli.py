@@ -36,8 +36,14 @@ def test_options_take_the_types_of_the_parameters():
     words = "report daily-gmv-series --data-dir x --first-date 2024-02-01".split()
     options = build_parser().parse_args(words)
     assert (options.first_date, options.last_date) == (date(2024, 2, 1), date(2024, 6, 30))
+    words = "load --source a --warehouse b --conf x=1 y=a=b --conf z=3".split()
+    assert build_parser().parse_args(words).conf == {"x": "1", "y": "a=b", "z": "3"}
+
+
+@pytest.mark.parametrize("option", ["--write-mode upsert", "--file-names orders.csv"])
+def test_a_malformed_option_is_refused(option):
     with pytest.raises(SystemExit):
-        build_parser().parse_args("load --source a --warehouse b --write-mode upsert".split())
+        build_parser().parse_args(f"load --source a --warehouse b {option}".split())
 
 
 def test_a_day_in_the_life_of_a_warehouse(spark, run, warehouse, shop_dir, tmp_path):

@@ -102,6 +102,22 @@ def test_a_merge_takes_the_last_record_and_sets_keyless_ones_aside(warehouse, la
     assert rows_of(warehouse.audit(quarantine_name(ITEMS.name)).read()) == [(None, "3", "30", "1")]
 
 
+def test_single_tables_may_have_their_own_file_name_and_mode(warehouse, land):
+    folder = land({"Points 2024.csv": "a\n1\n", "raw_sellers.csv": "seller_id\ns\n"})
+    options = LoadOptions(
+        WriteMode.MERGE,
+        LoadMode.DIRECT,
+        table_modes={"raw_geolocation": WriteMode.APPEND},
+        file_names={"raw_geolocation": "Points 2024.csv"},
+    )
+    for _ in range(2):
+        load_folder(warehouse, folder, options)
+    assert {table.name: table.row_count() for table in warehouse.tables()} == {
+        "raw_geolocation": 2,
+        "raw_sellers": 1,
+    }
+
+
 def test_a_merge_without_a_declared_key_is_refused(warehouse, land, options):
     with pytest.raises(ValueError, match="no key is declared"):
         load_folder(warehouse, land({"raw_geolocation.csv": "a\n1\n"}), options(WriteMode.MERGE))

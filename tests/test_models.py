@@ -90,8 +90,9 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, set_conf, t
     }
     tables[hot_table] = [copy for row in tables[hot_table] for copy in (row, tables[hot_table][0])]
     data_dir = write_export(tmp_path, **tables)
-    enriched = Layers(spark, data_dir).enriched().withColumn("task", F.spark_partition_id())
-    enriched = enriched.toArrow()
+    plan = Layers(spark, data_dir).enriched()
+    assert not re.search("shipping_limit_date|order_approved_at|unique_id", plan_of(plan))
+    enriched = plan.withColumn("task", F.spark_partition_id()).toArrow()
     assert_matches_sql(enriched.drop_columns("task"), plain_sql("order_enriched"), data_dir)
     assert max(Counter(rows_of(enriched, "task")).values()) < len(enriched) / 3
 

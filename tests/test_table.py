@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import literal_rows
+from martwright.operators.keyed import KeySet
 from martwright.storage import table as tables
 from martwright.storage.journal import Journal
 from martwright.storage.scratch import CHECKPOINT_SETTING, Scratch
 from martwright.storage.segment import Layout
 from martwright.storage.table import DELETED, Table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -93,6 +94,20 @@ def test_any_series_of_writes_matches_a_list(table, frame, monkeypatch, patch_sh
     assert_same_rows(rows_of(table.read()), expected)
 
 
+def test_spark_splits_a_hot_key_when_reading_through_large_patches(
+    spark, table, as_if_large, set_conf
+):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1_000)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1_000)
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, -1) AS k", "id")
+    table.replace(rows)
+    table.upsert(rows.where("k = 10").withColumn("id", F.lit(0).cast("bigint")), ["k"])
+    picked = table.read(narrow=KeySet(rows, ["k"], Scratch(spark)).select)
+    assert len(picked.collect()) == 30_000
+    assert "SortMergeJoin(skew=true) LeftSemi" in plan_of(picked)
+    assert "SortMergeJoin(skew=true) LeftAnti" in plan_of(picked)
+
+
 def test_unused_folders_are_listed_but_kept(table, frame):
     for value in range(3):
         table.replace(frame(("a", value)))
