@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright import commands
 from martwright.learning import queries as learning
-from martwright.plans.build import RunFailed
 from martwright.quality import queries as quality
+from martwright.quality.results import RunFailed
 from martwright.reports import queries as reports
 from martwright.session import start_session
 
@@ -27,7 +27,10 @@ _TEXT_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and deliver its result. The exit status is 1 if a data test failed."""
+    """Run one command and deliver its result.
+
+    The exit status is 1 if a data test or the job failed, and 2 if the request was refused.
+    """
     options = vars(build_parser().parse_args(argv))
     job, settings = options.pop("_job"), options.pop("conf")
     delivery = {name: options.pop(name) for name in ("order_by", "output", "show")}
@@ -39,6 +42,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except RunFailed as failure:
         log.error("%s", failure)
         result, status = failure.report.frame(spark), 1
+    except (FileNotFoundError, ValueError) as refusal:
+        log.error("%s", refusal)
+        result, status = None, 2
     if result is not None:
         _deliver(result, **delivery)
     return status

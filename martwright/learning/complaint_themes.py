@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import ratio
 from martwright.learning.order_model import sellers_of_orders
-from martwright.reports.logistics import LOW_SCORE
+from martwright.models.measures import LOW_SCORE
 from martwright.storage.scratch import Scratch, materialize
 
 # A complaint word occurs in at least this many complaints, at least this many times as often as

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_each
 from martwright.learning.evaluation import Evaluation, area_under_roc, publish_evaluated
 from martwright.learning.order_model import OrderModel, sellers_of_orders, unambiguous_orders
-from martwright.models.enriched import delivery_days, reviews_per_order
+from martwright.models.enriched import days_late, delivery_days, reviews_per_order
 from martwright.models.marts import with_calendar
-from martwright.reports.logistics import LOW_SCORE, days_late
+from martwright.models.measures import LOW_SCORE
 from martwright.storage.scratch import Scratch
 from martwright.storage.warehouse import Warehouse
 

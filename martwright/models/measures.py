@@ -10,6 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A review, or an order's mean review, of at most this score is a bad one.
+LOW_SCORE = 2
+
 
 class Aggregate(Enum):
     COUNT = "count"

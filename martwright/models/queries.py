@@ -10,7 +10,7 @@ from martwright.models.layers import open_layers
 from martwright.models.layouts import BY_MONTH_AND_SELLER, publish
 from martwright.models.measures import MERCHANDISE_VALUE, TOTAL_ITEMS, TOTAL_ORDERS
 from martwright.models.order_systems import daily_sales_by_source, wholesale_lines
-from martwright.plans.build import check_model, store_report
+from martwright.quality.results import check_model, store_report
 from martwright.sources.export import read_table
 from martwright.storage.warehouse import Warehouse
 

@@ -1,12 +1,8 @@
 """Building the models from the raw tables, with the declared tests as gates."""
 
-import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from enum import StrEnum
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_each
 from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
@@ -14,62 +10,18 @@ from martwright.models.layouts import publish
 from martwright.models.marts import MARTS, Mart
 from martwright.models.staging import Staging, select_list
 from martwright.operators.frames import literal_rows
-from martwright.quality.checks import run_checks
 from martwright.quality.declared import MART_CHECKS, STAGING_CHECKS
+from martwright.quality.results import Outcome, Report, Status, check_model, store_report
 from martwright.schema import CORE_TABLES, RawTable
 from martwright.storage.segment import PLAIN, Layout
 from martwright.storage.table import Notes, Table
 from martwright.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-BUILD_RESULTS = "build_results"
-
 REBUILD_AUDIT_SCHEMA = (
     "table_name string, failed_tests bigint, status string, rows_before bigint, rows_after bigint"
 )
 
 
-class Status(StrEnum):
-    LOADED = "loaded"
-    BUILT = "built"
-    PASS = "pass"
-    FAIL = "fail"
-    SKIPPED = "skipped"
-
-
-class Outcome(NamedTuple):
-    """What became of a table, model or test. `n` counts its rows, or a test's failures."""
-
-    node: str
-    status: Status
-    n: int | None = None
-
-
-@dataclass(frozen=True)
-class Report:
-    outcomes: Sequence[Outcome]
-
-    @property
-    def failures(self) -> list[Outcome]:
-        return [outcome for outcome in self.outcomes if outcome.status == Status.FAIL]
-
-    def frame(self, spark: SparkSession) -> DataFrame:
-        return literal_rows(spark, self.outcomes, "node string, status string, n bigint")
-
-    def raise_on_failure(self) -> None:
-        if self.failures:
-            raise RunFailed(self)
-
-
-class RunFailed(RuntimeError):
-    """At least one data test failed."""
-
-    def __init__(self, report: Report):
-        super().__init__("failed tests: " + ", ".join(f"{o.node} ({o.n})" for o in report.failures))
-        self.report = report
-
-
 def build_models(warehouse: Warehouse, layouts: Mapping[str, Layout] | None = None) -> Report:
     """Rebuild all models from the warehouse's raw tables, then store and return the report.
 
@@ -141,32 +93,7 @@ def build_mart(
     return check_model(mart.name, publish(warehouse.mart(mart.name), rows, layout, notes))
 
 
-def check_model(name: str, rows: DataFrame) -> list[Outcome]:
-    """Count a model's rows and run the tests declared for it, in one pass. Logs the outcomes."""
-    checks = [check for check in (*STAGING_CHECKS, *MART_CHECKS) if check.relation == name]
-    results = run_checks({name: rows}, checks).collect() if checks else []
-    row_count = results[0].rows_checked if results else rows.count()
-    outcomes = [Outcome(name, Status.BUILT, row_count), *map(_test_outcome, results)]
-    for outcome in outcomes:
-        level = logging.ERROR if outcome.status is Status.FAIL else logging.INFO
-        log.log(level, "%s: %s (%d)", *outcome)
-    return outcomes
-
-
 def skipped_after_staging() -> list[Outcome]:
     """The outcomes of everything that a failed staging test holds back."""
     nodes = [ORDER_ENRICHED, *(node.name for node in (*MARTS, *MART_CHECKS))]
     return [Outcome(node, Status.SKIPPED) for node in nodes]
-
-
-def store_report(warehouse: Warehouse, outcomes: Iterable[Outcome]) -> Report:
-    """Publish the outcomes in the audit layer; earlier builds remain as the table's versions."""
-    report = Report(list(outcomes))
-    warehouse.audit(BUILD_RESULTS).replace(
-        report.frame(warehouse.spark), notes={"failed": bool(report.failures)}
-    )
-    return report
-
-
-def _test_outcome(result: Row) -> Outcome:
-    return Outcome(result.test, Status.PASS if result.passed else Status.FAIL, result.failures)

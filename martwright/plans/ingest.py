@@ -20,6 +20,7 @@ from martwright.sources.discovery import Drop, SourceFile, discover, discover_dr
 from martwright.storage.files import FileSystem
 from martwright.storage.scratch import Scratch
 from martwright.storage.segment import Segment
+from martwright.storage.table import Notes, Table
 from martwright.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,13 +84,24 @@ class TableLoad(NamedTuple):
     rows_set_aside: int = 0
 
 
+class Receipt(NamedTuple):
+    """A note that a run leaves in each table together with its rows."""
+
+    name: str
+    attempt: int
+
+    @property
+    def notes(self) -> Notes:
+        return {self.name: self.attempt}
+
+
 def load_folder(
-    warehouse: Warehouse, folder: str, options: LoadOptions, receipt: tuple[str, int] | None = None
+    warehouse: Warehouse, folder: str, options: LoadOptions, receipt: Receipt | None = None
 ) -> list[TableLoad]:
     """Load the source files of one folder, each into the raw table of its name.
 
-    A `receipt`, a name and a value, is noted in each table together with its rows. A file is not
-    appended to a table that already has a note of that name, so a broken load can be repeated.
+    A file is not appended to a table that already holds the `receipt`, from whichever attempt. So
+    a load that broke off can be repeated.
     """
     drop = discover(warehouse.spark, folder, options.file_names)
     if not drop.selected:
@@ -97,9 +109,9 @@ def load_folder(
 
     def is_due(file: SourceFile) -> bool:
         appends = options.mode_of(file.table_name) is WriteMode.APPEND
-        return not (receipt and appends and warehouse.raw(file.table_name).note(receipt[0]))
+        return not (receipt and appends and warehouse.raw(file.table_name).note(receipt.name))
 
-    notes = dict([receipt]) if receipt else {}
+    notes = receipt.notes if receipt else {}
     with Scratch(warehouse.spark) as scratch:
         return _Loader(warehouse, options, scratch, is_due, lambda _: notes).load([drop])
 
@@ -143,11 +155,13 @@ class _Converted(NamedTuple):
 
 @dataclass(frozen=True)
 class _Loader:
+    """Converts the due files of each drop to Parquet, and publishes them by their write mode."""
+
     warehouse: Warehouse
     options: LoadOptions
     scratch: Scratch
     is_due: Callable[[SourceFile], bool]
-    notes_for_drop: Callable[[str], Mapping[str, object]]
+    notes_for_drop: Callable[[str], Notes]
 
     def load(self, drops: Sequence[Drop]) -> list[TableLoad]:
         spark = self.warehouse.spark
@@ -211,17 +225,20 @@ class _Loader:
             case WriteMode.APPEND:
                 table.append(segment, notes=notes)
             case WriteMode.MERGE:
-                records, key = segment.read(table.spark), _merge_key(table.name)
-                if audit.rows_set_aside:
-                    keyless = records.where(_lacks_key(table.name)).drop(RECORD_ORDER)
-                    keyless = keyless.withColumnRenamed(DROP_COLUMN, "drop_name")
-                    self.warehouse.audit(quarantine_name(table.name)).upsert(keyless, ["drop_name"])
-                keyed = records.where(f"NOT ({_lacks_key(table.name)})")
-                winners = latest_per_key(keyed, key, [RECORD_ORDER]).drop(RECORD_ORDER)
-                table.upsert(winners, key, notes=notes)
+                self._merge(table, converted, notes)
         log.info("%s: %s took %d rows, %d set aside", *audit)
         return audit
 
+    def _merge(self, table: Table, converted: _Converted, notes: Notes) -> None:
+        records, key = converted.segment.read(table.spark), _merge_key(table.name)
+        lacks_key = F.expr(_lacks_key(table.name))
+        if converted.audit.rows_set_aside:
+            keyless = records.where(lacks_key).withColumnRenamed(DROP_COLUMN, "drop_name")
+            quarantine = self.warehouse.audit(quarantine_name(table.name))
+            quarantine.upsert(keyless.drop(RECORD_ORDER), ["drop_name"])
+        winners = latest_per_key(records.where(~lacks_key), key, [RECORD_ORDER])
+        table.upsert(winners.drop(RECORD_ORDER), key, notes=notes)
+
 
 def _merge_key(table_name: str) -> list[str]:
     return TABLES_BY_NAME[table_name].typed_key if table_name in TABLES_BY_NAME else []

@@ -17,12 +17,16 @@ from martwright.models.staging import stage
 from martwright.operators.frames import literal_rows, stack, with_absent_columns
 from martwright.operators.keyed import KeySet, key_columns, latest_per_key
 from martwright.schema import FEED_TABLES, RawTable
-from martwright.sources.feed import check_messages, rejected_messages, usable_changes
+from martwright.sources.feed import (
+    FEED_QUARANTINE,
+    check_messages,
+    rejected_messages,
+    usable_changes,
+)
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
 
-FEED_QUARANTINE = "feed_quarantine"
 EVENT_TIME, MESSAGE_ID = "__event_time", "__message_id"
 
 AUDIT_SCHEMA = (

@@ -12,17 +12,14 @@ from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.marts import MARTS
 from martwright.operators.frames import literal_rows
 from martwright.plans.build import (
-    Outcome,
-    Report,
-    Status,
     build_enriched,
     build_mart,
     build_staging,
     built_tables,
     skipped_after_staging,
-    store_report,
 )
-from martwright.plans.ingest import LoadOptions, WriteMode, load_folder
+from martwright.plans.ingest import LoadOptions, Receipt, WriteMode, load_folder
+from martwright.quality.results import Outcome, Report, Status, store_report
 from martwright.storage.journal import Journal
 from martwright.storage.segment import PLAIN, Layout
 from martwright.storage.warehouse import Layer, Warehouse
@@ -86,7 +83,7 @@ class DailyRun:
         earlier = [other for phase in PHASES[: _phase_of(step)] for other in phase]
         ledger = self._start_attempt()
         if unfinished := [other for other in earlier if other not in ledger.steps]:
-            raise RuntimeError(f"cannot run {step} before {', '.join(unfinished)}")
+            raise ValueError(f"cannot run {step} before {', '.join(unfinished)}")
         ledger.report(earlier).raise_on_failure()
         self._do(step, ledger)
         return self._conclude(ledger)
@@ -115,16 +112,16 @@ class DailyRun:
         return ledger
 
     def _do(self, step: str, ledger: "_Ledger") -> None:
-        receipt, layout = (self._note_name, ledger.attempt), self.layouts.get(step, PLAIN)
+        receipt, layout = Receipt(self._note_name, ledger.attempt), self.layouts.get(step, PLAIN)
         if step == LOAD:
             loads = load_folder(self.warehouse, self.source_folder, self.options, receipt)
             outcomes = [Outcome(load.table_name, Status.LOADED, load.rows_loaded) for load in loads]
         elif step == STAGING:
             outcomes = build_staging(self.warehouse)
         elif step == ORDER_ENRICHED:
-            outcomes = build_enriched(self.warehouse, layout, dict([receipt]))
+            outcomes = build_enriched(self.warehouse, layout, receipt.notes)
         else:
-            outcomes = build_mart(self.warehouse, _MARTS[step], layout, dict([receipt]))
+            outcomes = build_mart(self.warehouse, _MARTS[step], layout, receipt.notes)
         ledger.finish(step, outcomes)
 
     def _conclude(self, ledger: "_Ledger") -> Report:

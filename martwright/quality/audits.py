@@ -6,9 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.concurrency import run_each
 from martwright.functions.dates import elapsed_seconds
 from martwright.operators.frames import stack
-from martwright.quality.checks import Check
+from martwright.operators.keyed import KeySet
+from martwright.quality.checks import Check, repeated_values
+from martwright.storage.scratch import Scratch
 
 
 class Link(NamedTuple):
@@ -42,33 +45,33 @@ STEP_ORDER = {
 def grain_violations(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The grain values that several rows share, with `row_count` and `distinct_rows`.
 
-    One distinct row means plain repeats; more mean that the rows contradict each other.
+    One distinct row means plain repeats; more mean that the rows contradict each other. The
+    shared values are found from the grain alone, so only their rows are shuffled whole.
     """
+    shared = KeySet(repeated_values(rows, grain), grain, Scratch(rows.sparkSession))
     return (
-        rows.dropna(subset=list(grain))
+        shared.select(rows)
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*grain)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
     )
 
 
-def grain_report(models: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+def grain_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The violations of several grains, each a text column and at most one whole number."""
-    reports = []
-    for check in checks:
+
+    def report(check: Check) -> DataFrame:
         text, number = (*check.columns, "bigint(NULL)")[:2]
-        reports.append(
-            grain_violations(models[check.relation], check.columns).selectExpr(
-                f"'{check.relation}' AS model",
-                f"{text} AS key_text",
-                f"{number} AS key_number",
-                "row_count",
-                "distinct_rows",
-            )
+        return grain_violations(models[check.relation], check.columns).selectExpr(
+            f"'{check.relation}' AS model",
+            f"{text} AS key_text",
+            f"{number} AS key_number",
+            "row_count",
+            "distinct_rows",
         )
-    return stack(reports)
+
+    return stack(run_each(models[checks[0].relation].sparkSession, report, checks))
 
 
 def orphan_report(tables: Mapping[str, DataFrame], links: Iterable[Link]) -> DataFrame:

@@ -18,9 +18,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         empty_count="count_if({value} = '')",
         min_length="bigint(min(length({value})))",
         max_length="bigint(max(length({value})))",
-        # The sketch passes over the empty string, so that is added as one more value.
+        # Hashing first makes the empty string count, which the sketch would pass over.
         approx_distinct=(
-            "hll_sketch_estimate(hll_sketch_agg({value}, 14)) + least(count_if({value} = ''), 1)"
+            "hll_sketch_estimate(hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14))"
         ),
     )
 

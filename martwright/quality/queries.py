@@ -10,7 +10,6 @@ from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.layers import open_layers
 from martwright.models.marts import MARTS
 from martwright.operators.frames import stack
-from martwright.plans.merge import FEED_QUARANTINE
 from martwright.quality import freshness
 from martwright.quality.audits import (
     ENRICHMENT_LINKS,
@@ -24,7 +23,7 @@ from martwright.quality.profile import profile_columns
 from martwright.quality.reconciliation import reconcile_layers, reconcile_payments
 from martwright.schema import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_TABLES, SELLERS
 from martwright.sources.export import read_feed
-from martwright.sources.feed import check_messages, rejected_messages
+from martwright.sources.feed import FEED_QUARANTINE, check_messages, rejected_messages
 from martwright.storage.warehouse import Warehouse
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import MICROS_PER_HOUR, elapsed_micros, utc_date
-from martwright.models.enriched import reviews_per_order
+from martwright.functions.dates import MICROS_PER_HOUR, elapsed_micros
+from martwright.models.enriched import days_late, reviews_per_order
 from martwright.models.marts import with_calendar
 from martwright.models.measures import (
     DELIVERY_DAYS,
+    LOW_SCORE,
     REVIEW_SCORE,
     TOTAL_FREIGHT,
     TOTAL_ITEMS,
@@ -17,9 +18,6 @@ from martwright.models.measures import (
 from martwright.operators.skew import JoinSide
 from martwright.operators.windows import exact_quantiles
 
-# A review, or an order's mean review, of at most this score is a bad one.
-LOW_SCORE = 2
-
 # The stages of fulfilment, each with the steps that begin and end it.
 STAGES = {
     "approval": ("order_purchase_timestamp", "order_approved_at"),
@@ -28,13 +26,6 @@ STAGES = {
 }
 
 
-def days_late() -> Column:
-    """Calendar days from an order's estimated to its actual delivery date; negative if early."""
-    return F.datediff(
-        utc_date("order_delivered_customer_date"), utc_date("order_estimated_delivery_date")
-    )
-
-
 def shipping_lanes(enriched: DataFrame, slow_days: int = 20) -> DataFrame:
     """Volume, freight and speed from each seller state to each customer state."""
     return (

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sorts where every partition of one side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Without this, a shuffle of over 2,000 partitions reports mean sizes, which hide any skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One batch of changes runs more generated classes than the default cache of 100 holds.

@@ -1,6 +1,6 @@
 """The change feed: messages that each carry the whole new state of one raw row, as JSON.
 
-Everything here is a plain projection, so it serves batch and streaming DataFrames alike.
+Parsing and checking are plain projections, so they serve batch and streaming DataFrames alike.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,8 @@ MESSAGE_SCHEMA = (
     "message_id bigint, arrived_at timestamp_ltz, event_time timestamp_ltz, "
     "source_table string, payload string"
 )
+# The audit table for the messages that cannot be used.
+FEED_QUARANTINE = "feed_quarantine"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",

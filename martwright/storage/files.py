@@ -56,6 +56,8 @@ class FileSystem:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def entries(self, folder: str) -> Iterator[Entry]:
+        if not self.exists(folder):
+            raise FileNotFoundError(f"{folder} does not exist")
         for status in self._hadoop.listStatus(self._path(folder)):
             yield Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
 

@@ -15,7 +15,6 @@ from martwright.operators.keyed import KeySet
 from martwright.plans.incremental import apply_changes, initialize
 from martwright.plans.ingest import DROP_COLUMN
 from martwright.plans.merge import (
-    FEED_QUARANTINE,
     CheckedBatch,
     check_batch,
     merge_messages,
@@ -25,7 +24,7 @@ from martwright.plans.merge import (
 from martwright.schema import FEED_TABLES, ORDERS, RawTable
 from martwright.sources.csv_files import read_csv
 from martwright.sources.discovery import CSV_SUFFIX
-from martwright.sources.feed import messages_for
+from martwright.sources.feed import FEED_QUARANTINE, messages_for
 from martwright.storage.files import FileSystem, literal_path
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table

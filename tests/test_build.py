@@ -1,9 +1,10 @@
 import pytest
 
 from martwright.operators.frames import literal_rows
-from martwright.plans.build import BUILD_RESULTS, RunFailed, Status, audit_rebuild, build_models
+from martwright.plans.build import audit_rebuild, build_models
 from martwright.quality.checks import not_null, run_checks, unique
 from martwright.quality.failures import NULL_FAILURES, audit_not_null, repeated_keys
+from martwright.quality.results import BUILD_RESULTS, RunFailed, Status
 from martwright.schema import ITEMS, ORDERS
 from tests import shop
 from tests.support import raw_frame, rows_of

@@ -75,6 +75,21 @@ def test_a_failed_test_gives_exit_status_one_and_is_shown(spark, stocked, capsys
     assert "skipped" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("load", "needs a staging location"),
+        ("refresh", "absent does not exist"),
+        ("refresh --only staging", "give the id of its run"),
+        ("refresh --partition-by order_month", "is not <table>.<column>"),
+    ],
+)
+def test_an_impossible_request_gives_exit_status_two(spark, warehouse, caplog, command, complaint):
+    paths = ["--source", f"{warehouse.base}/absent", "--warehouse", warehouse.base]
+    assert main([*command.split(), *paths], spark) == 2
+    assert complaint in caplog.text
+
+
 def test_the_feed_is_streamed_and_kept_as_history(spark, run, warehouse, shop_dir, tmp_path):
     base, inbox = warehouse.base, str(tmp_path / "inbox")
     feed_frame(spark, shop.FEED).write.parquet(inbox)

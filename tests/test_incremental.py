@@ -9,8 +9,9 @@ from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models, built_tables
 from martwright.plans.incremental import apply_changes, initialize
-from martwright.plans.merge import FEED_QUARANTINE, merge_changes, merge_messages, read_merged
+from martwright.plans.merge import merge_changes, merge_messages, read_merged
 from martwright.schema import GEOLOCATION, ITEMS, ORDERS
+from martwright.sources.feed import FEED_QUARANTINE
 from martwright.storage.segment import Layout
 from martwright.storage.table import Table
 from tests import shop

@@ -12,8 +12,8 @@ from martwright.plans.ingest import (
     quarantine_name,
     read_loaded,
 )
+from martwright.plans.load_audit import audit_columns, audit_tables
 from martwright.quality.landed import CAST_QUARANTINE, find_cast_failures, infer_schemas
-from martwright.quality.loaded import audit_columns, audit_tables
 from martwright.schema import ITEMS, SELLERS
 from martwright.sources.discovery import selected_files
 from tests.support import rows_of, write_files

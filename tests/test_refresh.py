@@ -2,9 +2,9 @@ import pytest
 
 from martwright.models.marts import MARTS, overview
 from martwright.plain_sql import plain_sql
-from martwright.plans.build import RunFailed, Status
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode
 from martwright.plans.refresh import DailyRun, refresh
+from martwright.quality.results import RunFailed, Status
 from martwright.storage.table import Table
 from tests import shop
 from tests.support import assert_matches_sql, rows_of, write_csv_export
@@ -64,7 +64,7 @@ def test_a_run_resumes_wherever_it_stopped_and_loads_nothing_twice(appending_run
 
 
 def test_a_step_cannot_run_before_its_inputs(appending_run):
-    with pytest.raises(RuntimeError, match="before load, staging"):
+    with pytest.raises(ValueError, match="before load, staging"):
         appending_run.rerun("order_enriched")
     with pytest.raises(ValueError, match="unknown step"):
         appending_run.rerun("dashboard")
