@@ -166,11 +166,17 @@ def restatements(spark: SparkSession, warehouse: str, since_version: int) -> Dat
     return trends.restatements(mart.read(since_version), mart.read())
 
 
-def order_history(spark: SparkSession, feed: str, warehouse: str, export_version: int = 1) -> None:
-    """Write the history of every order, from a version of raw_orders and the messages since."""
+def order_history(
+    spark: SparkSession, feed: str, warehouse: str, export_version: int = 1
+) -> DataFrame:
+    """Write the history of every order, and show how orders moved between statuses.
+
+    The history starts from the version of raw_orders that holds the export before the feed.
+    """
     store = Warehouse(spark, warehouse)
     exported = store.raw(ORDERS.name).read(export_version)
-    history.publish_order_history(store, exported, read_messages(spark, feed))
+    versions = history.publish_order_history(store, exported, read_messages(spark, feed))
+    return history.status_transitions(versions.read())
 
 
 def orders_as_of(spark: SparkSession, warehouse: str, moment: datetime) -> DataFrame:

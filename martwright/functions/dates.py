@@ -39,6 +39,11 @@ def elapsed_seconds(start: str, end: str) -> Column:
     return _whole_periods(start, end, MICROS_PER_SECOND)
 
 
+def elapsed_hours(start: str, end: str) -> Column:
+    """Hours, with their fraction, from one timestamp column to another."""
+    return elapsed_micros(start, end) / MICROS_PER_HOUR
+
+
 def elapsed_days(start: str, end: str) -> Column:
     """Whole 24-hour periods, not midnights, between two timestamps, truncated toward zero."""
     return _whole_periods(start, end, MICROS_PER_DAY)

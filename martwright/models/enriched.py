@@ -36,6 +36,9 @@ COLUMNS = (
     "delivery_days",
 )
 
+# An order with one of these statuses is no longer awaited.
+CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
+
 # The staging models that are joined row by row, and the columns by which.
 _JOIN_KEYS = {
     "orders": ("order_id", "customer_id"),
@@ -68,6 +71,12 @@ def days_late() -> Column:
     )
 
 
+def is_awaited() -> Column:
+    """Whether an order has been neither delivered nor closed in another way."""
+    closed = F.col("order_status").isin(*CLOSED_STATUSES).eqNullSafe(True)
+    return F.isnull("order_delivered_customer_date") & ~closed
+
+
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """Total value and mean installments per order, so that payments never multiply lines."""
     return payments.groupBy("order_id").agg(

@@ -1,10 +1,12 @@
 """The marts: sales per day, per seller and per customer state."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from martwright.functions.dates import utc_date, utc_month
+from martwright.models.enriched import COLUMNS
 from martwright.models.measures import (
     DELIVERY_DAYS,
     ITEM_REVENUE,
@@ -41,6 +43,12 @@ class Mart:
     def columns(self) -> list[str]:
         return [*self.keys, *(measure.name for measure in self.measures)]
 
+    @property
+    def inputs(self) -> set[str]:
+        """The columns of the enriched table that the mart reads."""
+        declaration = " ".join([*self.keys, *(m.of for m in self.measures), self.condition])
+        return {"order_purchase_timestamp", *re.findall(r"\w+", declaration)}.intersection(COLUMNS)
+
     def lines(self, enriched: DataFrame) -> DataFrame:
         return with_calendar(enriched).where(self.condition)
 

@@ -32,6 +32,17 @@ def whole_summary() -> WindowSpec:
     return Window.partitionBy()
 
 
+def on_every_day(daily: DataFrame, date: str) -> DataFrame:
+    """Fill the gaps of a series that has one row per `date`, with nulls in the other columns."""
+    next_date = F.lead(date).over(whole_summary().orderBy(date))
+    values = [F.expr(f"if(_offset = 0, {c}, NULL) AS {c}") for c in daily.columns if c != date]
+    return (
+        daily.withColumn("_gap", F.coalesce(F.datediff(next_date, date), F.lit(1)))
+        .withColumn("_offset", F.expr("explode(sequence(0, _gap - 1))"))
+        .select(F.date_add(date, "_offset").alias(date), *values)
+    )
+
+
 def with_lookbacks(series: DataFrame, period: Column, **lookbacks: Lookback) -> DataFrame:
     """Add sums over earlier periods to a series, whose rows have the whole number `period`.
 

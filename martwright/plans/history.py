@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import elapsed_hours
 from martwright.models.staging import stage
 from martwright.operators.keyed import latest_per_key
 from martwright.operators.skew import JoinSide
@@ -47,6 +48,27 @@ def orders_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where(begun & not_ended).select(*ORDERS.columns)
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often orders went from one status to another, and the hours since their last change.
+
+    The hours are unknown for an order's first change after the export.
+    """
+    ended = history.where("NOT is_current").select(
+        "order_id",
+        F.col("valid_to").alias("changed_at"),
+        F.col("order_status").alias("from_status"),
+        elapsed_hours("valid_from", "valid_to").alias("hours"),
+    )
+    begun = history.selectExpr("order_id", "valid_from AS changed_at", "order_status AS to_status")
+    return (
+        ended.distinct()
+        .join(begun, ["order_id", "changed_at"])
+        .where("from_status IS DISTINCT FROM to_status")
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("changes"), F.avg("hours").alias("avg_hours"))
+    )
+
+
 def _with_valid_to(versions: DataFrame) -> DataFrame:
     """End each version where the order's next one begins.
 

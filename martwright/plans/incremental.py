@@ -81,11 +81,13 @@ def apply_changes(warehouse: Warehouse, feed: DataFrame, marts: Sequence[Mart] =
             partial(affected_orders, batch, enriched.scan(), scratch),
             partial(merge_batch, warehouse, batch),
         )
-        before = enriched.version()
-        new_rows = enrich_orders(staging_for(warehouse, orders, scratch))
-        new_rows = enriched.upsert(with_layout_columns(new_rows, before.layout), ["order_id"])
-        old_rows = enriched.read(before.number, narrow=orders.select)
-        signed = stack([old_rows, new_rows.withColumn("is_new", F.lit(True))])
+        inputs = sorted({"order_id"}.union(*(mart.inputs for mart in marts)))
+        old_rows, new_rows = run_all(
+            spark,
+            partial(scratch.materialize, enriched.read(narrow=orders.select).select(inputs)),
+            partial(_enrich_again, warehouse, orders, scratch),
+        )
+        signed = stack([old_rows, new_rows.selectExpr(*inputs, "true AS is_new")])
         run_each(spark, lambda mart: _correct(warehouse, mart, signed, scratch), marts)
 
 
@@ -149,15 +151,20 @@ def staging_for(warehouse: Warehouse, order_ids: KeySet, scratch: Scratch) -> St
     return Staging(orders, items, payments, reviews, *dimensions)
 
 
+def _enrich_again(warehouse: Warehouse, orders: KeySet, scratch: Scratch) -> DataFrame:
+    """Replace the enriched rows of `orders`, and return the new ones."""
+    table = warehouse.intermediate(ORDER_ENRICHED)
+    rows = enrich_orders(staging_for(warehouse, orders, scratch))
+    return table.upsert(with_layout_columns(rows, table.version().layout), ["order_id"])
+
+
 def _correct(warehouse: Warehouse, mart: Mart, signed: DataFrame, scratch: Scratch) -> None:
     """Add the enriched rows in `signed` that are new to a mart, and take the others out of it."""
     table, names = warehouse.mart(mart.name), [part.name for part in _additive(mart)]
     changes = _totals(mart, signed, "is_new").selectExpr(
         *mart.keys, *(f"if(is_new, {n}, -{n}) AS {n}" for n in names), "true AS touched"
     )
-    if not is_small(table.scan()):
-        changes = scratch.materialize(changes)
-    stored = table.read(hidden=True, narrow=KeySet(changes, mart.keys, scratch).prune)
+    stored = table.read(hidden=True, narrow=KeySet(mart.lines(signed), mart.keys, scratch).prune)
     totals = (
         stack([stored.select(*mart.keys, *names), changes])
         .groupBy(*mart.keys)

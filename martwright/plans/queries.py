@@ -99,6 +99,11 @@ def orders_as_of(
     return history.orders_as_of(order_version_history(spark, data_dir), moment)
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which orders move between statuses, and how long each move takes."""
+    return history.status_transitions(order_version_history(spark, data_dir))
+
+
 def _caught_up(spark: SparkSession, data_dir: str, *marts: Mart) -> Warehouse:
     warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
     catch_up(warehouse, read_feed(spark, data_dir), FEED_BATCHES, marts)

@@ -1,4 +1,4 @@
-"""How recent each source table's changes are."""
+"""How recent each source table's changes are, and how long they take to arrive."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import elapsed_micros, elapsed_seconds, micros
+from martwright.functions.dates import elapsed_hours, elapsed_micros, elapsed_seconds, micros
 from martwright.operators.frames import literal_rows, stack
+from martwright.operators.windows import exact_quantiles
 from martwright.schema import FEED_TABLES, RawTable
 from martwright.sources.feed import messages_for
 
@@ -42,3 +43,12 @@ def source_freshness(
         .withColumn("status", F.when(is_fresh, "fresh").otherwise("stale"))
         .drop("check_time")
     )
+
+
+def arrival_delays(feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES) -> DataFrame:
+    """Per table, the usual and the worst hours from a change to the arrival of its message."""
+    hours = elapsed_hours("event_time", "arrived_at")
+    delays = messages_for(feed, tables).select("source_table", hours.alias("hours"))
+    quantiles = {"median_hours": 0.5, "p99_hours": 0.99, "max_hours": 1.0}
+    summary = exact_quantiles(delays, ["source_table"], "hours", quantiles)
+    return summary.withColumnsRenamed({"count": "messages", "mean": "avg_hours"})

@@ -81,6 +81,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.source_freshness(read_feed(spark, data_dir))
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each table's messages arrive, to choose how long the stream monitors wait."""
+    return freshness.arrival_delays(read_feed(spark, data_dir))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, lengths and an estimate of the distinct values of every raw column."""
     layers = open_layers(spark, data_dir)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import MICROS_PER_HOUR, elapsed_micros
-from martwright.models.enriched import days_late, reviews_per_order
+from martwright.functions.dates import elapsed_hours, utc_date
+from martwright.models.enriched import days_late, is_awaited, reviews_per_order
 from martwright.models.marts import with_calendar
 from martwright.models.measures import (
     DELIVERY_DAYS,
@@ -16,7 +16,7 @@ from martwright.models.measures import (
     aggregates,
 )
 from martwright.operators.skew import JoinSide
-from martwright.operators.windows import exact_quantiles
+from martwright.operators.windows import exact_quantiles, on_every_day, whole_summary
 
 # The stages of fulfilment, each with the steps that begin and end it.
 STAGES = {
@@ -70,8 +70,7 @@ def lateness_impact(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 def stage_times(orders: DataFrame) -> DataFrame:
     """Per month and stage, the mean, median and 90th percentile of the hours that it took."""
     durations = with_calendar(orders).select(
-        "order_month",
-        *((elapsed_micros(*steps) / MICROS_PER_HOUR).alias(name) for name, steps in STAGES.items()),
+        "order_month", *(elapsed_hours(*steps).alias(name) for name, steps in STAGES.items())
     )
     measured = durations.unpivot("order_month", list(STAGES), "stage", "hours").where(
         "order_month IS NOT NULL AND hours >= 0"
@@ -82,6 +81,48 @@ def stage_times(orders: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"count": "measured", "mean": "avg_hours"})
 
 
+def backlog(orders: DataFrame) -> DataFrame:
+    """Per day, the orders placed and delivered, and those still open or overdue at its end.
+
+    Each order only adds a step up or down to the few days on which its state changes. Orders that
+    were closed without a delivery time are left out, since it is not known when that happened.
+    """
+    placed = utc_date("order_purchase_timestamp")
+
+    def not_before_purchase(day: Column) -> Column:
+        return F.when(day < placed, placed).otherwise(day)
+
+    traceable = is_awaited() | F.isnotnull("order_delivered_customer_date")
+    spans = orders.where(placed.isNotNull() & traceable).select(
+        placed.alias("placed"),
+        not_before_purchase(utc_date("order_delivered_customer_date")).alias("delivered"),
+        not_before_purchase(utc_date("order_estimated_delivery_date") + 1).alias("due"),
+    )
+    event_days = spans.selectExpr(
+        "placed",
+        "delivered",
+        "if(delivered <= due, NULL, due) AS fell_overdue",
+        "if(delivered > due, delivered, NULL) AS caught_up",
+    )
+    events = event_days.columns
+    counts = (
+        event_days.unpivot([], events, "event", "day")
+        .where("day IS NOT NULL")
+        .groupBy("day")
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
+    )
+    so_far = whole_summary().orderBy("day")
+    last_day = F.max(F.expr("if(placed + delivered > 0, day, NULL)")).over(whole_summary())
+    days = on_every_day(counts, "day").fillna(0).withColumn("last_day", last_day)
+    return days.where("day <= last_day").select(
+        "day",
+        F.col("placed").alias("placed_orders"),
+        F.col("delivered").alias("delivered_orders"),
+        F.sum(F.expr("placed - delivered")).over(so_far).alias("open_orders"),
+        F.sum(F.expr("fell_overdue - caught_up")).over(so_far).alias("overdue_orders"),
+    )
+
+
 def dispatch_punctuality(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller, how many of its orders reached the carrier after its deadline, and how late.
 
@@ -97,7 +138,7 @@ def dispatch_punctuality(orders: DataFrame, items: DataFrame) -> DataFrame:
     is_late = F.col("hours_late") > 0
     return (
         deadlines.join(handovers, "order_id")
-        .withColumn("hours_late", elapsed_micros("deadline", "sent") / MICROS_PER_HOUR)
+        .withColumn("hours_late", elapsed_hours("deadline", "sent"))
         .where("hours_late IS NOT NULL")
         .groupBy("seller_id")
         .agg(

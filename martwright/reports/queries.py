@@ -157,6 +157,11 @@ def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.stage_times(open_layers(spark, data_dir).staged(ORDERS))
 
 
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders were under way or overdue each day, to see when capacity was stretched."""
+    return logistics.backlog(open_layers(spark, data_dir).staged(ORDERS))
+
+
 def seller_dispatch_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each seller misses its deadline for handing an order to the carrier."""
     layers = open_layers(spark, data_dir)

@@ -24,7 +24,7 @@ from martwright.models.measures import (
     TOTAL_ORDERS,
     aggregates,
 )
-from martwright.operators.windows import Lookback, whole_summary, with_lookbacks
+from martwright.operators.windows import Lookback, on_every_day, whole_summary, with_lookbacks
 
 GMV = MERCHANDISE_VALUE.name
 
@@ -146,8 +146,9 @@ def anomalies(
     """Judge every calendar day, with orders or without, by the mean of the days before it."""
     if window_days < 1:
         raise ValueError(f"the window must have at least one day, not {window_days}")
+    calendar = on_every_day(_dated(daily).select("order_date", GMV), "order_date")
     days = with_lookbacks(
-        _gmv_of_every_day(daily).withColumn("day", F.lit(1)),
+        calendar.withColumns({"gmv": amount_or_zero(GMV), "day": F.lit(1)}),
         F.unix_date("order_date"),
         earlier_gmv=Lookback("gmv", 1, window_days),
         earlier_days=Lookback("day", 1, window_days),
@@ -182,20 +183,6 @@ def _dated(daily: DataFrame) -> DataFrame:
     return daily.where("order_date IS NOT NULL")
 
 
-def _gmv_of_every_day(daily: DataFrame) -> DataFrame:
-    """(order_date, gmv) from the first date to the last, with 0 where nothing was sold."""
-    next_date = F.lead("order_date").over(whole_summary().orderBy("order_date"))
-    return (
-        _dated(daily)
-        .withColumn("gap", F.coalesce(F.datediff(next_date, "order_date"), F.lit(1)))
-        .withColumn("offset", F.expr("explode(sequence(0, gap - 1))"))
-        .select(
-            F.date_add("order_date", "offset").alias("order_date"),
-            amount_or_zero(F.when(F.col("offset") == 0, F.col(GMV))).alias("gmv"),
-        )
-    )
-
-
 def _summed(daily: DataFrame, period: Column) -> DataFrame:
     totals = [F.sum(column).alias(column) for column in ("total_orders", GMV)]
     return _dated(daily).groupBy(period).agg(F.count("*").alias("active_days"), *totals)

@@ -29,7 +29,7 @@ from martwright.storage.files import FileSystem, literal_path
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming.runner import BatchMark, start
+from martwright.streaming.runner import ANY_FILE_AGE, BatchMark, start
 
 MAX_FILES_PER_BATCH = 32
 
@@ -141,6 +141,7 @@ def load_landing_files(
             recursiveFileLookup=True,
             pathGlobFilter=table.name + CSV_SUFFIX,
             maxFilesPerTrigger=MAX_FILES_PER_BATCH,
+            maxFileAge=ANY_FILE_AGE,
         )
         .load(literal_path(root))
         .select("path")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.concurrency import run_all
 from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros, micros, utc_date
+from martwright.models.enriched import is_awaited
 from martwright.models.staging import stage
 from martwright.operators.frames import stack
 from martwright.operators.keyed import KeySet
@@ -23,8 +24,6 @@ HOURLY_VOLUME = "hourly_order_volume"
 PAYMENT_MATCHES = "order_payment_matches"
 OVERDUE_ORDERS = "overdue_orders"
 
-# An order with one of these statuses is no longer awaited.
-CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
 # The note in which the list of overdue orders keeps its clock, in days since 1970.
 _CLOCK_NOTE = "clock_day"
 
@@ -149,8 +148,7 @@ def _arrived_within(max_delay: timedelta) -> Column:
 
 
 def _is_open() -> Column:
-    closed = F.col("order_status").isin(*CLOSED_STATUSES).eqNullSafe(True)
-    return F.expr("order_id IS NOT NULL AND order_delivered_customer_date IS NULL") & ~closed
+    return F.isnotnull("order_id") & is_awaited()
 
 
 def _overdue(orders: DataFrame, clock: Column) -> DataFrame:

@@ -15,6 +15,10 @@ from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
 
+# By default, Spark's file source silently passes over a file that was last modified a week before
+# the newest one, even if it has only just appeared.
+ANY_FILE_AGE = "36500d"
+
 FeedJob = Callable[[Warehouse, DataFrame], StreamingQuery]
 
 
@@ -39,7 +43,8 @@ def read_feed_stream(
 ) -> DataFrame:
     """The messages in the Parquet files that appear in the folder `inbox`, oldest file first."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(inbox)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(maxFileAge=ANY_FILE_AGE, **options)
+    return reader.parquet(inbox)
 
 
 def start(

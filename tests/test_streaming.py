@@ -1,3 +1,4 @@
+import os
 from functools import partial
 
 import pytest
@@ -91,3 +92,11 @@ def test_each_landed_file_is_loaded_exactly_once(warehouse, tmp_path, monkeypatc
         ("week 2", "1", "a"),
         ("week 2", "2", None),
     ]
+
+
+def test_a_file_that_was_written_long_before_it_landed_is_loaded(warehouse, tmp_path):
+    for drop, modified in {"recent": 1_700_000_000, "restored": 1_600_000_000}.items():
+        landing = write_files(tmp_path / "landing", {f"{drop}/raw_order_items.csv": "price\n1\n"})
+        os.utime(f"{landing}/{drop}/raw_order_items.csv", (modified, modified))
+        ingestion.load_landing_files(warehouse, landing, ITEMS).awaitTermination()
+    assert rows_of(read_loaded(warehouse, ITEMS), "drop_name") == [("recent",), ("restored",)]
