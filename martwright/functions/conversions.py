@@ -7,6 +7,9 @@ are SQL text, because view definitions and merge keys are stored in that form.
 
 from enum import StrEnum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The accepted spellings. Surrounding blanks are allowed in all of them.
 INTEGER_TEXT = r"[+-]?\d+"
 NUMBER_TEXT = r"[+-]?\d+(?:\.\d+)?"
@@ -60,6 +63,11 @@ def lenient_sql(text: str, kind: Kind) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
+def lenient(column: str, kind: Kind) -> Column:
+    """The text `column` converted to `kind`, or null where it does not convert."""
+    return F.expr(lenient_sql(column, kind))
+
+
 def refusals_sql(values: str) -> str:
     """Those of `values`, an array of (column_name, value, kind), that do not convert.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
 from martwright.models.geolocation import enrich_with_locations, zip_locations
 from martwright.models.marts import Mart
-from martwright.models.staging import Staging, stage
+from martwright.models.staging import Staging, read_staged, stage
 from martwright.schema import GEOLOCATION, RawTable
 from martwright.sources.export import read_raw
 from martwright.storage.scratch import materialize
@@ -67,6 +67,9 @@ class StoredLayers(Layers):
     def raw(self, table: RawTable) -> DataFrame:
         return self.output().raw(table.name).read()
 
+    def staged(self, table: RawTable) -> DataFrame:
+        return read_staged(self.output(), table)
+
     def enriched(self) -> DataFrame:
         return self.output().intermediate(ORDER_ENRICHED).read()
 

@@ -19,7 +19,7 @@ from martwright.models.enriched import COLUMNS, ORDER_ENRICHED, enrich_orders
 from martwright.models.layouts import with_layout_columns
 from martwright.models.marts import MARTS, Mart
 from martwright.models.measures import Aggregate, Measure, aggregates
-from martwright.models.staging import Staging, stage
+from martwright.models.staging import Staging, read_staged
 from martwright.operators.frames import is_small, stack
 from martwright.operators.keyed import KeySet
 from martwright.plans.merge import CheckedBatch, check_batch, merge_batch, quarantine
@@ -115,13 +115,6 @@ def affected_orders(batch: CheckedBatch, enriched: DataFrame, scratch: Scratch)
     return orders
 
 
-def read_staged(
-    warehouse: Warehouse, table: RawTable, narrow: RowFilter | None = None
-) -> DataFrame:
-    """The current rows of a raw table, typed."""
-    return stage(warehouse.raw(table.name).read(narrow=narrow), table)
-
-
 def staging_for(warehouse: Warehouse, order_ids: KeySet, scratch: Scratch) -> Staging:
     """The staging models, cut down to what enriching some orders needs. Each is scanned once."""
 

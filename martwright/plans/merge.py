@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_all, run_each
-from martwright.models.staging import stage
-from martwright.operators.frames import literal_rows, stack, with_absent_columns
+from martwright.models.staging import select_list
+from martwright.operators.frames import literal_rows, stack
 from martwright.operators.keyed import KeySet, key_columns, latest_per_key
 from martwright.schema import FEED_TABLES, RawTable
 from martwright.sources.feed import (
@@ -123,10 +123,10 @@ def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> None:
 
 def read_merged(stored: Table, table: RawTable) -> DataFrame:
     """The table typed, with each row's winning `event_time` and `message_id`, null if none."""
-    rows = with_absent_columns(
-        stored.read(hidden=True), {EVENT_TIME: "timestamp_ltz", MESSAGE_ID: "bigint"}
-    )
-    return stage(rows, table, f"{EVENT_TIME} AS event_time", f"{MESSAGE_ID} AS message_id")
+    merged = MESSAGE_ID in stored.version().schema.names
+    time, number = (EVENT_TIME, MESSAGE_ID) if merged else ("NULL", "NULL")
+    version = [f"CAST({time} AS timestamp_ltz) AS event_time", f"bigint({number}) AS message_id"]
+    return stored.convert([*select_list(table), *version])
 
 
 def merge_batch(warehouse: Warehouse, batch: CheckedBatch) -> None:

@@ -100,9 +100,10 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
 
 
 def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that differ from a more frequent one only in case, accents or outer blanks.
+    """The values that have the same base letters as a more frequent one.
 
-    The marts compare text exactly, so each such spelling splits a group in two.
+    They differ only in case, accents, Unicode form or outer blanks. The marts compare text exactly,
+    so each such spelling splits a group in two.
     """
     spellings = (
         rows.unpivot([], list(columns), "column_name", "spelling")

@@ -7,6 +7,8 @@ WITH spellings AS (
 SELECT *, first(spelling) OVER alike AS usual_spelling, first(row_count) OVER alike AS usual_rows
 FROM spellings
 WINDOW alike AS (
-    PARTITION BY table_name, column_name, lower(strip_accents(trim(spelling)))
+    -- Up to its first 01 byte, a Unicode sort key stands for the base letters.
+    PARTITION BY table_name, column_name,
+                 regexp_extract(icu_sort_key(trim(spelling), 'en'), '^((?:..)*?)01', 1)
     ORDER BY row_count DESC, spelling)
 QUALIFY spelling != usual_spelling

@@ -109,6 +109,15 @@ class Table:
         names = [name for name in rows.columns if hidden or not name.startswith(HIDDEN_PREFIX)]
         return rows.selectExpr(*map(quoted, names))
 
+    def convert(self, select: Sequence[str], narrow: RowFilter | None = None) -> DataFrame:
+        """The latest rows under expressions that may fail, which never see a replaced row."""
+        state = self._published()
+        rows = self._live_rows(state, narrow)
+        if state.patches:
+            # Spark would move filters on the expressions below the anti-join, but not past this.
+            rows = rows.where(F.spark_partition_id() >= 0)
+        return rows.selectExpr(*select)
+
     def scan(self) -> DataFrame:
         """All rows in the latest version's files, with hidden columns and even if since replaced.
 

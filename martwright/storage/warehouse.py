@@ -43,7 +43,7 @@ class View:
         definition = self._journal.latest()
         if definition is None:
             raise FileNotFoundError(f"no view has been defined at {self.path}")
-        return self._warehouse.raw(definition["source"]).read().selectExpr(*definition["select"])
+        return self._warehouse.raw(definition["source"]).convert(definition["select"])
 
 
 class Warehouse:

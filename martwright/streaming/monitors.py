@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.concurrency import run_all
 from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros, micros, utc_date
 from martwright.models.enriched import is_awaited
-from martwright.models.staging import stage
+from martwright.models.staging import select_list, stage
 from martwright.operators.frames import stack
 from martwright.operators.keyed import KeySet
 from martwright.plans.merge import CheckedBatch, check_batch, merge_changes
@@ -137,7 +137,7 @@ def list_overdue_orders(
             merge_changes(watched, ORDERS, batch.changes(ORDERS))
         day = batch.last_event_micros // MICROS_PER_DAY
         day = max(day, overdue.note(_CLOCK_NOTE, day))
-        rows = _overdue(stage(watched.read(), ORDERS), F.date_from_unix_date(F.lit(day)))
+        rows = _overdue(watched.convert(select_list(ORDERS)), F.date_from_unix_date(F.lit(day)))
         overdue.replace(rows, notes={_CLOCK_NOTE: day})
 
     return start(warehouse, OVERDUE_ORDERS, messages_for(messages, [ORDERS]), handle, interval)

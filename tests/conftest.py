@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -15,6 +16,7 @@ from martwright.schema import RAW_TABLES
 from martwright.sources.export import adopt_export
 from martwright.storage.warehouse import Warehouse
 from tests import shop
+from tests.scrambled import scrambled_tables
 from tests.support import altered_copy, write_export
 
 # On test-sized data a query spends its time in planning, so several are run side by side.
@@ -90,12 +92,15 @@ def stocked(warehouse: Warehouse, shop_dir: str) -> Warehouse:
 @pytest.fixture(scope="session")
 def data_dirs(shop_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The data folders, by the names that tests give as their `data` parameter."""
-    given = Path(os.environ["TEST_DATA_DIR"])
+    given, scrambled = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("scrambled")
+    for wholesale_table in ("orders", "lineitem"):
+        shutil.copy(given / "sf0.001" / f"{wholesale_table}.parquet", scrambled)
     return {
         "sample": str(given / "sf0.01"),
         "messy": altered_copy(given / "sf0.001", tmp_path_factory.mktemp("messy"), _messed_up),
         "empty": altered_copy(given / "sf0.001", tmp_path_factory.mktemp("empty"), _emptied),
         "shop": shop_dir,
+        "scrambled": write_export(scrambled, **scrambled_tables(seed=3)),
     }
 
 

@@ -10,7 +10,7 @@ from martwright.quality import queries as quality
 from martwright.reports import queries as reports
 from tests.support import rows_of, run_sql
 
-pytestmark = pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+pytestmark = pytest.mark.parametrize("data", ["sample", "messy", "scrambled", "empty"])
 
 
 @pytest.mark.parametrize("query", [quality.raw_column_profile])

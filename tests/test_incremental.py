@@ -3,8 +3,10 @@ from datetime import date
 import pytest
 
 from martwright.models.enriched import ORDER_ENRICHED
+from martwright.models.layers import open_layers
 from martwright.models.layouts import BY_MONTH_AND_SELLER, in_date_range
 from martwright.models.marts import DAILY_SALES, MARTS
+from martwright.models.staging import select_list
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models, built_tables
@@ -95,3 +97,18 @@ def test_repeating_a_backfill_changes_nothing(spark, stocked):
     ]
     with pytest.raises(ValueError, match="is empty"):
         backfill(stocked, date(2024, 1, 2), date(2024, 1, 1))
+
+
+def test_a_bad_value_no_longer_fails_jobs_once_it_is_corrected(spark, stocked):
+    initialize(stocked, [DAILY_SALES])
+    stocked.raw(ORDERS.name).append(raw_frame(spark, ORDERS, [shop.order("o6", "c1", "yesterday")]))
+    correction = message(1, ORDERS.name, shop.order("o6", "c1", "2024-03-03"))
+    merge_messages(stocked, feed_frame(spark, [correction]))
+
+    march = date(2024, 3, 1), date(2024, 3, 31)
+    view, layers = stocked.staging(ORDERS.model), open_layers(spark, stocked.base)
+    view.define(ORDERS.name, select_list(ORDERS))
+    for orders in (view.read(), layers.staged(ORDERS)):
+        assert rows_of(in_date_range(orders, *march), "order_id") == [("o6",)]
+    backfill(stocked, *march)
+    assert in_date_range(read_backfilled(stocked), *march).count() == 1

@@ -9,7 +9,7 @@ from martwright.plain_sql import plain_sql
 from martwright.reports import queries as reports
 from tests.support import assert_same_rows, rows_of, run_sql
 
-pytestmark = pytest.mark.parametrize("data", ["sample", "messy", "shop", "empty"])
+pytestmark = pytest.mark.parametrize("data", ["sample", "messy", "scrambled", "shop", "empty"])
 
 CUTOFF = pd.Timestamp(learning.TRAINING_CUTOFF)
 
@@ -87,7 +87,7 @@ def test_segments_explain_half_of_the_variance(result, data, data_dir, query):
     mart = model("seller_performance", data_dir).astype({"total_item_revenue": float})
     sellers = mart.merge(result.to_pandas(), on=["seller_id", "seller_state", "total_orders"])
     assert len(sellers) == len(mart) == len(result)
-    sizes = np.log1p(sellers[["total_orders", "total_item_revenue"]])
+    sizes = np.log1p(sellers[["total_orders", "total_item_revenue"]].where(lambda size: size >= 0))
     features = sizes.join(sellers[["avg_review_score", "avg_delivery_days"]]).dropna()
     assert list(sellers.segment.dropna().index) == list(features.index)
     if data == "sample":
