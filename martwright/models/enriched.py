@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_each
 from martwright.functions.dates import elapsed_days, utc_date
 from martwright.models.staging import Staging
+from martwright.operators.frames import is_small
 from martwright.operators.skew import JoinSide
 
 ORDER_ENRICHED = "order_enriched"
@@ -99,12 +100,15 @@ def enrich_orders(staging: Staging, extensions: Sequence[Extension] = ()) -> Dat
     Orders and lines each get their attributes while they are narrow, and meet last. The wide
     rows are thus never shuffled. Hot orders, customers, products and sellers are salted.
     """
-    orders, items, customers, products, sellers = _join_sides(staging, extensions)
-    lines = (
-        items.left_join(products, "product_id")
-        .left_join(staging.categories, "product_category_name")
-        .left_join(sellers, "seller_id")
-    )
+    # Few category names are broadcast to the lines. Many would have to be shuffled, and then join
+    # the products instead, which are fewer than the lines.
+    names = Extension(staging.categories, "product_category_name")
+    few_names = is_small(names.rows)
+    early = extensions if few_names else [*extensions, names]
+    orders, items, customers, products, sellers = _join_sides(staging, early)
+    lines = items.left_join(products, "product_id").left_join(sellers, "seller_id")
+    if few_names:
+        lines = lines.left_join(F.broadcast(names.rows), names.key)
     enriched = (
         orders.left_join(customers, "customer_id")
         .left_join(payments_per_order(staging.payments), "order_id")

@@ -101,8 +101,11 @@ def quarantine(warehouse: Warehouse, batch: CheckedBatch) -> None:
         warehouse.audit(FEED_QUARANTINE).upsert(rejected_messages(batch.messages), ["message_id"])
 
 
-def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> None:
-    """Upsert the usable `changes` that are newer than what is stored."""
+def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> DataFrame:
+    """Upsert the usable `changes` that nothing newer has overtaken, and return those.
+
+    A repeated batch returns them again, so that work which follows from them can be completed.
+    """
     key, version = table.typed_key, [EVENT_TIME, MESSAGE_ID]
     if not key:
         raise ValueError(f"cannot merge into {table.name}: no key is declared")
@@ -110,15 +113,15 @@ def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> None:
         *table.columns,
         f"event_time AS {EVENT_TIME}",
         f"message_id AS {MESSAGE_ID}",
-        "false AS is_stored",
+        "true AS is_change",
     )
     with Scratch(stored.spark) as scratch:
         if MESSAGE_ID in stored.version().schema.names:
             applied = stored.scan().select(*table.key, *version).where(f"{MESSAGE_ID} IS NOT NULL")
             applied = KeySet(changes, key, scratch).prune(applied)
-            rivals = stack([rivals, applied.withColumn("is_stored", F.lit(True))])
-        winners = latest_per_key(rivals, key, [*version, "is_stored"])
-        stored.upsert(winners.where("NOT is_stored").drop("is_stored"), key)
+            rivals = stack([rivals, applied.withColumn("is_change", F.lit(False))])
+        winners = latest_per_key(rivals, key, [*version, "is_change"])
+        return stored.upsert(winners.where("is_change").drop("is_change"), key)
 
 
 def read_merged(stored: Table, table: RawTable) -> DataFrame:

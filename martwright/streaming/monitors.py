@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.concurrency import run_all
 from martwright.functions.dates import MICROS_PER_DAY, elapsed_micros, micros, utc_date
 from martwright.models.enriched import is_awaited
-from martwright.models.staging import select_list, stage
+from martwright.models.staging import read_staged, stage
 from martwright.operators.frames import stack
 from martwright.operators.keyed import KeySet
 from martwright.plans.merge import CheckedBatch, check_batch, merge_changes
 from martwright.schema import ORDERS, PAYMENTS
 from martwright.sources.feed import changes_for, messages_for
 from martwright.storage.scratch import Scratch
-from martwright.storage.table import Table
+from martwright.storage.table import DELETED, Table
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.runner import BatchMark, start
 
@@ -119,12 +119,15 @@ def list_overdue_orders(
 ) -> StreamingQuery:
     """Keep the list of open orders whose estimated delivery date lies before the clock.
 
-    The clock is the UTC date of the latest change to any order. The job starts from the open
-    orders in the raw table and merges the feed into those, so it never rereads the closed ones.
+    The clock is the UTC date of the latest change to any order. The job copies the open orders
+    from the raw table once, and then adds and removes orders as the feed opens and closes them.
+    So making the list costs no more as closed orders pile up.
     """
-    watched, overdue = warehouse.intermediate("watched_orders"), warehouse.mart(OVERDUE_ORDERS)
-    if not watched.exists():
-        watched.replace(warehouse.raw(ORDERS.name).read().where(_is_open()))
+    latest_changes = warehouse.intermediate("latest_order_changes")
+    awaited, overdue = warehouse.intermediate("awaited_orders"), warehouse.mart(OVERDUE_ORDERS)
+    if not awaited.exists():
+        exported = read_staged(warehouse, ORDERS).where(F.isnotnull("order_id") & is_awaited())
+        awaited.replace(_estimates(exported).distinct())
     overdue.create_if_absent(
         "order_id string, order_status string, estimated_date date, days_overdue int"
     )
@@ -134,11 +137,12 @@ def list_overdue_orders(
             batch = check_batch(feed, scratch, [ORDERS])
             if not batch.tables:
                 return
-            merge_changes(watched, ORDERS, batch.changes(ORDERS))
+            changed = stage(merge_changes(latest_changes, ORDERS, batch.changes(ORDERS)), ORDERS)
+        awaited.upsert(_estimates(changed, (~is_awaited()).alias(DELETED)), ORDERS.key)
         day = batch.last_event_micros // MICROS_PER_DAY
         day = max(day, overdue.note(_CLOCK_NOTE, day))
-        rows = _overdue(watched.convert(select_list(ORDERS)), F.date_from_unix_date(F.lit(day)))
-        overdue.replace(rows, notes={_CLOCK_NOTE: day})
+        rows = awaited.read().withColumn("days_overdue", day - F.unix_date("estimated_date"))
+        overdue.replace(rows.where("days_overdue > 0"), notes={_CLOCK_NOTE: day})
 
     return start(warehouse, OVERDUE_ORDERS, messages_for(messages, [ORDERS]), handle, interval)
 
@@ -147,18 +151,9 @@ def _arrived_within(max_delay: timedelta) -> Column:
     return elapsed_micros("event_time", "arrived_at").between(0, micros(max_delay))
 
 
-def _is_open() -> Column:
-    return F.isnotnull("order_id") & is_awaited()
-
-
-def _overdue(orders: DataFrame, clock: Column) -> DataFrame:
-    estimated = utc_date("order_estimated_delivery_date")
-    return (
-        orders.where(_is_open() & (estimated < clock))
-        .select("order_id", "order_status", estimated.alias("estimated_date"))
-        .distinct()
-        .withColumn("days_overdue", F.datediff(clock, "estimated_date"))
-    )
+def _estimates(orders: DataFrame, *further: Column) -> DataFrame:
+    estimated_date = utc_date("order_estimated_delivery_date").alias("estimated_date")
+    return orders.select("order_id", "order_status", estimated_date, *further)
 
 
 def _payment_events(batch: CheckedBatch) -> DataFrame:
