@@ -16,9 +16,8 @@ from martwright.models.layouts import in_date_range
 from martwright.models.marts import DAILY_SALES, MARTS
 from martwright.operators.frames import literal_rows
 from martwright.plans import backfill as backfilling
-from martwright.plans import history
+from martwright.plans import history, incremental
 from martwright.plans.build import build_models
-from martwright.plans.incremental import catch_up
 from martwright.plans.ingest import (
     LOAD_AUDIT_SCHEMA,
     LoadMode,
@@ -143,9 +142,15 @@ def build(
     return report.frame(spark)
 
 
-def update(spark: SparkSession, feed: str, warehouse: str, batches: int = 1) -> None:
-    """Apply stored change messages to the raw tables, the enriched table and the marts."""
-    catch_up(Warehouse(spark, warehouse), read_messages(spark, feed), batches)
+def update(spark: SparkSession, warehouse: str, feed: str | None = None, batches: int = 1) -> None:
+    """Rebuild only the orders and mart rows that appended or merged raw rows have touched.
+
+    The stored change messages in `feed` are merged first, in `batches` of similar size.
+    """
+    if feed:
+        incremental.catch_up(Warehouse(spark, warehouse), read_messages(spark, feed), batches)
+    else:
+        incremental.update(Warehouse(spark, warehouse))
 
 
 def merge(spark: SparkSession, feed: str, warehouse: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from martwright import schema
 from martwright.functions.conversions import lenient_sql, strict_sql
 from martwright.schema import RawTable
-from martwright.storage.table import RowFilter
 from martwright.storage.warehouse import Warehouse
 
 
@@ -26,11 +25,9 @@ def stage(raw: DataFrame, table: RawTable, *extra: str) -> DataFrame:
     return raw.selectExpr(*select_list(table), *extra)
 
 
-def read_staged(
-    warehouse: Warehouse, table: RawTable, narrow: RowFilter | None = None
-) -> DataFrame:
+def read_staged(warehouse: Warehouse, table: RawTable) -> DataFrame:
     """The current rows of a warehouse's raw table, typed."""
-    return warehouse.raw(table.name).convert(select_list(table), narrow)
+    return warehouse.raw(table.name).convert(select_list(table))
 
 
 class Staging(NamedTuple):

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,28 +47,26 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], scratch: Scratch):
-        self._source, self._key, self._scratch = rows, key, scratch
-        self._keys: DataFrame | None = None
+        self._keys, self._key, self._scratch = rows.select(*key_columns(key)), key, scratch
         self._bloom_filter: DataFrame | None = None
+        self._is_prepared = False
         self._lock = Lock()
 
-    def prepare(self) -> None:
+    def prepared(self) -> Self:
         """Compute the keys now, once for all the tables that they will be applied to."""
         with self._lock:
-            if self._keys is not None:
-                return
-            keys = self._source.select(*key_columns(self._key)).distinct()
-            keys = self._scratch.materialize(keys)
-            if not is_small(keys):
-                word, bits = _bloom_slot(keys.columns)
-                words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-                self._bloom_filter = self._scratch.materialize(words)
-            self._keys = keys
+            if not self._is_prepared:
+                keys = self._scratch.materialize(self._keys.distinct())
+                if not is_small(keys):
+                    word, bits = _bloom_slot(keys.columns)
+                    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+                    self._bloom_filter = self._scratch.materialize(words)
+                self._keys, self._is_prepared = keys, True
+        return self
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows whose key is in the set."""
-        self.prepare()
-        if self._bloom_filter is None:
+        if is_small(self._keys) or self.prepared()._bloom_filter is None:
             return rows.join(F.broadcast(self._keys), same_key(self._key), "semi")
         word, bits = _bloom_slot(self._key)
         same_word = word == F.col("_word")

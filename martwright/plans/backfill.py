@@ -9,9 +9,11 @@ from martwright.functions.conversions import Kind, lenient
 from martwright.models.enriched import enrich_orders
 from martwright.models.layouts import in_date_range, with_layout_columns
 from martwright.models.marts import DAILY_SALES
+from martwright.models.snapshot import Snapshot
 from martwright.operators.frames import stack, with_absent_columns
 from martwright.operators.keyed import KeySet
-from martwright.plans.incremental import IN_STEP_WITH, staging_for
+from martwright.plans.incremental import staging_for
+from martwright.plans.mart_totals import IN_STEP_WITH
 from martwright.schema import ORDERS
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import DELETED
@@ -38,8 +40,8 @@ def backfill(warehouse: Warehouse, first_date: date, last_date: date) -> None:
     bought = "order_purchase_timestamp"
     versions = warehouse.raw(ORDERS.name).scan().withColumn(bought, lenient(bought, Kind.TIMESTAMP))
     with Scratch(warehouse.spark) as scratch:
-        ever_in_range = KeySet(in_range(versions), ["order_id"], scratch)
-        staging = staging_for(warehouse, ever_in_range, scratch)
+        ever_in_range = KeySet(in_range(versions), ["order_id"], scratch).prepared()
+        staging = staging_for(Snapshot.latest(warehouse), ever_in_range, scratch)
         enriched = enrich_orders(staging._replace(orders=in_range(staging.orders)))
         rebuilt = DAILY_SALES.build(enriched).withColumn(_BACKFILLED, F.lit(True))
         rows = with_layout_columns(stack([rebuilt, withdrawn]), mart.version().layout)

@@ -8,6 +8,7 @@ from martwright.concurrency import run_each
 from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
 from martwright.models.layouts import publish
 from martwright.models.marts import MARTS, Mart
+from martwright.models.snapshot import Snapshot
 from martwright.models.staging import Staging, select_list
 from martwright.operators.frames import literal_rows
 from martwright.quality.declared import MART_CHECKS, STAGING_CHECKS
@@ -80,8 +81,9 @@ def build_enriched(
     warehouse: Warehouse, layout: Layout = PLAIN, notes: Notes | None = None
 ) -> list[Outcome]:
     """Rebuild the enriched table from the staging views."""
-    staging = Staging.of(lambda raw: warehouse.staging(raw.model).read())
-    table = warehouse.intermediate(ORDER_ENRICHED)
+    snapshot = Snapshot.latest(warehouse)
+    staging = Staging.of(lambda raw: warehouse.staging(raw.model).read(snapshot.versions[raw.name]))
+    table, notes = warehouse.intermediate(ORDER_ENRICHED), {**snapshot.notes, **(notes or {})}
     return check_model(table.name, publish(table, enrich_orders(staging), layout, notes))
 
 

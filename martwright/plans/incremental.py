@@ -1,14 +1,10 @@
 """Keeping the enriched table and the marts current, at a cost that follows the changes.
 
-A batch of changes is merged into the raw tables, and only the orders that it touches are enriched
-again. The stored tables are scanned for those orders, but never shuffled or rewritten.
-
-The unit is the whole order, so every mart measure, even the distinct order count, can be corrected
-by taking out the old rows of those orders and putting in the new ones. A mart keeps the sums and
-counts behind its means in hidden columns for that, and its history is never summed up again.
+Only the orders that new or changed raw rows touch are enriched again. The stored tables are
+scanned for those orders, but not shuffled or rewritten. No test gates these jobs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,13 +12,14 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_all, run_each
 from martwright.models.enriched import COLUMNS, ORDER_ENRICHED, enrich_orders
-from martwright.models.layouts import with_layout_columns
+from martwright.models.layouts import publish, with_layout_columns
 from martwright.models.marts import MARTS, Mart
-from martwright.models.measures import Aggregate, Measure, aggregates
-from martwright.models.staging import Staging, read_staged
+from martwright.models.snapshot import Snapshot
+from martwright.models.staging import Staging
 from martwright.operators.frames import is_small, stack
 from martwright.operators.keyed import KeySet
-from martwright.plans.merge import CheckedBatch, check_batch, merge_batch, quarantine
+from martwright.plans.mart_totals import bring_in_step, correct
+from martwright.plans.merge import merge_messages
 from martwright.schema import (
     CATEGORIES,
     CUSTOMERS,
@@ -36,93 +33,52 @@ from martwright.schema import (
 )
 from martwright.sources.feed import arrival_batches
 from martwright.storage.scratch import Scratch
-from martwright.storage.table import DELETED, RowFilter
+from martwright.storage.table import RowFilter
 from martwright.storage.warehouse import Warehouse
 
-# The note in which a mart records the version of the enriched table that it sums up.
-IN_STEP_WITH = "enriched_version"
-
-_LINES = Measure("__lines", Aggregate.COUNT, "*")
-
+# One row of these tables may be part of any number of orders.
+_SHARED_TABLES = (PRODUCTS, SELLERS, CATEGORIES)
 
-def initialize(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
-    """Build in full whatever of the enriched table and `marts` is absent or out of step."""
-    enriched = warehouse.intermediate(ORDER_ENRICHED)
-    if not enriched.exists():
-        enriched.replace(enrich_orders(Staging.of(partial(read_staged, warehouse))))
-    version = enriched.version().number
 
-    def rebuild(mart: Mart) -> None:
-        table = warehouse.mart(mart.name)
-        stored = table.version()
-        if stored.notes.get(IN_STEP_WITH) != version:
-            rows = _finished(mart, _totals(mart, enriched.read(version)))
-            rows = with_layout_columns(rows, stored.layout)
-            table.replace(rows, layout=stored.layout, notes={IN_STEP_WITH: version})
+def update(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
+    """Carry all that was appended or merged into the raw tables on to the enriched one and `marts`.
 
-    run_each(warehouse.spark, rebuild, marts)
+    They are built in full the first time, and after a raw table was replaced. Running this again
+    changes nothing, but completes a run that had failed.
+    """
+    _advance_to(Snapshot.latest(warehouse), marts)
 
 
 def apply_changes(warehouse: Warehouse, feed: DataFrame, marts: Sequence[Mart] = MARTS) -> None:
-    """Apply one batch of messages to the raw tables, the enriched table and `marts`.
-
-    Repeating a batch changes nothing, and completes it if it had failed. No test gates this.
-    """
-    spark, enriched = warehouse.spark, warehouse.intermediate(ORDER_ENRICHED)
-    with Scratch(spark) as scratch:
-        batch, _ = run_all(
-            spark, partial(check_batch, feed, scratch), partial(initialize, warehouse, marts)
-        )
-        if not batch.tables:
-            quarantine(warehouse, batch)
-            return
-        orders, _ = run_all(
-            spark,
-            partial(affected_orders, batch, enriched.scan(), scratch),
-            partial(merge_batch, warehouse, batch),
-        )
-        inputs = sorted({"order_id"}.union(*(mart.inputs for mart in marts)))
-        old_rows, new_rows = run_all(
-            spark,
-            partial(scratch.materialize, enriched.read(narrow=orders.select).select(inputs)),
-            partial(_enrich_again, warehouse, orders, scratch),
-        )
-        signed = stack([old_rows, new_rows.selectExpr(*inputs, "true AS is_new")])
-        run_each(spark, lambda mart: _correct(warehouse, mart, signed, scratch), marts)
+    """Merge one batch of messages into the raw tables, and `update` what is built from them."""
+    merge_messages(warehouse, feed)
+    update(warehouse, marts)
 
 
 def catch_up(
     warehouse: Warehouse, feed: DataFrame, batches: int, marts: Sequence[Mart] = MARTS
 ) -> None:
-    """Work off a stored feed in the order of arrival, publishing after each of the batches."""
-    for batch in arrival_batches(feed, batches):
-        apply_changes(warehouse, batch, marts)
+    """Work off a stored feed in the order of arrival, publishing before it and after each batch.
 
+    The models are built from fixed versions of the raw tables, so the next batch is merged into
+    those meanwhile.
+    """
+    for batch in arrival_batches(feed, batches):
+        run_all(
+            warehouse.spark,
+            partial(_advance_to, Snapshot.latest(warehouse), marts),
+            partial(merge_messages, warehouse, batch),
+        )
+    update(warehouse, marts)
 
-def affected_orders(batch: CheckedBatch, enriched: DataFrame, scratch: Scratch) -> KeySet:
-    """The orders that a batch names, or whose customer, product or seller it does.
 
-    Orders without an id are treated as one order, with a null id.
-    """
-    changed = batch.changed_entities()
-    order_ids = changed.where("entity = 'order_id'").selectExpr("id AS order_id")
-    if entities := [t.key[0] for t in (CUSTOMERS, PRODUCTS, SELLERS) if t in batch.tables]:
-        references = enriched.unpivot("order_id", entities, "entity", "id")
-        referred_to = KeySet(changed.where("entity != 'order_id'"), ["entity", "id"], scratch)
-        order_ids = order_ids.union(referred_to.select(references).select("order_id"))
-    orders = KeySet(order_ids, ["order_id"], scratch)
-    orders.prepare()
-    return orders
-
-
-def staging_for(warehouse: Warehouse, order_ids: KeySet, scratch: Scratch) -> Staging:
+def staging_for(snapshot: Snapshot, order_ids: KeySet, scratch: Scratch) -> Staging:
     """The staging models, cut down to what enriching some orders needs. Each is scanned once."""
+    warehouse = snapshot.warehouse
 
     def extract(table: RawTable, narrow: RowFilter) -> DataFrame:
-        rows = read_staged(warehouse, table, narrow)
-        if is_small(warehouse.raw(table.name).scan()):
-            return rows
-        return scratch.materialize(rows.select(*(c for c in rows.columns if c in COLUMNS)))
+        rows = snapshot.staged(table, narrow).select(_shown_columns(table))
+        return rows if is_small(warehouse.raw(table.name).scan()) else scratch.materialize(rows)
 
     def referred_to(table: RawTable, facts: DataFrame) -> DataFrame:
         return extract(table, KeySet(facts, table.key, scratch).prune)
@@ -131,70 +87,81 @@ def staging_for(warehouse: Warehouse, order_ids: KeySet, scratch: Scratch) -> St
         warehouse.spark,
         partial(extract, ORDERS, order_ids.select),
         partial(extract, ITEMS, order_ids.select),
-        partial(read_staged, warehouse, PAYMENTS, order_ids.prune),
-        partial(read_staged, warehouse, REVIEWS, order_ids.prune),
+        partial(snapshot.staged, PAYMENTS, order_ids.prune),
+        partial(snapshot.staged, REVIEWS, order_ids.prune),
     )
     dimensions = run_all(
         warehouse.spark,
         partial(referred_to, CUSTOMERS, orders),
         partial(referred_to, PRODUCTS, items),
         partial(referred_to, SELLERS, items),
-        partial(read_staged, warehouse, CATEGORIES),
+        partial(snapshot.staged, CATEGORIES),
     )
     return Staging(orders, items, payments, reviews, *dimensions)
 
 
-def _enrich_again(warehouse: Warehouse, orders: KeySet, scratch: Scratch) -> DataFrame:
-    """Replace the enriched rows of `orders`, and return the new ones."""
-    table = warehouse.intermediate(ORDER_ENRICHED)
-    rows = enrich_orders(staging_for(warehouse, orders, scratch))
-    return table.upsert(with_layout_columns(rows, table.version().layout), ["order_id"])
+def _advance_to(target: Snapshot, marts: Sequence[Mart]) -> None:
+    warehouse = target.warehouse
+    spark, enriched = warehouse.spark, warehouse.intermediate(ORDER_ENRICHED)
+    before, shown = enriched.version(), Snapshot.enriched(warehouse)
+    written = target.written_since(shown) if shown else None
+    if written is None:
+        publish(enriched, enrich_orders(Staging.of(target.staged)), before.layout, target.notes)
+    run_each(spark, partial(bring_in_step, warehouse), marts)
+    if not written:
+        return
 
+    with Scratch(spark) as scratch:
+        order_ids = _affected_orders(written, shown, target, scratch)
+        orders = KeySet(order_ids, ["order_id"], scratch).prepared()
 
-def _correct(warehouse: Warehouse, mart: Mart, signed: DataFrame, scratch: Scratch) -> None:
-    """Add the enriched rows in `signed` that are new to a mart, and take the others out of it."""
-    table, names = warehouse.mart(mart.name), [part.name for part in _additive(mart)]
-    changes = _totals(mart, signed, "is_new").selectExpr(
-        *mart.keys, *(f"if(is_new, {n}, -{n}) AS {n}" for n in names), "true AS touched"
-    )
-    stored = table.read(hidden=True, narrow=KeySet(mart.lines(signed), mart.keys, scratch).prune)
-    totals = (
-        stack([stored.select(*mart.keys, *names), changes])
-        .groupBy(*mart.keys)
-        .agg(F.bool_or("touched").alias("touched"), *(F.sum(name).alias(name) for name in names))
-    )
-    rows = _finished(mart, totals.where("touched")).withColumn(DELETED, F.col(_LINES.name) == 0)
-    notes = {IN_STEP_WITH: warehouse.intermediate(ORDER_ENRICHED).version().number}
-    table.upsert(with_layout_columns(rows, table.version().layout), mart.keys, notes=notes)
-
-
-def _additive(mart: Mart) -> list[Measure]:
-    """Exact counts and sums from which all measures of the mart follow."""
-    parts = [_LINES]
-    for measure in mart.measures:
-        if measure.aggregate is Aggregate.MEAN:
-            # In decimals, what is taken out cancels exactly what was once put in.
-            exact = f"CAST({measure.of} AS decimal(34, 14))"
-            parts.append(Measure(f"__{measure.name}_sum", Aggregate.SUM, exact))
+        def enrich_again() -> DataFrame:
+            rows = enrich_orders(staging_for(target, orders, scratch))
+            rows = with_layout_columns(rows, before.layout)
+            enriched.upsert(rows, ["order_id"], notes=target.notes)
+            return enriched.written(after=before.number)
+
+        inputs = sorted({"order_id"}.union(*(mart.inputs for mart in marts)))
+        outdated = enriched.read(narrow=orders.select).select(inputs)
+        old_rows, new_rows = run_all(spark, partial(scratch.materialize, outdated), enrich_again)
+        run_each(spark, lambda mart: correct(warehouse, mart, old_rows, new_rows), marts)
+
+
+def _affected_orders(
+    written: Mapping[RawTable, DataFrame], shown: Snapshot, target: Snapshot, scratch: Scratch
+) -> DataFrame:
+    """The `order_id`s that the written rows name, or whose enriched rows refer to one of them.
+
+    Orders without an id are treated as one order, with a null id.
+    """
+    enriched = target.warehouse.intermediate(ORDER_ENRICHED).scan()
+    order_ids, entities = [], {}
+    for table, rows in written.items():
+        if "order_id" in table.key:
+            order_ids.append(rows.select("order_id"))
+        elif table in _SHARED_TABLES and not is_small(enriched):
+            keys = KeySet(rows, table.key, scratch)
+            entities[table.key[0]] = _visible_changes(table, keys, shown, target)
         else:
-            parts.append(measure)
-        if measure.aggregate is not Aggregate.COUNT:
-            parts.append(Measure(f"__{measure.name}_count", Aggregate.COUNT, measure.of))
-    return parts
-
-
-def _totals(mart: Mart, enriched: DataFrame, *further_keys: str) -> DataFrame:
-    groups = mart.lines(enriched).groupBy(*mart.keys, *further_keys)
-    return groups.agg(*aggregates(*_additive(mart)))
-
-
-def _finished(mart: Mart, totals: DataFrame) -> DataFrame:
-    """The mart's columns, derived from its totals, followed by the hidden totals."""
-    formulas = {
-        Aggregate.COUNT: "{0}",
-        Aggregate.SUM: "if(__{0}_count > 0, {0}, NULL) AS {0}",
-        Aggregate.MEAN: "try_divide(double(__{0}_sum), __{0}_count) AS {0}",
-    }
-    visible = [formulas[measure.aggregate].format(measure.name) for measure in mart.measures]
-    hidden = [part.name for part in _additive(mart) if part not in mart.measures]
-    return totals.selectExpr(*mart.keys, *visible, *hidden)
+            entities[table.key[0]] = rows
+    if entities:
+        ids = stack(rows.unpivot([], name, "entity", "id") for name, rows in entities.items())
+        changed = KeySet(ids.dropna(), ["entity", "id"], scratch)
+        mentions = enriched.unpivot("order_id", list(entities), "entity", "id")
+        order_ids.append(changed.select(mentions).select("order_id"))
+    return stack(order_ids)
+
+
+def _visible_changes(table: RawTable, keys: KeySet, before: Snapshot, after: Snapshot) -> DataFrame:
+    """The rows of `keys` that came or went, as far as the enriched table shows them.
+
+    A new weight or photo of a best-selling product is no reason to rebuild all its orders.
+    """
+    gone = before.staged(table, keys.select).withColumn("copies", F.lit(-1))
+    come = after.staged(table, keys.select).withColumn("copies", F.lit(1))
+    balance = stack([gone, come]).groupBy(_shown_columns(table)).agg(F.sum("copies").alias("net"))
+    return balance.where("net != 0")
+
+
+def _shown_columns(table: RawTable) -> list[str]:
+    return [column for column in table.columns if column in COLUMNS]

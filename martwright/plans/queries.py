@@ -11,7 +11,7 @@ from martwright.models.marts import DAILY_SALES, SELLER_PERFORMANCE, STATE_SALES
 from martwright.plans import history
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models
-from martwright.plans.incremental import apply_changes, catch_up
+from martwright.plans.incremental import catch_up
 from martwright.plans.merge import merge_feed, merge_messages, read_merged
 from martwright.reports.trends import restatements
 from martwright.schema import CORE_TABLES, FEED_TABLES, ITEMS, ORDERS
@@ -63,7 +63,7 @@ def incremental_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The already published dates whose orders or merchandise value the feed went on to change."""
     warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
-    apply_changes(warehouse, read_feed(spark, data_dir), [DAILY_SALES])
+    catch_up(warehouse, read_feed(spark, data_dir), batches=1, marts=[DAILY_SALES])
     mart = warehouse.mart(DAILY_SALES.name)
     return restatements(mart.read(version=1), mart.read())
 

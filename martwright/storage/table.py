@@ -43,7 +43,10 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Version 0 is the table that does not exist yet."""
+    """One published state of a table. Version 0 is the table that does not exist yet.
+
+    `added` has the folders of the rows that are new in it, and is None if it replaced all rows.
+    """
 
     number: int = 0
     fields: Sequence[dict] = ()
@@ -52,6 +55,7 @@ class Version:
     patches: Sequence[str] = ()
     patch_key: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    added: Sequence[str] | None = None
 
     @property
     def schema(self) -> StructType:
@@ -109,9 +113,11 @@ class Table:
         names = [name for name in rows.columns if hidden or not name.startswith(HIDDEN_PREFIX)]
         return rows.selectExpr(*map(quoted, names))
 
-    def convert(self, select: Sequence[str], narrow: RowFilter | None = None) -> DataFrame:
-        """The latest rows under expressions that may fail, which never see a replaced row."""
-        state = self._published()
+    def convert(
+        self, select: Sequence[str], version: int | None = None, *, narrow: RowFilter | None = None
+    ) -> DataFrame:
+        """Like `read`, but through expressions that may fail. They never see a replaced row."""
+        state = self._published(version)
         rows = self._live_rows(state, narrow)
         if state.patches:
             # Spark would move filters on the expressions below the anti-join, but not past this.
@@ -125,6 +131,18 @@ class Table:
         """
         return self._scan(self._published())
 
+    def written(self, after: int, through: int | None = None) -> DataFrame | None:
+        """The rows appended or upserted after one version, up to another or the latest.
+
+        They are unknown, and the result is None, if the table was replaced or they have expired.
+        """
+        last = self._published(through)
+        added = [self.version(number).added for number in range(after + 1, last.number + 1)]
+        folders = [folder for some in added for folder in some or ()]
+        if None in added or not all(map(self._files.exists, folders)):
+            return None
+        return self._scan(replace(last, folders=folders, patches=()))
+
     def row_count(self) -> int | None:
         """The rows that a reader sees, or None if there is no table yet."""
         return self.read().count() if self.exists() else None
@@ -152,13 +170,11 @@ class Table:
         if state.patches:
             rows = _stamped(rows.read(self.spark) if isinstance(rows, Segment) else rows, state)
         state = state.widened(rows.schema)
-        folders = [*state.folders, self._store(rows, state.layout)]
-        self._publish(replace(state, folders=folders), notes)
+        folder = self._store(rows, state.layout)
+        self._publish(replace(state, folders=[*state.folders, folder]), notes, added=[folder])
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], *, notes: Notes | None = None
-    ) -> DataFrame:
-        """Replace all stored rows that share a key with `rows`, and return `rows` as stored.
+    def upsert(self, rows: DataFrame, key: Sequence[str], *, notes: Notes | None = None) -> None:
+        """Put `rows` in the place of all stored rows that share a key with them.
 
         The key is a list of columns or SQL expressions, and null counts as a value of it.
         """
@@ -169,17 +185,16 @@ class Table:
             state = self._rewritten(state)
         rows = _stamped(rows, state)
         state = state.widened(rows.schema)
-        patch = Segment.write(rows, self._new_folder())
-        state = replace(state, patches=[*state.patches, patch.folder], patch_key=list(key))
-        self._publish(self._tidied(state), notes)
-        return patch.read(self.spark).drop(_WRITTEN_IN)
+        patch = self._store(rows, PLAIN)
+        state = replace(state, patches=[*state.patches, patch], patch_key=list(key))
+        self._publish(self._tidied(state), notes, added=[patch])
 
     def compact(self) -> str:
         """Bring the table's content into one plain Parquet folder, and return that."""
         state = self._published()
         if state.patches or len(state.folders) != 1:
             state = self._rewritten(state)
-            self._publish(state)
+            self._publish(state, added=[])
         return state.folders[0]
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -263,8 +278,11 @@ class Table:
     def _new_folder(self) -> str:
         return self._files.qualified(f"{self.path}/{uuid4().hex}")
 
-    def _publish(self, state: Version, notes: Notes | None = None) -> None:
-        state = replace(state, number=state.number + 1, notes={**state.notes, **(notes or {})})
+    def _publish(
+        self, state: Version, notes: Notes | None = None, added: Sequence[str] | None = None
+    ) -> None:
+        notes = {**state.notes, **(notes or {})}
+        state = replace(state, number=state.number + 1, notes=notes, added=added)
         self._journal.write(state.number, asdict(state))
 
 

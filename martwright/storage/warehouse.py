@@ -39,11 +39,11 @@ class View:
         if self._journal.latest() != definition:
             self._journal.append(definition)
 
-    def read(self) -> DataFrame:
+    def read(self, raw_version: int | None = None) -> DataFrame:
         definition = self._journal.latest()
         if definition is None:
             raise FileNotFoundError(f"no view has been defined at {self.path}")
-        return self._warehouse.raw(definition["source"]).convert(definition["select"])
+        return self._warehouse.raw(definition["source"]).convert(definition["select"], raw_version)
 
 
 class Warehouse:

@@ -12,7 +12,7 @@ from martwright.functions.arithmetic import count_or_zero
 from martwright.models.marts import MARTS, Mart
 from martwright.operators.frames import literal_rows, stack
 from martwright.operators.keyed import KeySet
-from martwright.plans.incremental import apply_changes, initialize
+from martwright.plans.incremental import apply_changes, update
 from martwright.plans.ingest import DROP_COLUMN
 from martwright.plans.merge import (
     CheckedBatch,
@@ -116,7 +116,7 @@ def maintain_marts(
     marts: Sequence[Mart] = MARTS,
 ) -> StreamingQuery:
     """Keep the raw tables, the enriched table and `marts` current, publishing after each batch."""
-    initialize(warehouse, marts)
+    update(warehouse, marts)
 
     def handle(feed: DataFrame, _: BatchMark) -> None:
         apply_changes(warehouse, feed, marts)

@@ -137,8 +137,10 @@ def list_overdue_orders(
             batch = check_batch(feed, scratch, [ORDERS])
             if not batch.tables:
                 return
-            changed = stage(merge_changes(latest_changes, ORDERS, batch.changes(ORDERS)), ORDERS)
-        awaited.upsert(_estimates(changed, (~is_awaited()).alias(DELETED)), ORDERS.key)
+            merge_changes(latest_changes, ORDERS, batch.changes(ORDERS))
+            named = KeySet(batch.changes(ORDERS), ORDERS.key, scratch)
+            changed = stage(latest_changes.read(narrow=named.select), ORDERS)
+            awaited.upsert(_estimates(changed, (~is_awaited()).alias(DELETED)), ORDERS.key)
         day = batch.last_event_micros // MICROS_PER_DAY
         day = max(day, overdue.note(_CLOCK_NOTE, day))
         rows = awaited.read().withColumn("days_overdue", day - F.unix_date("estimated_date"))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from martwright.operators.frames import literal_rows
 from martwright.plans.build import audit_rebuild, build_models
@@ -65,3 +66,10 @@ def test_a_value_that_does_not_convert_stops_the_build(stocked):
     with pytest.raises(Exception, match=r"cannot convert price to decimal: \[ten\]"):
         build_models(stocked)
     assert not stocked.intermediate("order_enriched").exists()
+
+
+def test_a_table_that_lost_a_declared_column_stops_the_build(stocked):
+    lines = stocked.raw(ITEMS.name)
+    lines.replace(lines.read().drop("price"))
+    with pytest.raises(AnalysisException, match="`price` cannot be resolved"):
+        build_models(stocked)

@@ -5,19 +5,21 @@ import pytest
 from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.layers import open_layers
 from martwright.models.layouts import BY_MONTH_AND_SELLER, in_date_range
-from martwright.models.marts import DAILY_SALES, MARTS
+from martwright.models.marts import DAILY_SALES, MARTS, STATE_SALES
 from martwright.models.staging import select_list
+from martwright.operators.frames import SMALL_BYTES_SETTING
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models, built_tables
-from martwright.plans.incremental import apply_changes, initialize
+from martwright.plans.incremental import apply_changes, update
+from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode, load_folder
 from martwright.plans.merge import merge_changes, merge_messages, read_merged
-from martwright.schema import GEOLOCATION, ITEMS, ORDERS
+from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
 from martwright.sources.feed import FEED_QUARANTINE
 from martwright.storage.segment import Layout
 from martwright.storage.table import Table
 from tests import shop
-from tests.support import assert_matches_sql, feed_frame, message, raw_frame, rows_of
+from tests.support import assert_matches_sql, feed_frame, message, raw_frame, rows_of, write_files
 
 
 def assert_equals_full_build(warehouse, shop_dir):
@@ -27,7 +29,7 @@ def assert_equals_full_build(warehouse, shop_dir):
 
 
 def last_written(table):
-    return table.spark.read.parquet(table.version().patches[-1])
+    return table.written(after=table.version().number - 1)
 
 
 def test_merges_do_not_depend_on_the_order_or_repetition_of_batches(spark, stocked, shop_dir):
@@ -48,6 +50,7 @@ def test_a_merge_without_a_declared_key_is_refused(spark, stocked):
 
 
 def test_a_late_review_rewrites_only_its_order_and_that_orders_mart_rows(spark, stocked):
+    update(stocked)
     late = message(1, "raw_order_reviews", shop.review("r9", "o5", "3"))
     apply_changes(stocked, feed_frame(spark, [late]))
     enriched, daily, sellers, states = map(last_written, built_tables(stocked))
@@ -59,6 +62,7 @@ def test_a_late_review_rewrites_only_its_order_and_that_orders_mart_rows(spark,
 
 @pytest.mark.parametrize("failing_table", [ORDER_ENRICHED, DAILY_SALES.name])
 def test_repeating_a_batch_completes_it(spark, stocked, shop_dir, monkeypatch, failing_table):
+    update(stocked, [DAILY_SALES])
     feed, upsert = feed_frame(spark, shop.FEED), Table.upsert
 
     def failing_upsert(table, *arguments, **options):
@@ -70,6 +74,7 @@ def test_repeating_a_batch_completes_it(spark, stocked, shop_dir, monkeypatch, f
         broken.setattr(Table, "upsert", failing_upsert)
         apply_changes(stocked, feed, [DAILY_SALES])
     apply_changes(stocked, feed, [DAILY_SALES])
+    assert last_written(stocked.raw(ORDERS.name)).isEmpty()
     assert_equals_full_build(stocked, shop_dir)
 
 
@@ -84,8 +89,43 @@ def test_large_partitioned_tables_end_as_a_full_build(spark, stocked, shop_dir,
     assert in_date_range(daily.read(), date(2024, 7, 1), date(2024, 7, 31)).count() == 1
 
 
+def test_a_change_that_no_enriched_row_shows_rebuilds_no_order(spark, stocked, set_conf):
+    stocked.raw(SELLERS.name).append(raw_frame(spark, SELLERS, [shop.seller("s2", "BB")]))
+    update(stocked, marts=[])
+    set_conf(SMALL_BYTES_SETTING, 0)
+    heavier = shop.product("p1", "brinquedo") | {"product_weight_g": "9"}
+    no_longer_repeated = shop.seller("s2", "BB")
+    feed = [message(1, "raw_products", heavier), message(2, SELLERS.name, no_longer_repeated)]
+    apply_changes(stocked, feed_frame(spark, feed), marts=[])
+    assert rows_of(last_written(stocked.intermediate(ORDER_ENRICHED)), "order_id") == [("o2",)]
+
+
+def test_loaded_files_are_carried_on_and_a_replaced_table_rebuilds_all(spark, stocked, tmp_path):
+    enriched, states = stocked.intermediate(ORDER_ENRICHED), stocked.mart(STATE_SALES.name)
+
+    def load(mode, files):
+        folder = write_files(tmp_path / mode, files)
+        load_folder(stocked, folder, LoadOptions(mode, LoadMode.DIRECT))
+
+    update(stocked, [STATE_SALES])
+    load(WriteMode.APPEND, {"raw_orders.csv": "order_id,customer_id\no6,c2\n,c2\n"})
+    load(WriteMode.MERGE, {"raw_category_translation.csv": "product_category_name\nlivro\n"})
+    stocked.raw(ORDERS.name).compact()
+    update(stocked, [STATE_SALES])
+    assert rows_of(last_written(enriched), "order_id") == [(None,), ("o4",), ("o6",)]
+    assert rows_of(last_written(states), "customer_state", "total_orders") == [("BB", 2)]
+
+    version = enriched.version()
+    update(stocked, [STATE_SALES])
+    assert enriched.version() == version
+
+    load(WriteMode.REPLACE, {"raw_customers.csv": ",".join(CUSTOMERS.columns) + "\nc1,,,,ZZ\n"})
+    update(stocked, [STATE_SALES])
+    assert rows_of(states.read(), "customer_state", "total_orders") == [("ZZ", 1)]
+
+
 def test_repeating_a_backfill_changes_nothing(spark, stocked):
-    initialize(stocked, [DAILY_SALES])
+    update(stocked, [DAILY_SALES])
     merge_messages(stocked, feed_frame(spark, shop.FEED), [ORDERS])
     for _ in range(2):
         backfill(stocked, date(2023, 1, 1), date(2024, 1, 1))
@@ -100,7 +140,7 @@ def test_repeating_a_backfill_changes_nothing(spark, stocked):
 
 
 def test_a_bad_value_no_longer_fails_jobs_once_it_is_corrected(spark, stocked):
-    initialize(stocked, [DAILY_SALES])
+    update(stocked, [DAILY_SALES])
     stocked.raw(ORDERS.name).append(raw_frame(spark, ORDERS, [shop.order("o6", "c1", "yesterday")]))
     correction = message(1, ORDERS.name, shop.order("o6", "c1", "2024-03-03"))
     merge_messages(stocked, feed_frame(spark, [correction]))
