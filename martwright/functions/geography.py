@@ -1,4 +1,4 @@
-"""Distances on the globe."""
+"""State codes, and distances on the globe."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371
 
 
+def folded_state(column: str) -> Column:
+    """A state code whatever its case and padding; null if it is blank."""
+    return F.nullif(F.upper(F.trim(column)), F.lit(""))
+
+
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """The haversine distance between two places given in degrees; null if either is unknown."""
     haversine = (

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_each
 from martwright.functions.dates import utc_date
-from martwright.functions.geography import great_circle_km
+from martwright.functions.geography import folded_state, great_circle_km
 from martwright.learning.evaluation import Evaluation, publish_evaluated
 from martwright.learning.order_model import OrderModel, sellers_of_orders, unambiguous_orders
 from martwright.models.enriched import delivery_days
-from martwright.models.geolocation import location_of
+from martwright.models.geolocation import state_locations, zip_locations
 from martwright.models.marts import with_calendar
 from martwright.models.staging import Staging
 from martwright.operators.skew import JoinSide
@@ -36,13 +36,13 @@ FEATURES = {
 }
 
 
-def order_features(staging: Staging, locations: DataFrame) -> DataFrame:
+def order_features(staging: Staging, zips: DataFrame, states: DataFrame) -> DataFrame:
     """One row per unambiguous order: what is known at purchase, and how its delivery went."""
     orders = with_calendar(staging.orders).withColumns(
         {"actual_days": delivery_days(), "delivery_date": utc_date("order_delivered_customer_date")}
     )
     addressed = JoinSide.probed(orders, "customer_id").left_join(
-        _places(staging.customers, "customer", locations), "customer_id"
+        _places(staging.customers, "customer", zips, states), "customer_id"
     )
     outcome = ["order_date", "delivery_date", "actual_days"]
     destinations = unambiguous_orders(
@@ -50,7 +50,7 @@ def order_features(staging: Staging, locations: DataFrame) -> DataFrame:
     )
     lines = staging.items.withColumn("is_line", F.lit(True))
     origins = JoinSide.probed(lines, "order_id", "seller_id").left_join(
-        _places(staging.sellers, "seller", locations), "seller_id"
+        _places(staging.sellers, "seller", zips, states), "seller_id"
     )
     shipments = JoinSide(destinations).left_join(origins, "order_id").rows
     distance = great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
@@ -66,7 +66,7 @@ def order_features(staging: Staging, locations: DataFrame) -> DataFrame:
 
 
 def predict_delivery_days(
-    warehouse: Warehouse, staging: Staging, locations: DataFrame, cutoff: date
+    warehouse: Warehouse, staging: Staging, points: DataFrame, cutoff: date
 ) -> Evaluation:
     """Train on the orders delivered before `cutoff`, and predict those purchased from then on.
 
@@ -75,7 +75,9 @@ def predict_delivery_days(
     """
     model = OrderModel(warehouse.intermediate(DELIVERY_MODEL), FEATURES)
     with Scratch(warehouse.spark) as scratch:
-        inputs = [order_features(staging, locations), sellers_of_orders(staging.items)]
+        locations = [zip_locations(points), state_locations(points)]
+        zips, states = run_each(warehouse.spark, scratch.materialize, locations)
+        inputs = [order_features(staging, zips, states), sellers_of_orders(staging.items)]
         orders, order_sellers = run_each(warehouse.spark, scratch.materialize, inputs)
         training = orders.where((F.col("order_date") < cutoff) & (F.col("delivery_date") < cutoff))
         labelled = training.withColumn("label", F.expr("log1p(greatest(actual_days, 0))"))
@@ -98,13 +100,24 @@ def _mean_error(prediction: Column) -> Column:
     return F.avg(F.abs(F.col("actual_days") - prediction))
 
 
-def _places(parties: DataFrame, party: str, locations: DataFrame) -> DataFrame:
-    """One state and location per customer or seller, even if its id is repeated."""
-    located, prefix = location_of(party, locations)
-    state = F.upper(F.trim(f"{party}_state")).alias(f"{party}_state")
-    addresses = JoinSide.probed(parties, prefix).left_join(located, prefix).rows
-    return (
-        addresses.groupBy(f"{party}_id")
-        .agg(F.max(F.struct(f"{party}_lat", f"{party}_lng", state)).alias("place"))
-        .select(f"{party}_id", "place.*")
+def _places(parties: DataFrame, party: str, zips: DataFrame, states: DataFrame) -> DataFrame:
+    """One state and location per customer or seller, even if its id is repeated.
+
+    An address whose zip prefix has no geocoded point is put in the middle of its state.
+    """
+    addresses = parties.select(
+        f"{party}_id",
+        F.col(f"{party}_zip_code_prefix").alias("zip_code_prefix"),
+        folded_state(f"{party}_state").alias("state"),
+    )
+    located = (
+        JoinSide.probed(addresses, "zip_code_prefix", "state")
+        .left_join(zips, "zip_code_prefix")
+        .left_join(states, "state")
+    )
+    place = F.struct(
+        *(F.coalesce(axis, f"state_{axis}").alias(f"{party}_{axis}") for axis in ("lat", "lng")),
+        F.col("state").alias(f"{party}_state"),
     )
+    places = located.rows.groupBy(f"{party}_id").agg(F.max(place).alias("place"))
+    return places.select(f"{party}_id", "place.*")

@@ -18,7 +18,7 @@ from martwright.learning import (
 from martwright.learning.seller_effects import seller_effects
 from martwright.models.layers import open_layers
 from martwright.models.marts import SELLER_PERFORMANCE
-from martwright.schema import ITEMS, ORDERS, REVIEWS
+from martwright.schema import GEOLOCATION, ITEMS, ORDERS, REVIEWS
 from martwright.storage.scratch import materialize
 
 TRAINING_CUTOFF = date(2024, 1, 1)
@@ -51,7 +51,7 @@ def predict_delivery_days(
     """The days that each order from `cutoff` on is expected to take, and those it took."""
     layers = open_layers(spark, data_dir)
     return delivery_time.predict_delivery_days(
-        layers.output(), layers.staging(), layers.locations(), cutoff
+        layers.output(), layers.staging(), layers.staged(GEOLOCATION), cutoff
     ).predictions
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.geography import great_circle_km
+from martwright.functions.geography import folded_state, great_circle_km
 from martwright.models.enriched import Extension, enrich_orders
 from martwright.models.staging import Staging
 
@@ -11,18 +11,21 @@ from martwright.models.staging import Staging
 def zip_locations(points: DataFrame) -> DataFrame:
     """One (zip_code_prefix, lat, lng) per prefix: the mean of its distinct, valid points."""
     return (
-        points.selectExpr(
-            "geolocation_zip_code_prefix AS zip_code_prefix",
-            "geolocation_lat AS lat",
-            "geolocation_lng AS lng",
-        )
-        .where("zip_code_prefix IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180")
+        _valid(points)
+        .where("zip_code_prefix IS NOT NULL")
+        .select("zip_code_prefix", "lat", "lng")
         .distinct()
         .groupBy("zip_code_prefix")
         .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
     )
 
 
+def state_locations(points: DataFrame) -> DataFrame:
+    """One (state, state_lat, state_lng) per `folded_state`: the mean of its valid points."""
+    means = [F.avg(axis).alias(f"state_{axis}") for axis in ("lat", "lng")]
+    return _valid(points).groupBy("state").agg(*means)
+
+
 def location_of(party: str, locations: DataFrame) -> Extension:
     """The extension that adds `<party>_lat` and `<party>_lng` for the customer or the seller."""
     key = f"{party}_zip_code_prefix"
@@ -35,3 +38,12 @@ def enrich_with_locations(staging: Staging, locations: DataFrame) -> DataFrame:
     extensions = [location_of("customer", locations), location_of("seller", locations)]
     distance = great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
     return enrich_orders(staging, extensions).withColumn("distance_km", distance)
+
+
+def _valid(points: DataFrame) -> DataFrame:
+    return points.select(
+        F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+        folded_state("geolocation_state").alias("state"),
+        F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng"),
+    ).where("abs(lat) <= 90 AND abs(lng) <= 180")

@@ -38,12 +38,16 @@ def refresh(
     output_base: str,
     write_mode: WriteMode = WriteMode.REPLACE,
     run_id: str | None = None,
+    table_modes: Mapping[str, WriteMode] | None = None,
 ) -> Report:
     """Do the whole daily run, or what is left of the run `run_id`.
 
-    Returns the row counts and test results, and raises `RunFailed` if a test failed.
+    Returns the row counts and test results, and raises `RunFailed` if a test failed. A merging
+    run needs another of the `table_modes` for the geolocation points, which have no key.
     """
-    options = LoadOptions(write_mode, staging_location=default_staging(output_base))
+    options = LoadOptions(
+        write_mode, staging_location=default_staging(output_base), table_modes=table_modes or {}
+    )
     warehouse = Warehouse(spark, output_base)
     return DailyRun(warehouse, source_folder, options, run_id or uuid4().hex).run()
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import correlation, ratio, settled, slope
+from martwright.functions.geography import folded_state
 from martwright.models.marts import STATE_SALES
 from martwright.models.measures import (
     DELIVERY_DAYS,
@@ -87,7 +88,7 @@ def underserved(enriched: DataFrame, customers: DataFrame) -> DataFrame:
 
     Unlike the marts, this folds case and padding: a misspelled state is no market of its own.
     """
-    state = F.nullif(F.upper(F.trim("customer_state")), F.lit("")).alias("customer_state")
+    state = folded_state("customer_state").alias("customer_state")
     sales = enriched.groupBy(state).agg(
         *aggregates(TOTAL_ORDERS, MERCHANDISE_VALUE, REVIEW_SCORE, DELIVERY_DAYS),
         F.sum("delivery_days").alias("days"),

@@ -15,12 +15,9 @@ pytestmark = pytest.mark.parametrize("data", ["sample", "messy", "scrambled", "e
 
 @pytest.mark.parametrize("query", [quality.raw_column_profile])
 def test_the_profile_is_exact_but_for_distinct_counts(result, data_dir, query):
-    profile = run_sql(plain_sql("exact_column_profile"), data_dir)
-    exact = {row[:2]: row[2:] for row in rows_of(profile)}
-    assert len(result) == 52
-    for row in rows_of(result):
-        *counts, distinct = exact.get(row[:2], (0, 0, 0, None, None, 0))
-        assert list(row[2:-1]) == counts
+    exact = run_sql(plain_sql("exact_column_profile"), data_dir)
+    for row, (*counts, distinct) in zip(rows_of(result), rows_of(exact), strict=True):
+        assert list(row[:-1]) == counts
         assert row[-1] == pytest.approx(distinct, rel=0.05, abs=min(distinct, 2))
 
 
