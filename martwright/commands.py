@@ -26,8 +26,12 @@ from martwright.plans.ingest import (
     load_drops,
     load_folder,
 )
+from martwright.plans.load_audit import audit_columns, audit_tables
 from martwright.plans.merge import merge_feed
 from martwright.plans.refresh import DailyRun, default_staging
+from martwright.quality import failures
+from martwright.quality.checks import Check, Rule
+from martwright.quality.declared import raw_checks
 from martwright.quality.landed import find_cast_failures, infer_schemas
 from martwright.reports import trends
 from martwright.schema import ORDERS, RAW_TABLES, TABLES_BY_NAME
@@ -231,6 +235,23 @@ def landed_errors(spark: SparkSession, landing: str, warehouse: str) -> DataFram
     return find_cast_failures(Warehouse(spark, warehouse), selected_files(spark, landing))
 
 
+def raw_tables(spark: SparkSession, warehouse: str, columns: bool = False) -> DataFrame:
+    """Count the rows and nulls in each raw table, or each of its `columns`, as control totals."""
+    return (audit_columns if columns else audit_tables)(Warehouse(spark, warehouse))
+
+
+def null_keys(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the not-null tests on the raw tables, and keep the failing rows in the audit layer."""
+    store, checks = Warehouse(spark, warehouse), raw_checks(Rule.NOT_NULL)
+    return failures.audit_not_null(store, _checked_tables(store, checks), checks)
+
+
+def repeated_keys(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the primary keys that occur more than once in the raw tables."""
+    checks = raw_checks(Rule.UNIQUE)
+    return failures.repeated_keys(_checked_tables(Warehouse(spark, warehouse), checks), checks)
+
+
 def sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
     """Run Spark SQL on the warehouse. In one called shop, a mart is shop_marts_daily_sales."""
     Warehouse(spark, warehouse).register_views()
@@ -256,6 +277,10 @@ def unused_folders(spark: SparkSession, warehouse: str, keep_versions: int = 7)
     return literal_rows(spark, rows, "table_name string, folder string")
 
 
+def _checked_tables(warehouse: Warehouse, checks: Sequence[Check]) -> dict[str, DataFrame]:
+    return {check.relation: warehouse.raw(check.relation).read() for check in checks}
+
+
 def _layouts(partition_by: Sequence[str], cluster_by: Sequence[str]) -> dict[str, Layout]:
     tables = [ORDER_ENRICHED, *(mart.name for mart in MARTS)]
     for column in (*partition_by, *cluster_by):

@@ -26,8 +26,6 @@ MIN_Z_SCORE = 3
 # The themes are made of the most frequent complaint words; this bounds the model, not the input.
 VOCABULARY_SIZE = 1_000
 WORDS_IN_LABEL = 6
-# The theme of the complaints that use no word of any theme.
-NO_THEME = 0
 
 Theme = Sequence[str]
 
@@ -94,7 +92,7 @@ def find_themes(comments: DataFrame) -> list[Theme]:
 
 
 def theme_of(themes: Sequence[Theme]) -> Column:
-    """The number, from 1, of the theme with the most of a comment's `words`; the first of ties."""
+    """The number of the first theme with the most of a comment's `words`, or 0 if none has any."""
     hits = [F.size(F.array_intersect("words", F.split(F.lit(" ".join(t)), " "))) for t in themes]
     candidates = F.array(F.lit(0), *hits)
     return (F.array_position(candidates, F.array_max(candidates)) - 1).cast("int")

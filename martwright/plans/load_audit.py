@@ -17,6 +17,8 @@ _TABLE_AUDIT_SCHEMA = (
 def audit_columns(warehouse: Warehouse) -> DataFrame:
     """Rows, nulls and characters per raw column: control totals to compare with the sender's."""
     tables = {name: table.read() for name, table in warehouse.contents(Layer.RAW).items()}
+    if not tables:
+        raise FileNotFoundError(f"nothing has been loaded into {warehouse.base}")
     return measure_columns(
         tables,
         row_count="count(*)",

@@ -69,10 +69,15 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, warehouse, shop_dir, tmp_p
     assert_matches_sql(shared, plain_sql("daily_sales_after_feed"), shop_dir)
 
 
-def test_a_failed_test_gives_exit_status_one_and_is_shown(spark, stocked, capsys):
-    stocked.raw(SELLERS.name).append(raw_frame(spark, SELLERS, [shop.seller(None, "AA")]))
-    assert main(["build", "--warehouse", stocked.base], spark) == 1
+def test_a_failed_test_gives_exit_status_one_and_can_be_traced(spark, run, stocked, capsys):
+    sellers = [shop.seller(None, "AA"), shop.seller("s1", "BB")]
+    stocked.raw(SELLERS.name).append(raw_frame(spark, SELLERS, sellers))
+    base = stocked.base
+    assert main(["build", "--warehouse", base], spark) == 1
     assert "skipped" in capsys.readouterr().out
+    assert (SELLERS.name, "seller_id", 5, 1, False) in rows_of(run("null-keys", warehouse=base))
+    assert rows_of(run("repeated-keys", warehouse=base)) == [(SELLERS.name, "seller_id", "s1", 2)]
+    assert len(run("raw-tables", warehouse=base)) == 9
 
 
 @pytest.mark.parametrize(
