@@ -66,20 +66,24 @@ class KeySet:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows whose key is in the set."""
-        if is_small(self._keys) or self.prepared()._bloom_filter is None:
-            return rows.join(F.broadcast(self._keys), same_key(self._key), "semi")
-        word, bits = _bloom_slot(self._key)
-        same_word = word == F.col("_word")
-        passes = same_word & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-        likely = rows.join(F.broadcast(self._bloom_filter), passes, "semi")
+        likely = self._likely(rows)
+        if self._bloom_filter is None:
+            return likely
         # With the word among its keys, this join shares its shuffle with no later one. Only then
         # does adaptive execution split a hot key in either.
-        keys = self._keys.withColumn("_word", _bloom_slot(self._keys.columns)[0])
-        return likely.join(keys, same_word & same_key(self._key), "semi")
+        same_word = _bloom_slot(self._key)[0] == _bloom_slot(self._keys.columns)[0]
+        return likely.join(self._keys, same_word & same_key(self._key), "semi")
 
     def prune(self, rows: DataFrame) -> DataFrame:
-        """At least the rows whose key is in the set: small inputs are not worth cutting down."""
-        return rows if is_small(rows) else self.select(rows)
+        """At least the rows whose key is in the set, without a shuffle. Small inputs stay whole."""
+        return rows if is_small(rows) else self._likely(rows)
+
+    def _likely(self, rows: DataFrame) -> DataFrame:
+        if is_small(self._keys) or self.prepared()._bloom_filter is None:
+            return rows.join(F.broadcast(self._keys), same_key(self._key), "semi")
+        word, bits = _bloom_slot(self._key)
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        return rows.join(F.broadcast(self._bloom_filter), passes, "semi")
 
 
 def _bloom_slot(key: Sequence[str]) -> tuple[Column, Column]:

@@ -33,7 +33,6 @@ from martwright.schema import (
 )
 from martwright.sources.feed import arrival_batches
 from martwright.storage.scratch import Scratch
-from martwright.storage.table import RowFilter
 from martwright.storage.warehouse import Warehouse
 
 # One row of these tables may be part of any number of orders.
@@ -76,17 +75,22 @@ def staging_for(snapshot: Snapshot, order_ids: KeySet, scratch: Scratch) -> Stag
     """The staging models, cut down to what enriching some orders needs. Each is scanned once."""
     warehouse = snapshot.warehouse
 
-    def extract(table: RawTable, narrow: RowFilter) -> DataFrame:
-        rows = snapshot.staged(table, narrow).select(_shown_columns(table))
-        return rows if is_small(warehouse.raw(table.name).scan()) else scratch.materialize(rows)
+    def is_large(table: RawTable) -> bool:
+        return not is_small(warehouse.raw(table.name).scan())
+
+    def extract(table: RawTable, keys: KeySet) -> DataFrame:
+        rows = snapshot.staged(table, keys.select).select(_shown_columns(table))
+        return scratch.materialize(rows) if is_large(table) else rows
 
     def referred_to(table: RawTable, facts: DataFrame) -> DataFrame:
-        return extract(table, KeySet(facts, table.key, scratch).prune)
+        if is_large(table):
+            return extract(table, KeySet(facts, table.key, scratch))
+        return snapshot.staged(table)
 
     orders, items, payments, reviews = run_all(
         warehouse.spark,
-        partial(extract, ORDERS, order_ids.select),
-        partial(extract, ITEMS, order_ids.select),
+        partial(extract, ORDERS, order_ids),
+        partial(extract, ITEMS, order_ids),
         partial(snapshot.staged, PAYMENTS, order_ids.prune),
         partial(snapshot.staged, REVIEWS, order_ids.prune),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.conversions import quoted
-from martwright.operators.frames import literal_rows, stack
+from martwright.operators.frames import is_small, literal_rows, stack
 from martwright.operators.keyed import key_columns, same_key
 from martwright.storage.files import FileSystem, base_name, literal_path
 from martwright.storage.journal import Journal
@@ -240,7 +240,7 @@ class Table:
             .agg(F.max(_WRITTEN_IN).alias("_patched_in"))
         )
         outdated = same_key(state.patch_key) & F.expr(f"coalesce({_WRITTEN_IN}, 0) < _patched_in")
-        return rows.join(patched, outdated, "anti")
+        return rows.join(F.broadcast(patched) if is_small(patched) else patched, outdated, "anti")
 
     def _live_rows(self, state: Version, narrow: RowFilter | None = None) -> DataFrame:
         rows, names = self._newest_rows(state, narrow), state.schema.names

@@ -79,6 +79,15 @@ def test_many_keys_pick_exactly_whatever_passes_the_filter(spark, as_if_large, m
     assert_same_frames(KeySet(wanted, ["k", "a + 1"], Scratch(spark)).select(rows), wanted)
 
 
+def test_pruning_keeps_all_wanted_rows_and_few_others(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(keyed, "BLOOM_WORDS", 500)
+    rows = keyed_rows(spark, "a", "string(id)")
+    pruned = KeySet(rows.where("a < 1000"), ["k"], Scratch(spark)).prune(rows)
+    wanted, others = pruned.selectExpr("count_if(a < 1000)", "count_if(a >= 1000)").first()
+    assert wanted == 1000 and others < 0.005 * ROWS
+    assert "hashpartitioning" not in plan_of(pruned)
+
+
 def test_the_latest_row_of_a_key_is_kept_whole(spark):
     versions = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, 1, 1, "only")]
     rows = literal_rows(spark, versions, "k string, time int, id int, v string")
