@@ -75,10 +75,13 @@ class FileSystem:
     def remove_folder(self, folder: str) -> None:
         self._hadoop.delete(self._path(folder), True)
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Write a new small file; an existing one is never overwritten."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
 
     def first_line(self, path: str) -> tuple[int, str] | None:
         """The index and text of the first line that is not empty, without byte order mark."""
