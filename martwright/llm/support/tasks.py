@@ -54,7 +54,9 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> list
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
 ) -> DataFrame:
     """Replace each Arrow batch of `rows` with the batches that `compute` yields for it."""
     return map_partitions(rows, lambda part: (out for one in part for out in compute(one)), schema)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.support.tasks import map_partitions, slices
+from martwright.llm.support.tasks import map_batches, slices
 from martwright.llm.tokens.transducer import Transducer
 from martwright.llm.tokens.vocabulary import Vocabulary
 
@@ -23,7 +23,7 @@ class _Step(NamedTuple):
     """`compute` makes, from the values of the column `source`, those of the `results` by type."""
 
     source: str
-    compute: Callable[[Transducer, list[bytes]], Sequence[list]]
+    compute: Callable[[Transducer, list[bytes]], Sequence[pa.Array]]
     results: dict[str, str]
 
 
@@ -46,13 +46,13 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return _transduce(docs, vocabulary, _ENCODE, _DECODE)
 
 
-def _encode(transducer: Transducer, texts: list[bytes]) -> Sequence[list]:
+def _encode(transducer: Transducer, texts: list[bytes]) -> Sequence[pa.Array]:
     packed = [transducer.encode(text.decode(errors="replace")) for text in texts]
-    return packed, [len(ids) // 4 for ids in packed]
+    return pa.array(packed), pa.array([len(ids) // 4 for ids in packed])
 
 
-def _decode(transducer: Transducer, packed: list[bytes]) -> Sequence[list]:
-    return [[transducer.decode(ids) for ids in packed]]
+def _decode(transducer: Transducer, packed: list[bytes]) -> Sequence[pa.Array]:
+    return [pa.array([transducer.decode(ids) for ids in packed])]
 
 
 _ENCODE = _Step("text", _encode, {"token_ids": "binary", "n_tokens": "long"})
@@ -60,20 +60,20 @@ _DECODE = _Step("token_ids", _decode, {"decoded_text": "string"})
 
 
 def _transduce(rows: DataFrame, vocabulary: Vocabulary, *steps: _Step) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = rows.sparkSession.sparkContext.broadcast(Transducer(vocabulary))
     rows = rows.withColumns(
         {name: F.lit(None).cast(kind) for step in steps for name, kind in step.results.items()}
     )
+    # Spark cannot hand columns of every name to Python, so they travel under their positions.
+    position = {name.lower(): str(number) for number, name in enumerate(rows.columns)}
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
 
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = None
-        for part in (part for batch in batches for part in slices(batch, steps[0].source)):
-            transducer = transducer or Transducer(shared.value)
+    def fill_in(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch, position[steps[0].source]):
+            columns = dict(zip(part.column_names, part.columns, strict=True))
             for source, compute, results in steps:
-                values = part[source].cast(pa.binary()).fill_null(b"").to_pylist()
-                for name, found in zip(results, compute(transducer, values), strict=True):
-                    position = part.schema.get_field_index(name)
-                    part = part.set_column(position, name, pa.array(found, part[name].type))
-            yield part
+                values = columns[position[source]].cast(pa.binary()).fill_null(b"").to_pylist()
+                columns |= zip(map(position.get, results), compute(shared.value, values))
+            yield pa.record_batch(columns, schema=part.schema)
 
-    return map_partitions(rows, fill_in, rows.schema)
+    return map_batches(numbered, fill_in, numbered.schema).toDF(*rows.columns)

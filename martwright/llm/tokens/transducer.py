@@ -30,9 +30,10 @@ _BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
 
 
 class Transducer:
-    """What all encoders and decoders of one vocabulary share."""
+    """What all encoders and decoders of one vocabulary share. Only the vocabulary is pickled."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self.token_bytes = vocabulary.token_bytes
         self.lookahead = sufficient_lookahead(vocabulary.merges, self.token_bytes)
         self.special_ids = vocabulary.special_ids
@@ -47,6 +48,9 @@ class Transducer:
         self._merges = vocabulary.merges
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self._vocabulary,)
+
     def encode(self, text: str) -> bytes:
         encoder, starts = Encoder(self), range(0, len(text), WINDOW)
         return b"".join(encoder.feed(text[n : n + WINDOW], n == starts[-1]) for n in starts)
