@@ -5,6 +5,7 @@ Parsing and checking are plain projections, so they serve batch and streaming Da
 
 from collections.abc import Sequence
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A name that no payload can know, and so cannot use to pass itself off as the text around it.
+_SEAL = f"seal_{uuid4().hex}"
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -101,19 +104,19 @@ def _with_fields(feed: DataFrame, tables: Sequence[RawTable]) -> DataFrame:
     """Add `fields`, the tables' declared columns; null unless the payload is one JSON object."""
     # Going through a generator keeps later filters from parsing the payload once per field.
     parsed = feed.withColumn("parsed", F.explode(F.array(_parse_in_list(tables))))
-    is_object = "parsed.corrupt IS NULL AND size(parsed.objects) = 2"
-    return parsed.selectExpr(
-        "* EXCEPT (parsed)", f"if({is_object}, parsed.objects[0], NULL) AS fields"
-    )
+    objects = F.col(f"parsed.{_SEAL}")
+    reached_end = (F.size(objects) == 2) & F.get(objects, 1)[_SEAL].isNotNull()
+    fields = F.when(F.isnull("parsed.corrupt") & reached_end, F.get(objects, 0).dropFields(_SEAL))
+    return parsed.withColumn("fields", fields).drop("parsed")
 
 
 def _parse_in_list(tables: Sequence[RawTable]) -> Column:
-    # Spark stops reading at the end of the first JSON value. With something to read after the
-    # payload, it also notices trailing garbage.
-    document = F.concat(F.lit('{"objects": ['), "payload", F.lit(", {}]}"))
+    # Spark stops reading at the end of the first JSON value. So the payload is put in a list, and
+    # is one whole value only if the sealed element after it turns out to be the second.
+    document = F.concat(F.lit(f'{{"{_SEAL}": ['), "payload", F.lit(f', {{"{_SEAL}": ""}}]}}'))
     columns = dict.fromkeys(column for table in tables for column in table.columns)
-    fields = ", ".join(f"{column}: string" for column in columns)
-    return F.from_json(document, f"objects array<struct<{fields}>>, corrupt string", _STRICT_JSON)
+    fields = ", ".join(f"{column}: string" for column in (*columns, _SEAL))
+    return F.from_json(document, f"{_SEAL} array<struct<{fields}>>, corrupt string", _STRICT_JSON)
 
 
 def _missing_key_sql(tables: Sequence[RawTable]) -> str:

@@ -19,6 +19,9 @@ VERDICTS = [
     ("raw_orders", '{"order_id": "a"', "bad_json", None),
     ("raw_orders", '{"order_id": "a"} and more', "bad_json", None),
     ("raw_orders", '{"order_id": "a"}, {"order_id": "b"}', "bad_json", None),
+    ("raw_sellers", '{"seller_id":"a"}, {}]} junk', "bad_json", None),
+    ("raw_sellers", '{"seller_id":"a"},{}],"x":[1', "bad_json", None),
+    ("raw_sellers", '{}],"objects":[{"seller_id":"a"}', "bad_json", None),
     ("raw_orders", "{'order_id': 'a'}", "bad_json", None),
     ("raw_orders", '{"ORDER_ID": "a", "order_approved_at": "x"}', "missing_key", "order_id"),
     ("raw_order_items", '{"order_id": "a", "order_item_id": null}', "missing_key", "order_item_id"),
