@@ -10,7 +10,8 @@ split a file with multi-line fields, nor tell a short record from a long or uncl
 
 import csv
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from martwright.functions.conversions import quoted
 from martwright.operators.frames import literal_rows, stack
 from martwright.sources.csv_records import FIELD, ends_inside_quotes, join_lines
-from martwright.storage.files import FileSystem, literal_path
+from martwright.storage.files import Entry, FileSystem, base_name, is_hidden, literal_path
 from martwright.storage.scratch import Scratch
 
 # The words with which spreadsheets and data frame libraries write "no value".
@@ -92,12 +93,10 @@ def read_csv(
 
 def read_header(spark: SparkSession, path: str) -> Header:
     files = FileSystem(spark, path)
-    # Spark's scans pass over names that start with an underscore or a dot.
-    visible = (entry for entry in files.entries(path) if not entry.name.startswith(("_", ".")))
-    first_lines = (files.first_line(entry.path) for entry in visible if entry.size)
+    first_lines = (files.first_line(entry.path) for entry in _parts(files, path) if entry.size)
     line_index, text = next(filter(None, first_lines), (0, ""))
     if not text:
-        raise MalformedCsv(f"{path} is empty, or has a name that hides it from Spark")
+        raise MalformedCsv(f"{path} is empty")
     try:
         columns = [name.strip().lower() for name in next(csv.reader([text], strict=True))]
     except csv.Error as error:
@@ -115,6 +114,7 @@ def read_records(spark: SparkSession, headers: Sequence[Header], scratch: Scratc
     """
     if not headers:
         return literal_rows(spark, [], "source int, record string, fields array<string>")
+    headers = [_under_visible_name(spark, header, scratch) for header in headers]
     header_text = F.get(F.lit([header.text for header in headers]), "source")
     is_regular = _regular_sources(_read_lines(spark, dict(enumerate(headers))), header_text)
     parts = []
@@ -150,6 +150,22 @@ def value_sql(field: str) -> str:
     )
 
 
+def _parts(files: FileSystem, path: str) -> list[Entry]:
+    """The file at `path` whatever its name, or a folder's files without marks like _SUCCESS."""
+    itself = files.qualified(path)
+    return [e for e in files.entries(path) if e.path == itself or not is_hidden(e.name)]
+
+
+def _under_visible_name(spark: SparkSession, header: Header, scratch: Scratch) -> Header:
+    """Spark reads no file named like `_extra.csv`, even if asked to, so such a one is copied."""
+    files, name = FileSystem(spark, header.path), base_name(header.path)
+    if not is_hidden(name) or _parts(files, header.path)[0].name != name:
+        return header
+    copy = scratch.path(f"{uuid4().hex}/copy-of-{name}")
+    files.copy(header.path, copy)
+    return replace(header, path=copy, uri=FileSystem(spark, copy).uri(copy))
+
+
 def _read_lines(spark: SparkSession, headers: Mapping[int, Header]) -> DataFrame:
     """The lines of all files in one scan, each with its key in `headers` as its `source`."""
     paths = [literal_path(header.path) for header in headers.values()]

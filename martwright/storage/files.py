@@ -24,6 +24,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's scans may pass over a file or folder of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -61,6 +66,17 @@ class FileSystem:
         for status in self._hadoop.listStatus(self._path(folder)):
             yield Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
 
+    def walk(self, folder: str) -> Iterator[Entry]:
+        """The files at any depth under `folder`."""
+        for entry in self.entries(folder):
+            yield from self.walk(entry.path) if entry.is_folder else [entry]
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to `target`, which may be on another file system and must not exist."""
+        settings, destination = self._hadoop.getConf(), self._path(target)
+        ends = self._hadoop, self._path(source), destination.getFileSystem(settings), destination
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, settings)
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
