@@ -1,12 +1,15 @@
-"""Assigning points to the nearest of a few centres."""
+"""Finding a few centres for many points, and assigning points to the nearest."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centre = Sequence[float]
 
+# K-means ends when a pass lowers the squared distances by less than this share, in every start.
+MIN_IMPROVEMENT = 1e-3
+
 
 def nearest_centre(point: Sequence[Column | str], centres: Sequence[Centre]) -> Column:
     """A struct of the `squared_distance` and the `number`, from 1, of the nearest centre.
@@ -21,3 +24,44 @@ def nearest_centre(point: Sequence[Column | str], centres: Sequence[Centre]) ->
         return F.struct(squared_distance.alias("squared_distance"), (index + 1).alias("number"))
 
     return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), candidate))
+
+
+def k_means(points: DataFrame, count: int, starts: int) -> list[Centre]:
+    """Up to `count` centres for rows of coordinates: the tightest result of several `starts`.
+
+    Each pass is one aggregate for all starts. Draws come from the points' own hashes and sums are
+    exact, so the result does not depend on how the points are partitioned.
+    """
+    fits, costs = _first_centres(points, count, starts), [float("inf")] * starts
+    while True:
+        nearest = F.array(*(nearest_centre(points.columns, centres) for centres in fits))
+        assigned = points.select("*", F.posexplode(nearest).alias("start", "nearest"))
+        sums = [_exact_sum(name) for name in ("nearest.squared_distance", *points.columns)]
+        earlier, costs = costs, [0.0] * starts
+        for row in assigned.groupBy("start", "nearest.number").agg(F.count("*"), *sums).collect():
+            start, number, size, cost, *totals = row
+            fits[start][number - 1] = [float(total / size) for total in totals]
+            costs[start] = round(costs[start] + float(cost), 6)
+        if all(now >= then * (1 - MIN_IMPROVEMENT) for now, then in zip(costs, earlier)):
+            return fits[costs.index(min(costs))]
+
+
+def _first_centres(points: DataFrame, count: int, starts: int) -> list[list[Centre]]:
+    """K-means++: a point is drawn in proportion to its squared distance from the centres so far."""
+    fits: list[list[Centre]] = [[] for _ in range(starts)]
+    point = F.array(*points.columns)
+
+    def draw(start: int, centres: list[Centre]) -> Column:
+        weight = nearest_centre(points.columns, centres)["squared_distance"] if centres else 1.0
+        bits = F.shiftrightunsigned(F.xxhash64(point, F.lit(start), F.lit(len(centres))), 12)
+        return F.max(F.struct(weight / -F.log((bits + 0.5) / 2**52), point))
+
+    for _ in range(count):
+        drawn = points.agg(*map(draw, range(starts), fits)).first()
+        for centres, (priority, centre) in zip(fits, drawn, strict=True):
+            centres += [centre] if priority > 0 else []
+    return fits
+
+
+def _exact_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast("decimal(28, 6)"))

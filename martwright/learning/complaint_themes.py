@@ -4,18 +4,15 @@ Nothing here knows a language. The words that are markedly more common in bad re
 others are the complaint vocabulary, and a theme is a group of them that is used together.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import ratio
 from martwright.learning.order_model import sellers_of_orders
+from martwright.learning.word_groups import group_words
 from martwright.models.measures import LOW_SCORE
+from martwright.operators.skew import JoinSide
+from martwright.operators.windows import with_running_total
 from martwright.storage.scratch import Scratch, materialize
 
 # A complaint word occurs in at least this many complaints, at least this many times as often as
@@ -23,12 +20,8 @@ from martwright.storage.scratch import Scratch, materialize
 MIN_COMPLAINTS = 3
 MIN_LIFT = 2
 MIN_Z_SCORE = 3
-# The themes are made of the most frequent complaint words; this bounds the model, not the input.
-VOCABULARY_SIZE = 1_000
 WORDS_IN_LABEL = 6
 
-Theme = Sequence[str]
-
 
 def seller_themes(reviews: DataFrame, items: DataFrame) -> DataFrame:
     """One row per theme and seller whose orders drew complaints on it.
@@ -38,29 +31,32 @@ def seller_themes(reviews: DataFrame, items: DataFrame) -> DataFrame:
     `seller_id` if there is none. Theme 0 gathers the complaints that fit no theme.
     """
     with Scratch(reviews.sparkSession) as scratch:
-        comments = scratch.materialize(comment_words(reviews))
-        themes = find_themes(comments)
-        per_order = materialize(
-            comments.where("is_complaint")
-            .groupBy("order_id", theme_of(themes).alias("theme"))
-            .agg(F.count("*").alias("complaints"))
-        )
-    totals = dict(per_order.groupBy("theme").agg(F.sum("complaints")).collect())
-    labels = ["", *(", ".join(words[:WORDS_IN_LABEL]) for words in themes)]
-    theme_complaints = F.get(F.lit([totals.get(n, 0) for n in range(len(labels))]), "theme")
+        numbered = comment_words(reviews).withColumn("comment", F.monotonically_increasing_id())
+        comments = scratch.materialize(numbered)
+        uses = scratch.materialize(_uses_of_complaint_words(comments))
+        words = find_themes(uses, scratch)
+        complaints = comments.where("is_complaint").join(_themes_of(uses, words), "comment", "left")
+        per_order = complaints.groupBy("order_id", F.zeroifnull("theme").alias("theme")).count()
+        per_order = materialize(per_order)
+        totals = per_order.groupBy("theme").agg(F.sum("count").alias("theme_complaints"))
+        themes = materialize(totals.join(_labels(words), "theme", "left").fillna(""))
+    all_complaints = themes.agg(F.sum("theme_complaints")).first()[0] or 0
+    sellers = JoinSide.probed(sellers_of_orders(items), "order_id")
     share = ratio("complaints", F.sum("complaints").over(Window.partitionBy("seller_id")))
     return (
-        per_order.join(sellers_of_orders(items), "order_id", "left")
-        .groupBy("theme", "seller_id")
-        .agg(F.sum("complaints").alias("complaints"))
+        JoinSide(per_order)
+        .left_join(sellers, "order_id")
+        .rows.groupBy("theme", "seller_id")
+        .agg(F.sum("count").alias("complaints"))
+        .join(themes, "theme")
         .select(
             "theme",
-            F.get(F.lit(labels), "theme").alias("top_words"),
-            theme_complaints.cast("bigint").alias("theme_complaints"),
+            "top_words",
+            "theme_complaints",
             "seller_id",
             "complaints",
             share.alias("theme_share"),
-            ratio(share * sum(totals.values()), theme_complaints).alias("lift"),
+            ratio(share * all_complaints, "theme_complaints").alias("lift"),
         )
     )
 
@@ -82,23 +78,41 @@ def comment_words(reviews: DataFrame) -> DataFrame:
     )
 
 
-def find_themes(comments: DataFrame) -> list[Theme]:
-    """The themes, each with its most frequent word first, in the order of those words."""
-    vocabulary = _complaint_vocabulary(comments)
-    if len(vocabulary) < 2:
-        return []
-    groups = _communities(_co_occurrence(comments.where("is_complaint"), vocabulary))
-    return [[vocabulary[index] for index in group] for group in groups if len(group) > 1]
+def find_themes(uses: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `word` that has company in its group, with its `n_uses` and its `theme`.
+
+    Themes are numbered from 1, from the one whose words are used most.
+    """
+    words = group_words(uses, scratch)
+    groups = words.groupBy("group").agg(F.sum("n_uses").alias("volume"), F.count("*").alias("size"))
+    order = [F.desc("volume"), F.asc("group")]
+    ranked = with_running_total(groups.where("size > 1"), "volume", order)
+    numbers = ranked.selectExpr("group", "int(position) AS theme")
+    themed = JoinSide.probed(words, "group").left_join(numbers, "group").rows
+    return scratch.materialize(themed.where("theme IS NOT NULL").drop("group"))
+
+
+def _themes_of(uses: DataFrame, words: DataFrame) -> DataFrame:
+    """Per `comment` with a word of any theme, the first `theme` of which it has the most."""
+    hits = JoinSide.probed(uses, "word").left_join(words, "word").rows.where("theme IS NOT NULL")
+    counts = hits.groupBy("comment", "theme").count()
+    return counts.groupBy("comment").agg(F.expr("max_by(theme, (count, -theme)) AS theme"))
 
 
-def theme_of(themes: Sequence[Theme]) -> Column:
-    """The number of the first theme with the most of a comment's `words`, or 0 if none has any."""
-    hits = [F.size(F.array_intersect("words", F.split(F.lit(" ".join(t)), " "))) for t in themes]
-    candidates = F.array(F.lit(0), *hits)
-    return (F.array_position(candidates, F.array_max(candidates)) - 1).cast("int")
+def _labels(words: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("n_uses"), "word"))
+    leading = words.withColumn("place", place).where(F.col("place") <= WORDS_IN_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("top_words"))
 
 
-def _complaint_vocabulary(comments: DataFrame) -> list[str]:
+def _uses_of_complaint_words(comments: DataFrame) -> DataFrame:
+    uses = comments.where("is_complaint").select("comment", F.explode("words").alias("word"))
+    marked = JoinSide.probed(uses, "word").left_join(_complaint_vocabulary(comments), "word").rows
+    return marked.where("bad IS NOT NULL").select("comment", "word")
+
+
+def _complaint_vocabulary(comments: DataFrame) -> DataFrame:
     is_complaint = F.col("is_complaint")
     tallies = [F.count_if(is_complaint).alias("bad"), F.count_if(~is_complaint).alias("other")]
     all_bad, all_other = comments.agg(*tallies).first()
@@ -113,34 +127,4 @@ def _complaint_vocabulary(comments: DataFrame) -> list[str]:
         z_score = (bad - chance * (bad + other)) / F.sqrt((bad + other) * chance * (1 - chance))
         lifted = bad / all_bad >= MIN_LIFT * other / all_other
         words = words.where(lifted & (z_score >= MIN_Z_SCORE))
-    return [row.word for row in words.orderBy(F.desc("bad"), "word").take(VOCABULARY_SIZE)]
-
-
-def _co_occurrence(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much each two words are used together, with every comment weighing the same.
-
-    Each task sums its comments into one matrix, so no pairs of words are ever shuffled.
-    """
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
-    shares = Normalizer(p=1, inputCol="counts", outputCol="shares").transform(
-        counter.transform(complaints)
-    )
-    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(shares.select("shares")))
-    matrix = rows.computeGramianMatrix().toArray()
-    return matrix - np.diag(matrix.diagonal())
-
-
-def _communities(links: np.ndarray) -> list[list[int]]:
-    """Merge groups of words while two are more linked than chance (greedy modularity)."""
-    if not links.any():
-        return []
-    strength = links.sum(axis=1)
-    gain = links - np.outer(strength, strength) / strength.sum()
-    np.fill_diagonal(gain, -np.inf)
-    groups = {index: [index] for index in range(len(links))}
-    while gain.max() > 0:
-        kept, absorbed = np.unravel_index(gain.argmax(), gain.shape)
-        groups[kept] += groups.pop(absorbed)
-        gain[:, kept] = gain[kept] = gain[kept] + gain[absorbed]
-        gain[:, absorbed] = gain[absorbed] = -np.inf
-    return sorted(map(sorted, groups.values()))
+    return words

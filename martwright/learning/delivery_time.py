@@ -21,7 +21,8 @@ from martwright.storage.warehouse import Warehouse
 
 DELIVERY_MODEL = "delivery_days_model"
 DELIVERY_PREDICTIONS = "delivery_days_predictions"
-MAX_DAYS = 3_650
+# The largest whole power of e that a double can hold.
+MAX_EXPONENT = 709
 
 # All of these are known at purchase. An order arrives when its farthest parcel does.
 FEATURES = {
@@ -85,7 +86,7 @@ def predict_delivery_days(
 
         median = training.agg(F.percentile_approx("actual_days", 0.5)).first()[0]
         scored = model.score(orders.where(F.col("order_date") >= cutoff), order_sellers)
-        days = F.expr(f"if(margin IS NULL, NULL, least(greatest(expm1(margin), 0), {MAX_DAYS}))")
+        days = days_of(F.col("margin"))
         return publish_evaluated(
             warehouse.mart(DELIVERY_PREDICTIONS),
             scored.select("order_id", "actual_days", days.alias("predicted_days")),
@@ -96,6 +97,12 @@ def predict_delivery_days(
         )
 
 
+def days_of(margin: Column) -> Column:
+    """The days that a margin of the model stands for: never negative, and never infinite."""
+    bounded = F.when(margin < 0, 0).when(margin > MAX_EXPONENT, MAX_EXPONENT).otherwise(margin)
+    return F.expm1(bounded)
+
+
 def _mean_error(prediction: Column) -> Column:
     return F.avg(F.abs(F.col("actual_days") - prediction))
 

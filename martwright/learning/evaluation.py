@@ -7,16 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.windows import whole_summary
+from martwright.operators.windows import with_running_total
 from martwright.storage.scratch import Scratch
 from martwright.storage.segment import Segment
 from martwright.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# Scores between 0 and 1 are ranked in this many steps; scores within a step count as tied.
-SCORE_STEPS = 100_000
-
 
 class Evaluation(NamedTuple):
     predictions: DataFrame
@@ -37,11 +34,12 @@ def publish_evaluated(
 
 def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
     """One row with the chance that a true `label` has a higher `score` than a false one."""
-    steps = scored.groupBy(F.floor(F.col(score) * SCORE_STEPS).alias("step")).agg(
+    ties = scored.where(F.isnotnull(score)).groupBy(score)
+    counts = ties.agg(
         F.count_if(label).cast("double").alias("positives"),
-        F.count_if(~F.col(label)).cast("double").alias("negatives"),
+        F.count_if(~F.col(label)).alias("negatives"),
     )
-    beaten = F.sum("negatives").over(whole_summary().orderBy("step")) - F.col("negatives") / 2
-    return steps.withColumn("beaten", beaten).selectExpr(
+    ranked = with_running_total(counts, "negatives", [F.asc(score)])
+    return ranked.withColumn("beaten", F.expr("running_total - negatives / 2")).selectExpr(
         "try_divide(sum(positives * beaten), sum(positives) * sum(negatives)) AS area_under_roc"
     )

@@ -47,18 +47,16 @@ class OrderModel:
             self.table.replace(literal_rows(spark, [], "seller_id string, excess double, n bigint"))
             return
         own = training.select("order_id", (F.col("label") - mean).alias("own_excess"))
-        per_seller = (
-            order_sellers.join(own, "order_id")
-            .groupBy("seller_id")
-            .agg(F.sum("own_excess").alias("excess"), F.count("*").alias("n"))
-        )
+        sold = JoinSide.probed(order_sellers, "order_id").left_join(own, "order_id").rows
         with Scratch(spark) as scratch:
+            sold = scratch.materialize(sold.where("own_excess IS NOT NULL"))
+            per_seller = sold.groupBy("seller_id").agg(
+                F.sum("own_excess").alias("excess"), F.count("*").alias("n")
+            )
             records = Segment.write(per_seller, scratch.path("records"))
             # An order's own label is left out of the record that it is trained on.
-            others = (
-                _records_of(order_sellers, records.read(spark))
-                .join(own, "order_id")
-                .selectExpr("order_id", "excess - own_excess AS excess", "n - 1 AS n")
+            others = _records_of(sold, records.read(spark)).selectExpr(
+                "order_id", "excess - own_excess AS excess", "n - 1 AS n"
             )
             inputs = f"array({', '.join(self._inputs.values())}) AS inputs"
             examples = _with_records(training, others).selectExpr("label", inputs)

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.concurrency import run_each
-from martwright.learning.centres import nearest_centre
+from martwright.learning.centres import k_means, nearest_centre
 from martwright.operators.frames import literal_rows
+from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
 
 SEGMENT_MODEL = "seller_segment_model"
@@ -23,8 +21,6 @@ FEATURES = {
 }
 ELIGIBLE = "total_item_revenue >= 0 AND avg_review_score + avg_delivery_days IS NOT NULL"
 
-SELLERS_PER_PARTITION = 250_000
-
 
 def fit_segments(sellers: DataFrame, model: Table, segments: int = 5, starts: int = 3) -> None:
     """Cluster the seller mart and publish the model: per feature, its scaling and the centres.
@@ -37,20 +33,9 @@ def fit_segments(sellers: DataFrame, model: Table, segments: int = 5, starts: in
     rows = []
     if count:
         scaling = [(round(mean, 9), round(spread, 9)) for mean, spread in scaling]
-        # K-means draws its start per partition, so the partitions must follow from the data.
-        points = (
-            eligible.repartition(-(-count // SELLERS_PER_PARTITION), "seller_id", "seller_state")
-            .sortWithinPartitions("seller_id", "seller_state")
-            .select(array_to_vector(F.array(*_scaled(scaling))).alias("features"))
-        )
-        # Unlike the default solver, this one copes with fewer distinct points than segments.
-        fits = run_each(
-            sellers.sparkSession,
-            lambda seed: KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points),
-            range(starts),
-        )
-        best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
-        centres = sorted(centre.round(9).tolist() for centre in best.clusterCenters())
+        with Scratch(sellers.sparkSession) as scratch:
+            points = scratch.materialize(eligible.select(*_scaled(scaling)).toDF(*FEATURES))
+            centres = sorted(k_means(points, segments, starts))
         rows = [
             (name, *scaling[axis], [centre[axis] for centre in centres])
             for axis, name in enumerate(FEATURES)

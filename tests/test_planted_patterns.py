@@ -1,6 +1,7 @@
 """Made-up data with a known pattern, which the open-ended analyses must find or ignore."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,8 @@ import pytest
 
 from martwright.concurrency import run_each
 from martwright.learning import queries as learning
+from martwright.learning.centres import k_means
+from martwright.learning.delivery_time import days_of
 from martwright.learning.evaluation import area_under_roc
 from martwright.learning.forecast import national_forecast
 from martwright.learning.segments import assign_segments, fit_segments
@@ -39,6 +42,30 @@ def test_complaint_themes_lead_to_their_sellers(spark, tmp_path):
     ]
 
 
+def test_every_theme_is_found_among_more_than_a_thousand_complaint_words(spark, tmp_path):
+    generator, reviews, items = np.random.default_rng(0), [], []
+    for seller in "abcdefghijkl":
+        words = [seller + "".join(letters) for letters in product("mnopqrstuv", repeat=2)]
+        for number in range(60):
+            order_id, text = f"{seller} {number}", " ".join(generator.choice(words, 20))
+            reviews.append(shop.review(order_id, order_id, "1", text))
+            items.append(shop.line(order_id, "1", "p", seller, "1", "1"))
+    data_dir = write_export(tmp_path, raw_order_reviews=reviews, raw_order_items=items)
+    themes = rows_of(learning.review_complaint_themes(spark, data_dir), "theme", "complaints")
+    assert themes == [(theme, 60) for theme in range(1, 13)]
+
+
+def test_segments_do_not_depend_on_the_partitioning(spark):
+    points = spark.range(500).selectExpr("sin(id) AS x", "cos(id * id) AS y")
+    assert k_means(points.coalesce(1), 3, starts=2) == k_means(points.repartition(7), 3, starts=2)
+
+
+def test_predicted_days_are_limited_only_by_what_a_number_can_hold(spark):
+    margins = literal_rows(spark, [[None], [-1], [10], [1e6]], "margin double")
+    days = [days for (days,) in rows_of(margins.select(days_of(margins.margin)))]
+    assert days[:3] == [None, 0, pytest.approx(22_025.47)] and days[3] < np.inf
+
+
 def test_a_wide_state_with_few_generous_buyers_is_underserved(spark, tmp_path):
     buyers = [("AA", n % 2, "10") for n in range(40)] + [(" bb", n, "50") for n in range(2, 6)]
     data_dir = write_export(
@@ -84,8 +111,9 @@ def test_new_sellers_join_the_stored_segments(spark, warehouse):
     assert rows_of(assigned, "seller_id", "segment") == [("a", 1), ("b", 2), ("c", None)]
 
 
-def test_tied_scores_count_half_in_the_area_under_the_curve(spark):
-    scores = [(True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1), (None, 1.0)]
+@pytest.mark.parametrize("lead", [0.4, 1e-12])
+def test_only_tied_scores_count_half_in_the_area_under_the_curve(spark, lead):
+    scores = [(True, 0.5 + lead), (True, 0.5), (False, 0.5), (False, 0.1), (None, 1.0)]
     area = area_under_roc(literal_rows(spark, scores, "low boolean, risk double"), "low", "risk")
     assert rows_of(area) == [(0.875,)]
 
