@@ -84,8 +84,9 @@ def stage_times(orders: DataFrame) -> DataFrame:
 def backlog(orders: DataFrame) -> DataFrame:
     """Per day, the orders placed and delivered, and those still open or overdue at its end.
 
-    Each order only adds a step up or down to the few days on which its state changes. Orders that
-    were closed without a delivery time are left out, since it is not known when that happened.
+    Each order only adds a step up or down to the few days on which its state changes. Of those
+    placed on a day, `untraced_orders` were closed without a delivery time. They never count as
+    open, since it is not known when that ended.
     """
     placed = utc_date("order_purchase_timestamp")
 
@@ -93,13 +94,16 @@ def backlog(orders: DataFrame) -> DataFrame:
         return F.when(day < placed, placed).otherwise(day)
 
     traceable = is_awaited() | F.isnotnull("order_delivered_customer_date")
-    spans = orders.where(placed.isNotNull() & traceable).select(
+    due = F.when(traceable, utc_date("order_estimated_delivery_date") + 1)
+    spans = orders.where(placed.isNotNull()).select(
         placed.alias("placed"),
+        F.when(~traceable, placed).alias("untraced"),
         not_before_purchase(utc_date("order_delivered_customer_date")).alias("delivered"),
-        not_before_purchase(utc_date("order_estimated_delivery_date") + 1).alias("due"),
+        not_before_purchase(due).alias("due"),
     )
     event_days = spans.selectExpr(
         "placed",
+        "untraced",
         "delivered",
         "if(delivered <= due, NULL, due) AS fell_overdue",
         "if(delivered > due, delivered, NULL) AS caught_up",
@@ -117,8 +121,9 @@ def backlog(orders: DataFrame) -> DataFrame:
     return days.where("day <= last_day").select(
         "day",
         F.col("placed").alias("placed_orders"),
+        F.col("untraced").alias("untraced_orders"),
         F.col("delivered").alias("delivered_orders"),
-        F.sum(F.expr("placed - delivered")).over(so_far).alias("open_orders"),
+        F.sum(F.expr("placed - untraced - delivered")).over(so_far).alias("open_orders"),
         F.sum(F.expr("fell_overdue - caught_up")).over(so_far).alias("overdue_orders"),
     )
 
@@ -137,8 +142,9 @@ def dispatch_punctuality(orders: DataFrame, items: DataFrame) -> DataFrame:
     handovers = orders.groupBy("order_id").agg(F.min("order_delivered_carrier_date").alias("sent"))
     is_late = F.col("hours_late") > 0
     return (
-        deadlines.join(handovers, "order_id")
-        .withColumn("hours_late", elapsed_hours("deadline", "sent"))
+        JoinSide.probed(deadlines, "order_id")
+        .left_join(handovers, "order_id")
+        .rows.withColumn("hours_late", elapsed_hours("deadline", "sent"))
         .where("hours_late IS NOT NULL")
         .groupBy("seller_id")
         .agg(

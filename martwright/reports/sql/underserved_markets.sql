@@ -28,8 +28,10 @@ WITH sales AS (
     FROM compared
 )
 SELECT row_number() OVER (ORDER BY round(untapped_gmv, 2) DESC, customer_state) AS position, *,
-       coalesce(penetration_index < 1 AND spending_index >= 1, false) AS underserved,
-       CASE WHEN penetration_index < 1 AND delivery_index > 1.5 THEN 'fix_delivery_first'
-            WHEN penetration_index < 1 THEN 'market'
-            ELSE 'hold' END AS action
+       coalesce(round(untapped_gmv, 2) > 0
+                AND round(untapped_gmv, 2) >= round(avg(round(untapped_gmv, 2)) OVER (), 2), false)
+           AS underserved,
+       CASE WHEN NOT underserved THEN 'hold'
+            WHEN delivery_index > 1.5 THEN 'fix_delivery_first'
+            ELSE 'market' END AS action
 FROM indexed

@@ -83,8 +83,9 @@ def underserved(enriched: DataFrame, customers: DataFrame) -> DataFrame:
 
     The data has no population, so a state's size is its number of zip areas with a customer.
     `penetration_index` is its buyers per area and `spending_index` its value per buyer, both
-    relative to the nation. A state is `underserved` if it spends at least the average but has
-    fewer buyers. `action` says whether delivery there is ready for more orders.
+    relative to the nation. The `underserved` states lead the ranking: they would add at least as
+    much as the average state. `action` says whether delivery there is ready for more orders.
+    Areas without any customer are unknown to the data, so a hardly reached state is underrated.
 
     Unlike the marts, this folds case and padding: a misspelled state is no market of its own.
     """
@@ -115,18 +116,17 @@ def underserved(enriched: DataFrame, customers: DataFrame) -> DataFrame:
             "untapped_gmv": missing_buyers * spending,
         }
     )
-    has_room = settled("penetration_index") < 1
+    untapped = F.round("untapped_gmv", 2)
+    stands_out = (untapped > 0) & (untapped >= F.round(F.avg(untapped).over(whole_summary()), 2))
     action = (
-        F.when(has_room & (F.col("delivery_index") > SLOW_DELIVERY_INDEX), "fix_delivery_first")
-        .when(has_room, "market")
-        .otherwise("hold")
+        F.when(~F.col("underserved"), "hold")
+        .when(F.col("delivery_index") > SLOW_DELIVERY_INDEX, "fix_delivery_first")
+        .otherwise("market")
     )
-    return markets.drop("days", "deliveries").select(
-        _position(F.round("untapped_gmv", 2).desc()),
-        "*",
-        (has_room & (settled("spending_index") >= 1)).eqNullSafe(True).alias("underserved"),
-        action.alias("action"),
+    ranked = markets.drop("days", "deliveries").select(
+        _position(untapped.desc()), "*", stands_out.eqNullSafe(True).alias("underserved")
     )
+    return ranked.withColumn("action", action)
 
 
 def _national(column: str) -> Column:

@@ -106,14 +106,54 @@ def day_over_day(daily: DataFrame) -> DataFrame:
 
 def week_over_week(daily: DataFrame) -> DataFrame:
     """Orders and merchandise value per week, from Monday to Sunday, against the week before."""
-    weeks = _summed(daily, F.date_sub("order_date", F.weekday("order_date")).alias("week_start"))
-    return _against_previous(weeks, F.floor(F.unix_date("week_start") / 7))
+    monday = F.date_sub("order_date", F.weekday("order_date")).alias("week_start")
+    totals = [F.sum(column).alias(column) for column in ("total_orders", GMV)]
+    paired = with_lookbacks(
+        _dated(daily).groupBy(monday).agg(F.count("*").alias("active_days"), *totals),
+        F.floor(F.unix_date("week_start") / 7),
+        previous_orders=Lookback("total_orders", 1, 1),
+        previous_gmv=Lookback(GMV, 1, 1),
+    )
+    return paired.select(
+        "*",
+        growth("total_orders", "previous_orders").alias("orders_growth"),
+        growth(GMV, "previous_gmv").alias("gmv_growth"),
+    )
 
 
 def year_over_year(daily: DataFrame) -> DataFrame:
-    """Orders and merchandise value per calendar year, against the year before."""
-    years = _summed(daily, F.year("order_date").alias("order_year"))
-    return _against_previous(years, F.col("order_year"))
+    """Orders and merchandise value per calendar year, and their growth like for like.
+
+    A year `is_complete` if the data spans all of it. Growth compares only those days of the
+    calendar that the data spans in both the year and the year before: `compared_orders` and
+    `compared_gmv` against `previous_orders` and `previous_gmv`.
+    """
+    # As yyyymmdd, the same day of the next year is 10,000 more.
+    day = F.expr("year(order_date) * 10000 + month(order_date) * 100 + day(order_date)")
+    spanned = {"first": F.min(day).over(whole_summary()), "last": F.max(day).over(whole_summary())}
+    days = _dated(daily).withColumns({"day": day, **spanned})
+    years = days.groupBy(F.year("order_date").alias("order_year"), *spanned).agg(
+        F.count("*").alias("active_days"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum(GMV).alias(GMV),
+        F.expr("sum(total_orders) FILTER (WHERE day - 10000 >= first) AS compared_orders"),
+        F.expr(f"sum({GMV}) FILTER (WHERE day - 10000 >= first) AS compared_gmv"),
+        F.expr("sum(total_orders) FILTER (WHERE day + 10000 <= last) AS base_orders"),
+        F.expr(f"sum({GMV}) FILTER (WHERE day + 10000 <= last) AS base_gmv"),
+    )
+    paired = with_lookbacks(
+        years,
+        F.col("order_year"),
+        previous_orders=Lookback("base_orders", 1, 1),
+        previous_gmv=Lookback("base_gmv", 1, 1),
+    )
+    is_complete = F.expr("first <= order_year * 10000 + 101 AND last >= order_year * 10000 + 1231")
+    return paired.select(
+        "*",
+        growth("compared_orders", "previous_orders").alias("orders_growth"),
+        growth("compared_gmv", "previous_gmv").alias("gmv_growth"),
+        is_complete.alias("is_complete"),
+    ).drop(*spanned, "base_orders", "base_gmv")
 
 
 def monthly_growth(enriched: DataFrame) -> DataFrame:
@@ -181,22 +221,3 @@ def restatements(published: DataFrame, latest: DataFrame) -> DataFrame:
 
 def _dated(daily: DataFrame) -> DataFrame:
     return daily.where("order_date IS NOT NULL")
-
-
-def _summed(daily: DataFrame, period: Column) -> DataFrame:
-    totals = [F.sum(column).alias(column) for column in ("total_orders", GMV)]
-    return _dated(daily).groupBy(period).agg(F.count("*").alias("active_days"), *totals)
-
-
-def _against_previous(totals: DataFrame, period_number: Column) -> DataFrame:
-    paired = with_lookbacks(
-        totals,
-        period_number,
-        previous_orders=Lookback("total_orders", 1, 1),
-        previous_gmv=Lookback(GMV, 1, 1),
-    )
-    return paired.select(
-        "*",
-        growth("total_orders", "previous_orders").alias("orders_growth"),
-        growth(GMV, "previous_gmv").alias("gmv_growth"),
-    )

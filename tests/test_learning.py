@@ -160,3 +160,5 @@ def test_markets_are_ranked_by_their_untapped_value(result, query):
     assert list(markets.position) == list(range(1, len(markets) + 1))
     assert markets.customer_state.is_unique
     assert markets.untapped_gmv.round(2).is_monotonic_decreasing
+    assert markets.underserved.is_monotonic_decreasing
+    assert markets.underserved.any() == (markets.untapped_gmv.round(2) > 0).any()
