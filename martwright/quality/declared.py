@@ -1,10 +1,15 @@
 """The tests that the warehouse declares."""
 
 from dataclasses import replace
+from datetime import timedelta
 
+from martwright.models.marts import MARTS
 from martwright.quality.checks import Check, Rule, not_null, unique
+from martwright.quality.freshness import FreshnessPolicy
 from martwright.schema import RAW_TABLES
 
+HOUR, DAY = timedelta(hours=1), timedelta(days=1)
+
 # A failure of one of these stops the build before the enriched table is written.
 STAGING_CHECKS = (
     not_null("stg_orders", "order_id"),
@@ -29,6 +34,20 @@ MART_CHECKS = (
     not_null("state_sales", "customer_state"),
 )
 
+# Each mart has one row per key. A seller with two states would have two, so its id alone is tested.
+MART_KEY_CHECKS = tuple(unique(mart.name, mart.keys[0]) for mart in MARTS)
+
+# How long each table may go without news before it draws a warning, and before it is an error.
+FRESHNESS_POLICIES = (
+    FreshnessPolicy("raw_orders", 6 * HOUR, DAY, "order_purchase_timestamp"),
+    FreshnessPolicy("raw_order_items", 6 * HOUR, DAY),
+    FreshnessPolicy("raw_order_payments", 6 * HOUR, DAY),
+    FreshnessPolicy("raw_customers", 6 * HOUR, DAY),
+    FreshnessPolicy("raw_order_reviews", DAY, 3 * DAY, "review_answer_timestamp"),
+    FreshnessPolicy("raw_products", 7 * DAY, 30 * DAY),
+    FreshnessPolicy("raw_sellers", 7 * DAY, 30 * DAY),
+)
+
 # Grains that the sources are meant to have but are known to break. They gate nothing.
 GRAIN_CHECKS = (
     unique("stg_order_items", "order_id", "order_item_id"),

@@ -1,11 +1,13 @@
 """How recent each source table's changes are, and how long they take to arrive."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.conversions import Kind, lenient
 from martwright.functions.dates import elapsed_hours, elapsed_micros, elapsed_seconds, micros
 from martwright.operators.frames import literal_rows, stack
 from martwright.operators.windows import exact_quantiles
@@ -13,6 +15,53 @@ from martwright.schema import FEED_TABLES, RawTable
 from martwright.sources.feed import messages_for
 
 
+class FreshnessPolicy(NamedTuple):
+    """How old a table's latest news may be: a change message, or a row's `time_column`."""
+
+    table_name: str
+    warn_after: timedelta
+    error_after: timedelta
+    time_column: str | None = None
+
+
+def check_policies(
+    raw: Mapping[str, DataFrame],
+    feed: DataFrame,
+    policies: Sequence[FreshnessPolicy],
+    moment: datetime | None = None,
+) -> DataFrame:
+    """Per policy, the age of its table's latest news and the `status` pass, warn or error.
+
+    The check is made at `moment`, which is UTC unless it has a zone, or else at the feed's latest
+    event time. Later and unreadable times are ignored, and a table without any news is an error.
+    """
+    now = F.lit(moment.replace(tzinfo=moment.tzinfo or UTC)) if moment else _latest_event(feed)
+    limits = literal_rows(
+        feed.sparkSession,
+        [(name, warn.total_seconds(), error.total_seconds()) for name, warn, error, _ in policies],
+        "table_name string, warn_after_seconds double, error_after_seconds double",
+    )
+    news = [feed.selectExpr("source_table AS table_name", "arrived_at AS time")]
+    for name, _, _, column in policies:
+        if column:
+            time = lenient(column, Kind.TIMESTAMP).alias("time")
+            news.append(raw[name].select(F.lit(name).alias("table_name"), time))
+    known = stack(news).where(F.col("time") <= now)
+    latest = known.groupBy("table_name").agg(F.max("time").alias("latest_at"))
+    age = F.col("age_seconds")
+    status = (
+        F.when(age <= F.col("warn_after_seconds"), "pass")
+        .when(age <= F.col("error_after_seconds"), "warn")
+        .otherwise("error")
+    )
+    return (
+        limits.join(latest, "table_name", "left")
+        .withColumn("checked_at", now)
+        .withColumn("age_seconds", elapsed_seconds("latest_at", "checked_at"))
+        .withColumn("status", status)
+    )
+
+
 def source_freshness(
     feed: DataFrame,
     tables: Sequence[RawTable] = FEED_TABLES,
@@ -23,8 +72,7 @@ def source_freshness(
     The check is made at the feed's latest event time, so that it can be repeated on stored data.
     A message is late if it took longer than `cadence` to arrive.
     """
-    latest = feed.agg(F.unix_micros(F.max("event_time"))).first()[0]
-    check_time = F.timestamp_micros(F.lit(latest).cast("bigint"))
+    check_time = _latest_event(feed)
     arrived = messages_for(feed, tables).where(F.col("arrived_at") <= check_time)
     # An empty row per table keeps the silent tables in the result.
     expected = literal_rows(feed.sparkSession, [[t.name] for t in tables], "source_table string")
@@ -52,3 +100,8 @@ def arrival_delays(feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES) ->
     quantiles = {"median_hours": 0.5, "p99_hours": 0.99, "max_hours": 1.0}
     summary = exact_quantiles(delays, ["source_table"], "hours", quantiles)
     return summary.withColumnsRenamed({"count": "messages", "mean": "avg_hours"})
+
+
+def _latest_event(feed: DataFrame) -> Column:
+    latest = feed.agg(F.unix_micros(F.max("event_time"))).first()[0]
+    return F.timestamp_micros(F.lit(latest).cast("bigint"))

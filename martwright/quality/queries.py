@@ -3,6 +3,8 @@
 Those of the change feed read it from `change_feed.parquet` in that folder.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from martwright.quality.audits import (
     spelling_variants,
     timeline_violations,
 )
-from martwright.quality.declared import GRAIN_CHECKS
+from martwright.quality.checks import run_checks
+from martwright.quality.declared import FRESHNESS_POLICIES, GRAIN_CHECKS, MART_KEY_CHECKS
 from martwright.quality.profile import profile_columns
 from martwright.quality.reconciliation import reconcile_layers, reconcile_payments
 from martwright.schema import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, RAW_TABLES, SELLERS
@@ -34,6 +37,12 @@ def dq_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return grain_report(staged, GRAIN_CHECKS)
 
 
+def dq_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each mart, how many of its dates, sellers or states have more than one row."""
+    layers = open_layers(spark, data_dir).joined_once()
+    return run_checks({mart.name: layers.mart(mart) for mart in MARTS}, MART_KEY_CHECKS)
+
+
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each join of the enriched table, how many rows point to nothing."""
     layers = open_layers(spark, data_dir)
@@ -81,6 +90,15 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.source_freshness(read_feed(spark, data_dir))
 
 
+def table_freshness(
+    spark: SparkSession, data_dir: str, moment: datetime | None = None
+) -> DataFrame:
+    """Each raw table against its own freshness policy, at a moment or at the feed's last event."""
+    layers = open_layers(spark, data_dir)
+    raw = {table.name: layers.raw(table) for table in CORE_TABLES}
+    return freshness.check_policies(raw, read_feed(spark, data_dir), FRESHNESS_POLICIES, moment)
+
+
 def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each table's messages arrive, to choose how long the stream monitors wait."""
     return freshness.arrival_delays(read_feed(spark, data_dir))
