@@ -41,6 +41,7 @@ from martwright.sources.feed import read_messages
 from martwright.storage.segment import Layout
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import ingestion, monitors
+from martwright.streaming.landing import LandingWatcher
 from martwright.streaming.runner import read_feed_stream
 
 log = logging.getLogger(__name__)
@@ -79,12 +80,14 @@ def refresh(
     only: str | None = None,
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    further_sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """The daily run: load a folder of CSV files, then build and test all models.
 
     The id of a run that stopped resumes it. `until` stops after a step, and `only` does one step
     again: load, staging, order_enriched or a mart. Layout columns are given as <table>.<column>.
     `table_modes` and `file_names` give single raw tables another write mode or source file.
+    `further_sources` are joined to the enriched table, as by the build command.
     """
     if only and (until or not run_id):
         raise ValueError("to do only one step, give the id of its run and no step to stop after")
@@ -95,8 +98,8 @@ def refresh(
         table_modes=table_modes or {},
         file_names=file_names or {},
     )
-    layouts = _layouts(partition_by, cluster_by)
-    run = DailyRun(Warehouse(spark, warehouse), source, options, run_id or uuid4().hex, layouts)
+    store, layouts = Warehouse(spark, warehouse), _layouts(partition_by, cluster_by)
+    run = DailyRun(store, source, options, run_id or uuid4().hex, layouts, further_sources)
     log.info("run id: %s", run.run_id)
     return (run.rerun(only) if only else run.run(until)).frame(spark)
 
@@ -136,12 +139,15 @@ def build(
     warehouse: str,
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    further_sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rebuild and test all models from the raw tables, without a load.
 
     Layout columns are given as <table>.<column>, for example order_enriched.order_month.
+    `further_sources`, such as zip_locations, are joined to the enriched table from now on.
     """
-    report = build_models(Warehouse(spark, warehouse), _layouts(partition_by, cluster_by))
+    layouts = _layouts(partition_by, cluster_by)
+    report = build_models(Warehouse(spark, warehouse), layouts, further_sources)
     report.raise_on_failure()
     return report.frame(spark)
 
@@ -176,21 +182,26 @@ def restatements(spark: SparkSession, warehouse: str, since_version: int) -> Dat
 
 
 def order_history(
-    spark: SparkSession, feed: str, warehouse: str, export_version: int = 1
+    spark: SparkSession,
+    feed: str,
+    warehouse: str,
+    export_version: int = 1,
+    exported_at: datetime | None = None,
 ) -> DataFrame:
     """Write the history of every order, and show how orders moved between statuses.
 
-    The history starts from the version of raw_orders that holds the export before the feed.
+    The history starts from the version of raw_orders that holds the export before the feed. That
+    dates from `exported_at`, or else from its latest purchase.
     """
     store = Warehouse(spark, warehouse)
-    exported = store.raw(ORDERS.name).read(export_version)
-    versions = history.publish_order_history(store, exported, read_messages(spark, feed))
+    exported, messages = store.raw(ORDERS.name).read(export_version), read_messages(spark, feed)
+    versions = history.publish_order_history(store, exported, messages, exported_at)
     return history.status_transitions(versions.read())
 
 
 def orders_as_of(spark: SparkSession, warehouse: str, moment: datetime) -> DataFrame:
-    """Read from the order history how all orders stood at a past moment."""
-    versions = Warehouse(spark, warehouse).intermediate(history.ORDER_HISTORY).read()
+    """Read from the order history how all orders stood at a moment since the export."""
+    versions = Warehouse(spark, warehouse).intermediate(history.ORDER_HISTORY)
     return history.orders_as_of(versions, moment)
 
 
@@ -211,13 +222,20 @@ def stream(
 
 
 def watch(
-    spark: SparkSession, landing: str, table: str, warehouse: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    warehouse: str,
+    interval: str | None = None,
+    build: bool = False,
 ) -> None:
-    """Append each CSV file of one raw table as it lands under a folder, exactly once."""
+    """Append each CSV file of one raw table as it lands under a folder, exactly once.
+
+    With `build`, each landing is then tested and carried on to the enriched table and the marts.
+    """
     if table not in TABLES_BY_NAME:
         raise ValueError(f"unknown table {table}; the tables are {', '.join(TABLES_BY_NAME)}")
-    store = Warehouse(spark, warehouse)
-    ingestion.load_landing_files(store, landing, TABLES_BY_NAME[table], interval).awaitTermination()
+    LandingWatcher(Warehouse(spark, warehouse), landing, TABLES_BY_NAME[table], build).run(interval)
 
 
 def landed_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -259,12 +277,12 @@ def sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
 
 
 def share_marts(spark: SparkSession, warehouse: str) -> None:
-    """Point views in the Spark catalog at the current marts, for dashboards to read."""
+    """Make views in the Spark catalog for dashboards, which all jobs then keep up to date."""
     Warehouse(spark, warehouse).share_marts()
 
 
 def compact(spark: SparkSession, warehouse: str, tables: Sequence[str] = ()) -> None:
-    """Rewrite tables, by default all, that appends or merges have spread over several folders."""
+    """Rewrite tables, by default all, as one folder each, for tools that read plain Parquet."""
     for table in Warehouse(spark, warehouse).tables():
         if not tables or table.name in tables:
             table.compact()

@@ -33,11 +33,19 @@ def location_of(party: str, locations: DataFrame) -> Extension:
     return Extension(locations.withColumnsRenamed(renamed), key)
 
 
+def locations_of_both(locations: DataFrame) -> list[Extension]:
+    return [location_of("customer", locations), location_of("seller", locations)]
+
+
+def with_distance(located: DataFrame) -> DataFrame:
+    """Add the `distance_km` between customer and seller."""
+    distance = great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
+    return located.withColumn("distance_km", distance)
+
+
 def enrich_with_locations(staging: Staging, locations: DataFrame) -> DataFrame:
     """The enriched table, row for row, with both locations and the `distance_km` between them."""
-    extensions = [location_of("customer", locations), location_of("seller", locations)]
-    distance = great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng")
-    return enrich_orders(staging, extensions).withColumn("distance_km", distance)
+    return with_distance(enrich_orders(staging, locations_of_both(locations)))
 
 
 def _valid(points: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
 """The raw tables at fixed versions. The enriched table notes those from which it was built."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from martwright.models.enriched import ORDER_ENRICHED
-from martwright.models.staging import select_list
+from martwright.models.enriched import ORDER_ENRICHED, Extension, enrich_orders
+from martwright.models.further_sources import FURTHER_SOURCES
+from martwright.models.staging import Staging, stage
+from martwright.operators.keyed import KeySet
 from martwright.schema import CORE_TABLES, RawTable
-from martwright.storage.table import Notes, RowFilter
+from martwright.storage.table import Notes
 from martwright.storage.warehouse import Warehouse
 
 _NOTE = "raw_versions"
@@ -17,12 +19,21 @@ _NOTE = "raw_versions"
 
 @dataclass(frozen=True)
 class Snapshot:
+    """The versions of the core tables, and of the raw tables of any further sources."""
+
     warehouse: Warehouse
     versions: Mapping[str, int]
 
     @classmethod
-    def latest(cls, warehouse: Warehouse) -> Self:
-        return cls(warehouse, {t.name: warehouse.raw(t.name).version().number for t in CORE_TABLES})
+    def latest(cls, warehouse: Warehouse, sources: Collection[str] | None = None) -> Self:
+        """`sources` names further sources; by default, those that the enriched table has now."""
+        if sources is None:
+            shown = cls.enriched(warehouse)
+            sources = shown.sources if shown else []
+        if unknown := set(sources).difference(FURTHER_SOURCES):
+            raise ValueError(f"unknown source {min(unknown)}; there is {', '.join(FURTHER_SOURCES)}")
+        tables = [*CORE_TABLES, *(FURTHER_SOURCES[name].raw for name in sources)]
+        return cls(warehouse, {t.name: warehouse.raw(t.name).version().number for t in tables})
 
     @classmethod
     def enriched(cls, warehouse: Warehouse) -> Self | None:
@@ -35,15 +46,40 @@ class Snapshot:
         """What to publish with enriched rows that were built from this snapshot."""
         return {_NOTE: self.versions}
 
-    def staged(self, table: RawTable, narrow: RowFilter | None = None) -> DataFrame:
-        stored = self.warehouse.raw(table.name)
-        return stored.convert(select_list(table), self.versions[table.name], narrow=narrow)
+    @property
+    def sources(self) -> list[str]:
+        return [name for name, source in FURTHER_SOURCES.items() if source.raw.name in self.versions]
+
+    def raw(self, table: RawTable, keys: KeySet | None = None) -> DataFrame:
+        return self.warehouse.raw(table.name).read(self.versions[table.name], keys=keys)
+
+    def staged(self, table: RawTable, keys: KeySet | None = None) -> DataFrame:
+        return stage(self.raw(table, keys), table)
+
+    def enrich_all(self) -> DataFrame:
+        return enrich_orders(Staging.of(self.staged), self.extensions())
+
+    def extensions(self) -> list[Extension]:
+        """The joins of the further sources, whose lookup tables are rebuilt if they are behind."""
+        extensions = []
+        for name in self.sources:
+            source, lookup = FURTHER_SOURCES[name], self.warehouse.intermediate(name)
+            built_from = {source.raw.name: self.versions[source.raw.name]}
+            if lookup.note(_NOTE) != built_from:
+                lookup.replace(source.lookup(self.staged(source.raw)), notes={_NOTE: built_from})
+            extensions += source.extensions(lookup.read())
+        return extensions
 
     def written_since(self, earlier: Self) -> dict[RawTable, DataFrame] | None:
-        """The rows appended or merged since, per table that has any; None if one was replaced."""
-        written = {}
-        for table in CORE_TABLES:
-            after, through = earlier.versions[table.name], self.versions[table.name]
-            if after != through:
-                written[table] = self.warehouse.raw(table.name).written(after, through)
-        return None if any(rows is None for rows in written.values()) else written
+        """The rows appended or merged since, per core table that has any.
+
+        The result is None if one was replaced, or if a further source has changed.
+        """
+        changed = {name for name, _ in self.versions.items() ^ earlier.versions.items()}
+        written = {
+            t: self.warehouse.raw(t.name).written(earlier.versions[t.name], self.versions[t.name])
+            for t in CORE_TABLES
+            if t.name in changed
+        }
+        is_known = len(written) == len(changed) and all(r is not None for r in written.values())
+        return written if is_known else None

@@ -27,7 +27,7 @@ def stage(raw: DataFrame, table: RawTable, *extra: str) -> DataFrame:
 
 def read_staged(warehouse: Warehouse, table: RawTable) -> DataFrame:
     """The current rows of a warehouse's raw table, typed."""
-    return warehouse.raw(table.name).convert(select_list(table))
+    return stage(warehouse.raw(table.name).read(), table)
 
 
 class Staging(NamedTuple):

@@ -1,18 +1,16 @@
 """Choosing rows by key. A key is a list of column names or SQL expressions; null equals null."""
 
 from collections.abc import Sequence
-from threading import Lock
+from threading import RLock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import is_small
+from martwright.operators.skew import JoinSide
 from martwright.storage.scratch import Scratch
-
-# The 64-bit words of a Bloom filter, and so the most rows that its broadcast can have. Of the rows
-# that are not wanted, it lets 0.2% through with 4 million keys and 4% with 16 million.
-BLOOM_WORDS = 2**21
+from martwright.storage.split import Split
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,60 +32,51 @@ def key_columns(key: Sequence[str]) -> list[Column]:
     return [F.expr(f"{part} AS _key_{index}") for index, part in enumerate(key)]
 
 
-def same_key(key: Sequence[str]) -> Column:
-    """The condition that joins rows to the `key_columns` of other rows."""
-    return F.expr(" AND ".join(f"({part}) <=> _key_{index}" for index, part in enumerate(key)))
-
-
 class KeySet:
-    """The keys of a batch, with which to pick rows out of tables that are too large to shuffle.
+    """The keys of a batch, with which to pick rows out of large tables.
 
-    Few keys are broadcast. For more, a Bloom filter of fixed size is broadcast instead, and only
-    the rows that pass it are shuffled to meet the keys. Nothing is computed until it is needed.
+    Few keys are broadcast. More are joined by a shuffle in which hot keys are salted. Nothing is
+    computed until it is needed.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], scratch: Scratch):
-        self._keys, self._key, self._scratch = rows.select(*key_columns(key)), key, scratch
-        self._bloom_filter: DataFrame | None = None
+        self._keys, self._key, self._scratch = rows.select(*key_columns(key)), list(key), scratch
         self._is_prepared = False
-        self._lock = Lock()
+        self._parts: dict[Split, set[int]] = {}
+        self._lock = RLock()
 
     def prepared(self) -> Self:
         """Compute the keys now, once for all the tables that they will be applied to."""
         with self._lock:
             if not self._is_prepared:
-                keys = self._scratch.materialize(self._keys.distinct())
-                if not is_small(keys):
-                    word, bits = _bloom_slot(keys.columns)
-                    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-                    self._bloom_filter = self._scratch.materialize(words)
-                self._keys, self._is_prepared = keys, True
+                self._keys = self._scratch.materialize(self._keys.distinct())
+                self._is_prepared = True
         return self
 
+    def parts(self, split: Split) -> set[int] | None:
+        """The parts of a table that can hold the keys; None if its split does not follow them."""
+        if split.column not in self._key:
+            return None
+        with self._lock:
+            if split not in self._parts:
+                part = split.part_of(F.col(f"_key_{self._key.index(split.column)}"))
+                found = self.prepared()._keys.select(part).distinct().collect()
+                self._parts[split] = {row[0] for row in found}
+        return self._parts[split]
+
     def select(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows whose key is in the set."""
-        likely = self._likely(rows)
-        if self._bloom_filter is None:
-            return likely
-        # With the word among its keys, this join shares its shuffle with no later one. Only then
-        # does adaptive execution split a hot key in either.
-        same_word = _bloom_slot(self._key)[0] == _bloom_slot(self._keys.columns)[0]
-        return likely.join(self._keys, same_word & same_key(self._key), "semi")
-
-    def prune(self, rows: DataFrame) -> DataFrame:
-        """At least the rows whose key is in the set, without a shuffle. Small inputs stay whole."""
-        return rows if is_small(rows) else self._likely(rows)
-
-    def _likely(self, rows: DataFrame) -> DataFrame:
-        if is_small(self._keys) or self.prepared()._bloom_filter is None:
-            return rows.join(F.broadcast(self._keys), same_key(self._key), "semi")
-        word, bits = _bloom_slot(self._key)
-        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-        return rows.join(F.broadcast(self._bloom_filter), passes, "semi")
-
-
-def _bloom_slot(key: Sequence[str]) -> tuple[Column, Column]:
-    """The word of the filter that a key falls in, and the three bits that it sets there."""
-    parts = ", ".join(key)
-    bits = [f"shiftleft(1L, shiftright(hash({parts}), {shift}) & 63)" for shift in (0, 6, 12)]
-    return F.expr(f"pmod(xxhash64({parts}), {BLOOM_WORDS})"), F.expr(" | ".join(bits))
+        """The rows whose key is in the set."""
+        return self._join(rows, "semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if is_small(self._keys) or is_small(self.prepared()._keys):
+            same = " AND ".join(f"({part}) <=> _key_{n}" for n, part in enumerate(self._key))
+            return rows.join(F.broadcast(self._keys), F.expr(same), how)
+        listed = self._keys.select(F.to_json(F.struct("*")), F.lit(True)).toDF("_key", "_listed")
+        keyed = rows.withColumn("_key", F.to_json(F.struct(*key_columns(self._key))))
+        marked = JoinSide.probed(keyed, "_key").left_join(listed, "_key").rows
+        return marked.where(F.isnotnull("_listed") == (how == "semi")).drop("_key", "_listed")

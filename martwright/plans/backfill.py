@@ -28,6 +28,7 @@ def backfill(warehouse: Warehouse, first_date: date, last_date: date) -> None:
 
     Only the orders purchased in that range are enriched. Dates in it that have no orders any
     more are removed. All other rows, and the stored enriched table, stay as they were published.
+    A value that does not convert fails the job only if the enriched rows of those orders need it.
     """
     if first_date > last_date:
         raise ValueError(f"the range from {first_date} to {last_date} is empty")
@@ -37,15 +38,16 @@ def backfill(warehouse: Warehouse, first_date: date, last_date: date) -> None:
 
     mart = warehouse.mart(DAILY_SALES.name)
     withdrawn = in_range(mart.read()).select("order_date", F.lit(True).alias(DELETED))
-    bought = "order_purchase_timestamp"
-    versions = warehouse.raw(ORDERS.name).scan().withColumn(bought, lenient(bought, Kind.TIMESTAMP))
+    snapshot, bought = Snapshot.latest(warehouse), "order_purchase_timestamp"
+    dated = snapshot.raw(ORDERS).withColumn(bought, lenient(bought, Kind.TIMESTAMP))
     with Scratch(warehouse.spark) as scratch:
-        ever_in_range = KeySet(in_range(versions), ["order_id"], scratch).prepared()
-        staging = staging_for(Snapshot.latest(warehouse), ever_in_range, scratch)
+        order_ids = KeySet(in_range(dated), ["order_id"], scratch).prepared()
+        staging = staging_for(snapshot, order_ids, scratch)
         enriched = enrich_orders(staging._replace(orders=in_range(staging.orders)))
         rebuilt = DAILY_SALES.build(enriched).withColumn(_BACKFILLED, F.lit(True))
         rows = with_layout_columns(stack([rebuilt, withdrawn]), mart.version().layout)
         mart.upsert(rows, DAILY_SALES.keys, notes={IN_STEP_WITH: None})
+    warehouse.repoint_shared_marts()
 
 
 def read_backfilled(warehouse: Warehouse) -> DataFrame:

@@ -1,15 +1,15 @@
 """Building the models from the raw tables, with the declared tests as gates."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_each
-from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
+from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.layouts import publish
 from martwright.models.marts import MARTS, Mart
 from martwright.models.snapshot import Snapshot
-from martwright.models.staging import Staging, select_list
+from martwright.models.staging import select_list
 from martwright.operators.frames import literal_rows
 from martwright.quality.declared import MART_CHECKS, STAGING_CHECKS
 from martwright.quality.results import Outcome, Report, Status, check_model, store_report
@@ -23,23 +23,31 @@ REBUILD_AUDIT_SCHEMA = (
 )
 
 
-def build_models(warehouse: Warehouse, layouts: Mapping[str, Layout] | None = None) -> Report:
-    """Rebuild all models from the warehouse's raw tables, then store and return the report.
+def build_models(
+    warehouse: Warehouse,
+    layouts: Mapping[str, Layout] | None = None,
+    sources: Collection[str] | None = None,
+) -> Report:
+    """Rebuild all models from one snapshot of the raw tables, then store and return the report.
 
     If a staging test fails, the enriched table and the marts are skipped and keep the rows they
-    had. `layouts` gives tables a partitioned or clustered layout, by name.
+    had. Rows that arrive meanwhile are neither tested nor built. `layouts` gives tables a
+    partitioned or clustered layout, by name. `sources` names the further sources to join; by
+    default, those of the last build.
     """
-    layouts = layouts or {}
-    outcomes = build_staging(warehouse)
+    layouts, snapshot = layouts or {}, Snapshot.latest(warehouse, sources)
+    outcomes = build_staging(snapshot)
     if Report(outcomes).failures:
         return store_report(warehouse, [*outcomes, *skipped_after_staging()])
-    outcomes += build_enriched(warehouse, layouts.get(ORDER_ENRICHED, PLAIN))
+    outcomes += build_enriched(snapshot, layouts.get(ORDER_ENRICHED, PLAIN))
+    enriched = warehouse.intermediate(ORDER_ENRICHED).read()
 
     def build(mart: Mart) -> list[Outcome]:
-        return build_mart(warehouse, mart, layouts.get(mart.name, PLAIN))
+        return build_mart(warehouse, mart, enriched, layouts.get(mart.name, PLAIN))
 
     for mart_outcomes in run_each(warehouse.spark, build, MARTS):
         outcomes += mart_outcomes
+    warehouse.repoint_shared_marts()
     return store_report(warehouse, outcomes)
 
 
@@ -65,34 +73,36 @@ def built_tables(warehouse: Warehouse) -> list[Table]:
     return [warehouse.intermediate(ORDER_ENRICHED), *(warehouse.mart(mart.name) for mart in MARTS)]
 
 
-def build_staging(warehouse: Warehouse) -> list[Outcome]:
-    """Define the staging views and run their tests."""
+def build_staging(snapshot: Snapshot) -> list[Outcome]:
+    """Define the staging views, and run their tests on the rows of `snapshot`."""
 
     def build(table: RawTable) -> list[Outcome]:
-        view = warehouse.staging(table.model)
+        view = snapshot.warehouse.staging(table.model)
         view.define(table.name, select_list(table))
-        return check_model(table.model, view.read())
+        return check_model(table.model, view.read(snapshot.versions[table.name]))
 
-    results = run_each(warehouse.spark, build, CORE_TABLES)
+    results = run_each(snapshot.warehouse.spark, build, CORE_TABLES)
     return [outcome for outcomes in results for outcome in outcomes]
 
 
 def build_enriched(
-    warehouse: Warehouse, layout: Layout = PLAIN, notes: Notes | None = None
+    tested: Snapshot, layout: Layout = PLAIN, notes: Notes | None = None
 ) -> list[Outcome]:
-    """Rebuild the enriched table from the staging views."""
-    snapshot = Snapshot.latest(warehouse)
-    staging = Staging.of(lambda raw: warehouse.staging(raw.model).read(snapshot.versions[raw.name]))
-    table, notes = warehouse.intermediate(ORDER_ENRICHED), {**snapshot.notes, **(notes or {})}
-    return check_model(table.name, publish(table, enrich_orders(staging), layout, notes))
+    """Rebuild the enriched table from the very rows that passed the staging tests."""
+    table, notes = tested.warehouse.intermediate(ORDER_ENRICHED), {**tested.notes, **(notes or {})}
+    return check_model(table.name, publish(table, tested.enrich_all(), layout, notes))
 
 
 def build_mart(
-    warehouse: Warehouse, mart: Mart, layout: Layout = PLAIN, notes: Notes | None = None
+    warehouse: Warehouse,
+    mart: Mart,
+    enriched: DataFrame,
+    layout: Layout = PLAIN,
+    notes: Notes | None = None,
 ) -> list[Outcome]:
-    """Rebuild one mart from the stored enriched table, and test it."""
-    rows = mart.build(warehouse.intermediate(ORDER_ENRICHED).read())
-    return check_model(mart.name, publish(warehouse.mart(mart.name), rows, layout, notes))
+    """Rebuild one mart from a stored version of the enriched table, and test it."""
+    rows = publish(warehouse.mart(mart.name), mart.build(enriched), layout, notes)
+    return check_model(mart.name, rows)
 
 
 def skipped_after_staging() -> list[Outcome]:

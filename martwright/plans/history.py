@@ -1,11 +1,11 @@
 """A raw table as an immutable history of versions, from which any past state can be read."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import elapsed_hours
+from martwright.functions.dates import elapsed_hours, micros
 from martwright.models.staging import stage
 from martwright.operators.keyed import latest_per_key
 from martwright.operators.skew import JoinSide
@@ -17,13 +17,25 @@ from martwright.storage.warehouse import Warehouse
 
 ORDER_HISTORY = "order_history"
 
+# The note with the time of the export in microseconds, before which the history knows nothing.
+_EXPORTED_NOTE = "exported_micros"
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-def publish_order_history(warehouse: Warehouse, exported: DataFrame, feed: DataFrame) -> Table:
+
+def publish_order_history(
+    warehouse: Warehouse, exported: DataFrame, feed: DataFrame, exported_at: datetime | None = None
+) -> Table:
     """Write one typed row per version of an order, with `valid_from`, `valid_to`, `is_current`.
 
-    The rows of the export are valid from the beginning of time. The feed adds one version per
-    order and event time; of several, the message with the greatest id counts.
+    The rows of the export have no `valid_from`. The feed adds one version per order and event
+    time; of several, the message with the greatest id counts. Unless `exported_at` is given, the
+    export is taken to date from its latest purchase.
     """
+    if exported_at:
+        since = _micros_of(exported_at)
+    else:
+        purchases = stage(exported, ORDERS)
+        since = purchases.agg(F.max(F.unix_micros("order_purchase_timestamp"))).first()[0]
     changes = latest_per_key(changes_for(feed, ORDERS), ["order_id", "event_time"], ["message_id"])
     table = warehouse.intermediate(ORDER_HISTORY)
     with Scratch(warehouse.spark) as scratch:
@@ -32,43 +44,52 @@ def publish_order_history(warehouse: Warehouse, exported: DataFrame, feed: DataF
         exported_orders = JoinSide.probed(stage(exported, ORDERS), "order_id")
         originals = exported_orders.left_join(first_change, "order_id").rows
         history = _with_valid_to(versions).unionByName(originals, allowMissingColumns=True)
-        table.replace(
-            history.selectExpr(
-                *ORDERS.columns, "valid_from", "valid_to", "valid_to IS NULL AS is_current"
-            )
-        )
+        spans = "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+        table.replace(history.selectExpr(*ORDERS.columns, *spans), notes={_EXPORTED_NOTE: since})
     return table
 
 
-def orders_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """All orders as they were at `moment`, which is UTC unless it has a zone."""
-    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
-    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
-    return history.where(begun & not_ended).select(*ORDERS.columns)
+def orders_as_of(history: Table, moment: datetime) -> DataFrame:
+    """All orders as they were at `moment`, which is UTC unless it has a zone.
+
+    A moment before the export is refused: the export does not say how its orders stood earlier.
+    """
+    asked, since = _micros_of(moment), history.note(_EXPORTED_NOTE)
+    if since is not None and asked < since:
+        start = _EPOCH + timedelta(microseconds=since)
+        raise ValueError(f"the history starts with the export of {start}, after {moment}")
+    time = F.timestamp_micros(F.lit(asked))
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= time)
+    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > time)
+    return history.read().where(begun & not_ended).select(*ORDERS.columns)
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
-    """How often orders went from one status to another, and the hours since their last change.
+    """How often orders went from one status to another, and the hours they had spent in the first.
 
-    The hours are unknown for an order's first change after the export.
+    A correction that keeps the status does not restart the clock. The hours are unknown for the
+    status that an order had in the export.
     """
-    ended = history.where("NOT is_current").select(
-        "order_id",
-        F.col("valid_to").alias("changed_at"),
-        F.col("order_status").alias("from_status"),
-        elapsed_hours("valid_from", "valid_to").alias("hours"),
-    )
+    ended = history.selectExpr("order_id", "valid_to AS changed_at", "order_status AS from_status")
     begun = history.selectExpr("order_id", "valid_from AS changed_at", "order_status AS to_status")
+    moves = ended.distinct().join(begun, ["order_id", "changed_at"])
+    moves = moves.where("from_status IS DISTINCT FROM to_status")
+    first_seen = F.expr("if(bool_and(valid_from IS NOT NULL), min(valid_from), NULL) AS valid_from")
+    new_orders = history.groupBy("order_id").agg(first_seen).where("valid_from IS NOT NULL")
+    stays = _with_valid_to(new_orders.union(moves.select("order_id", "changed_at")).distinct())
+    hours = elapsed_hours("valid_from", "valid_to").alias("hours")
+    stays = stays.select("order_id", F.col("valid_to").alias("changed_at"), hours)
     return (
-        ended.distinct()
-        .join(begun, ["order_id", "changed_at"])
-        .where("from_status IS DISTINCT FROM to_status")
+        moves.join(stays, ["order_id", "changed_at"], "left")
         .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("changes"), F.avg("hours").alias("avg_hours"))
     )
 
 
+def _micros_of(moment: datetime) -> int:
+    return micros((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - _EPOCH)
+
+
 def _with_valid_to(versions: DataFrame) -> DataFrame:
     """End each version where the order's next one begins.
 

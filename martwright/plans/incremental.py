@@ -1,7 +1,7 @@
 """Keeping the enriched table and the marts current, at a cost that follows the changes.
 
-Only the orders that new or changed raw rows touch are enriched again. The stored tables are
-scanned for those orders, but not shuffled or rewritten. No test gates these jobs.
+Only the orders that new or changed raw rows touch are enriched again. Large tables are kept in
+buckets of their keys, and a batch reads and rewrites only the buckets that its keys fall in.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,13 +16,16 @@ from martwright.models.layouts import publish, with_layout_columns
 from martwright.models.marts import MARTS, Mart
 from martwright.models.snapshot import Snapshot
 from martwright.models.staging import Staging
-from martwright.operators.frames import is_small, stack
+from martwright.operators.frames import stack
 from martwright.operators.keyed import KeySet
-from martwright.plans.mart_totals import bring_in_step, correct
+from martwright.plans import mart_totals, order_index
+from martwright.plans.build import build_staging, built_tables, skipped_after_staging
 from martwright.plans.merge import merge_messages
+from martwright.quality.results import Report, check_model, store_report
 from martwright.schema import (
     CATEGORIES,
     CUSTOMERS,
+    FEED_TABLES,
     ITEMS,
     ORDERS,
     PAYMENTS,
@@ -35,17 +38,26 @@ from martwright.sources.feed import arrival_batches
 from martwright.storage.scratch import Scratch
 from martwright.storage.warehouse import Warehouse
 
-# One row of these tables may be part of any number of orders.
-_SHARED_TABLES = (PRODUCTS, SELLERS, CATEGORIES)
-
 
 def update(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
     """Carry all that was appended or merged into the raw tables on to the enriched one and `marts`.
 
     They are built in full the first time, and after a raw table was replaced. Running this again
-    changes nothing, but completes a run that had failed.
+    changes nothing, but completes a run that had failed. No test gates it.
     """
-    _advance_to(Snapshot.latest(warehouse), marts)
+    _advance_to(_bucketed_snapshot(warehouse), marts)
+
+
+def update_if_tests_pass(warehouse: Warehouse) -> Report:
+    """Like `update`, but behind the declared tests; stores and returns the report of a build."""
+    snapshot = _bucketed_snapshot(warehouse)
+    outcomes = build_staging(snapshot)
+    if Report(outcomes).failures:
+        return store_report(warehouse, [*outcomes, *skipped_after_staging()])
+    _advance_to(snapshot, MARTS)
+    for table in built_tables(warehouse):
+        outcomes += check_model(table.name, table.read())
+    return store_report(warehouse, outcomes)
 
 
 def apply_changes(warehouse: Warehouse, feed: DataFrame, marts: Sequence[Mart] = MARTS) -> None:
@@ -65,70 +77,74 @@ def catch_up(
     for batch in arrival_batches(feed, batches):
         run_all(
             warehouse.spark,
-            partial(_advance_to, Snapshot.latest(warehouse), marts),
+            partial(_advance_to, _bucketed_snapshot(warehouse), marts),
             partial(merge_messages, warehouse, batch),
         )
     update(warehouse, marts)
 
 
-def staging_for(snapshot: Snapshot, order_ids: KeySet, scratch: Scratch) -> Staging:
-    """The staging models, cut down to what enriching some orders needs. Each is scanned once."""
-    warehouse = snapshot.warehouse
+def staging_for(
+    snapshot: Snapshot, order_ids: KeySet, scratch: Scratch, also: Sequence[str] = ()
+) -> Staging:
+    """The staging models, cut down to the rows and columns that enriching some orders needs.
 
-    def is_large(table: RawTable) -> bool:
-        return not is_small(warehouse.raw(table.name).scan())
+    Exactly these are converted, at any size, so a bad value elsewhere never fails the job and one
+    among them always does. `also` names further columns to keep.
+    """
+    needed = {*COLUMNS, "payment_value", "payment_installments", "review_score", *also}
 
     def extract(table: RawTable, keys: KeySet) -> DataFrame:
-        rows = snapshot.staged(table, keys.select).select(_shown_columns(table))
-        return scratch.materialize(rows) if is_large(table) else rows
-
-    def referred_to(table: RawTable, facts: DataFrame) -> DataFrame:
-        if is_large(table):
-            return extract(table, KeySet(facts, table.key, scratch))
-        return snapshot.staged(table)
-
-    orders, items, payments, reviews = run_all(
-        warehouse.spark,
-        partial(extract, ORDERS, order_ids),
-        partial(extract, ITEMS, order_ids),
-        partial(snapshot.staged, PAYMENTS, order_ids.prune),
-        partial(snapshot.staged, REVIEWS, order_ids.prune),
-    )
-    dimensions = run_all(
-        warehouse.spark,
-        partial(referred_to, CUSTOMERS, orders),
-        partial(referred_to, PRODUCTS, items),
-        partial(referred_to, SELLERS, items),
-        partial(snapshot.staged, CATEGORIES),
-    )
-    return Staging(orders, items, payments, reviews, *dimensions)
+        rows = snapshot.staged(table, keys)
+        return scratch.materialize(rows.select([name for name in rows.columns if name in needed]))
+
+    def referred_to(table: RawTable) -> DataFrame:
+        return extract(table, KeySet(orders if table is CUSTOMERS else items, table.key, scratch))
+
+    spark, facts = snapshot.warehouse.spark, (ORDERS, ITEMS, PAYMENTS, REVIEWS)
+    orders, items, payments, reviews = run_each(spark, partial(extract, keys=order_ids), facts)
+    dimensions = run_each(spark, referred_to, (CUSTOMERS, PRODUCTS, SELLERS))
+    return Staging(orders, items, payments, reviews, *dimensions, snapshot.staged(CATEGORIES))
+
+
+def _bucketed_snapshot(warehouse: Warehouse) -> Snapshot:
+    """The latest raw tables. Large ones that were loaded without buckets get them first."""
+    run_each(warehouse.spark, lambda t: warehouse.raw(t.name).bucket(t.bucket_column), FEED_TABLES)
+    return Snapshot.latest(warehouse)
 
 
 def _advance_to(target: Snapshot, marts: Sequence[Mart]) -> None:
     warehouse = target.warehouse
-    spark, enriched = warehouse.spark, warehouse.intermediate(ORDER_ENRICHED)
-    before, shown = enriched.version(), Snapshot.enriched(warehouse)
+    enriched, shown = warehouse.intermediate(ORDER_ENRICHED), Snapshot.enriched(warehouse)
     written = target.written_since(shown) if shown else None
     if written is None:
-        publish(enriched, enrich_orders(Staging.of(target.staged)), before.layout, target.notes)
-    run_each(spark, partial(bring_in_step, warehouse), marts)
-    if not written:
-        return
-
-    with Scratch(spark) as scratch:
-        order_ids = _affected_orders(written, shown, target, scratch)
-        orders = KeySet(order_ids, ["order_id"], scratch).prepared()
+        publish(enriched, target.enrich_all(), enriched.version().layout, target.notes)
+    enriched.bucket("order_id")
+    totals = [partial(mart_totals.bring_in_step, warehouse, mart) for mart in marts]
+    run_all(warehouse.spark, partial(order_index.bring_in_step, warehouse), *totals)
+    if written:
+        with Scratch(warehouse.spark) as scratch:
+            order_ids = _affected_orders(written, shown, target, scratch)
+            _rebuild(target, KeySet(order_ids, ["order_id"], scratch).prepared(), marts, scratch)
+    warehouse.repoint_shared_marts()
+
+
+def _rebuild(target: Snapshot, orders: KeySet, marts: Sequence[Mart], scratch: Scratch) -> None:
+    """Enrich `orders` again, and carry the difference on to the index and the marts."""
+    warehouse = target.warehouse
+    spark, enriched = warehouse.spark, warehouse.intermediate(ORDER_ENRICHED)
+    before, extensions = enriched.version(), target.extensions()
 
-        def enrich_again() -> DataFrame:
-            rows = enrich_orders(staging_for(target, orders, scratch))
-            rows = with_layout_columns(rows, before.layout)
-            enriched.upsert(rows, ["order_id"], notes=target.notes)
-            return enriched.written(after=before.number)
+    def enrich_again() -> DataFrame:
+        staging = staging_for(target, orders, scratch, [extension.key for extension in extensions])
+        rows = with_layout_columns(enrich_orders(staging, extensions), before.layout)
+        enriched.upsert(rows, ["order_id"], notes=target.notes)
+        return enriched.written(after=before.number)
 
-        inputs = sorted({"order_id"}.union(*(mart.inputs for mart in marts)))
-        outdated = enriched.read(narrow=orders.select).select(inputs)
-        old_rows, new_rows = run_all(spark, partial(scratch.materialize, outdated), enrich_again)
-        run_each(spark, lambda mart: correct(warehouse, mart, old_rows, new_rows), marts)
+    inputs = sorted({"order_id", *order_index.ENTITIES}.union(*(mart.inputs for mart in marts)))
+    outdated = enriched.read(keys=orders).select(inputs)
+    old_and_new = run_all(spark, partial(scratch.materialize, outdated), enrich_again)
+    corrections = [partial(mart_totals.correct, warehouse, mart, *old_and_new) for mart in marts]
+    run_all(spark, partial(order_index.extend, warehouse, *old_and_new), *corrections)
 
 
 def _affected_orders(
@@ -138,21 +154,18 @@ def _affected_orders(
 
     Orders without an id are treated as one order, with a null id.
     """
-    enriched = target.warehouse.intermediate(ORDER_ENRICHED).scan()
-    order_ids, entities = [], {}
+    order_ids, changed = [], {}
     for table, rows in written.items():
         if "order_id" in table.key:
             order_ids.append(rows.select("order_id"))
-        elif table in _SHARED_TABLES and not is_small(enriched):
-            keys = KeySet(rows, table.key, scratch)
-            entities[table.key[0]] = _visible_changes(table, keys, shown, target)
-        else:
-            entities[table.key[0]] = rows
-    if entities:
-        ids = stack(rows.unpivot([], name, "entity", "id") for name, rows in entities.items())
-        changed = KeySet(ids.dropna(), ["entity", "id"], scratch)
-        mentions = enriched.unpivot("order_id", list(entities), "entity", "id")
-        order_ids.append(changed.select(mentions).select("order_id"))
+            continue
+        visible = _visible_changes(table, KeySet(rows, table.key, scratch), shown, target)
+        if table is CATEGORIES:
+            table, visible = PRODUCTS, target.raw(PRODUCTS, KeySet(visible, table.key, scratch))
+        changed.setdefault(table.key[0], []).append(visible.select(*table.key))
+    if changed:
+        entities = {name: stack(frames) for name, frames in changed.items()}
+        order_ids.append(order_index.orders_of(target.warehouse, entities, scratch))
     return stack(order_ids)
 
 
@@ -161,11 +174,8 @@ def _visible_changes(table: RawTable, keys: KeySet, before: Snapshot, after: Sna
 
     A new weight or photo of a best-selling product is no reason to rebuild all its orders.
     """
-    gone = before.staged(table, keys.select).withColumn("copies", F.lit(-1))
-    come = after.staged(table, keys.select).withColumn("copies", F.lit(1))
-    balance = stack([gone, come]).groupBy(_shown_columns(table)).agg(F.sum("copies").alias("net"))
-    return balance.where("net != 0")
-
-
-def _shown_columns(table: RawTable) -> list[str]:
-    return [column for column in table.columns if column in COLUMNS]
+    shown = {*COLUMNS, *(extension.key for extension in after.extensions())}
+    gone = before.raw(table, keys).withColumn("copies", F.lit(-1))
+    come = after.raw(table, keys).withColumn("copies", F.lit(1))
+    versions = stack([gone, come]).groupBy([name for name in table.columns if name in shown])
+    return versions.agg(F.sum("copies").alias("net")).where("net != 0")

@@ -94,6 +94,11 @@ class Receipt(NamedTuple):
     def notes(self) -> Notes:
         return {self.name: self.attempt}
 
+    @property
+    def audit_note(self) -> str:
+        """The note in which a raw table keeps what the run loaded into it."""
+        return f"{self.name}:loaded"
+
 
 def load_folder(
     warehouse: Warehouse, folder: str, options: LoadOptions, receipt: Receipt | None = None
@@ -101,35 +106,58 @@ def load_folder(
     """Load the source files of one folder, each into the raw table of its name.
 
     A file is not appended to a table that already holds the `receipt`, from whichever attempt. So
-    a load that broke off can be repeated.
+    a load that broke off can be repeated, and still reports all its tables.
     """
     drop = discover(warehouse.spark, folder, options.file_names)
     if not drop.selected:
         raise FileNotFoundError(f"no CSV file to load in {folder}")
+    names, loads = [file.table_name for file in drop.selected], {}
+    for name in names:
+        if receipt and options.mode_of(name) is WriteMode.APPEND:
+            if audit := warehouse.raw(name).note(receipt.audit_note):
+                loads[name] = TableLoad(*audit)
 
     def is_due(file: SourceFile) -> bool:
-        appends = options.mode_of(file.table_name) is WriteMode.APPEND
-        return not (receipt and appends and warehouse.raw(file.table_name).note(receipt.name))
+        return file.table_name not in loads
+
+    def notes_for(audit: TableLoad) -> Notes:
+        return {**receipt.notes, receipt.audit_note: audit} if receipt else {}
 
-    notes = receipt.notes if receipt else {}
     with Scratch(warehouse.spark) as scratch:
-        return _Loader(warehouse, options, scratch, is_due, lambda _: notes).load([drop])
+        loader = _Loader(warehouse, options, scratch, is_due, notes_for)
+        loads |= {load.table_name: load for load in loader.load([drop])}
+    return [loads[name] for name in names if name in loads]
 
 
 def load_drops(warehouse: Warehouse, landing: str, options: LoadOptions) -> list[TableLoad]:
     """Load the drop folders under `landing` in the order of their names.
 
-    Each table remembers the last drop that it took from there, so a later call loads only newer
-    drops. A drop without source files is reported and changes nothing.
+    Each table remembers the drops that it took from there, so a later call loads only new ones. A
+    drop without source files is reported and changes nothing. One that turns up after a later drop
+    is still appended. It must not replace or be merged over newer rows, though: such files are
+    refused by name, once all the others are loaded.
     """
-    bookmark = f"landing:{FileSystem(warehouse.spark, landing).qualified(landing)}"
+    note, late = f"drops:{FileSystem(warehouse.spark, landing).qualified(landing)}", []
 
     def is_due(file: SourceFile) -> bool:
-        return file.drop_name > warehouse.raw(file.table_name).note(bookmark, "")
+        taken = warehouse.raw(file.table_name).note(note, [])
+        if file.drop_name in taken:
+            return False
+        is_newest = file.drop_name > max(taken, default="")
+        if is_newest or options.mode_of(file.table_name) is WriteMode.APPEND:
+            return True
+        late.append(f"{file.drop_name}/{file.relative_path}")
+        return False
+
+    def notes_for(audit: TableLoad) -> Notes:
+        return {note: [*warehouse.raw(audit.table_name).note(note, []), audit.drop_name]}
 
     with Scratch(warehouse.spark) as scratch:
-        loader = _Loader(warehouse, options, scratch, is_due, lambda drop: {bookmark: drop})
-        return loader.load(discover_drops(warehouse.spark, landing, options.file_names))
+        loader = _Loader(warehouse, options, scratch, is_due, notes_for)
+        loads = loader.load(discover_drops(warehouse.spark, landing, options.file_names))
+    if late:
+        raise ValueError(f"not loaded, as later drops already are: {', '.join(late)}")
+    return loads
 
 
 def read_loaded(warehouse: Warehouse, table: RawTable) -> DataFrame:
@@ -161,7 +189,7 @@ class _Loader:
     options: LoadOptions
     scratch: Scratch
     is_due: Callable[[SourceFile], bool]
-    notes_for_drop: Callable[[str], Notes]
+    notes_for: Callable[[TableLoad], Notes]
 
     def load(self, drops: Sequence[Drop]) -> list[TableLoad]:
         spark = self.warehouse.spark
@@ -218,7 +246,7 @@ class _Loader:
     def _publish(self, converted: _Converted) -> TableLoad:
         segment, audit = converted
         table = self.warehouse.raw(audit.table_name)
-        notes = {LAST_DROP_NOTE: audit.drop_name, **self.notes_for_drop(audit.drop_name)}
+        notes = {LAST_DROP_NOTE: audit.drop_name, **self.notes_for(audit)}
         match self.options.mode_of(table.name):
             case WriteMode.REPLACE:
                 table.replace(segment, notes=notes)
@@ -237,7 +265,8 @@ class _Loader:
             quarantine = self.warehouse.audit(quarantine_name(table.name))
             quarantine.upsert(keyless.drop(RECORD_ORDER), ["drop_name"])
         winners = latest_per_key(records.where(~lacks_key), key, [RECORD_ORDER])
-        table.upsert(winners.drop(RECORD_ORDER), key, notes=notes)
+        bucket_by = TABLES_BY_NAME[table.name].bucket_column
+        table.upsert(winners.drop(RECORD_ORDER), key, bucket_by=bucket_by, notes=notes)
 
 
 def _merge_key(table_name: str) -> list[str]:

@@ -38,18 +38,13 @@ def correct(warehouse: Warehouse, mart: Mart, old_rows: DataFrame, new_rows: Dat
     table, names = warehouse.mart(mart.name), [part.name for part in _additive(mart)]
     lines = stack([old_rows, new_rows.withColumn("is_new", F.lit(True))])
     changes = _totals(mart, lines, "is_new").selectExpr(
-        *mart.keys, *(f"if(is_new, {n}, -{n}) AS {n}" for n in names), "true AS touched"
+        *mart.keys, *(f"if(is_new, {n}, -{n}) AS {n}" for n in names)
     )
     sums = [F.sum(name).alias(name) for name in names]
     notes = {IN_STEP_WITH: warehouse.intermediate(ORDER_ENRICHED).version().number}
     with Scratch(warehouse.spark) as scratch:
-        stored = table.read(hidden=True, narrow=KeySet(mart.lines(lines), mart.keys, scratch).prune)
-        totals = (
-            stack([stored.select(*mart.keys, *names), changes])
-            .groupBy(*mart.keys)
-            .agg(F.bool_or("touched").alias("touched"), *sums)
-            .where("touched")
-        )
+        stored = table.read(hidden=True, keys=KeySet(mart.lines(lines), mart.keys, scratch))
+        totals = stack([stored.select(*mart.keys, *names), changes]).groupBy(*mart.keys).agg(*sums)
         rows = _finished(mart, totals).withColumn(DELETED, F.col(_LINES.name) == 0)
         table.upsert(with_layout_columns(rows, table.version().layout), mart.keys, notes=notes)
 

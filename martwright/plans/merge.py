@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martwright.concurrency import run_all, run_each
-from martwright.models.staging import select_list
+from martwright.models.staging import stage
 from martwright.operators.frames import literal_rows, stack
 from martwright.operators.keyed import KeySet, key_columns, latest_per_key
 from martwright.schema import FEED_TABLES, RawTable
@@ -101,11 +101,11 @@ def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> None:
     )
     with Scratch(stored.spark) as scratch:
         if MESSAGE_ID in stored.version().schema.names:
-            applied = stored.scan().select(*table.key, *version).where(f"{MESSAGE_ID} IS NOT NULL")
-            applied = KeySet(changes, key, scratch).prune(applied)
+            applied = stored.read(hidden=True, keys=KeySet(changes, key, scratch))
+            applied = applied.select(*table.key, *version).where(f"{MESSAGE_ID} IS NOT NULL")
             rivals = stack([rivals, applied.withColumn("is_stored", F.lit(True))])
-        winners = latest_per_key(rivals, key, [*version, "is_stored"])
-        stored.upsert(winners.where("NOT is_stored").drop("is_stored"), key)
+        winners = latest_per_key(rivals, key, [*version, "is_stored"]).where("NOT is_stored")
+        stored.upsert(winners.drop("is_stored"), key, bucket_by=table.bucket_column)
 
 
 def read_merged(stored: Table, table: RawTable) -> DataFrame:
@@ -113,7 +113,7 @@ def read_merged(stored: Table, table: RawTable) -> DataFrame:
     merged = MESSAGE_ID in stored.version().schema.names
     time, number = (EVENT_TIME, MESSAGE_ID) if merged else ("NULL", "NULL")
     version = [f"CAST({time} AS timestamp_ltz) AS event_time", f"bigint({number}) AS message_id"]
-    return stored.convert([*select_list(table), *version])
+    return stage(stored.read(hidden=True), table, *version)
 
 
 def merge_batch(warehouse: Warehouse, batch: CheckedBatch) -> None:
@@ -141,7 +141,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         stored, changes = warehouse.raw(table.name), batch.changes(table)
         stored.create_if_absent(table.text_schema)
         before = stored.read()
-        at_stake = stored.read(narrow=KeySet(changes, table.typed_key, scratch).prune)
+        at_stake = stored.read(keys=KeySet(changes, table.typed_key, scratch))
         merge_changes(stored, table, changes)
         counts = _merge_counts(table.typed_key, changes, at_stake, before, stored.read())
         return table.name, *counts.first()

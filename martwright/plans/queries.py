@@ -1,6 +1,7 @@
 """The warehouse jobs, each run on a new warehouse that starts from a folder of Parquet tables."""
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,18 +9,22 @@ from martwright.concurrency import run_all
 from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.layers import Layers
 from martwright.models.marts import DAILY_SALES, SELLER_PERFORMANCE, STATE_SALES, Mart
+from martwright.models.snapshot import Snapshot
 from martwright.plans import history
 from martwright.plans.backfill import backfill, read_backfilled
-from martwright.plans.build import build_models
-from martwright.plans.incremental import catch_up
+from martwright.plans.build import build_enriched, build_models
+from martwright.plans.incremental import apply_changes, catch_up, update
 from martwright.plans.merge import merge_feed, merge_messages, read_merged
 from martwright.reports.trends import restatements
-from martwright.schema import CORE_TABLES, FEED_TABLES, ITEMS, ORDERS
-from martwright.sources.export import read_feed, read_raw, scratch_warehouse
+from martwright.schema import CORE_TABLES, FEED_TABLES, ITEMS, ORDERS, RAW_TABLES
+from martwright.sources.export import adopt_export, read_feed, read_raw, scratch_warehouse
 from martwright.sources.feed import arrival_batches, messages_for
+from martwright.storage.scratch import Scratch
+from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
 
 FEED_BATCHES = 2
+EXPORTED_AT = datetime(2024, 7, 1)
 
 
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +65,24 @@ def incremental_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, STATE_SALES).mart(STATE_SALES.name).read()
 
 
+def incremental_located_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored enriched table with locations as a further source, after working off the feed."""
+    warehouse = scratch_warehouse(spark, data_dir, RAW_TABLES)
+    build_enriched(Snapshot.latest(warehouse, ["zip_locations"]))
+    apply_changes(warehouse, read_feed(spark, data_dir), marts=[])
+    return warehouse.intermediate(ORDER_ENRICHED).read()
+
+
+def dashboard_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard reads after the feed, from a catalog view that was shared before it."""
+    warehouse = Warehouse(spark, Scratch(spark).path(f"shop_{uuid4().hex}"))
+    adopt_export(warehouse, data_dir, CORE_TABLES)
+    update(warehouse, [DAILY_SALES])
+    warehouse.share_marts()
+    apply_changes(warehouse, read_feed(spark, data_dir), [DAILY_SALES])
+    return spark.table(f"{warehouse.shared_database}.{DAILY_SALES.name}")
+
+
 def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The already published dates whose orders or merchandise value the feed went on to change."""
     warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
@@ -88,15 +111,17 @@ def backfill_daily_sales(
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every order, with the time span in which it was the current one."""
-    exported, feed = read_raw(spark, data_dir, ORDERS), read_feed(spark, data_dir)
-    return history.publish_order_history(Warehouse.in_scratch(spark), exported, feed).read()
+    return _order_history(spark, data_dir, EXPORTED_AT).read()
 
 
 def orders_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 15)
+    spark: SparkSession,
+    data_dir: str,
+    moment: datetime = datetime(2024, 7, 15),
+    exported_at: datetime = EXPORTED_AT,
 ) -> DataFrame:
-    """All orders as they stood at a past moment, read from their version history."""
-    return history.orders_as_of(order_version_history(spark, data_dir), moment)
+    """All orders as they stood at a moment since the export, read from their version history."""
+    return history.orders_as_of(_order_history(spark, data_dir, exported_at), moment)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +129,11 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(order_version_history(spark, data_dir))
 
 
+def _order_history(spark: SparkSession, data_dir: str, exported_at: datetime) -> Table:
+    exported, feed = read_raw(spark, data_dir, ORDERS), read_feed(spark, data_dir)
+    return history.publish_order_history(Warehouse.in_scratch(spark), exported, feed, exported_at)
+
+
 def _caught_up(spark: SparkSession, data_dir: str, *marts: Mart) -> Warehouse:
     warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
     catch_up(warehouse, read_feed(spark, data_dir), FEED_BATCHES, marts)

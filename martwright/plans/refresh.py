@@ -1,6 +1,6 @@
 """The daily run: load the export, test staging, build the enriched table, build the marts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 from uuid import uuid4
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.concurrency import run_each
 from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.marts import MARTS
+from martwright.models.snapshot import Snapshot
 from martwright.operators.frames import literal_rows
 from martwright.plans.build import (
     build_enriched,
@@ -62,7 +63,9 @@ class DailyRun:
     """A run that can stop anywhere and be resumed by another process under the same `run_id`.
 
     All its progress is stored in the warehouse: finished steps in the run's ledger, and in each
-    table a note of the attempt that wrote it. `layouts` partitions or clusters tables, by name.
+    table a note of the attempt that wrote it. The ledger also has the versions of the tables that
+    were tested, and later steps read just those; so rows that arrive meanwhile wait for the next
+    run. `layouts` and `sources` are those of `build_models`.
     """
 
     warehouse: Warehouse
@@ -70,6 +73,7 @@ class DailyRun:
     options: LoadOptions
     run_id: str
     layouts: Mapping[str, Layout] = field(default_factory=dict)
+    sources: Collection[str] | None = None
 
     def run(self, until: str | None = None) -> Report:
         """Do the unfinished steps; with `until`, stop after the phase that has that step."""
@@ -83,12 +87,16 @@ class DailyRun:
         return self._conclude(ledger)
 
     def rerun(self, step: str) -> Report:
-        """Do one step again, and no other. The phases before it must have succeeded."""
+        """Do one step again, and no other. The phases before it must have succeeded.
+
+        The phases after it count as unfinished again, since they rest on its former result.
+        """
         earlier = [other for phase in PHASES[: _phase_of(step)] for other in phase]
         ledger = self._start_attempt()
         if unfinished := [other for other in earlier if other not in ledger.steps]:
             raise ValueError(f"cannot run {step} before {', '.join(unfinished)}")
         ledger.report(earlier).raise_on_failure()
+        ledger.reopen([step, *(s for phase in PHASES[_phase_of(step) + 1 :] for s in phase)])
         self._do(step, ledger)
         return self._conclude(ledger)
 
@@ -110,29 +118,35 @@ class DailyRun:
     def _start_attempt(self) -> "_Ledger":
         folder = f"{self.warehouse.folder(Layer.AUDIT)}/runs/{self.run_id}"
         journal = Journal(self.warehouse.spark, folder)
-        stored = journal.latest() or {"attempt": 0, "steps": {}}
-        ledger = _Ledger(journal, stored["attempt"] + 1, stored["steps"])
+        stored = journal.latest() or {"attempt": 0, "steps": {}, "versions": {}}
+        ledger = _Ledger(journal, stored["attempt"] + 1, stored["steps"], stored["versions"])
         ledger.save()
         return ledger
 
     def _do(self, step: str, ledger: "_Ledger") -> None:
         receipt, layout = Receipt(self._note_name, ledger.attempt), self.layouts.get(step, PLAIN)
+        enriched, versions = self.warehouse.intermediate(ORDER_ENRICHED), {}
         if step == LOAD:
             loads = load_folder(self.warehouse, self.source_folder, self.options, receipt)
             outcomes = [Outcome(load.table_name, Status.LOADED, load.rows_loaded) for load in loads]
         elif step == STAGING:
-            outcomes = build_staging(self.warehouse)
+            snapshot = Snapshot.latest(self.warehouse, self.sources)
+            outcomes, versions = build_staging(snapshot), snapshot.versions
         elif step == ORDER_ENRICHED:
-            outcomes = build_enriched(self.warehouse, layout, receipt.notes)
+            tested = Snapshot(self.warehouse, ledger.versions[STAGING])
+            outcomes = build_enriched(tested, layout, receipt.notes)
+            versions = {enriched.name: enriched.version().number}
         else:
-            outcomes = build_mart(self.warehouse, _MARTS[step], layout, receipt.notes)
-        ledger.finish(step, outcomes)
+            rows = enriched.read(ledger.versions[ORDER_ENRICHED][enriched.name])
+            outcomes = build_mart(self.warehouse, _MARTS[step], rows, layout, receipt.notes)
+        ledger.finish(step, outcomes, versions)
 
     def _conclude(self, ledger: "_Ledger") -> Report:
         if ledger.report([STAGING]).failures:
             outcomes = [*ledger.report([LOAD, STAGING]).outcomes, *skipped_after_staging()]
         else:
             outcomes = ledger.report(STEPS).outcomes
+        self.warehouse.repoint_shared_marts()
         report = store_report(self.warehouse, outcomes)
         report.raise_on_failure()
         return report
@@ -140,20 +154,27 @@ class DailyRun:
 
 @dataclass
 class _Ledger:
-    """The current attempt of a run, and the outcomes of the steps finished in any attempt."""
+    """A run's attempt, and per finished step its outcomes and the versions it vouches for."""
 
     journal: Journal
     attempt: int
     steps: dict[str, Sequence[Sequence]]
+    versions: dict[str, Mapping[str, int]]
     lock: Lock = field(default_factory=Lock)
 
-    def finish(self, step: str, outcomes: Sequence[Outcome]) -> None:
+    def finish(self, step: str, outcomes: Sequence[Outcome], versions: Mapping[str, int]) -> None:
         with self.lock:
-            self.steps[step] = outcomes
+            self.steps[step], self.versions[step] = outcomes, versions
             self.save()
 
+    def reopen(self, steps: Sequence[str]) -> None:
+        for step in self.steps.keys() & steps:
+            del self.steps[step], self.versions[step]
+        self.save()
+
     def save(self) -> None:
-        self.journal.append({"attempt": self.attempt, "steps": self.steps})
+        progress = {"steps": self.steps, "versions": self.versions}
+        self.journal.append({"attempt": self.attempt, **progress})
 
     def report(self, steps: Sequence[str]) -> Report:
         stored = [outcome for step in steps for outcome in self.steps.get(step, [])]

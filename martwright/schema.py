@@ -33,7 +33,13 @@ class RawTable:
     @property
     def typed_key(self) -> list[str]:
         """SQL expressions for the key after conversion, under which '1.0' equals '1'."""
-        return [lenient_sql(column, self.columns[column]) for column in self.key]
+        kinds = {column: self.columns[column] for column in self.key}
+        return [name if kind is TEXT else lenient_sql(name, kind) for name, kind in kinds.items()]
+
+    @property
+    def bucket_column(self) -> str:
+        """The key column by which the table is bucketed. All rows of an order go together."""
+        return "order_id" if "order_id" in self.key else self.key[0]
 
 
 ORDERS = RawTable(

@@ -24,6 +24,8 @@ class Layout:
         order = [*self.partition_by, *self.cluster_by]
         if not order:
             return rows
+        if not self.cluster_by:
+            return rows.hint("rebalance", *self.partition_by)
         # With the input partition as last sort key, a dominant value spans neighbouring tasks.
         return (
             rows.withColumn("_origin", F.spark_partition_id())

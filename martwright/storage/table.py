@@ -1,16 +1,17 @@
 """Parquet tables that readers never see half written.
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite leaves no table at all.
-So every write goes to a new folder, and a journal entry then names the folders that make up the
+So every write goes to new folders, and a journal entry then names the folders that make up the
 table. Nothing is ever deleted: running readers are safe, and old versions stay readable.
 
-An upsert writes only the changed rows, as a patch, so its cost follows the size of the change and
-not that of the table. Readers drop the replaced rows with one anti-join.
+A read is always a plain scan of these folders. An upsert is settled when it is written, by
+rewriting the buckets that its keys fall in.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,42 +19,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.conversions import quoted
-from martwright.operators.frames import is_small, literal_rows, stack
-from martwright.operators.keyed import key_columns, same_key
+from martwright.functions.dates import MICROS_PER_DAY
+from martwright.operators.frames import literal_rows, stack
+from martwright.operators.keyed import KeySet
 from martwright.storage.files import FileSystem, base_name, literal_path
 from martwright.storage.journal import Journal
+from martwright.storage.scratch import Scratch
 from martwright.storage.segment import PLAIN, Layout, Segment
+from martwright.storage.split import Split, bucketing, folder_bytes
 
 # Columns with this prefix hold the jobs' own bookkeeping, and ordinary readers don't see them.
 HIDDEN_PREFIX = "__"
 # An upserted row with true in this column removes the stored rows of its key and adds none.
 DELETED = "__deleted"
-# The version that wrote a row. It is null in the rows that precede all patches.
-_WRITTEN_IN = "__written_in"
-_JOURNAL_FOLDER = "_versions"
+# When appends leave a part with more small folders than this, they are rewritten as one.
+MAX_SMALL_FOLDERS = 8
 
-# Patches slow reads down. Beyond this number the small ones are combined, and if together they
-# have outgrown this share of the table's size, the table is rewritten without them.
-MAX_PATCHES = 8
-MAX_PATCH_SHARE = 0.25
+# Folders are named like partitions, so that Spark can scan any number of them at once.
+_WRITE, _PART = "__write", "__part"
+_JOURNAL_FOLDER = "_versions"
 
 Notes = Mapping[str, Any]
-RowFilter = Callable[[DataFrame], DataFrame]
+
+
+class Folder(NamedTuple):
+    """Stored rows of one `part` of the table's split, or of any if that is None."""
+
+    path: str
+    size: int
+    part: int | None = None
 
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Version 0 is the table that does not exist yet.
 
-    `added` has the folders of the rows that are new in it, and is None if it replaced all rows.
+    `added` has the paths of the rows that are new in it, and is None if these are not kept apart.
     """
 
     number: int = 0
     fields: Sequence[dict] = ()
-    folders: Sequence[str] = ()
+    folders: Sequence[Folder] = ()
     layout: Layout = PLAIN
-    patches: Sequence[str] = ()
-    patch_key: Sequence[str] = ()
+    split: Split | None = None
     notes: Notes = field(default_factory=dict)
     added: Sequence[str] | None = None
 
@@ -61,6 +69,10 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson({"fields": self.fields})
 
+    @property
+    def size(self) -> int:
+        return sum(folder.size for folder in self.folders)
+
     def widened(self, schema: StructType) -> "Version":
         """This version with the columns of `schema` that it lacks; old rows get nulls there."""
         types = {column.name: column.dataType.simpleString() for column in self.schema}
@@ -70,6 +82,14 @@ class Version:
         added = [column.jsonValue() for column in schema if column.name not in types]
         return replace(self, fields=[*self.fields, *added])
 
+    def folders_for(self, keys: KeySet | None) -> list[Folder]:
+        """The folders that can hold one of `keys`."""
+        parts = keys.parts(self.split) if keys and self.split else None
+        return [f for f in self.folders if parts is None or f.part is None or f.part in parts]
+
+    def swapped(self, old: Sequence[Folder], new: Sequence[Folder]) -> "Version":
+        return replace(self, folders=[*sorted(set(self.folders).difference(old)), *new])
+
 
 class Table:
     """A table in the folder `path`, for one writer at a time and any number of readers.
@@ -84,6 +104,7 @@ class Table:
         self.path = path
         self.name = base_name(path)
         self._files = FileSystem(spark, path)
+        self._root = self._files.qualified(path)
         self._journal = Journal(spark, f"{path}/{_JOURNAL_FOLDER}")
 
     def version(self, number: int | None = None) -> Version:
@@ -92,8 +113,10 @@ class Table:
         if number == 0:
             return Version()
         entry = self._journal.read(number)
-        layout = Layout(**{role: tuple(columns) for role, columns in entry["layout"].items()})
-        return Version(**{**entry, "layout": layout})
+        entry["folders"] = [Folder(*folder) for folder in entry["folders"]]
+        entry["layout"] = Layout(**{role: tuple(names) for role, names in entry["layout"].items()})
+        entry["split"] = entry["split"] and Split(**entry["split"])
+        return Version(**entry)
 
     def exists(self) -> bool:
         return self._journal.length() > 0
@@ -102,34 +125,27 @@ class Table:
         return self.version().notes.get(name, default)
 
     def read(
-        self, version: int | None = None, *, hidden: bool = False, narrow: RowFilter | None = None
+        self, version: int | None = None, *, hidden: bool = False, keys: KeySet | None = None
     ) -> DataFrame:
         """The rows of a version, by default the latest. Later writes don't affect the result.
 
-        `narrow` filters the files' rows before any shuffle. It may look only at columns of the
-        key by which the table is upserted.
+        With `keys`, only their rows are returned, and only the buckets that they fall in are read.
         """
-        rows = self._live_rows(self._published(version), narrow)
-        names = [name for name in rows.columns if hidden or not name.startswith(HIDDEN_PREFIX)]
-        return rows.selectExpr(*map(quoted, names))
-
-    def convert(
-        self, select: Sequence[str], version: int | None = None, *, narrow: RowFilter | None = None
-    ) -> DataFrame:
-        """Like `read`, but through expressions that may fail. They never see a replaced row."""
         state = self._published(version)
-        rows = self._live_rows(state, narrow)
-        if state.patches:
-            # Spark would move filters on the expressions below the anti-join, but not past this.
-            rows = rows.where(F.spark_partition_id() >= 0)
-        return rows.selectExpr(*select)
+        rows = self._scan(state, state.folders_for(keys))
+        names = [name for name in rows.columns if hidden or not name.startswith(HIDDEN_PREFIX)]
+        return (keys.select(rows) if keys else rows).selectExpr(*map(quoted, names))
 
-    def scan(self) -> DataFrame:
-        """All rows in the latest version's files, with hidden columns and even if since replaced.
+    def read_since(self, column: str, micros: int) -> DataFrame:
+        """The rows, with hidden columns, whose time `column` is `micros` or later.
 
-        This spares the anti-join where an outdated row does no harm.
+        If the table is split by the days of that column, earlier days are not opened.
         """
-        return self._scan(self._published())
+        state = self._published()
+        folders, first_day = state.folders, micros // MICROS_PER_DAY
+        if state.split == Split(column):
+            folders = [f for f in folders if f.part is None or f.part >= first_day]
+        return self._scan(state, folders).where(F.col(column) >= micros)
 
     def written(self, after: int, through: int | None = None) -> DataFrame | None:
         """The rows appended or upserted after one version, up to another or the latest.
@@ -138,15 +154,26 @@ class Table:
         """
         last = self._published(through)
         added = [self.version(number).added for number in range(after + 1, last.number + 1)]
-        folders = [folder for some in added for folder in some or ()]
-        if None in added or not all(map(self._files.exists, folders)):
+        paths = [path for some in added for path in some or ()]
+        if None in added or not all(map(self._files.exists, paths)):
             return None
-        return self._scan(replace(last, folders=folders, patches=()))
+        return self._scan(replace(last, layout=PLAIN), [Folder(path, 0) for path in paths])
 
     def row_count(self) -> int | None:
         """The rows that a reader sees, or None if there is no table yet."""
         return self.read().count() if self.exists() else None
 
+    def location(self) -> str | None:
+        """A path pattern under which any reader finds the current rows, if there is such a one."""
+        state = self._published()
+        paths = [folder.path for folder in state.folders]
+        if len(paths) == 1:
+            return literal_path(paths[0])
+        names = [path.removeprefix(f"{self._root}/") for path in paths]
+        if not paths or state.layout.partition_by or set(names) & set(paths):
+            return None
+        return f"{literal_path(self._root)}/{{{','.join(names)}}}"
+
     def create_if_absent(self, schema: str) -> None:
         """Publish an empty table with these columns, unless there is a table already."""
         if not self.exists():
@@ -154,48 +181,80 @@ class Table:
 
     def adopt(self, segment: Segment) -> None:
         """Publish existing Parquet data as the table's content, without copying or changing it."""
-        folder = FileSystem(self.spark, segment.folder).qualified(segment.folder)
-        self._publish(Version(self._journal.length(), folders=[folder]).widened(segment.schema))
+        files = FileSystem(self.spark, segment.folder)
+        size = files.size(segment.folder) if files.exists(segment.folder) else 0
+        folders = [Folder(files.qualified(segment.folder), size)]
+        self._publish(Version(self._journal.length(), folders=folders).widened(segment.schema))
 
     def replace(
-        self, rows: DataFrame | Segment, *, layout: Layout = PLAIN, notes: Notes | None = None
+        self,
+        rows: DataFrame | Segment,
+        *,
+        layout: Layout = PLAIN,
+        split: Split | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Swap the table's rows and columns for `rows`. A segment is moved into the table."""
-        state = Version(self._journal.length(), layout=layout).widened(rows.schema)
-        self._publish(replace(state, folders=[self._store(rows, layout)]), notes)
+        state = Version(self._journal.length(), layout=layout, split=split).widened(rows.schema)
+        self._publish(replace(state, folders=self._store(rows, state)), notes)
 
-    def append(self, rows: DataFrame | Segment, *, notes: Notes | None = None) -> None:
-        """Add `rows`, leaving the stored files untouched. A segment is moved into the table."""
-        state = self.version()
-        if state.patches:
-            rows = _stamped(rows.read(self.spark) if isinstance(rows, Segment) else rows, state)
-        state = state.widened(rows.schema)
-        folder = self._store(rows, state.layout)
-        self._publish(replace(state, folders=[*state.folders, folder]), notes, added=[folder])
+    def append(
+        self, rows: DataFrame | Segment, *, by_day: str | None = None, notes: Notes | None = None
+    ) -> None:
+        """Add `rows`. A segment is moved into the table.
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], *, notes: Notes | None = None) -> None:
+        `by_day` names a filled column of microseconds, by whose days a table without a split is
+        split from now on.
+        """
+        state = self.version().widened(rows.schema)
+        if by_day and not state.split:
+            state = replace(state, split=Split(by_day))
+        new = self._store(rows, state)
+        added = None if state.layout.partition_by else [folder.path for folder in new]
+        self._publish(self._rolled_up(state.swapped([], new)), notes, added)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        *,
+        bucket_by: str | None = None,
+        notes: Notes | None = None,
+    ) -> None:
         """Put `rows` in the place of all stored rows that share a key with them.
 
-        The key is a list of columns or SQL expressions, and null counts as a value of it.
+        The key is a list of columns or SQL expressions, and null counts as a value of it. A table
+        that outgrows one folder is bucketed by `bucket_by`, by default the key's first part.
         """
         if not key:
             raise ValueError(f"cannot merge into {self.name}: no key is declared")
+        segment = Segment.write(rows, self._new_folder())
+        incoming = changes = segment.read(self.spark)
+        if DELETED in changes.columns:
+            incoming = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        state = self.version().widened(incoming.schema)
+        size = state.size + self._files.size(segment.folder)
+        split = bucketing(self.spark, bucket_by or key[0], size, state.split)
+        with Scratch(self.spark) as scratch:
+            keys = KeySet(changes, key, scratch)
+            touched = state.folders_for(keys) if split == state.split else state.folders
+            state = replace(state, split=split)
+            merged = stack([keys.exclude(self._scan(state, touched)), incoming])
+            state = state.swapped(touched, self._store(merged, state))
+        self._publish(state, notes, added=[segment.folder])
+
+    def bucket(self, column: str) -> None:
+        """Rewrite the table in buckets of `column`, unless it is small or has fitting ones."""
         state = self.version()
-        if state.patches and state.patch_key != list(key):
-            state = self._rewritten(state)
-        rows = _stamped(rows, state)
-        state = state.widened(rows.schema)
-        patch = self._store(rows, PLAIN)
-        state = replace(state, patches=[*state.patches, patch], patch_key=list(key))
-        self._publish(self._tidied(state), notes, added=[patch])
-
-    def compact(self) -> str:
-        """Bring the table's content into one plain Parquet folder, and return that."""
+        split = bucketing(self.spark, column, state.size, state.split)
+        if split not in (None, state.split):
+            self._rewrite(state, split)
+
+    def compact(self) -> None:
+        """Rewrite the table in one folder, unless it is in one."""
         state = self._published()
-        if state.patches or len(state.folders) != 1:
-            state = self._rewritten(state)
-            self._publish(state, added=[])
-        return state.folders[0]
+        if len(state.folders) != 1:
+            self._rewrite(state, None)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the latest `keep_versions` versions reads.
@@ -206,9 +265,12 @@ class Table:
             raise ValueError("the latest version must be kept")
         latest = self._published().number
         kept = [self.version(number) for number in range(latest, 0, -1)[:keep_versions]]
-        used = {base_name(path) for state in kept for path in (*state.folders, *state.patches)}
-        used.add(_JOURNAL_FOLDER)
-        return sorted(e.path for e in self._files.entries(self.path) if e.name not in used)
+        used = {folder.path for state in kept for folder in state.folders}
+        partly_used, found = {path.rpartition("/")[0] for path in used}, []
+        for entry in self._files.entries(self._root):
+            found += self._files.entries(entry.path) if entry.path in partly_used else [entry]
+        used.add(f"{self._root}/{_JOURNAL_FOLDER}")
+        return sorted(entry.path for entry in found if entry.is_folder and entry.path not in used)
 
     def _published(self, number: int | None = None) -> Version:
         state = self.version(number)
@@ -216,67 +278,51 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return state
 
-    def _scan(self, state: Version) -> DataFrame:
-        groups = [[*state.folders, *state.patches]]
-        if state.layout.partition_by:
-            # Spark infers partition values under one root folder at a time.
-            groups = [*([folder] for folder in state.folders), state.patches]
-        scans = [
-            self.spark.read.schema(state.schema).parquet(*map(literal_path, folders))
-            for folders in groups
-            if folders
-        ]
-        return stack(scans) if scans else literal_rows(self.spark, [], state.schema.toDDL())
-
-    def _newest_rows(self, state: Version, narrow: RowFilter | None = None) -> DataFrame:
-        """The rows that no later patch replaces, deletion marks included."""
-        narrow = narrow or (lambda rows: rows)
-        rows = narrow(self._scan(state))
-        if not state.patches:
-            return rows
-        patched = (
-            narrow(self._scan(replace(state, folders=())))
-            .groupBy(*key_columns(state.patch_key))
-            .agg(F.max(_WRITTEN_IN).alias("_patched_in"))
-        )
-        outdated = same_key(state.patch_key) & F.expr(f"coalesce({_WRITTEN_IN}, 0) < _patched_in")
-        return rows.join(F.broadcast(patched) if is_small(patched) else patched, outdated, "anti")
-
-    def _live_rows(self, state: Version, narrow: RowFilter | None = None) -> DataFrame:
-        rows, names = self._newest_rows(state, narrow), state.schema.names
-        if DELETED in names:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        return rows.selectExpr(*(quoted(n) for n in names if n not in (DELETED, _WRITTEN_IN)))
-
-    def _tidied(self, state: Version) -> Version:
-        if len(state.patches) <= MAX_PATCHES:
-            return state
-        sizes = [self._files.size(patch) for patch in state.patches]
-        if sum(sizes) > MAX_PATCH_SHARE * sum(map(self._files.size, state.folders)):
-            return self._rewritten(state)
-        # Sparing the patches that outweigh all later ones keeps a row from being copied often.
-        spared = 0
-        while spared < len(sizes) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
-            spared += 1
-        rows = self._newest_rows(replace(state, folders=(), patches=state.patches[spared:]))
-        return replace(state, patches=[*state.patches[:spared], self._store(rows, PLAIN)])
-
-    def _rewritten(self, state: Version) -> Version:
-        folder = self._store(self._live_rows(state), state.layout)
-        return replace(state, folders=[folder], patches=())
-
-    def _store(self, rows: DataFrame | Segment, layout: Layout) -> str:
-        folder = self._new_folder()
+    def _scan(self, state: Version, folders: Sequence[Folder]) -> DataFrame:
+        schema = state.schema
+        if not folders:
+            return literal_rows(self.spark, [], schema.toDDL())
+        options = {"basePath": self._root} if state.layout.partition_by else {}
+        reader = self.spark.read.schema(schema).options(**options)
+        rows = reader.parquet(*(literal_path(folder.path) for folder in folders))
+        return rows.selectExpr(*map(quoted, schema.names)) if options else rows
+
+    def _rolled_up(self, state: Version) -> Version:
+        # Folders from before the split stay as they are: their rows may belong to no part.
+        movable = [folder for folder in state.folders if folder.part is not None or not state.split]
+        limit = folder_bytes(self.spark)
+        small = [folder for folder in movable if folder.size < limit]
+        counts = Counter(folder.part for folder in small)
+        if crowded := [folder for folder in small if counts[folder.part] > MAX_SMALL_FOLDERS]:
+            rows = self._scan(state, crowded).hint("rebalance")
+            return state.swapped(crowded, self._store(rows, state))
+        return state
+
+    def _rewrite(self, state: Version, split: Split | None) -> None:
+        rows, state = self._scan(state, state.folders), replace(state, split=split)
+        self._publish(replace(state, folders=self._store(rows, state)), added=[])
+
+    def _store(self, rows: DataFrame | Segment, state: Version) -> list[Folder]:
+        """Write rows in the layout and the split of `state`."""
+        path, layout = self._new_folder(), state.layout
         if isinstance(rows, Segment):
-            arranged = layout.partition_by or layout.cluster_by
-            if not arranged and self._files.same_as(FileSystem(self.spark, rows.folder)):
-                self._files.move(rows.folder, folder)
-                return folder
+            as_it_is = layout == PLAIN and not state.split
+            if as_it_is and self._files.same_as(FileSystem(self.spark, rows.folder)):
+                self._files.move(rows.folder, path)
+                return [Folder(path, self._files.size(path))]
             rows = rows.read(self.spark)
-        return Segment.write(rows, folder, layout).folder
+        if not state.split:
+            return [Folder(Segment.write(rows, path, layout).folder, self._files.size(path))]
+        rows = rows.withColumn(_PART, state.split.part_of(F.expr(state.split.column)))
+        Segment.write(rows, path, replace(layout, partition_by=(_PART, *layout.partition_by)))
+        return [
+            Folder(entry.path, self._files.size(entry.path), int(entry.name.partition("=")[2]))
+            for entry in self._files.entries(path)
+            if entry.name.startswith(_PART)
+        ]
 
     def _new_folder(self) -> str:
-        return self._files.qualified(f"{self.path}/{uuid4().hex}")
+        return f"{self._root}/{_WRITE}=w{uuid4().hex}"
 
     def _publish(
         self, state: Version, notes: Notes | None = None, added: Sequence[str] | None = None
@@ -284,8 +330,3 @@ class Table:
         notes = {**state.notes, **(notes or {})}
         state = replace(state, number=state.number + 1, notes=notes, added=added)
         self._journal.write(state.number, asdict(state))
-
-
-def _stamped(rows: DataFrame, state: Version) -> DataFrame:
-    """Mark `rows` as written by the version that follows `state`."""
-    return rows.withColumn(_WRITTEN_IN, F.lit(state.number + 1))

@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.conversions import quoted
-from martwright.storage.files import FileSystem, base_name, literal_path
+from martwright.storage.files import FileSystem, base_name
 from martwright.storage.journal import Journal
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
@@ -43,7 +43,8 @@ class View:
         definition = self._journal.latest()
         if definition is None:
             raise FileNotFoundError(f"no view has been defined at {self.path}")
-        return self._warehouse.raw(definition["source"]).convert(definition["select"], raw_version)
+        rows = self._warehouse.raw(definition["source"]).read(raw_version)
+        return rows.selectExpr(*definition["select"])
 
 
 class Warehouse:
@@ -108,17 +109,37 @@ class Warehouse:
     def share_marts(self) -> None:
         """Point lasting catalog views, as in `shop_marts.daily_sales`, at the current marts.
 
-        The views read plain Parquet folders, so their readers don't need this library.
+        The views read plain Parquet folders, so their readers don't need this library. From now
+        on, every job that writes a mart repoints them.
         """
-        database = _sql_name(f"{self.name}_{Layer.MARTS}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.shared_database}")
         for name, table in self.contents(Layer.MARTS).items():
-            folder = quoted(literal_path(table.compact()))
+            if table.location() is None:
+                table.compact()
             columns = ", ".join(map(quoted, table.read().columns))
             self.spark.sql(
-                f"CREATE OR REPLACE VIEW {database}.{_sql_name(name)}"
-                f" AS SELECT {columns} FROM parquet.{folder}"
+                f"CREATE OR REPLACE VIEW {self.shared_database}.{_sql_name(name)}"
+                f" AS SELECT {columns} FROM parquet.{quoted(table.location())}"
             )
+        if not self._is_shared():
+            FileSystem(self.spark, self.base).create_text(self._shared_mark, self.shared_database)
+
+    def repoint_shared_marts(self) -> None:
+        """Bring the catalog views up to date, if `share_marts` has ever made them."""
+        if self._is_shared():
+            self.share_marts()
+
+    @property
+    def shared_database(self) -> str:
+        """The catalog database of the shared marts."""
+        return _sql_name(f"{self.name}_{Layer.MARTS}")
+
+    @property
+    def _shared_mark(self) -> str:
+        return f"{self.base}/shared_as.txt"
+
+    def _is_shared(self) -> bool:
+        return FileSystem(self.spark, self.base).exists(self._shared_mark)
 
     def _table(self, layer: Layer, name: str) -> Table:
         return self._open_table(f"{self.folder(layer)}/{name}")

@@ -1,4 +1,4 @@
-"""Streams that fill the raw layer: the feed appended, the feed merged, and landing files."""
+"""Streams that fill the raw layer: the feed appended, and the feed merged."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -13,7 +13,6 @@ from martwright.models.marts import MARTS, Mart
 from martwright.operators.frames import literal_rows, stack
 from martwright.operators.keyed import KeySet
 from martwright.plans.incremental import apply_changes, update
-from martwright.plans.ingest import DROP_COLUMN
 from martwright.plans.merge import (
     CheckedBatch,
     check_batch,
@@ -22,16 +21,11 @@ from martwright.plans.merge import (
     read_merged,
 )
 from martwright.schema import FEED_TABLES, ORDERS, RawTable
-from martwright.sources.csv_files import read_csv
-from martwright.sources.discovery import CSV_SUFFIX
 from martwright.sources.feed import FEED_QUARANTINE, messages_for
-from martwright.storage.files import FileSystem, literal_path
 from martwright.storage.scratch import Scratch
 from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming.runner import ANY_FILE_AGE, BatchMark, start
-
-MAX_FILES_PER_BATCH = 32
+from martwright.streaming.runner import BatchMark, start
 
 # The hidden columns by which an appended change is recognised when it is delivered again.
 _EVENT_MICROS, _PAYLOAD_DIGEST = "__event_micros", "__payload_digest"
@@ -124,43 +118,6 @@ def maintain_marts(
     return start(warehouse, "maintain_marts", messages, handle, interval)
 
 
-def load_landing_files(
-    warehouse: Warehouse, landing: str, table: RawTable, interval: str | None = None
-) -> StreamingQuery:
-    """Append every file `<table>.csv` that appears at any depth under `landing`, exactly once.
-
-    The stream carries only the files' paths. Each file is then read in parallel and with its own
-    header, as in a batch load. Files must appear whole, by being renamed into place.
-    """
-    spark, stored = warehouse.spark, warehouse.raw(table.name)
-    root = FileSystem(spark, landing).qualified(landing)
-    paths = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp_ltz, length bigint, content binary")
-        .options(
-            recursiveFileLookup=True,
-            pathGlobFilter=table.name + CSV_SUFFIX,
-            maxFilesPerTrigger=MAX_FILES_PER_BATCH,
-            maxFileAge=ANY_FILE_AGE,
-        )
-        .load(literal_path(root))
-        .select("path")
-    )
-
-    def read(path: str, scratch: Scratch) -> DataFrame:
-        drop_name = path.removeprefix(f"{root}/").partition("/")[0]
-        return read_csv(spark, path, scratch).withColumn(DROP_COLUMN, F.lit(drop_name))
-
-    def handle(new_files: DataFrame, mark: BatchMark) -> None:
-        new_paths = [] if mark.is_in(stored) else [row.path for row in new_files.collect()]
-        if new_paths:
-            with Scratch(spark) as scratch:
-                files = run_each(spark, partial(read, scratch=scratch), new_paths)
-                stored.append(stack(files), notes=mark.notes)
-
-    return start(warehouse, f"landing_{table.name}", paths, handle, interval)
-
-
 def _append_new(
     stored: Table, table: RawTable, batch: CheckedBatch, mark: BatchMark, scratch: Scratch
 ) -> None:
@@ -174,9 +131,8 @@ def _append_new(
         .distinct()
     )
     if _EVENT_MICROS in stored.version().schema.names:
-        # Parquet's statistics skip the files whose changes all precede this batch.
-        known = stored.scan().where(F.col(_EVENT_MICROS) >= batch.first_event_micros)
-        known = KeySet(changes, identity, scratch).prune(known.select(*identity))
+        known = stored.read_since(_EVENT_MICROS, batch.first_event_micros)
+        known = KeySet(changes, identity, scratch).select(known.select(*identity))
         changes = changes.join(known, identity, "anti")
     usable = stored.note(_USABLE_NOTE, 0) + batch.usable[table]
-    stored.append(changes, notes={**mark.notes, _USABLE_NOTE: usable})
+    stored.append(changes, by_day=_EVENT_MICROS, notes={**mark.notes, _USABLE_NOTE: usable})

@@ -12,6 +12,7 @@ from martwright.models.enriched import is_awaited
 from martwright.models.staging import read_staged, stage
 from martwright.operators.frames import stack
 from martwright.operators.keyed import KeySet
+from martwright.operators.skew import JoinSide
 from martwright.plans.merge import CheckedBatch, check_batch, merge_changes
 from martwright.schema import ORDERS, PAYMENTS
 from martwright.sources.feed import changes_for, messages_for
@@ -104,10 +105,10 @@ def match_payments(
             placed, _ = run_all(
                 warehouse.spark,
                 lambda: scratch.materialize(_touched_orders(batch, matches, horizon, scratch)),
-                lambda: payment_log.append(_payment_events(batch)),
+                lambda: payment_log.append(_payment_events(batch), by_day="paid_micros"),
             )
-            recent = payment_log.read().where(F.col("paid_micros") >= horizon)
-            recent = KeySet(placed, ["order_id"], scratch).prune(recent)
+            recent = payment_log.read_since("paid_micros", horizon)
+            recent = KeySet(placed, ["order_id"], scratch).select(recent)
             matches.upsert(_settle(placed, recent, deadline), ["order_id"])
 
     timely = messages_for(messages, [ORDERS, PAYMENTS]).where(_arrived_within(max_delay))
@@ -139,7 +140,7 @@ def list_overdue_orders(
                 return
             merge_changes(latest_changes, ORDERS, batch.changes(ORDERS))
             named = KeySet(batch.changes(ORDERS), ORDERS.key, scratch)
-            changed = stage(latest_changes.read(narrow=named.select), ORDERS)
+            changed = stage(latest_changes.read(keys=named), ORDERS)
             awaited.upsert(_estimates(changed, (~is_awaited()).alias(DELETED)), ORDERS.key)
         day = batch.last_event_micros // MICROS_PER_DAY
         day = max(day, overdue.note(_CLOCK_NOTE, day))
@@ -174,20 +175,16 @@ def _touched_orders(
             batch.changes(PAYMENTS).select("order_id"),
         ]
     )
-    known = matches.read(narrow=KeySet(mentions, ["order_id"], scratch).prune)
-    return (
-        stack([mentions.withColumn("touched", F.lit(True)), known])
-        .groupBy("order_id")
-        .agg(F.min("placed_at").alias("placed_at"), F.bool_or("touched").alias("touched"))
-        .where(F.col("touched") & (F.unix_micros("placed_at") >= horizon))
-        .drop("touched")
-    )
+    known = matches.read(keys=KeySet(mentions, ["order_id"], scratch))
+    placed = stack([mentions, known]).groupBy("order_id").agg(F.min("placed_at").alias("placed_at"))
+    return placed.where(F.unix_micros("placed_at") >= horizon)
 
 
 def _settle(placed: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
     in_time = (F.col("paid_micros") - F.unix_micros("placed_at")).between(0, micros(deadline))
+    matched = JoinSide.probed(payments, "order_id").left_join(placed, "order_id").rows
     return (
-        stack([placed, payments.join(placed, "order_id").where(in_time)])
+        stack([placed, matched.where(in_time)])
         .groupBy("order_id", "placed_at")
         .agg(
             F.timestamp_micros(F.min("paid_micros")).alias("first_paid_at"),

@@ -64,6 +64,7 @@ def start(
         # The query id lasts as long as the checkpoint does, and so do the batch numbers.
         stream = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, BatchMark(stream, number))
+        warehouse.repoint_shared_marts()
 
     return (
         rows.writeStream.foreachBatch(handle_batch)

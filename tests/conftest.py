@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from martwright.operators.frames import SMALL_BYTES_SETTING
 from martwright.schema import RAW_TABLES
 from martwright.sources.export import adopt_export
+from martwright.storage.split import FOLDER_BYTES_SETTING
 from martwright.storage.warehouse import Warehouse
 from tests import shop
 from tests.scrambled import scrambled_tables
@@ -22,6 +23,13 @@ from tests.support import altered_copy, write_export
 # On test-sized data a query spends its time in planning, so several are run side by side.
 CONCURRENT_QUERIES = 6
 
+# With these, the library and Spark treat every input as too large to broadcast or to keep whole.
+AS_IF_LARGE = {
+    SMALL_BYTES_SETTING: 0,
+    FOLDER_BYTES_SETTING: 4_000,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -67,9 +75,15 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(set_conf: Callable[[str, object], None]) -> None:
-    """Make the library and Spark treat every input as too large to broadcast."""
-    set_conf(SMALL_BYTES_SETTING, 0)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting, value in AS_IF_LARGE.items():
+        set_conf(setting, value)
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test with the plans for small tables, and again with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.fixture
@@ -90,9 +104,19 @@ def stocked(warehouse: Warehouse, shop_dir: str) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(shop_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+def given() -> Path:
+    """The folder of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dirs(
+    given: Path, shop_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> dict[str, str]:
     """The data folders, by the names that tests give as their `data` parameter."""
-    given, scrambled = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("scrambled")
+    scrambled = tmp_path_factory.mktemp("scrambled")
     for wholesale_table in ("orders", "lineitem"):
         shutil.copy(given / "sf0.001" / f"{wholesale_table}.parquet", scrambled)
     return {

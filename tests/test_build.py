@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from martwright.operators.frames import literal_rows
+from martwright.plans import build
 from martwright.plans.build import audit_rebuild, build_models
 from martwright.quality.checks import not_null, run_checks, unique
 from martwright.quality.failures import NULL_FAILURES, audit_not_null, repeated_keys
@@ -73,3 +74,16 @@ def test_a_table_that_lost_a_declared_column_stops_the_build(stocked):
     lines.replace(lines.read().drop("price"))
     with pytest.raises(AnalysisException, match="`price` cannot be resolved"):
         build_models(stocked)
+
+
+def test_a_row_that_is_appended_during_a_build_is_not_published_untested(stocked, monkeypatch):
+    test_staging = build.build_staging
+
+    def test_then_append(snapshot):
+        outcomes = test_staging(snapshot)
+        append(stocked, ORDERS, shop.order("o1", None, "2024-05-05"))
+        return outcomes
+
+    monkeypatch.setattr(build, "build_staging", test_then_append)
+    assert not build_models(stocked).failures
+    assert stocked.intermediate("order_enriched").row_count() == 8

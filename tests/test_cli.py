@@ -55,6 +55,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, warehouse, shop_dir, tmp_p
     traced = run("audit", "mart-reconciliation", data_dir=base)
     assert_matches_sql(traced, plain_sql("mart_reconciliation"), shop_dir)
 
+    run("share-marts", warehouse=base)
     run("update", feed=feed, warehouse=base)
     changed = run("restatements", warehouse=base, since_version=1)
     assert_matches_sql(changed, plain_sql("daily_sales_restatements"), shop_dir)
@@ -64,7 +65,6 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, warehouse, shop_dir, tmp_p
     unused = run("unused-folders", warehouse=base, keep_versions=1)
     assert ("raw_orders",) in rows_of(unused, "table_name")
 
-    run("share-marts", warehouse=base)
     shared = spark.table("shop_marts.daily_sales").drop("order_month")
     assert_matches_sql(shared, plain_sql("daily_sales_after_feed"), shop_dir)
 
@@ -104,6 +104,7 @@ def test_the_feed_is_streamed_and_kept_as_history(spark, run, warehouse, shop_di
     run("order-history", feed=inbox, warehouse=base)
     orders = run("orders-as-of", warehouse=base, moment="2024-07-01T10:59")
     assert dict(rows_of(orders, "order_id", "order_status"))["o3"] == "created"
+    assert main(["orders-as-of", "--warehouse", base, "--moment", "2024-01-08"], spark) == 2
 
 
 def test_landed_files_are_inspected_and_loaded(run, warehouse, tmp_path):

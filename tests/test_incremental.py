@@ -6,20 +6,30 @@ from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.layers import open_layers
 from martwright.models.layouts import BY_MONTH_AND_SELLER, in_date_range
 from martwright.models.marts import DAILY_SALES, MARTS, STATE_SALES
+from martwright.models.snapshot import Snapshot
 from martwright.models.staging import select_list
-from martwright.operators.frames import SMALL_BYTES_SETTING
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models, built_tables
 from martwright.plans.incremental import apply_changes, update
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode, load_folder
 from martwright.plans.merge import merge_changes, merge_messages, read_merged
-from martwright.schema import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, SELLERS
+from martwright.schema import CORE_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
+from martwright.sources.export import adopt_export
 from martwright.sources.feed import FEED_QUARANTINE
 from martwright.storage.segment import Layout
+from martwright.storage.split import FOLDER_BYTES_SETTING
 from martwright.storage.table import Table
 from tests import shop
-from tests.support import assert_matches_sql, feed_frame, message, raw_frame, rows_of, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_frames,
+    feed_frame,
+    message,
+    raw_frame,
+    rows_of,
+    write_files,
+)
 
 
 def assert_equals_full_build(warehouse, shop_dir):
@@ -89,10 +99,9 @@ def test_large_partitioned_tables_end_as_a_full_build(spark, stocked, shop_dir,
     assert in_date_range(daily.read(), date(2024, 7, 1), date(2024, 7, 31)).count() == 1
 
 
-def test_a_change_that_no_enriched_row_shows_rebuilds_no_order(spark, stocked, set_conf):
+def test_a_change_that_no_enriched_row_shows_rebuilds_no_order(spark, stocked, at_any_size):
     stocked.raw(SELLERS.name).append(raw_frame(spark, SELLERS, [shop.seller("s2", "BB")]))
     update(stocked, marts=[])
-    set_conf(SMALL_BYTES_SETTING, 0)
     heavier = shop.product("p1", "brinquedo") | {"product_weight_g": "9"}
     no_longer_repeated = shop.seller("s2", "BB")
     feed = [message(1, "raw_products", heavier), message(2, SELLERS.name, no_longer_repeated)]
@@ -152,3 +161,60 @@ def test_a_bad_value_no_longer_fails_jobs_once_it_is_corrected(spark, stocked):
         assert rows_of(in_date_range(orders, *march), "order_id") == [("o6",)]
     backfill(stocked, *march)
     assert in_date_range(read_backfilled(stocked), *march).count() == 1
+
+
+def test_a_backfill_converts_the_values_of_its_own_orders_and_no_others(spark, stocked, at_any_size):
+    first_of_january = date(2024, 1, 1), date(2024, 1, 1)
+    stocked.mart(DAILY_SALES.name).create_if_absent("order_date date")
+    stocked.raw(REVIEWS.name).append(raw_frame(spark, REVIEWS, [shop.review("r", "o5", "five")]))
+    backfill(stocked, *first_of_january)
+    assert rows_of(read_backfilled(stocked), "total_orders", "avg_review_score") == [(2, 4)]
+
+    line = shop.line("o1", "two", "p1", "s1", "1", "1")
+    stocked.raw(ITEMS.name).append(raw_frame(spark, ITEMS, [line]))
+    with pytest.raises(Exception, match=r"cannot convert order_item_id .*\[two\]"):
+        backfill(stocked, *first_of_january)
+
+
+def test_one_message_opens_one_bucket_of_each_large_table(
+    spark, warehouse, data_dirs, set_conf, monkeypatch
+):
+    set_conf(FOLDER_BYTES_SETTING, 50_000)
+    adopt_export(warehouse, data_dirs["sample"], CORE_TABLES)
+    update(warehouse, [STATE_SALES])
+    customer_id = warehouse.raw(ORDERS.name).read().first().customer_id
+    opened, scan = {}, Table._scan
+
+    def noting_scan(table, state, folders):
+        if state.split:
+            opened.setdefault(table.name, set()).update(f.part for f in folders if f in state.folders)
+        return scan(table, state, folders)
+
+    with monkeypatch.context() as watched:
+        watched.setattr(Table, "_scan", noting_scan)
+        moved = message(1, CUSTOMERS.name, shop.customer(customer_id, "ZZ"))
+        apply_changes(warehouse, feed_frame(spark, [moved]), [STATE_SALES])
+    large = {table.name for table in warehouse.tables() if table.version().size > 50_000}
+    assert {name: len(parts) for name, parts in opened.items()} == dict.fromkeys(large, 1)
+    assert len(large) == 7
+    from_scratch = STATE_SALES.build(Snapshot.latest(warehouse).enrich_all())
+    assert_same_frames(warehouse.mart(STATE_SALES.name).read(), from_scratch)
+    assert ("ZZ",) in rows_of(from_scratch, "customer_state")
+
+
+def test_a_further_source_is_stored_and_follows_all_changes(spark, stocked):
+    def longitudes():
+        rows = stocked.intermediate(ORDER_ENRICHED).read().where("order_id = 'o2'")
+        return rows_of(rows, "customer_lng", "seller_lng")
+
+    build_models(stocked, sources=["zip_locations"])
+    assert longitudes() == [(None, 90)]
+    moved = message(1, CUSTOMERS.name, shop.customer("c2", "BB", prefix="01001"))
+    apply_changes(stocked, feed_frame(spark, [moved]), marts=[])
+    assert longitudes() == [(0, 90)]
+    point = shop.TABLES[GEOLOCATION.name][-1] | {"geolocation_lng": "70"}
+    stocked.raw(GEOLOCATION.name).append(raw_frame(spark, GEOLOCATION, [point]))
+    update(stocked, marts=[])
+    assert longitudes() == [(0, 80)]
+    with pytest.raises(ValueError, match="unknown source weather"):
+        build_models(stocked, sources=["weather"])

@@ -89,6 +89,36 @@ def test_appends_follow_changing_headers_and_take_each_drop_once(warehouse, land
     ]
 
 
+def test_files_whose_names_spark_hides_are_loaded_once(warehouse, land, options):
+    files = {
+        "1/_extra.csv": 'a\n"two\nlines"\n',
+        "1/.late/.dotted.csv": "a\n2\n",
+        "1/_parts.csv/part-0.csv": "a\n3\n",
+        "1/_parts.csv/_SUCCESS": "done",
+        "1/ok.csv": "a\n4\n",
+    }
+    for _ in range(2):
+        load_drops(warehouse, land(files), options(WriteMode.APPEND))
+    assert {table.name: rows_of(table.read()) for table in warehouse.tables()} == {
+        "_extra": [("two\nlines",)],
+        ".dotted": [("2",)],
+        "_parts": [("3",)],
+        "ok": [("4",)],
+    }
+
+
+def test_a_late_drop_is_appended_but_never_overwrites_newer_rows(warehouse, land):
+    def drop(name):
+        return {f"{name}/raw_{t}s.csv": f"{t}_id\n{name}\n" for t in ("seller", "order")}
+
+    options = LoadOptions(load_mode=LoadMode.DIRECT, table_modes={"raw_orders": WriteMode.APPEND})
+    load_drops(warehouse, land(drop("2")), options)
+    with pytest.raises(ValueError, match="later drops already are: 1/raw_sellers.csv$"):
+        load_drops(warehouse, land(drop("1") | drop("3")), options)
+    assert rows_of(warehouse.raw("raw_orders").read()) == [("1",), ("2",), ("3",)]
+    assert rows_of(warehouse.raw("raw_sellers").read()) == [("3",)]
+
+
 def test_a_merge_takes_the_last_record_and_sets_keyless_ones_aside(warehouse, land, options):
     header = "order_id,order_item_id,price\n"
     files = {

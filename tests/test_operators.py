@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import keyed
 from martwright.operators.frames import literal_rows
 from martwright.operators.frequent import frequent_values
 from martwright.operators.keyed import KeySet, latest_per_key
@@ -71,21 +70,18 @@ def test_few_keys_are_broadcast_and_null_is_a_key(spark):
     assert "hashpartitioning" not in plan_of(picked)
 
 
-@pytest.mark.parametrize("words", [4, 2**10])
-def test_many_keys_pick_exactly_whatever_passes_the_filter(spark, as_if_large, monkeypatch, words):
-    monkeypatch.setattr(keyed, "BLOOM_WORDS", words)
+def test_many_keys_pick_and_exclude_exactly(spark, as_if_large):
     rows = keyed_rows(spark, "a", "NULL")
-    wanted = rows.where("a % 7 = 0")
-    assert_same_frames(KeySet(wanted, ["k", "a + 1"], Scratch(spark)).select(rows), wanted)
+    keys = KeySet(rows.where("a % 7 = 0"), ["k", "a + 1"], Scratch(spark))
+    assert_same_frames(keys.select(rows), rows.where("a % 7 = 0"))
+    assert_same_frames(keys.exclude(rows), rows.where("a % 7 != 0"))
 
 
-def test_pruning_keeps_all_wanted_rows_and_few_others(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(keyed, "BLOOM_WORDS", 500)
-    rows = keyed_rows(spark, "a", "string(id)")
-    pruned = KeySet(rows.where("a < 1000"), ["k"], Scratch(spark)).prune(rows)
-    wanted, others = pruned.selectExpr("count_if(a < 1000)", "count_if(a >= 1000)").first()
-    assert wanted == 1000 and others < 0.005 * ROWS
-    assert "hashpartitioning" not in plan_of(pruned)
+def test_a_hot_key_is_spread_when_many_keys_are_joined(spark, as_if_large, uncoalesced):
+    rows = keyed_rows(spark, "a", "'1'")
+    picked = KeySet(rows, ["k"], Scratch(spark)).select(rows)
+    sizes = Counter(rows_of(picked.select(F.spark_partition_id())))
+    assert sizes.total() == ROWS and max(sizes.values()) < 0.25 * ROWS
 
 
 def test_the_latest_row_of_a_key_is_kept_whole(spark):

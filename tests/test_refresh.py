@@ -5,9 +5,10 @@ from martwright.plain_sql import plain_sql
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode
 from martwright.plans.refresh import DailyRun, refresh
 from martwright.quality.results import RunFailed, Status
+from martwright.schema import ORDERS
 from martwright.storage.table import Table
 from tests import shop
-from tests.support import assert_matches_sql, rows_of, write_csv_export
+from tests.support import assert_matches_sql, raw_frame, rows_of, write_csv_export
 
 
 @pytest.fixture
@@ -50,7 +51,8 @@ def test_a_run_resumes_wherever_it_stopped_and_loads_nothing_twice(appending_run
         appending_run.run()
     appending_run.run(until="order_enriched")
     assert not appending_run.warehouse.mart("daily_sales").exists()
-    appending_run.run()
+    loaded = {node: n for node, status, n in appending_run.run().outcomes if status is Status.LOADED}
+    assert loaded == {name: len(rows) for name, rows in shop.TABLES.items()}
     appending_run.rerun("state_sales")
 
     expected = {name: (1, len(rows)) for name, rows in shop.TABLES.items()} | {
@@ -68,3 +70,28 @@ def test_a_step_cannot_run_before_its_inputs(appending_run):
         appending_run.rerun("order_enriched")
     with pytest.raises(ValueError, match="unknown step"):
         appending_run.rerun("dashboard")
+
+
+def test_a_resumed_run_builds_only_the_rows_that_it_tested(spark, warehouse, appending_run):
+    appending_run.run(until="staging")
+    untested = raw_frame(spark, ORDERS, [shop.order("o1", None, "2024-05-05")])
+    warehouse.raw(ORDERS.name).append(untested)
+    appending_run.run(until="order_enriched")
+    enriched = warehouse.intermediate("order_enriched")
+    assert enriched.row_count() == 8
+    enriched.append(enriched.read())
+    appending_run.run()
+    assert sum(n for (n,) in rows_of(warehouse.mart("daily_sales").read(), "total_items")) == 8
+
+
+def test_a_repeated_load_must_be_tested_again(warehouse, source, tmp_path):
+    options = LoadOptions(WriteMode.REPLACE, LoadMode.DIRECT)
+    DailyRun(warehouse, source, options, "monday").run(until="staging")
+    tables = {**shop.TABLES, "raw_sellers": [shop.seller("s1", "AA")] * 2}
+    run = DailyRun(warehouse, write_csv_export(tmp_path / "resent", tables), options, "monday")
+    run.rerun("load")
+    with pytest.raises(ValueError, match="before staging"):
+        run.rerun("order_enriched")
+    with pytest.raises(RunFailed, match="unique:stg_sellers.seller_id"):
+        run.run()
+    assert not warehouse.intermediate("order_enriched").exists()

@@ -7,8 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.plain_sql import plain_sql
 from martwright.plans.ingest import read_loaded
-from martwright.schema import ITEMS, ORDERS
+from martwright.quality.results import BUILD_RESULTS
+from martwright.schema import ITEMS, ORDERS, PAYMENTS
+from martwright.storage import table as tables
 from martwright.streaming import ingestion, monitors
+from martwright.streaming.landing import LandingWatcher
 from martwright.streaming.runner import read_feed_stream
 from tests import shop
 from tests.support import assert_matches_sql, feed_frame, message, rows_of, write_files
@@ -78,7 +81,7 @@ def test_the_clock_lists_a_silent_order_and_its_delivery_removes_it(stocked, del
 def test_each_landed_file_is_loaded_exactly_once(warehouse, tmp_path, monkeypatch):
     def land(files):
         landing = write_files(tmp_path / "landing zone", files)
-        ingestion.load_landing_files(warehouse, landing, ITEMS).awaitTermination()
+        LandingWatcher(warehouse, landing, ITEMS).run()
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="lost"):
         crash_before_saving_progress(broken)
@@ -98,5 +101,42 @@ def test_a_file_that_was_written_long_before_it_landed_is_loaded(warehouse, tmp_
     for drop, modified in {"recent": 1_700_000_000, "restored": 1_600_000_000}.items():
         landing = write_files(tmp_path / "landing", {f"{drop}/raw_order_items.csv": "price\n1\n"})
         os.utime(f"{landing}/{drop}/raw_order_items.csv", (modified, modified))
-        ingestion.load_landing_files(warehouse, landing, ITEMS).awaitTermination()
+        LandingWatcher(warehouse, landing, ITEMS).run()
     assert rows_of(read_loaded(warehouse, ITEMS), "drop_name") == [("recent",), ("restored",)]
+
+
+def test_files_in_folders_that_spark_hides_are_loaded_exactly_once(warehouse, tmp_path):
+    for folders in (["d1/_resent", "d1/_day=1"], ["d2/.late", "d2"], []):
+        files = {f"{folder}/raw_order_items.csv": f"order_id\n{folder}\n" for folder in folders}
+        LandingWatcher(warehouse, write_files(tmp_path / "landing", files), ITEMS).run()
+    loaded = [folder for (folder,) in rows_of(read_loaded(warehouse, ITEMS), "order_id")]
+    assert loaded == ["d1/_day=1", "d1/_resent", "d2", "d2/.late"]
+
+
+def test_a_landed_file_reaches_the_marts_only_if_the_tests_pass(stocked, tmp_path):
+    def dates_after(drop, record):
+        text = f"order_id,customer_id,order_purchase_timestamp\n{record}\n"
+        landing = write_files(tmp_path / "landing", {f"{drop}/raw_orders.csv": text})
+        LandingWatcher(stocked, landing, ORDERS, build=True).run()
+        return stocked.mart("daily_sales").row_count(), stocked.audit(BUILD_RESULTS).note("failed")
+
+    assert dates_after("monday", "o6,c1,2024-03-04") == (5, False)
+    assert dates_after("tuesday", "o6,c1,2024-03-05") == (5, True)
+
+
+def test_the_folders_that_a_batch_opens_stop_growing(stocked, deliver, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
+    read_since, opened = tables.Table.read_since, []
+
+    def noting_read(*arguments):
+        rows = read_since(*arguments)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(tables.Table, "read_since", noting_read)
+    for n in range(7):
+        payment, time = shop.payment("o1", str(n), "1"), f"2024-07-0{1 + n // 4} 0{n}:00"
+        deliver(ingestion.append_feed, [message(n, PAYMENTS.name, payment, time)])
+    # The exported file is always among them.
+    assert opened == [2, 3, 2, 1, 2, 3]
+    assert stocked.raw(PAYMENTS.name).row_count() == 2 + 7

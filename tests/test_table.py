@@ -4,12 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import MICROS_PER_DAY
 from martwright.operators.frames import literal_rows
 from martwright.operators.keyed import KeySet
 from martwright.storage import table as tables
 from martwright.storage.journal import Journal
 from martwright.storage.scratch import CHECKPOINT_SETTING, Scratch
 from martwright.storage.segment import Layout
+from martwright.storage.split import FOLDER_BYTES_SETTING
 from martwright.storage.table import DELETED, Table
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -54,26 +56,26 @@ def test_appends_may_add_columns_but_not_change_types(table, frame):
         table.append(frame().selectExpr("k AS v"))
 
 
-def test_an_upsert_needs_a_key_and_leaves_the_stored_files_alone(table, frame):
+def test_an_upsert_needs_a_key_and_leaves_the_earlier_version_alone(table, frame):
     table.replace(frame(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     with pytest.raises(ValueError, match="no key is declared"):
         table.upsert(frame(), [])
     table.upsert(frame(("a", 5), (None, 6), ("c", 7)), ["k"])
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 3), ("c", 7)]
-    assert table.version().folders == table.version(1).folders
+    assert rows_of(table.read(version=1)) == [(None, 4), ("a", 1), ("a", 2), ("b", 3)]
 
 
-def test_a_partitioned_table_takes_upserts_by_changing_keys(table, frame):
+def test_a_partitioned_table_takes_upserts_by_changing_keys(table, frame, at_any_size):
     table.replace(frame(("a", 1), ("b", 2), ("c", None)), layout=Layout(partition_by=("v",)))
     table.upsert(frame(("a", 2)), ["k"])
     table.upsert(frame(("d", 2)), ["v"])
     assert rows_of(table.read()) == [("c", None), ("d", 2)]
 
 
-@pytest.mark.parametrize("patch_share", [0.25, 100])
-def test_any_series_of_writes_matches_a_list(table, frame, monkeypatch, patch_share):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    monkeypatch.setattr(tables, "MAX_PATCH_SHARE", patch_share)
+@pytest.mark.parametrize("folder_bytes", [1_000, 10**9])
+def test_any_series_of_writes_matches_a_list(table, frame, monkeypatch, set_conf, folder_bytes):
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 1)
+    set_conf(FOLDER_BYTES_SETTING, folder_bytes)
     generator, keys = random.Random(1), [None, *"abcdefgh"]
     expected = [(key, 0) for key in keys]
     table.replace(frame(*expected))
@@ -87,31 +89,50 @@ def test_any_series_of_writes_matches_a_list(table, frame, monkeypatch, patch_sh
             table.upsert(frame(*rows).withColumn(DELETED, F.lit(write == "delete")), ["k"])
             expected = [row for row in expected if row[0] not in chosen]
         expected += [] if write == "delete" else rows
-        assert len(table.version().patches) <= 2
+    assert bool(table.version().split) == (folder_bytes == 1_000)
+    assert_same_rows(rows_of(table.spark.read.parquet(table.location()), "k", "v"), expected)
     assert_same_rows(rows_of(table.read()), expected)
     table.compact()
-    assert not table.version().patches
+    assert len(table.version().folders) == 1
     assert_same_rows(rows_of(table.read()), expected)
 
 
-def test_spark_splits_a_hot_key_when_reading_through_large_patches(
+def test_an_upsert_rewrites_only_its_bucket_and_reads_stay_plain_scans(
     spark, table, as_if_large, set_conf
 ):
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1_000)
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1_000)
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, -1) AS k", "id")
+    set_conf(FOLDER_BYTES_SETTING, 40_000)
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS k", "id")
     table.replace(rows)
-    table.upsert(rows.where("k = 10").withColumn("id", F.lit(0).cast("bigint")), ["k"])
-    picked = table.read(narrow=KeySet(rows, ["k"], Scratch(spark)).select)
-    assert len(picked.collect()) == 30_000
-    assert "SortMergeJoin(skew=true) LeftSemi" in plan_of(picked)
-    assert "SortMergeJoin(skew=true) LeftAnti" in plan_of(picked)
+    table.bucket("k")
+    before, change = table.version(), rows.where("k = 10").withColumn("id", -F.col("id"))
+    table.upsert(change, ["k"])
+
+    [rewritten] = set(before.folders).difference(table.version().folders)
+    assert len(before.folders) > 4 and rewritten.path in table.unused_folders()
+    assert not {folder.path for folder in table.version().folders} & set(table.unused_folders())
+    negative = table.read().where("id < 0")
+    assert rows_of(negative) == [(10, -10)] and table.row_count() == 30_000
+    assert "LessThan(id,0)" in plan_of(negative) and "Exchange" not in plan_of(negative)
+    assert len(table.version().folders_for(KeySet(change, ["k"], Scratch(spark)))) == 1
+
+
+def test_appends_by_day_are_rolled_up_and_old_days_stay_closed(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
+    table.replace(literal_rows(spark, [[None]], "micros bigint"))
+    times, opened = [n * MICROS_PER_DAY // 6 for n in range(-6, 6)], []
+    for time in times:
+        table.append(literal_rows(spark, [[time]], "micros bigint"), by_day="micros")
+        opened.append(len(table.read_since("micros", time).inputFiles()))
+    # The file from before the split is always among them.
+    assert opened == [2, 3] * 6
+    assert rows_of(table.read_since("micros", times[4])) == [(time,) for time in times[4:]]
+    assert table.row_count() == 1 + len(times)
 
 
 def test_unused_folders_are_listed_but_kept(table, frame):
     for value in range(3):
         table.replace(frame(("a", value)))
-    assert table.unused_folders(keep_versions=2) == table.version(1).folders
+    assert table.unused_folders(keep_versions=2) == [table.version(1).folders[0].path]
     assert rows_of(table.read(version=1)) == [("a", 0)]
 
 
