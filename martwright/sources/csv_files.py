@@ -9,7 +9,7 @@ split a file with multi-line fields, nor tell a short record from a long or uncl
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -48,6 +48,8 @@ MISSING_MARKERS = (
 # The column by which the records of a file sort in the order in which they stand in it.
 RECORD_ORDER = "__record_order"
 
+_PART_PATH = "_metadata.file_path"
+
 
 class MalformedCsv(ValueError):
     """A file whose header cannot be used."""
@@ -110,19 +112,19 @@ def read_records(spark: SparkSession, headers: Sequence[Header], scratch: Scratc
     """The records of several files, as (source, RECORD_ORDER, record, fields).
 
     `source` is the file's index in `headers`, and `fields` are still quoted: see `value_sql`.
-    A first pass finds the files in which every line is a record. Those need no shuffle.
+    A first pass finds the part files in which every line is a record. Those need no shuffle.
     """
     if not headers:
         return literal_rows(spark, [], "source int, record string, fields array<string>")
     headers = [_under_visible_name(spark, header, scratch) for header in headers]
     header_text = F.get(F.lit([header.text for header in headers]), "source")
-    is_regular = _regular_sources(_read_lines(spark, dict(enumerate(headers))), header_text)
-    parts = []
-    if regular := {source: h for source, h in enumerate(headers) if is_regular[source]}:
-        records = _read_lines(spark, regular).withColumn("record", _without_carriage_return("line"))
-        parts.append(records.where(F.col("record") != header_text).drop("line"))
-    if irregular := {source: h for source, h in enumerate(headers) if not is_regular[source]}:
-        records = join_lines(_read_lines(spark, irregular), scratch).withColumns(
+    irregular = _irregular_parts(_read_lines(spark, headers, F.lit(True)), header_text)
+    is_irregular = F.col(_PART_PATH).isin(irregular)
+    lines = _read_lines(spark, headers, ~is_irregular)
+    records = lines.withColumn("record", _without_carriage_return("line")).drop("line")
+    parts = [records.where(F.col("record") != header_text)]
+    if irregular:
+        records = join_lines(_read_lines(spark, headers, is_irregular), scratch).withColumns(
             {"record": _without_carriage_return("record"), "split": F.lit(0).cast("bigint")}
         )
         header_index = F.get(F.lit([header.line_index for header in headers]), "source")
@@ -166,33 +168,33 @@ def _under_visible_name(spark: SparkSession, header: Header, scratch: Scratch) -
     return replace(header, path=copy, uri=FileSystem(spark, copy).uri(copy))
 
 
-def _read_lines(spark: SparkSession, headers: Mapping[int, Header]) -> DataFrame:
-    """The lines of all files in one scan, each with its key in `headers` as its `source`."""
-    paths = [literal_path(header.path) for header in headers.values()]
+def _read_lines(spark: SparkSession, headers: Sequence[Header], chosen: Column) -> DataFrame:
+    """The lines of the `chosen` part files in one scan, with their file's index as `source`."""
+    paths = [literal_path(header.path) for header in headers]
+    scan = spark.read.text(paths, lineSep="\n").where(chosen)
     # Directly above a file scan, these ids follow the line order and survive a task's retry.
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS part",
+    lines = scan.selectExpr(
+        f"{_PART_PATH} AS part",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS position",
         "value AS line",
     )
     if len(headers) == 1:
-        return lines.withColumn("source", F.lit(*headers))
-    uris = [(source, header.uri) for source, header in headers.items()]
+        return lines.withColumn("source", F.lit(0))
+    uris = [(source, header.uri) for source, header in enumerate(headers)]
     sources = F.broadcast(literal_rows(spark, uris, "source int, uri string"))
     folder = "left(part, length(part) - length(substring_index(part, '/', -1)) - 1)"
     candidates = lines.withColumn("uri", F.expr(f"explode(array(part, {folder}))"))
     return candidates.join(sources, "uri").drop("uri")
 
 
-def _regular_sources(lines: DataFrame, header_text: Column) -> dict[int, bool]:
-    """Per source, whether no field spans lines and the header can be told by its text."""
-    parts = lines.groupBy("source", "part").agg(
+def _irregular_parts(lines: DataFrame, header_text: Column) -> list[str]:
+    """The part files in which a field spans lines, or the header cannot be told by its text."""
+    parts = lines.groupBy("part").agg(
         F.bool_or(ends_inside_quotes(F.col("line"))).alias("spans_lines"),
         F.count_if(_without_carriage_return("line") == header_text).alias("headers"),
     )
-    regular = F.expr("bool_and(headers = 1 AND NOT spans_lines)")
-    return dict(parts.groupBy("source").agg(regular).collect())
+    return [row.part for row in parts.where("headers != 1 OR spans_lines").collect()]
 
 
 def _below_header(records: DataFrame, header_index: Column, header_text: Column) -> DataFrame:

@@ -15,6 +15,9 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 
+# A record that fills whole file splits of more than this many bytes comes from a stray quote.
+MAX_RECORD_BYTES = 256 * 2**20
+
 _FILE = ["source", "part"]
 _SPLIT = [*_FILE, "split"]
 
@@ -28,7 +31,8 @@ def join_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn (source, part, split, position, line) into (source, part, position, record).
 
     `split` and `position` order the lines of a file. In the result `position` numbers the file's
-    records from 0, empty ones included. A quote that is never closed fails the job.
+    records from 0, empty ones included. A quote that is never closed fails the job, and so does
+    one that stays open for longer than a task could hold.
     """
     traced = scratch.materialize(_trace_both_cases(lines))
     numbered = traced.join(scratch.materialize(_split_starts(traced)), _SPLIT).selectExpr(
@@ -75,6 +79,7 @@ def _split_starts(traced: DataFrame) -> DataFrame:
         F.max_by("open_if_inside", "position").alias("open_if_inside"),
         F.sum(1 - F.col("open_if_outside")).alias("records_if_outside"),
         F.sum(1 - F.col("open_if_inside")).alias("records_if_inside"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
     order = Window.partitionBy(*_FILE).orderBy("split")
     left_open = F.lead("split").over(order).isNull() & (F.col("open_if_outside") == 1)
@@ -82,11 +87,13 @@ def _split_starts(traced: DataFrame) -> DataFrame:
         left_open, F.raise_error(F.concat(F.lit("unclosed quote in "), "part"))
     ).otherwise(F.lag("open_if_outside", 1, 0).over(order) == 1)
     records = F.expr("if(starts_inside, records_if_inside, records_if_outside)")
-    return (
-        _chain(splits, order)
-        .withColumn("starts_inside", starts_inside)
-        .select(*_SPLIT, "starts_inside", _sum_before(records, order).alias("records_before"))
-    )
+    starts = _chain(splits, order).withColumn("starts_inside", starts_inside)
+    starts = starts.withColumn("records_before", _sum_before(records, order))
+    one_record = Window.partitionBy(*_FILE, "records_before")
+    endless = F.sum(F.when(records == 0, F.col("bytes"))).over(one_record) > MAX_RECORD_BYTES
+    failure = F.raise_error(F.concat(F.lit("a quote stays open for too long in "), "part"))
+    checked = F.when(endless, failure).otherwise(F.col("records_before"))
+    return starts.select(*_SPLIT, "starts_inside", checked.alias("records_before"))
 
 
 def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from martwright.operators.frames import literal_rows
+from martwright.sources import csv_records
 from martwright.sources.csv_files import (
     MISSING_MARKERS,
     RECORD_ORDER,
@@ -15,7 +16,7 @@ from martwright.sources.csv_files import (
     write_csv,
 )
 from martwright.storage.scratch import Scratch
-from tests.support import assert_same_frames, plan_of, rows_of
+from tests.support import assert_same_frames, plan_of, rows_of, write_files
 
 
 @pytest.fixture
@@ -96,3 +97,18 @@ def test_written_part_files_read_back_exactly(spark, tmp_path):
     rows = literal_rows(spark, records, "id string, a string, b string")
     write_csv(rows.repartition(3), str(tmp_path / "table.csv"))
     assert_same_frames(read_csv(spark, str(tmp_path / "table.csv"), Scratch(spark)), rows)
+
+
+def test_only_the_part_files_with_multi_line_fields_are_copied(spark, tmp_path):
+    parts = {"part-0.csv": "a\n" + "plain\n" * 50, "part 1 é.csv": 'a\n"two\nlines"\n'}
+    rows = read_csv(spark, write_files(tmp_path / "table.csv", parts), Scratch(spark))
+    assert rows_of(rows) == [("plain",)] * 50 + [("two\nlines",)]
+    copies = [file for file in rows.inputFiles() if file.endswith(".parquet")]
+    assert spark.read.parquet(*copies).count() < 10
+
+
+def test_two_stray_quotes_do_not_make_one_record_of_a_file(read_text, set_conf, monkeypatch):
+    set_conf("spark.sql.files.maxPartitionBytes", 200)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    with pytest.raises(Exception, match="a quote stays open for too long"):
+        read_text('a\n"stray\n' + "plain\n" * 200 + 'stray"\n').collect()
