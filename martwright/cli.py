@@ -26,12 +26,16 @@ QUERY_GROUPS = {"report": reports, "audit": quality, "fit": learning}
 _TEXT_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and deliver its result.
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: ArgumentParser | None = None,
+) -> int:
+    """Run one command, by default of `build_parser`, and deliver its result.
 
     The exit status is 1 if a data test or the job failed, and 2 if the request was refused.
     """
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, settings = options.pop("_job"), options.pop("conf")
     delivery = {name: options.pop(name) for name in ("order_by", "output", "show")}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -53,10 +57,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martwright", description="Marketplace analytics on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    _add_commands(choices.add_parser, commands)
+    add_commands(choices.add_parser, commands)
     for name, module in QUERY_GROUPS.items():
         group = _documented(choices.add_parser, name, module)
-        _add_commands(group.add_subparsers(required=True, metavar="name").add_parser, module)
+        add_commands(group.add_subparsers(required=True, metavar="name").add_parser, module)
     return parser
 
 
@@ -77,7 +81,8 @@ def _deliver(rows: DataFrame, order_by: list[str] | None, output: str | None, sh
         rows.show(show, truncate=False)
 
 
-def _add_commands(add_parser: Callable[..., ArgumentParser], module: ModuleType) -> None:
+def add_commands(add_parser: Callable[..., ArgumentParser], module: ModuleType) -> None:
+    """Offer each job of `module` as a command."""
     for name, job in jobs_of(module).items():
         command = _documented(add_parser, name.replace("_", "-"), job)
         command.set_defaults(_job=job)
