@@ -53,8 +53,8 @@ def build_bit_sliced_index(
 ) -> BitSlicedIndex:
     """Index the `embedding` of every row, in the session's shared checkpoint folder.
 
-    Rows without a `vec_id` take no part, nor do vectors that are null or empty or have a null or
-    non-finite component. Shorter vectors are filled with zeros. Repeated rows are all indexed, and
+    Rows without a `vec_id` take no part, nor do vectors that are null or have a null or non-finite
+    component. Shorter and empty vectors are filled with zeros. Repeated rows are all indexed, and
     spread over the shards. An empty index finds nothing.
     """
     spark = rows.sparkSession
@@ -110,7 +110,7 @@ def top_rows(digits: list[np.ndarray], eligible: np.ndarray, k: int) -> np.ndarr
 
 
 def _add_bitmaps(pile: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Add bitmaps of one place by carry-save adders: their sum's digit, and the piles of carries."""
+    """Add bitmaps of one place by carry-save adders: their sum's digit, and the carries."""
     carries, count = [], len(pile)
     while count > 2:
         third = count // 3
@@ -146,7 +146,7 @@ def _quantised(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
 def _build_shard(members: pa.Table, scale: int) -> pa.Table:
     """The rows in the order of their ids. Components are stored as their excess over the least."""
     members = members.sort_by("vec_id")
-    width = members["vector"].combine_chunks().value_lengths().to_numpy().max()
+    width = members["vector"].combine_chunks().value_lengths().to_numpy().max(initial=1)
     values = _quantised(members["vector"], width, scale)
     least = values.min(axis=0)
     arrays = members["vec_id"].to_numpy(), least, slice_bits(values - least)

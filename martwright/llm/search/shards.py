@@ -21,14 +21,14 @@ QUERIES_PER_BLOCK = 256
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and, as doubles, the `vector` of the rows that can take part in a search.
 
-    Left out are rows without an id, and those whose `embedding` is null or empty, or has a null or
+    Left out are rows without an id, and those whose `embedding` is null or has a null or
     non-finite component.
     """
     vectors = rows.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     is_finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
-    return vectors.where(f"vec_id IS NOT NULL AND size(vector) > 0 AND {is_finite}")
+    return vectors.where(f"vec_id IS NOT NULL AND {is_finite}")
 
 
 def numbered(vectors: DataFrame, scratch: Scratch) -> DataFrame:

@@ -10,7 +10,7 @@ from martwright.llm.search.bit_sliced import build_bit_sliced_index, slice_bits,
 from martwright.llm.search.projected import Shard, build_projected_index, chi_square_quantile
 from tests.llm.corpus import best_by_brute_force, embeddings, with_clutter
 
-UNUSABLE = [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
+UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
 BOTH = pytest.mark.parametrize("build", [build_projected_index, build_bit_sliced_index])
 
 
@@ -40,7 +40,8 @@ def test_projected_search_stops_early_where_neighbours_stand_out(spark):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     index = build_projected_index(embeddings(spark, vectors))
     shard = Shard(index.shards.toArrow(), index.router.projection)
-    ids, _ = shard.nearest(vectors[0].astype(float), 0, -math.inf, 10, chi_square_quantile(0.95, 16))
+    stretch = chi_square_quantile(0.95, 16)
+    ids, _ = shard.nearest(vectors[0].astype(float), 0, -math.inf, 10, stretch)
     assert len(ids) == 10 and ids.max() < 30 and shard.verified < 60
 
 
@@ -85,11 +86,11 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark, build):
 
 @pytest.mark.parametrize(
     ("build", "unit", "zero"),
-    [(build_projected_index, 1, []), (build_bit_sliced_index, 256**2, [(5, 0)])],
+    [(build_projected_index, 1, []), (build_bit_sliced_index, 256**2, [(5, 0), (6, 0)])],
 )
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark, build, unit, zero):
-    vectors = [[1.0, 1.0], [2.0, 1.0], [2.0, 1.0], [1.0], [-1.0, 0.0, 4.0], [0.0, 0.0], [7.0, 7.0]]
-    ids = [1, 2, 2, 3, 4, 5, None, *range(10, 16)]
+    vectors = [[1.0, 1.0], [2.0, 1.0], [2.0, 1.0], [1.0], [-1.0, 0.0, 4.0], [0.0, 0.0], [], [7.0]]
+    ids = [1, 2, 2, 3, 4, 5, 6, None, *range(10, 15)]
     table = with_clutter(embeddings(spark, vectors + UNUSABLE, ids), "score", "shard", "vector")
     found = hits(build(table), table.where("vec_id = 1 OR vec_id >= 10"), 20)
     ranked = [(2, 3 * unit), (2, 3 * unit), (3, unit), *zero, (4, -unit)]
