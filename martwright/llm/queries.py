@@ -1,21 +1,18 @@
 """Each operator applied, with its standard settings, to the tables of a data folder.
 
 The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic) for some of
-them, and `embeddings` (vec_id, embedding). A fifth of the documents is held out: no classifier
-learns from them, so they show how well it does on new text.
+them, and `embeddings` (vec_id, embedding).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import sharding
 from martwright.llm.cross_entropy import cross_entropy_difference
 from martwright.llm.dedup.near_duplicates import duplicate_groups
 from martwright.llm.dedup.signatures import Scheme
-from martwright.llm.language.identifier import fit_language_identifier
-from martwright.llm.mixing.domains import fit_domain_classifier
-from martwright.llm.mixing.rates import Mixture, fit_mixture
-from martwright.llm.quality.ranking import Ranker, fit_to_labels, strength_threshold
+from martwright.llm.fitted import held_out, language_identifier, language_mixture, quality_ranker
+from martwright.llm.quality.ranking import strength_threshold
 from martwright.llm.search.bit_sliced import build_bit_sliced_index
 from martwright.llm.search.projected import build_projected_index
 from martwright.llm.support.tables import with_lookup
@@ -31,21 +28,6 @@ GOOD_SCORE = 0.3
 END_OF_DOCUMENT = 2
 
 
-def held_out() -> Column:
-    """Whether a row's `doc_id` is in the fifth that is never learned from. A null one is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
-
-
-def quality_ranker(docs: DataFrame, data_dir: str) -> Ranker:
-    """The ranker that the folder's quality labels teach on `docs`."""
-    return fit_to_labels(docs, read_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
-
-
-def language_mixture(docs: DataFrame) -> Mixture:
-    """Rates that keep the size of `docs`, and share it out by the root of each language's size."""
-    return fit_mixture(docs, fit_domain_classifier(docs.where(~held_out()), "lang"))
-
-
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards, and list each as it is read back, with its shard."""
     folder = Scratch(spark).path("shards")
@@ -105,7 +87,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, how sure that is, and whether it is ambiguous."""
     docs = read_table(spark, data_dir, "documents")
-    judged = fit_language_identifier(docs.where(~held_out())).identify(docs)
+    judged = language_identifier(docs).identify(docs)
     return judged.select("doc_id", held_out(), "lang_pred", "score", "ambiguous")
 
 
