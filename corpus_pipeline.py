@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.dedup.near_duplicates import drop_near_duplicates
-from martwright.llm.language.identifier import fit_language_identifier
-from martwright.llm.queries import held_out, language_mixture, quality_ranker
+from martwright.llm.fitted import language_identifier, language_mixture, quality_ranker
 from martwright.llm.support.tasks import whole_text
 from martwright.llm.tokens.bpe import round_trip
 from martwright.llm.tokens.vocabulary import Vocabulary
@@ -38,7 +37,7 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     The languages are learned from the documents whose `lang` is filled; if there is none, all go.
     """
-    return fit_language_identifier(docs.where(~held_out())).keep_identified(docs)
+    return language_identifier(docs).keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
