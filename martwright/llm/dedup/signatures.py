@@ -105,7 +105,7 @@ class Scheme:
         return is_first & (counts.sum(axis=1, dtype=np.uint16) <= self.max_distance)
 
     def is_link(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether sets of the sizes `left` and `right` are alike if `common` shingles are shared."""
+        """Whether sets of the sizes `left` and `right` are alike with `common` shingles."""
         return 100 * common >= self.percent * (left + right - common)
 
     @cached_property

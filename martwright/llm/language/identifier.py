@@ -62,7 +62,7 @@ class LanguageIdentifier:
         languages: Collection[str] | None = None,
         clear_odds: float = CLEAR_ODDS,
     ) -> DataFrame:
-        """The rows, unchanged, that are clearly in one of `languages` (default: any learned one)."""
+        """The rows, unchanged, that are clearly in one of `languages` (default: of all)."""
         judged = self.identify(docs.select("text", F.struct("*").alias("row")), clear_odds)
         wanted = F.col("lang_pred").isin(*(self.languages if languages is None else languages))
         return judged.where(wanted & ~F.col("ambiguous")).select("row.*")
@@ -112,8 +112,9 @@ def _passages(sample: LabelledSample, per_language: int) -> DataFrame:
     cut = F.substring("text", start.cast("int"), length.cast("int"))
     # The cut falls within words. Their stumps go, unless the passage has too few blanks for that.
     whole_words = F.regexp_replace(cut, r"(?s)^\S*\s(.*\p{L}.*)\s\S*$", "$1")
+    draw = F.xxhash64("turn", "seed").alias("draw")
     return (
-        turns.select(whole_words.alias("passage"), "label", F.xxhash64("turn", "seed").alias("draw"))
+        turns.select(whole_words.alias("passage"), "label", draw)
         .where(F.col("passage").rlike(_LETTER))
         .orderBy("draw", "label")
         .limit(per_language * len(sample.labels))

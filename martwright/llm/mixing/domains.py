@@ -64,11 +64,12 @@ def fit_domain_classifier(
     """
     sample = sample_per_label(labelled, domain, texts_per_domain)
     positions = range(len(sample.labels))
+    per_domain = [F.expr(f"count_if(label = {p}) AS n_{p}") for p in positions]
     counts = materialize(
         sample.rows.select("label", F.explode(_words()).alias("word"))
         .where("word != ''")
         .groupBy(_bucket().alias("bucket"))
-        .agg(F.count("*").alias("n"), *(F.expr(f"count_if(label = {p}) AS n_{p}") for p in positions))
+        .agg(F.count("*").alias("n"), *per_domain)
     )
     total, *totals = counts.agg(F.sum("n"), *(F.sum(f"n_{p}") for p in positions)).first()
     shared = SHARED_PROBABILITY * F.col("n") / (total or 1)

@@ -132,7 +132,8 @@ def _pair_up(better: np.ndarray, worse: np.ndarray) -> tuple[np.ndarray, np.ndar
     if not len(better) or not len(worse):
         return better[:0], worse[:0]
     n_pairs = PAIRS_PER_DOCUMENT * max(len(better), len(worse))
-    return np.resize(better, n_pairs), np.random.default_rng(0).permutation(np.resize(worse, n_pairs))
+    losers = np.random.default_rng(0).permutation(np.resize(worse, n_pairs))
+    return np.resize(better, n_pairs), losers
 
 
 def _fit_pairs(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
@@ -159,7 +160,7 @@ def _calibrated(
 def _logistic_fit(
     inputs: np.ndarray, targets: np.ndarray, importance: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """Minimise the weighted mean logistic loss plus a ridge, by Newton steps that never raise it."""
+    """Minimise the weighted mean logistic loss plus a ridge, by damped Newton steps."""
     importance = importance / importance.sum()
 
     def loss(weights: np.ndarray) -> float:

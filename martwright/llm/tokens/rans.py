@@ -4,8 +4,8 @@ The ids of a block are dealt in turn to many coders, its lanes, which write to o
 stream of 32-bit words; so each step of coding handles a whole row of ids. All numbers in a block
 are little-endian:
 
-    header       "RANS", crc32 of the frequency table (u32), ids (u64), lanes (u32), rows per span (u32)
-    checkpoints  for each span of rows: its first word (u64), crc32 of its ids (u32), states (u64 each)
+    header       "RANS", crc32 of the table (u32), ids (u64), lanes (u32), rows per span (u32)
+    checkpoints  per span: its first word (u64), crc32 of its ids (u32), the lanes' states (u64)
     words        u32 each
     trailer      crc32 of all the above (u32)
 
@@ -46,7 +46,7 @@ class FrequencyTable:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> Self:
-        """Share out the slots in proportion to `counts`, with one at least for an id that occurs."""
+        """Share out the slots in proportion to `counts`, one at least to an id that occurs."""
         spare = 2**PRECISION - np.count_nonzero(counts)
         if spare < 0:
             raise ValueError(f"more than {2**PRECISION} different ids occur")

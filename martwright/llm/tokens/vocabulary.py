@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 import sys
 import unicodedata
 from collections.abc import Mapping, Sequence
@@ -69,14 +68,14 @@ class Vocabulary:
 
 
 def splits_plainly(settings: Mapping) -> bool:
-    """Whether a tokenizer file cuts out special tokens and byte-level pieces, and alters nothing."""
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether a tokenizer cuts out special tokens and byte-level pieces, and alters nothing."""
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
 
 
@@ -88,7 +87,7 @@ def sufficient_lookahead(merges: Sequence[Merge], token_bytes: Sequence[bytes])
     before it to one behind it, and then by the length of that left token. `reach[t]` is the
     farthest that the frontier can have moved while the token `t` starts at it.
 
-    This needs each token to be made by one merge, before any merge uses it; other lists are refused.
+    Each token must be made by one merge, before any merge uses it; other lists are refused.
     """
     reach = {token: 0 for token, content in enumerate(token_bytes) if len(content) == 1}
     for left, right, result in merges:

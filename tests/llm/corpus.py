@@ -93,7 +93,7 @@ def runs_python(frame: DataFrame) -> bool:
 def best_by_brute_force(
     vectors: np.ndarray, ids: Sequence[int], query_rows: Iterable[int], k: int
 ) -> list[tuple]:
-    """(query_id, rank, vec_id, score) of the largest inner products, with ties to the smaller id."""
+    """(query_id, rank, vec_id, score) of the largest inner products, ties to the smaller id."""
     found = []
     for query in query_rows:
         scores = (vectors * vectors[query]).sum(axis=1).tolist()

@@ -31,7 +31,8 @@ def tokens_by_domain(rows, times):
 
 def test_expected_and_drawn_tokens_meet_the_targets(spark, classifier, as_if_large):
     docs = documents(spark, TEXTS + MIXED + [TEXTS[0]] * 500)
-    mixture = fit_mixture(docs, classifier, {"west": 1, "south": 2, "north": 1}, token_budget=40_000)
+    weights = {"west": 1, "south": 2, "north": 1}
+    mixture = fit_mixture(docs, classifier, weights, token_budget=40_000)
     rated = mixture.with_rates(docs)
     rows, targets = rows_of(rated, "doc_id"), {"north": 10_000, "south": 20_000, "west": 10_000}
     assert mixture.targets == targets
