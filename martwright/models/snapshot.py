@@ -31,7 +31,7 @@ class Snapshot:
             shown = cls.enriched(warehouse)
             sources = shown.sources if shown else []
         if unknown := set(sources).difference(FURTHER_SOURCES):
-            raise ValueError(f"unknown source {min(unknown)}; there is {', '.join(FURTHER_SOURCES)}")
+            raise ValueError(f"unknown source {min(unknown)}; known: {', '.join(FURTHER_SOURCES)}")
         tables = [*CORE_TABLES, *(FURTHER_SOURCES[name].raw for name in sources)]
         return cls(warehouse, {t.name: warehouse.raw(t.name).version().number for t in tables})
 
@@ -48,7 +48,7 @@ class Snapshot:
 
     @property
     def sources(self) -> list[str]:
-        return [name for name, source in FURTHER_SOURCES.items() if source.raw.name in self.versions]
+        return [name for name, s in FURTHER_SOURCES.items() if s.raw.name in self.versions]
 
     def raw(self, table: RawTable, keys: KeySet | None = None) -> DataFrame:
         return self.warehouse.raw(table.name).read(self.versions[table.name], keys=keys)

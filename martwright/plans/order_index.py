@@ -38,8 +38,10 @@ def extend(warehouse: Warehouse, old_rows: DataFrame, new_rows: DataFrame) -> No
     warehouse.intermediate(ORDER_INDEX).append(added, notes=notes)
 
 
-def orders_of(warehouse: Warehouse, changed: Mapping[str, DataFrame], scratch: Scratch) -> DataFrame:
-    """The `order_id`s that mention an id in `changed`, which has rows for some of the `ENTITIES`."""
+def orders_of(
+    warehouse: Warehouse, changed: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """The `order_id`s that mention an id in `changed`, which has rows for some `ENTITIES`."""
     ids = stack(rows.unpivot([], entity, "entity", "id") for entity, rows in changed.items())
     keys = KeySet(ids, ["entity", "id"], scratch)
     return warehouse.intermediate(ORDER_INDEX).read(keys=keys).select("order_id")

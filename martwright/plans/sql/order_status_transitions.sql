@@ -8,7 +8,8 @@ WITH versions AS (
     WHERE from_status IS DISTINCT FROM to_status
 ), timed AS (
     SELECT *, coalesce(
-        (SELECT max(moved_at) FROM moves WHERE order_id = this.order_id AND moved_at < this.moved_at),
+        (SELECT max(moved_at) FROM moves
+         WHERE order_id = this.order_id AND moved_at < this.moved_at),
         (SELECT first(valid_from ORDER BY valid_from NULLS FIRST) FROM versions
          WHERE order_id = this.order_id)
     ) AS entered_at

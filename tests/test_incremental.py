@@ -163,7 +163,7 @@ def test_a_bad_value_no_longer_fails_jobs_once_it_is_corrected(spark, stocked):
     assert in_date_range(read_backfilled(stocked), *march).count() == 1
 
 
-def test_a_backfill_converts_the_values_of_its_own_orders_and_no_others(spark, stocked, at_any_size):
+def test_a_backfill_converts_its_own_orders_and_no_others(spark, stocked, at_any_size):
     first_of_january = date(2024, 1, 1), date(2024, 1, 1)
     stocked.mart(DAILY_SALES.name).create_if_absent("order_date date")
     stocked.raw(REVIEWS.name).append(raw_frame(spark, REVIEWS, [shop.review("r", "o5", "five")]))
@@ -186,8 +186,8 @@ def test_one_message_opens_one_bucket_of_each_large_table(
     opened, scan = {}, Table._scan
 
     def noting_scan(table, state, folders):
-        if state.split:
-            opened.setdefault(table.name, set()).update(f.part for f in folders if f in state.folders)
+        if parts := {folder.part for folder in folders} - {None}:
+            opened.setdefault(table.name, set()).update(parts)
         return scan(table, state, folders)
 
     with monkeypatch.context() as watched:

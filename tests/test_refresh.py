@@ -51,7 +51,8 @@ def test_a_run_resumes_wherever_it_stopped_and_loads_nothing_twice(appending_run
         appending_run.run()
     appending_run.run(until="order_enriched")
     assert not appending_run.warehouse.mart("daily_sales").exists()
-    loaded = {node: n for node, status, n in appending_run.run().outcomes if status is Status.LOADED}
+    report = appending_run.run()
+    loaded = {node: n for node, status, n in report.outcomes if status is Status.LOADED}
     assert loaded == {name: len(rows) for name, rows in shop.TABLES.items()}
     appending_run.rerun("state_sales")
 

@@ -90,7 +90,10 @@ EXPECTED = {
         (JAN_8, 1, 1, 40, 5, 45, None, None),
         (FEB_1, 1, 1, 100, 20, 120, 2, 5),
     ],
-    models.seller_performance: [("s1", "AA", 3, 150, 27, 3.5, 3.5), ("s2", "BB", 2, 50, 13, 3, 12.5)],
+    models.seller_performance: [
+        ("s1", "AA", 3, 150, 27, 3.5, 3.5),
+        ("s2", "BB", 2, 50, 13, 3, 12.5),
+    ],
     models.state_sales: [("AA", 3, 215, 4, 3), ("BB", 1, 25, 1, 23)],
     reports.daily_gmv_series: [
         (JAN_1, 1, 50, 5),
@@ -151,7 +154,10 @@ EXPECTED = {
         ("s1", "AA", 1, 150, 150, 0.75, 0.75),
         ("s2", "BB", 2, 50, 200, 0.25, 1),
     ],
-    reports.seller_state_quality: [("AA", 1, 150, 3.5, 3.5, 0, 0, 0), ("BB", 1, 50, 3, 12.5, 0, 0, 0)],
+    reports.seller_state_quality: [
+        ("AA", 1, 150, 3.5, 3.5, 0, 0, 0),
+        ("BB", 1, 50, 3, 12.5, 0, 0, 0),
+    ],
     reports.seller_dispatch_punctuality: [("s1", 1, 0, 0, None), ("s2", 2, 1, 0.5, 6)],
     reports.category_monthly_sales: [
         (JAN_1, "books", 2, 2, 50, 3, 1, 0.5),
@@ -229,7 +235,7 @@ def test_a_correction_does_not_restart_the_time_in_a_status(spark, tmp_path):
         ("d", "unavailable", "02:00"),
     ]
     feed = [
-        message(n, "raw_orders", shop.order(name, f"c{n}", None, status=status), f"2024-07-01 {time}")
+        message(n, "raw_orders", shop.order(name, str(n), None, None, status), f"2024-07-01 {time}")
         for n, (name, status, time) in enumerate(versions)
     ]
     data_dir = write_export(tmp_path, **TABLES, change_feed=feed)
