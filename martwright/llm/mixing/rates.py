@@ -40,16 +40,13 @@ class Mixture:
         `copies` is the rate rounded up or down by a draw from `doc_id`, text and `seed`, so that
         it equals the rate on average. Rows that are equal in both are drawn alike.
         """
-        rated = with_lookup(docs, text_key(), self.rates, "text_key")
-        draw = uniform_draw("doc_id", text_key(), F.lit(seed))
-        return rated.withColumn("copies", F.floor(F.col("rate") + draw))
+        return _with_copies(docs, self.rates, seed)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The mixed corpus: each row of `docs`, unchanged, as often as `with_rates` says."""
-        row = uuid4().hex
-        drawn = self.with_rates(docs.select("doc_id", "text", F.struct("*").alias(row)), seed)
-        repeated = drawn.where("copies > 0").select(row, F.expr("explode(sequence(1, copies))"))
-        return repeated.select(f"`{row}`.*")
+        rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+        drawn = _with_copies(rows, self.rates.select("text_key", "rate"), seed).where("copies > 0")
+        return drawn.select("row", F.expr("explode(sequence(1, copies))")).select("row.*")
 
 
 def fit_mixture(
@@ -66,7 +63,8 @@ def fit_mixture(
     that no rates can meet are approached as closely as possible, as `Mixture.expected` shows.
 
     Equal texts get equal rates. Null and empty texts add no tokens and get the rate 0. With a
-    classifier that knows no domain, all other texts get the one rate that meets the budget.
+    classifier that knows no domain, all other texts get the one rate that meets the budget. An
+    empty table gives an empty mixture.
     """
     domains = classifier.domains
     with Scratch(docs.sparkSession) as scratch:
@@ -91,6 +89,14 @@ def fit_mixture(
         return Mixture(materialize(rates), *named)
 
 
+def _with_copies(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    # Drawn before the join, which then carries the text only if the caller goes on to read it.
+    draw = uuid4().hex
+    drawn = docs.withColumn(draw, uniform_draw("doc_id", text_key(), F.lit(seed)))
+    rated = with_lookup(drawn, text_key(), rates, "text_key")
+    return rated.withColumn("copies", F.floor(F.col("rate") + F.col(draw))).drop(draw)
+
+
 def _listed_shares(weights: Mapping[str, float], domains: Sequence[str]) -> list[float]:
     if min(weights.values(), default=0) < 0 or not any(weights.values()):
         raise ValueError("no weight may be negative, and one must be positive")
