@@ -5,6 +5,7 @@ buckets of their keys, and a batch reads and rewrites only the buckets that its
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -108,7 +109,13 @@ def staging_for(
 
 def _bucketed_snapshot(warehouse: Warehouse) -> Snapshot:
     """The latest raw tables. Large ones that were loaded without buckets get them first."""
-    run_each(warehouse.spark, lambda t: warehouse.raw(t.name).bucket(t.bucket_column), FEED_TABLES)
+
+    def bucket(table: RawTable) -> None:
+        # If another job publishes the table meanwhile, its version stands and is read as it is.
+        with suppress(FileExistsError):
+            warehouse.raw(table.name).bucket(table.bucket_column)
+
+    run_each(warehouse.spark, bucket, FEED_TABLES)
     return Snapshot.latest(warehouse)
 
 

@@ -244,10 +244,11 @@ class Table:
         self._publish(state, notes, added=[segment.folder])
 
     def bucket(self, column: str) -> None:
-        """Rewrite the table in buckets of `column`, unless it is small or has fitting ones."""
+        """Rewrite a large table in buckets of `column`, unless it has fitting ones or is by day."""
         state = self.version()
         split = bucketing(self.spark, column, state.size, state.split)
-        if split not in (None, state.split):
+        is_by_day = state.split and not state.split.buckets
+        if split not in (None, state.split) and not is_by_day:
             self._rewrite(state, split)
 
     def compact(self) -> None:

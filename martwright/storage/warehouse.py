@@ -112,7 +112,12 @@ class Warehouse:
         The views read plain Parquet folders, so their readers don't need this library. From now
         on, every job that writes a mart repoints them.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.shared_database}")
+        files = FileSystem(self.spark, self.base)
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.shared_database} LOCATION :folder",
+            {"folder": files.qualified(self._catalog_folder)},
+        )
+        files.make_folder(self._catalog_folder)
         for name, table in self.contents(Layer.MARTS).items():
             if table.location() is None:
                 table.compact()
@@ -121,12 +126,10 @@ class Warehouse:
                 f"CREATE OR REPLACE VIEW {self.shared_database}.{_sql_name(name)}"
                 f" AS SELECT {columns} FROM parquet.{quoted(table.location())}"
             )
-        if not self._is_shared():
-            FileSystem(self.spark, self.base).create_text(self._shared_mark, self.shared_database)
 
     def repoint_shared_marts(self) -> None:
         """Bring the catalog views up to date, if `share_marts` has ever made them."""
-        if self._is_shared():
+        if FileSystem(self.spark, self.base).exists(self._catalog_folder):
             self.share_marts()
 
     @property
@@ -135,11 +138,9 @@ class Warehouse:
         return _sql_name(f"{self.name}_{Layer.MARTS}")
 
     @property
-    def _shared_mark(self) -> str:
-        return f"{self.base}/shared_as.txt"
-
-    def _is_shared(self) -> bool:
-        return FileSystem(self.spark, self.base).exists(self._shared_mark)
+    def _catalog_folder(self) -> str:
+        """The folder of that database. It holds nothing, and exists once the marts are shared."""
+        return f"{self.base}/catalog"
 
     def _table(self, layer: Layer, name: str) -> Table:
         return self._open_table(f"{self.folder(layer)}/{name}")
