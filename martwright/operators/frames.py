@@ -34,10 +34,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
+def small_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` can be broadcast or left to one task, by the size of the files behind them.
 
     This is Spark's own estimate, and runs no job.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+    limit = small_bytes(rows.sparkSession)
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -20,10 +20,13 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        """Rows that were mostly read in this layout need no `shuffle`: each task only sorts."""
         order = [*self.partition_by, *self.cluster_by]
         if not order:
             return rows
+        if not shuffle:
+            return rows.sortWithinPartitions(*order)
         if not self.cluster_by:
             return rows.hint("rebalance", *self.partition_by)
         # With the input partition as last sort key, a dominant value spans neighbouring tasks.
@@ -46,9 +49,11 @@ class Segment:
     schema: StructType
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: str, layout: Layout = PLAIN) -> Self:
+    def write(
+        cls, rows: DataFrame, folder: str, layout: Layout = PLAIN, shuffle: bool = True
+    ) -> Self:
         """Write `rows` to `folder`, which must not exist."""
-        layout.arrange(rows).write.partitionBy(*layout.partition_by).parquet(folder)
+        layout.arrange(rows, shuffle).write.partitionBy(*layout.partition_by).parquet(folder)
         return cls(folder, rows.schema)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -5,11 +5,11 @@ So every write goes to new folders, and a journal entry then names the folders t
 table. Nothing is ever deleted: running readers are safe, and old versions stay readable.
 
 A read is always a plain scan of these folders. An upsert is settled when it is written, by
-rewriting the buckets that its keys fall in.
+rewriting the buckets that its keys fall in; only the changes are shuffled for that.
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.concurrency import run_each
 from martwright.functions.conversions import quoted
 from martwright.functions.dates import MICROS_PER_DAY
-from martwright.operators.frames import literal_rows, stack
+from martwright.operators.frames import literal_rows, small_bytes, stack
 from martwright.operators.keyed import KeySet
 from martwright.storage.files import FileSystem, base_name, literal_path
 from martwright.storage.journal import Journal
@@ -34,6 +35,8 @@ HIDDEN_PREFIX = "__"
 DELETED = "__deleted"
 # When appends leave a part with more small folders than this, they are rewritten as one.
 MAX_SMALL_FOLDERS = 8
+# One job rewrites up to this many buckets; fewer, if their changes are too many to broadcast.
+BUCKETS_PER_JOB = 16
 
 # Folders are named like partitions, so that Spark can scan any number of them at once.
 _WRITE, _PART = "__write", "__part"
@@ -82,10 +85,13 @@ class Version:
         added = [column.jsonValue() for column in schema if column.name not in types]
         return replace(self, fields=[*self.fields, *added])
 
-    def folders_for(self, keys: KeySet | None) -> list[Folder]:
+    def folders_for(self, keys: KeySet | None) -> Sequence[Folder]:
         """The folders that can hold one of `keys`."""
         parts = keys.parts(self.split) if keys and self.split else None
-        return [f for f in self.folders if parts is None or f.part is None or f.part in parts]
+        return self.folders if parts is None else self.folders_of({*parts, None})
+
+    def folders_of(self, parts: Collection[int | None]) -> list[Folder]:
+        return [folder for folder in self.folders if folder.part in parts]
 
     def swapped(self, old: Sequence[Folder], new: Sequence[Folder]) -> "Version":
         return replace(self, folders=[*sorted(set(self.folders).difference(old)), *new])
@@ -228,34 +234,25 @@ class Table:
         """
         if not key:
             raise ValueError(f"cannot merge into {self.name}: no key is declared")
-        segment = Segment.write(rows, self._new_folder())
-        incoming = changes = segment.read(self.spark)
-        if DELETED in changes.columns:
-            incoming = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-        state = self.version().widened(incoming.schema)
-        size = state.size + self._files.size(segment.folder)
-        split = bucketing(self.spark, bucket_by or key[0], size, state.split)
-        with Scratch(self.spark) as scratch:
-            keys = KeySet(changes, key, scratch)
-            touched = state.folders_for(keys) if split == state.split else state.folders
-            state = replace(state, split=split)
-            merged = stack([keys.exclude(self._scan(state, touched)), incoming])
-            state = state.swapped(touched, self._store(merged, state))
-        self._publish(state, notes, added=[segment.folder])
+        state = self._bucketed(self.version(), bucket_by or key[0])
+        state = state.widened(rows.drop(DELETED).schema)
+        changes = Version(split=state.split).widened(rows.schema)
+        changes = replace(changes, folders=self._store(rows, changes))
+        added = [folder.path for folder in changes.folders]
+        self._publish(self._merged(state, changes, key), notes, added)
 
     def bucket(self, column: str) -> None:
         """Rewrite a large table in buckets of `column`, unless it has fitting ones or is by day."""
         state = self.version()
-        split = bucketing(self.spark, column, state.size, state.split)
         is_by_day = state.split and not state.split.buckets
-        if split not in (None, state.split) and not is_by_day:
-            self._rewrite(state, split)
+        if not is_by_day and (bucketed := self._bucketed(state, column)) != state:
+            self._publish(bucketed, added=[])
 
     def compact(self) -> None:
         """Rewrite the table in one folder, unless it is in one."""
         state = self._published()
         if len(state.folders) != 1:
-            self._rewrite(state, None)
+            self._publish(self._rewritten(state, None), added=[])
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the latest `keep_versions` versions reads.
@@ -299,11 +296,35 @@ class Table:
             return state.swapped(crowded, self._store(rows, state))
         return state
 
-    def _rewrite(self, state: Version, split: Split | None) -> None:
+    def _merged(self, state: Version, changes: Version, key: Sequence[str]) -> Version:
+        """`state` with each bucket rewritten for which `changes` has a folder."""
+
+        def merge(group: Sequence[Folder]) -> list[Folder]:
+            incoming = self._scan(changes, group)
+            stored = self._scan(state, state.folders_of({folder.part for folder in group}))
+            survivors = KeySet(incoming, key, scratch).exclude(stored)
+            if DELETED in incoming.columns:
+                incoming = incoming.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+            return self._store(stack([survivors, incoming]), state, shuffle=False)
+
+        largest = max([1, *(folder.size for folder in changes.folders)])
+        step = min(max(1, small_bytes(self.spark) // largest), BUCKETS_PER_JOB)
+        groups = [changes.folders[n : n + step] for n in range(0, len(changes.folders), step)]
+        with Scratch(self.spark) as scratch:
+            new = [folder for some in run_each(self.spark, merge, groups) for folder in some]
+        return state.swapped(state.folders_of({folder.part for folder in changes.folders}), new)
+
+    def _bucketed(self, state: Version, column: str) -> Version:
+        split = bucketing(self.spark, column, state.size, state.split)
+        return state if split == state.split else self._rewritten(state, split)
+
+    def _rewritten(self, state: Version, split: Split | None) -> Version:
         rows, state = self._scan(state, state.folders), replace(state, split=split)
-        self._publish(replace(state, folders=self._store(rows, state)), added=[])
+        return replace(state, folders=self._store(rows, state))
 
-    def _store(self, rows: DataFrame | Segment, state: Version) -> list[Folder]:
+    def _store(
+        self, rows: DataFrame | Segment, state: Version, shuffle: bool = True
+    ) -> list[Folder]:
         """Write rows in the layout and the split of `state`."""
         path, layout = self._new_folder(), state.layout
         if isinstance(rows, Segment):
@@ -312,10 +333,12 @@ class Table:
                 self._files.move(rows.folder, path)
                 return [Folder(path, self._files.size(path))]
             rows = rows.read(self.spark)
+        if state.split:
+            rows = rows.withColumn(_PART, state.split.part_of(F.expr(state.split.column)))
+            layout = replace(layout, partition_by=(_PART, *layout.partition_by))
+        Segment.write(rows, path, layout, shuffle)
         if not state.split:
-            return [Folder(Segment.write(rows, path, layout).folder, self._files.size(path))]
-        rows = rows.withColumn(_PART, state.split.part_of(F.expr(state.split.column)))
-        Segment.write(rows, path, replace(layout, partition_by=(_PART, *layout.partition_by)))
+            return [Folder(path, self._files.size(path))]
         return [
             Folder(entry.path, self._files.size(entry.path), int(entry.name.partition("=")[2]))
             for entry in self._files.entries(path)

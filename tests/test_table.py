@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import MICROS_PER_DAY
-from martwright.operators.frames import literal_rows
+from martwright.operators.frames import SMALL_BYTES_SETTING, literal_rows
 from martwright.operators.keyed import KeySet
 from martwright.storage import table as tables
 from martwright.storage.journal import Journal
@@ -116,6 +116,25 @@ def test_an_upsert_rewrites_only_its_bucket_and_reads_stay_plain_scans(
     assert len(table.version().folders_for(KeySet(change, ["k"], Scratch(spark)))) == 1
 
 
+def test_a_large_upsert_shuffles_only_the_changes(spark, table, set_conf, monkeypatch):
+    set_conf(FOLDER_BYTES_SETTING, 40_000)
+    set_conf(SMALL_BYTES_SETTING, 30_000)
+    rows = spark.range(30_000).selectExpr("id AS k", "id AS v")
+    table.replace(rows)
+    table.bucket("k")
+    plans, arrange = [], Layout.arrange
+
+    def noting_arrange(*arguments):
+        plans.append(plan_of(arrange(*arguments)))
+        return arrange(*arguments)
+
+    monkeypatch.setattr(Layout, "arrange", noting_arrange)
+    table.upsert(rows.where("k % 3 > 0").withColumn("v", -F.col("v")), ["k"])
+    assert [") Exchange" in plan for plan in plans] == [True] + [False] * (len(plans) - 1)
+    assert len(plans) > 4
+    assert rows_of(table.read().selectExpr("count(*)", "count_if(v < 0)")) == [(30_000, 20_000)]
+
+
 def test_appends_by_day_are_rolled_up_and_old_days_stay_closed(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
     table.replace(literal_rows(spark, [[None]], "micros bigint"))
