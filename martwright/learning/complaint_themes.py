@@ -107,9 +107,10 @@ def _labels(words: DataFrame) -> DataFrame:
 
 
 def _uses_of_complaint_words(comments: DataFrame) -> DataFrame:
-    uses = comments.where("is_complaint").select("comment", F.explode("words").alias("word"))
+    complaints = comments.where("is_complaint")
+    uses = complaints.select("comment", F.posexplode("words").alias("position", "word"))
     marked = JoinSide.probed(uses, "word").left_join(_complaint_vocabulary(comments), "word").rows
-    return marked.where("bad IS NOT NULL").select("comment", "word")
+    return marked.where("bad IS NOT NULL").drop("bad", "other")
 
 
 def _complaint_vocabulary(comments: DataFrame) -> DataFrame:

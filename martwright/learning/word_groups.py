@@ -1,81 +1,65 @@
 """Groups of words that are used together, for any number of words.
 
-Comments and words form a graph with a link for each use of a word. A grouping is good if more links
-stay within its groups than chance would have it (its modularity). In each turn, comments and then
-words move to the group that gains most by that measure, and groups that would gain by it are
-joined. All of it is joins and counts on the links; no pairs of words are ever formed.
+Each word is linked with the few that follow it in a comment, so there are no more links than a
+multiple of the text. Every word starts as a group, and groups are joined while two are more linked
+than chance would have it (greedy modularity). Many pairs are joined in each turn, by joins and sums
+on the links, which get fewer as the groups do.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.concurrency import run_each
 from martwright.operators.skew import JoinSide
 from martwright.storage.scratch import Scratch
 
+FOLLOWING_WORDS = 3
+
 
 def group_words(uses: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `word` with its `n_uses` and its `group`, which is named after one of the words.
 
-    `uses` has one row per `comment` and `word`. The result does not depend on its partitioning.
+    `uses` has one row per `comment` and `word`, with the word's `position` in the comment.
     """
-    total = uses.count()
     words = uses.groupBy("word").agg(F.count("*").alias("n_uses"), F.col("word").alias("group"))
-    words = scratch.materialize(words)
-    comments = uses.groupBy("comment").agg(F.count("*").alias("n_uses"))
-    links, n_groups = JoinSide.probed(uses, "word"), words.count()
-    while n_groups > 1:
-        comments = scratch.materialize(_follow(comments, words, links, total))
-        words = scratch.materialize(_follow(words, comments, links, total))
-        partners = scratch.materialize(_best_partners(comments, words, links, total))
-        words = scratch.materialize(_joined(words, partners))
-        before, n_groups = n_groups, words.select("group").distinct().count()
-        if n_groups == before:
-            break
-    return words
+    links = _links(uses)
+    while True:
+        words, links = run_each(uses.sparkSession, scratch.materialize, [words, links])
+        moves = _moves(links, scratch)
+        if moves.isEmpty():
+            return words
+        words = _moved(words, "group", moves)
+        links = _summed(_moved(_moved(links, "group", moves), "other", moves))
 
 
-def _follow(movers: DataFrame, placed: DataFrame, links: JoinSide, total: int) -> DataFrame:
-    """Put each of the `movers` into the best group among those of its `placed` neighbours."""
-    mover, neighbour = movers.columns[0], placed.columns[0]
-    sized = JoinSide.probed(placed, "group").left_join(_volumes(placed, "volume"), "group").rows
-    options = links.left_join(sized, neighbour).rows.groupBy(mover, "group", "volume").count()
-    loss = F.expr(f"n_uses * volume / {total} - count")
-    return (
-        options.join(movers.select(mover, "n_uses"), mover)
-        .groupBy(mover, "n_uses")
-        .agg(F.min_by("group", F.struct(loss, "group")).alias("group"))
-    )
+def _links(uses: DataFrame) -> DataFrame:
+    """The `weight` between each `group` and each `other`, in both directions."""
+    in_order = Window.partitionBy("comment").orderBy("position")
+    following = F.array(*(F.lead("word", n + 1).over(in_order) for n in range(FOLLOWING_WORDS)))
+    ahead = uses.select("word", F.array_compact(following).alias("following"))
+    pairs = ahead.select("word", F.explode("following").alias("next"))
+    both_ways = "stack(2, word, next, next, word) AS (group, other)"
+    return _summed(pairs.selectExpr(both_ways, "1D AS weight"))
 
 
-def _best_partners(comments: DataFrame, words: DataFrame, links: JoinSide, total: int) -> DataFrame:
-    """Per `group` that would gain most by joining a larger one, that `partner`."""
-    ends = (
-        links.left_join(comments.selectExpr("comment", "group AS one"), "comment")
-        .left_join(words.selectExpr("word", "group AS other"), "word")
-        .rows.where("one != other")
-    )
-    between = ends.selectExpr("stack(2, one, other, other, one) AS (group, partner)")
-    volumes = _volumes(comments, "comments").join(_volumes(words, "words"), "group", "full")
-    volumes = volumes.fillna(0).select("group", F.struct("words", "comments").alias("own"))
-    pairs = between.groupBy("group", "partner").count()
-    pairs = pairs.join(volumes, "group").join(volumes.toDF("partner", "its"), "partner")
-    by_chance = f"own.comments / {total} * its.words + its.comments / {total} * own.words"
-    larger = F.expr("if((its, partner) > (own, group), partner, NULL)")
-    return (
-        pairs.withColumn("gain", F.expr(f"count - ({by_chance})"))
-        .where("gain > 0")
-        .groupBy("group")
-        .agg(F.max_by(larger, F.struct("gain", "its", "partner")).alias("partner"))
-        .where("partner IS NOT NULL")
-    )
+def _moves(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `group` whose best partner is larger and stays where it is, with that `target`."""
+    volumes = scratch.materialize(links.groupBy("group").agg(F.sum("weight").alias("own")))
+    total = volumes.agg(F.sum("own")).first()[0] or 1.0
+    between = JoinSide.probed(links.where("group != other"), "group", "other")
+    pairs = between.left_join(volumes, "group").left_join(volumes.toDF("other", "its"), "other")
+    gain = F.col("weight") - F.col("own") * F.col("its") / total
+    larger = F.expr("if(its > own OR (its = own AND other > group), other, NULL)")
+    best = F.max_by(larger, F.struct(gain, "its", "other")).alias("target")
+    wishes = pairs.rows.where(gain > 0).groupBy("group").agg(best).where("target IS NOT NULL")
+    leaving = wishes.selectExpr("group AS target")
+    return scratch.materialize(wishes.join(leaving, "target", "anti").select("group", "target"))
 
 
-def _joined(words: DataFrame, partners: DataFrame) -> DataFrame:
-    """Join each group to its partner, unless that is about to join yet another."""
-    moves = partners.join(partners.selectExpr("group AS partner"), "partner", "anti")
-    moved = JoinSide.probed(words, "group").left_join(moves, "group").rows
-    return moved.select("word", "n_uses", F.coalesce("partner", "group").alias("group"))
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    joined = JoinSide.probed(rows, column).left_join(moves.toDF(column, "target"), column).rows
+    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def _volumes(nodes: DataFrame, name: str) -> DataFrame:
-    return nodes.groupBy("group").agg(F.sum("n_uses").cast("double").alias(name))
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("group", "other").agg(F.sum("weight").alias("weight"))
