@@ -53,8 +53,9 @@ def cross_entropy_difference(
     Losses are in nats per token, and a lower score is more like the target: the rows for which the
     column `in_target` is true, not false or null. Tokens are a text's words and one end mark, so
     null and empty texts have one token. Words outside the vocabulary are all one unknown token.
-    Repeated rows are counted and scored each on their own. Without target rows no word is known,
-    and the target model is uniform. Other columns are not carried over.
+    Texts of any length are taken whole. Repeated rows and those with a null id are counted and
+    scored each on their own. Without target rows no word is known, and the target model is
+    uniform. An empty table gives no rows, and other columns are ignored.
     """
     if not 1 <= order <= 63 // _ID_BITS:
         raise ValueError(f"the order must be from 1 to {63 // _ID_BITS}")

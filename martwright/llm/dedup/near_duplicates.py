@@ -11,7 +11,8 @@
 A document's set holds its distinct shingles, as 64-bit hashes. A text with too few words for a
 shingle has the one shingle of all its words. A null text or one without words has the empty set,
 and is linked with nothing. Rows are documents of their own, even if their `doc_id` is repeated or
-null.
+null. Texts of any length are taken whole, a similarity just at the threshold makes a link, and an
+empty table has no groups. Columns other than `doc_id` and `text` play no part, whatever their name.
 """
 
 from collections.abc import Iterator

@@ -46,7 +46,8 @@ class LanguageIdentifier:
 
         Every row is judged on its whole text. A text that is null or has no letter is `und`, with
         the score 0 and ambiguous; so is every text if no language was learned. Of languages that
-        tie, the first in the alphabet wins.
+        tie, the first in the alphabet wins. Repeated rows and null ids stay, and an empty table
+        stays empty.
         """
         # Its size is fixed by the number of buckets and the limit on the number of labels.
         shared = docs.sparkSession.sparkContext.broadcast(self)

@@ -62,9 +62,9 @@ def fit_mixture(
     that the weights leave out gets none. The budget defaults to the tokens of `docs`. Targets
     that no rates can meet are approached as closely as possible, as `Mixture.expected` shows.
 
-    Equal texts get equal rates. Null and empty texts add no tokens and get the rate 0. With a
-    classifier that knows no domain, all other texts get the one rate that meets the budget. An
-    empty table gives an empty mixture.
+    Texts of any length are taken whole. Equal texts get equal rates, and each of their rows counts.
+    Null and empty texts add no tokens and get the rate 0. With a classifier that knows no domain,
+    all other texts get the one rate that meets the budget. An empty table gives an empty mixture.
     """
     domains = classifier.domains
     with Scratch(docs.sparkSession) as scratch:

@@ -40,7 +40,8 @@ class Ranker:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `strength`, and `score` from 0 to 1, replacing columns of these names.
 
-        Every row is scored on its whole text, and a null text as the empty one.
+        Every row is scored on its whole text, however long, and a null text as the empty one.
+        Equal texts tie, repeated rows and null ids stay, and an empty table stays empty.
         """
 
         def scores(texts: pa.Array) -> dict:

@@ -4,7 +4,8 @@ Ids are those of the `tokenizers` library for the same file, without added start
 special token that is spelled out in a text gets its id. The column `token_ids` holds them as
 little-endian unsigned 32-bit integers, ready for `numpy.frombuffer(ids, "<u4")`.
 
-All rows are kept, repeated ones too, and columns that have the name of a result are replaced.
+Texts of any length are taken whole. All rows are kept, also repeated ones and those with a null id,
+so an empty table stays empty. Columns that have the name of a result are replaced.
 """
 
 from collections.abc import Callable, Iterator, Sequence
