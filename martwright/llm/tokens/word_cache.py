@@ -1,21 +1,25 @@
 """Encoding with the `tokenizers` library, which is shown each distinct word only once."""
 
 import json
+import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from martwright.llm.support.arrays import binary_column, flat_bytes
+from martwright.llm.support.arrays import binary_column, flat_bytes, offsets_of
 from martwright.llm.tokens.vocabulary import splits_plainly
 
 # The cache starts afresh at about this size, of which each entry takes `_ENTRY_BYTES` by itself.
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 160 * 2**20
 _ENTRY_BYTES = 120
+# A call of the library costs as much as a word does, so up to this many share one.
+WORDS_PER_CALL = 64
 
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+# Bytes that start no white space. Those left out beyond ASCII are the first of some that is.
+_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
 
 
 class CachingTokenizer:
@@ -26,12 +30,18 @@ class CachingTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._can_cut = splits_plainly(settings)
-        self._specials = [token["content"] for token in settings["added_tokens"]]
+        self._specials = {token["content"] for token in settings["added_tokens"]}
+        ids = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        for token, number in ids.items():
+            self._token_bytes[number] = len(token.encode() if token in self._specials else token)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -40,36 +50,57 @@ class CachingTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
+        if not self._can_cut:
+            return self._ask_library(texts.to_pylist())
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
         words = binary_column(data, cuts).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        packed, offsets = flat_bytes(distinct.take(words.indices))
+        packed, offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return packed.view(np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cut between an ASCII letter and any other ASCII sign, and before a word's own blank."""
-        cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut and len(data):
-            letter = (data | 0x20) - np.uint8(ord("a")) < 26
-            visible = np.logical_and.reduce([data > 0x20, *(data != b for b in _MAYBE_SPACE)])
-            cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-            cut[:-2] |= (data[:-1] == 0x20) & visible[1:]
-            for special in self._specials:
-                for text in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
-                    cut[bounds[text] : bounds[text + 1]] = False
+        letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        cut = _word_blanks(data)
+        cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        for special in self._specials:
+            for text in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
+                cut[bounds[text] : bounds[text + 1]] = False
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        packed = list(map(self._known.get, words))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        texts = [words[position].decode() for position in new]
+        packed = pa.array(list(map(self._known.get, _as_list(words))), pa.binary())
+        new_words = words.filter(packed.is_null())
+        new_ids = self._encode_apart(new_words)
+        self._known.update(zip(_as_list(new_words), _as_list(new_ids), strict=True))
+        self._known_bytes += new_words.nbytes + new_ids.nbytes + len(new_words) * _ENTRY_BYTES
+        return pc.replace_with_mask(packed, packed.is_null(), new_ids)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word by itself. One with its own blank may follow any other."""
+        data, bounds = flat_bytes(words)
+        may_follow = _word_blanks(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        may_follow[::WORDS_PER_CALL] = False
+        content, calls = data.tobytes(), bounds[~may_follow].tolist()
+        ids, _ = self._ask_library([content[a:b].decode() for a, b in pairwise(calls)])
+        return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for position, encoding in zip(new, encodings, strict=True):
-            word, ids = words[position], np.array(encoding.ids, np.uint32).tobytes()
-            packed[position] = self._known[word] = ids
-            self._known_bytes += len(word) + len(ids) + _ENTRY_BYTES
-        return packed
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+
+def _word_blanks(data: np.ndarray) -> np.ndarray:
+    """For each position and for the end, whether a blank stands there before something visible."""
+    found = np.zeros(len(data) + 1, bool)
+    found[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+    return found
+
+
+def _as_list(column: pa.Array) -> list[bytes]:
+    return column.to_numpy(zero_copy_only=False).tolist()

@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from tokenizers import Tokenizer
 
 from martwright.llm.tokens import rans
 from martwright.llm.tokens.files import read_documents, read_range, write_token_files
+from martwright.llm.tokens.vocabulary import default_path
 from martwright.llm.tokens.word_cache import CachingTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clutter
 from tests.llm.test_bpe import TEXTS, ids_of
@@ -53,14 +55,16 @@ def test_damage_and_a_foreign_table_are_noticed():
         rans.encode_block(np.array([1]), coded(np.array([0, 2]))[1])
 
 
-@pytest.fixture(scope="module")
-def caching(library):
-    return CachingTokenizer(library.to_str())
+@pytest.fixture(scope="module", params=["byte_bpe_50k", "word_bpe_49k"])
+def tokenizers(request):
+    plain = Tokenizer.from_file(default_path().replace("byte_bpe_50k", request.param))
+    return plain, CachingTokenizer(plain.to_str())
 
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
-def test_cached_words_give_the_ids_of_whole_texts(caching, library, texts):
+def test_cached_words_give_the_ids_of_whole_texts(tokenizers, texts):
+    library, caching = tokenizers
     ids, offsets = caching.encode(pa.array(texts))
     found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
