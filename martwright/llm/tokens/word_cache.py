@@ -36,8 +36,8 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        self._can_cut = splits_plainly(settings)
         self._specials = {token["content"] for token in settings["added_tokens"]}
+        self._can_cut = splits_plainly(settings) and " " not in "".join(self._specials)
         ids = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         for token, number in ids.items():
@@ -61,7 +61,7 @@ class CachingTokenizer:
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Cut between an ASCII letter and any other ASCII sign, and before a word's own blank."""
         letter = (data | 0x20) - np.uint8(ord("a")) < 26
-        cut = _word_blanks(data)
+        cut = _word_blanks(data, bounds)
         cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         for special in self._specials:
             for text in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
@@ -83,7 +83,7 @@ class CachingTokenizer:
     def _encode_apart(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word by itself. One with its own blank may follow any other."""
         data, bounds = flat_bytes(words)
-        may_follow = _word_blanks(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        may_follow = _word_blanks(data, bounds)[bounds]
         may_follow[::WORDS_PER_CALL] = False
         content, calls = data.tobytes(), bounds[~may_follow].tolist()
         ids, _ = self._ask_library([content[a:b].decode() for a, b in pairwise(calls)])
@@ -95,10 +95,11 @@ class CachingTokenizer:
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
 
-def _word_blanks(data: np.ndarray) -> np.ndarray:
-    """For each position and for the end, whether a blank stands there before something visible."""
+def _word_blanks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which positions, the end included, have a blank before something visible of the same text."""
     found = np.zeros(len(data) + 1, bool)
     found[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
+    found[bounds - 1] = False
     return found
 
 

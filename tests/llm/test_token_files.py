@@ -1,5 +1,7 @@
 """rANS blocks and the files made of them, by exact round trips."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -70,6 +72,15 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizers, texts):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_blanks_at_the_end_of_a_text_do_not_belong_to_the_next(library):
+    settings = json.loads(library.to_str())
+    settings["model"]["vocab"]["ĠĠ"] = library.get_vocab_size()
+    settings["model"]["merges"].append(["Ġ", "Ġ"])
+    settings["added_tokens"] = []
+    ids, _ = CachingTokenizer(json.dumps(settings)).encode(pa.array(["  ", "a"]))
+    assert ids.tolist() == [library.get_vocab_size(), library.token_to_id("a")]
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tokens") / "corpus")
