@@ -22,6 +22,7 @@ from martwright.storage.scratch import Scratch, materialize
 
 SCALE = 256
 SHARD_ROWS = 32_768
+QUERIES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class BitSlicedIndex:
             asked = numbered(finite_vectors(queries).where(F.lit(self.n_shards > 0)), scratch)
             visits = asked.selectExpr("*", f"explode(sequence(0L, {self.n_shards - 1})) AS shard")
             search = partial(_search_shard, scale=self.scale, k=k)
-            hits = search_shards(self.shards, visits, search, "long", scratch)
+            hits = search_shards(self.shards, visits, search, "long", QUERIES_PER_BLOCK, scratch)
             return materialize(ranking(hits, k))
 
 

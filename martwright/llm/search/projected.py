@@ -43,6 +43,7 @@ DIMENSIONS = 16
 CONFIDENCE = 0.95
 SHARD_ROWS = 16_384
 LEAF_ROWS = 64
+QUERIES_PER_BLOCK = 1_024
 # The top of the tree is fitted on at most this many vectors, and has at most this many cells.
 SAMPLE_SIZE = 65_536
 MAX_CELLS = 4_096
@@ -127,13 +128,16 @@ class ProjectedIndex:
         router, dimensions = self.router, self.router.projection.matrix.shape[1]
         stretch = chi_square_quantile(confidence, dimensions)
         search = partial(_search_shard, projection=router.projection, k=k, stretch=stretch)
+
+        def visit(visits: DataFrame) -> DataFrame:
+            return search_shards(self.shards, visits, search, "double", QUERIES_PER_BLOCK, scratch)
+
         with Scratch(queries.sparkSession) as scratch:
             asked = _usable(queries).where(F.lit(bool(router.first_shard[-1])))
             asked = numbered(asked, scratch).withColumn("floor", F.lit(-math.inf))
             columns = f"{_NUMBERED}, floor double, shard long"
             at_home = scratch.materialize(map_batches(asked, router.to_home, columns))
-            first = search_shards(self.shards, at_home, search, "double", scratch)
-            first = scratch.materialize(first)
+            first = scratch.materialize(visit(at_home))
 
             kth = best_hits(first, k).where(f"rank = {k}").selectExpr("serial", "score AS kth")
             informed = at_home.join(kth, "serial", "left")
@@ -145,8 +149,7 @@ class ProjectedIndex:
             )
             others = F.explode(F.array_remove("shards", F.col("shard")))
             away = scratch.materialize(routed).withColumn("shard", others).drop("shards")
-            rest = search_shards(self.shards, away, search, "double", scratch)
-            return materialize(ranking(first.union(rest), k))
+            return materialize(ranking(first.union(visit(away)), k))
 
 
 def build_projected_index(

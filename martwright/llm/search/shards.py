@@ -15,8 +15,6 @@ from martwright.llm.support.tables import with_lookup
 from martwright.llm.support.tasks import ship_library
 from martwright.storage.scratch import Scratch
 
-QUERIES_PER_BLOCK = 256
-
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and, as doubles, the `vector` of the rows that can take part in a search.
@@ -41,15 +39,16 @@ def search_shards(
     visits: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     score_type: str,
+    block_size: int,
     scratch: Scratch,
 ) -> DataFrame:
     """The hits of `search(shard, queries)`, for the queries that `visits` sends to each `shard`.
 
     Hits have the query's `serial` and `query_id`, a `vec_id` and a `score`. A shard is copied once
-    for each block of its visitors, so a much visited one is spread over many tasks.
+    for each `block_size` of its visitors, so a much visited one is spread over many tasks.
     """
     ship_library(shards.sparkSession)
-    n_blocks = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")
+    n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
     demand = scratch.materialize(visits.groupBy("shard").agg(n_blocks))
     visitors = with_lookup(visits, F.col("shard"), demand, "shard")
     visitors = visitors.withColumn("block", F.pmod(F.xxhash64("serial"), F.col("n_blocks")))
