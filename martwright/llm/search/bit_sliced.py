@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.search.shards import finite_vectors, hit_table, numbered, ranking, search_shards
+from martwright.llm.search.shards import (
+    finite_vectors,
+    hit_table,
+    numbered,
+    ranking,
+    search_shards,
+    shards_for,
+)
 from martwright.llm.support.arrays import flat_bytes, padded_matrix
 from martwright.llm.support.tables import store_large_rows
 from martwright.llm.support.tasks import ship_library
@@ -62,7 +69,8 @@ def build_bit_sliced_index(
     ship_library(spark)
     with Scratch(spark) as scratch:
         vectors = numbered(finite_vectors(rows), scratch)
-        n_shards = math.ceil(vectors.count() / shard_rows)
+        n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+        n_shards = shards_for(n_rows, width, shard_rows)
         dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(max(n_shards, 1))))
         shards = dealt.groupBy("shard").applyInArrow(
             lambda members: _build_shard(members, scale),

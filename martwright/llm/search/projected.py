@@ -33,6 +33,7 @@ from martwright.llm.search.shards import (
     numbered,
     ranking,
     search_shards,
+    shards_for,
 )
 from martwright.llm.support.arrays import flat_bytes, offsets_of, padded_matrix, row_numbers
 from martwright.llm.support.tables import store_large_rows, uniform_draw
@@ -189,7 +190,8 @@ def build_projected_index(
 
         placed = map_batches(vectors, place, f"{_NUMBERED}, cell int")
         sizes = dict(placed.groupBy("cell").count().collect())
-        pieces = np.array([math.ceil(sizes.get(c, 0) / shard_rows) for c in range(cells.n_leaves)])
+        counts = [sizes.get(cell, 0) for cell in range(cells.n_leaves)]
+        pieces = np.array([shards_for(count, width, shard_rows) for count in counts])
         first_shard, cell = offsets_of(pieces), F.col("cell")
         shard = F.lit(first_shard)[cell] + F.pmod(F.xxhash64("serial"), F.lit(pieces)[cell])
         by_shard = placed.withColumn("shard", shard).groupBy("shard")

@@ -4,6 +4,7 @@ An index is a table with one row per `shard`, each of bounded size. A task searc
 one bounded block of queries.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -15,6 +16,9 @@ from martwright.llm.support.tables import with_lookup
 from martwright.llm.support.tasks import ship_library
 from martwright.storage.scratch import Scratch
 
+# However wide the vectors are, a shard is meant to hold no more than this many of their components.
+SHARD_COMPONENTS = 2**22
+
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
     """The `vec_id` and, as doubles, the `vector` of the rows that can take part in a search.
@@ -34,6 +38,11 @@ def numbered(vectors: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(vectors.withColumn("serial", F.monotonically_increasing_id()))
 
 
+def shards_for(n_rows: int, width: int | None, shard_rows: int) -> int:
+    """How many shards it takes to hold `n_rows` vectors of up to `width` components."""
+    return math.ceil(max(n_rows / shard_rows, n_rows * (width or 0) / SHARD_COMPONENTS))
+
+
 def search_shards(
     shards: DataFrame,
     visits: DataFrame,
@@ -56,7 +65,12 @@ def search_shards(
     copies = copies.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
     tiles = copies.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
     schema = f"serial long, query_id long, vec_id long, score {score_type}"
-    return tiles.applyInArrow(lambda shard, queries: search(shard, queries), schema)
+
+    def search_tile(shard: pa.Table, queries: pa.Table) -> pa.Table:
+        # Rows are dealt to shards by chance, which may leave one without any.
+        return search(shard, queries) if len(shard) else pa.table({})
+
+    return tiles.applyInArrow(search_tile, schema)
 
 
 def hit_table(queries: pa.Table, found: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.Table:

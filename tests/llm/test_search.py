@@ -92,7 +92,7 @@ def test_odd_vectors_and_fewer_candidates_than_asked_for(spark, build, unit, zer
     vectors = [[1.0, 1.0], [2.0, 1.0], [2.0, 1.0], [1.0], [-1.0, 0.0, 4.0], [0.0, 0.0], [], [7.0]]
     ids = [1, 2, 2, 3, 4, 5, 6, None, *range(10, 15)]
     table = with_clutter(embeddings(spark, vectors + UNUSABLE, ids), "score", "shard", "vector")
-    found = hits(build(table), table.where("vec_id = 1 OR vec_id >= 10"), 20)
+    found = hits(build(table, shard_rows=1), table.where("vec_id = 1 OR vec_id >= 10"), 20)
     ranked = [(2, 3 * unit), (2, 3 * unit), (3, unit), *zero, (4, -unit)]
     assert found == [(1, rank, *hit) for rank, hit in enumerate(ranked, 1)]
 
