@@ -1,3 +1,3 @@
 """Marketplace analytics on Spark: from CSV drops and change feeds to tested marts and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
