@@ -4,7 +4,7 @@ This is an aggregate joined back to its input, for keys as numerous as the words
 row for each occurrence would shuffle many times the corpus, and pile frequent keys up in one task.
 So the corpus is taken in chunks. Each chunk sums its own keys and sends them, packed, to their
 hash buckets; each bucket adds them up and sends the totals back. However frequent a key is, it
-travels once per chunk.
+travels once per chunk; and where even that is too much for one task, relays add up parts first.
 """
 
 import math
@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.support.arrays import mix, pack_varints, run_offsets, unpack_varints
-from martwright.llm.support.tables import store_large_rows
+from martwright.llm.support.tables import store_large_rows, with_lookup
 from martwright.llm.support.tasks import map_batches
 from martwright.storage.scratch import Scratch
 
 # There are as many buckets as it takes to keep each at this many occurrences.
 KEYS_PER_BUCKET = 2_000_000
+# A bucket that gets more parcels than this is served through relays, which get about as many each.
+PARCELS_PER_GROUP = 500_000
+
+_PARCELS = "chunk long, bucket long, steps binary, amounts binary"
+_REPLIES = "chunk long, bucket long, totals binary"
 
 
 class Occurrences(NamedTuple):
@@ -38,16 +43,19 @@ def with_key_totals(
     finish: Callable[[pa.Table, Occurrences, np.ndarray], pa.Table],
     schema: str,
     scratch: Scratch,
+    parcels_per_group: int = PARCELS_PER_GROUP,
 ) -> DataFrame:
     """The rows that `finish(chunk, its occurrences, their keys' totals)` returns for each chunk.
 
     Each row of `chunks` is a chunk, and is passed on as a table of one row. Its column `n_keys`
     says about how many occurrences it has; it must have one at least.
     """
+    if parcels_per_group < 2:
+        raise ValueError("a relay must be allowed two parcels to merge")
     numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
     stored = store_large_rows(numbered, scratch.path("chunks"))
     partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_keys = stored.agg(F.sum("n_keys")).first()[0] or 0
+    n_chunks, n_keys = stored.agg(F.count("*"), F.zeroifnull(F.sum("n_keys"))).first()
     buckets = max(partitions, math.ceil(n_keys / KEYS_PER_BUCKET))
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -62,10 +70,8 @@ def with_key_totals(
         totals[_bucket_order(keys, buckets)[0]] = received.reshape(totals.shape)
         return finish(chunk, own, totals.take(positions, axis=0))
 
-    parcels = map_batches(stored, send, "chunk long, bucket long, steps binary, amounts binary")
-    replies = parcels.groupBy("bucket").applyInArrow(
-        _add_up, "chunk long, bucket long, totals binary"
-    )
+    parcels = map_batches(stored, send, _PARCELS)
+    replies = _replies(parcels, n_chunks, buckets, parcels_per_group, scratch)
     return stored.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(receive, schema)
 
 
@@ -76,6 +82,36 @@ def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.column_stack(sums).astype(np.int64), positions
 
 
+def _replies(
+    parcels: DataFrame, senders: int, buckets: int, limit: int, scratch: Scratch
+) -> DataFrame:
+    """Answer each parcel with the totals of its keys. A bucket has `senders` parcels at most.
+
+    The bucket of a very frequent key hears from every chunk. Beyond `limit`, its parcels are dealt
+    to relays. Each merges its share into one parcel, asks as a chunk would, and passes the answer
+    on; so the groups stay bounded however large the corpus is.
+    """
+    if senders <= limit:
+        return parcels.groupBy("bucket").applyInArrow(_add_up, _REPLIES)
+
+    def merge(share: pa.Table) -> pa.Table:
+        return pa.table(_parcels(share["relay"][0].as_py(), _unpacked(share)[0], buckets))
+
+    parcels = scratch.materialize(parcels)
+    sizes = parcels.groupBy("bucket").agg(F.ceil(F.count("*") / limit).alias("relays"))
+    crowded = scratch.materialize(sizes.where("relays > 1"))
+    dealt = with_lookup(parcels, F.col("bucket"), crowded, "bucket")
+    dealt = dealt.selectExpr(*parcels.columns, "pmod(xxhash64(chunk), relays) AS relay")
+    direct = dealt.where("relay IS NULL").groupBy("bucket").applyInArrow(_add_up, _REPLIES)
+
+    shares = scratch.materialize(dealt.where("relay IS NOT NULL")).groupBy("bucket", "relay")
+    most_relays = crowded.agg(F.max("relays")).first()[0] or 0
+    answers = _replies(shares.applyInArrow(merge, _PARCELS), most_relays, buckets, limit, scratch)
+    answers = scratch.materialize(answers.withColumnRenamed("chunk", "relay"))
+    relayed = shares.cogroup(answers.groupBy("bucket", "relay")).applyInArrow(_pass_on, _REPLIES)
+    return direct.union(relayed)
+
+
 def _bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The stable order of the keys by bucket, and the buckets in that order."""
     bucket = (mix(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
@@ -101,11 +137,29 @@ def _parcels(chunk: int, own: Occurrences, buckets: int) -> pa.RecordBatch:
     )
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
+def _unpacked(parcels: pa.Table) -> tuple[Occurrences, np.ndarray]:
+    """The contents of all parcels, and the offset of each parcel in them."""
     steps, offsets = unpack_varints(parcels["steps"])
     running = np.cumsum(steps)
     keys = running - np.repeat((running - steps)[offsets[:-1]], np.diff(offsets))
-    amounts = unpack_varints(parcels["amounts"])[0].reshape(len(keys), -1)
-    _, sums, positions = sum_by_key(keys, amounts)
-    totals = pack_varints(sums.take(positions, axis=0).ravel(), offsets * amounts.shape[1])
-    return parcels.select(["chunk", "bucket"]).append_column("totals", totals)
+    return Occurrences(keys, unpack_varints(parcels["amounts"])[0].reshape(len(keys), -1)), offsets
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """The replies to all parcels of one bucket."""
+    contents, offsets = _unpacked(parcels)
+    _, sums, positions = sum_by_key(*contents)
+    return _addressed(parcels, sums.take(positions, axis=0), offsets)
+
+
+def _pass_on(parcels: pa.Table, answer: pa.Table) -> pa.Table:
+    """The replies to the parcels of one relay, from the `answer` to their merged parcel."""
+    contents, offsets = _unpacked(parcels)
+    keys, positions = np.unique(contents.keys, return_inverse=True)
+    totals = unpack_varints(answer["totals"])[0].reshape(len(keys), -1)
+    return _addressed(parcels, totals.take(positions, axis=0), offsets)
+
+
+def _addressed(parcels: pa.Table, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    packed = pack_varints(totals.ravel(), offsets * totals.shape[1])
+    return parcels.select(["chunk", "bucket"]).append_column("totals", packed)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.support.arrays import offsets_of, pack_varints, unpack_varints
 from martwright.llm.support.components import connected_components
+from martwright.llm.support.key_totals import Occurrences, with_key_totals
 from martwright.llm.support.sampling import MAX_LABELS, sample_per_label
 from martwright.llm.support.tables import with_lookup
 from martwright.llm.support.words import split_words
@@ -48,6 +49,27 @@ def test_components_of_a_long_path_and_a_large_star_over_many_tasks(spark):
     assert sorted(map(tuple, found)) == [*expected, (999, 500)]
 
 
+@pytest.mark.parametrize("parcels_per_group", [3, 23, 24])
+def test_key_totals_are_exact_through_any_number_of_relays(spark, parcels_per_group):
+    # Key 0 is in every chunk, so its bucket needs two levels of relays, one, or none.
+    keys = [[0, 0, 1 + n % 5, 2**62 + n] for n in range(24)]
+    chunks = spark.createDataFrame(pa.table({"keys": keys, "n_keys": [4] * len(keys)}))
+
+    def occurrences(chunk):
+        own = np.array(chunk["keys"][0].as_py())
+        return Occurrences(own, np.tile([1, 300], (len(own), 1)))
+
+    def finish(chunk, own, totals):
+        return pa.table([own.keys, *totals.T], ["key", "n", "amount"])
+
+    with Scratch(spark) as scratch:
+        schema = "key long, n long, amount long"
+        found = with_key_totals(chunks, occurrences, finish, schema, scratch, parcels_per_group)
+        rows = sorted(map(tuple, found.collect()))
+    counts = Counter(sum(keys, []))
+    assert rows == [(key, counts[key], 300 * counts[key]) for key in sorted(counts.elements())]
+
+
 def test_lookup_of_a_hot_key_in_a_large_table_keeps_all_rows_and_columns(spark, as_if_large):
     rows = with_clutter(spark.range(30_000).withColumn("of", F.expr("if(id % 3 = 0, 0, id)")))
     table = materialize(spark.range(100).selectExpr("id AS key", "id + 1 AS label"))
