@@ -1,6 +1,6 @@
 """The enriched table: all sources joined once, at order-line grain, for every mart to read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from martwright.concurrency import run_each
 from martwright.functions.dates import elapsed_days, utc_date
 from martwright.models.staging import Staging
 from martwright.operators.frames import is_small
-from martwright.operators.skew import JoinSide
+from martwright.operators.skew import HotKeySearch, JoinSide
+from martwright.schema import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, SELLERS, RawTable
 
 ORDER_ENRICHED = "order_enriched"
 
@@ -40,15 +41,17 @@ COLUMNS = (
 # An order with one of these statuses is no longer awaited.
 CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
 
-# The staging models that are joined row by row, and the columns by which.
+# The staging models that are joined row by row, their raw tables, and the columns by which.
 _JOIN_KEYS = {
-    "orders": ("order_id", "customer_id"),
-    "items": ("order_id", "product_id", "seller_id"),
-    "customers": ("customer_id",),
-    "products": ("product_id",),
-    "sellers": ("seller_id",),
+    "orders": (ORDERS, ["order_id", "customer_id"]),
+    "items": (ITEMS, ["order_id", "product_id", "seller_id"]),
+    "customers": (CUSTOMERS, ["customer_id"]),
+    "products": (PRODUCTS, ["product_id"]),
+    "sellers": (SELLERS, ["seller_id"]),
 }
 
+SearchByTable = Callable[[RawTable], HotKeySearch]
+
 
 class Extension(NamedTuple):
     """A further source, left-joined by `key`; its other columns are added to the enriched table.
@@ -91,21 +94,24 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("avg_review_score"))
 
 
-def enrich_orders(staging: Staging, extensions: Sequence[Extension] = ()) -> DataFrame:
+def enrich_orders(
+    staging: Staging, extensions: Sequence[Extension] = (), search_in: SearchByTable | None = None
+) -> DataFrame:
     """One row per order line, and one with null item columns per order without lines.
 
     Nothing is filtered or deduplicated. Order-level values such as `total_payment_value` repeat
     on each line of the order, so they must not be summed over this table.
 
     Orders and lines each get their attributes while they are narrow, and meet last. The wide
-    rows are thus never shuffled. Hot orders, customers, products and sellers are salted.
+    rows are thus never shuffled. Hot orders, customers, products and sellers are salted;
+    `search_in` gives a way to find those of each raw table, in place of a scan.
     """
     # Few category names are broadcast to the lines. Many would have to be shuffled, and then join
     # the products instead, which are fewer than the lines.
     names = Extension(staging.categories, "product_category_name")
     few_names = is_small(names.rows)
     early = extensions if few_names else [*extensions, names]
-    orders, items, customers, products, sellers = _join_sides(staging, early)
+    orders, items, customers, products, sellers = _join_sides(staging, early, search_in)
     lines = items.left_join(products, "product_id").left_join(sellers, "seller_id")
     if few_names:
         lines = lines.left_join(F.broadcast(names.rows), names.key)
@@ -119,14 +125,18 @@ def enrich_orders(staging: Staging, extensions: Sequence[Extension] = ()) -> Dat
     return enriched.rows.withColumn("delivery_days", delivery_days()).selectExpr(*COLUMNS, *added)
 
 
-def _join_sides(staging: Staging, extensions: Sequence[Extension]) -> list[JoinSide]:
+def _join_sides(
+    staging: Staging, extensions: Sequence[Extension], search_in: SearchByTable | None
+) -> list[JoinSide]:
     """The models of `_JOIN_KEYS`, searched for hot keys and with their extensions joined."""
     owners = [_owner(staging, extension.key) for extension in extensions]
 
     def prepare(name: str) -> JoinSide:
         own = [e for e, owner in zip(extensions, owners, strict=True) if owner == name]
-        keys = dict.fromkeys([*_JOIN_KEYS[name], *(extension.key for extension in own)])
-        side = JoinSide.probed(getattr(staging, name), *keys)
+        table, join_keys = _JOIN_KEYS[name]
+        keys = dict.fromkeys([*join_keys, *(extension.key for extension in own)])
+        search = search_in(table) if search_in else None
+        side = JoinSide.probed(getattr(staging, name), *keys, search=search)
         for rows, key in own:
             side = side.left_join(rows, key)
         return side

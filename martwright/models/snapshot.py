@@ -2,14 +2,17 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from martwright.models.enriched import ORDER_ENRICHED, Extension, enrich_orders
 from martwright.models.further_sources import FURTHER_SOURCES
+from martwright.models.key_statistics import stored_hot_keys
 from martwright.models.staging import Staging, stage
 from martwright.operators.keyed import KeySet
+from martwright.operators.skew import HotKeySearch
 from martwright.schema import CORE_TABLES, RawTable
 from martwright.storage.table import Notes
 from martwright.storage.warehouse import Warehouse
@@ -57,7 +60,11 @@ class Snapshot:
         return stage(self.raw(table, keys), table)
 
     def enrich_all(self) -> DataFrame:
-        return enrich_orders(Staging.of(self.staged), self.extensions())
+        return enrich_orders(Staging.of(self.staged), self.extensions(), self.hot_key_search)
+
+    def hot_key_search(self, table: RawTable) -> HotKeySearch:
+        """Finds the hot keys of a staged table, from its version's statistics where it can."""
+        return partial(stored_hot_keys, self.warehouse.raw(table.name), self.versions[table.name])
 
     def extensions(self) -> list[Extension]:
         """The joins of the further sources, whose lookup tables are rebuilt if they are behind."""

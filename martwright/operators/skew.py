@@ -8,7 +8,7 @@ exactly that of a plain left join.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,7 @@ class Load(NamedTuple):
 
 
 HotKeys = Mapping[str | None, Load]
+HotKeySearch = Callable[[DataFrame, Sequence[str]], Mapping[str, HotKeys]]
 
 
 class JoinSide:
@@ -47,9 +48,12 @@ class JoinSide:
         self._multiplied = multiplied
 
     @classmethod
-    def probed(cls, rows: DataFrame, *keys: str) -> Self:
-        """Look for hot keys in the text columns `keys`, in one pass. Small inputs need none."""
-        hot = {} if is_small(rows.select(*keys)) else find_hot_keys(rows, keys)
+    def probed(cls, rows: DataFrame, *keys: str, search: HotKeySearch | None = None) -> Self:
+        """Look for hot keys in the text columns `keys`, in one pass. Small inputs need none.
+
+        A caller who may know them already passes a `search` to stand in for `find_hot_keys`.
+        """
+        hot = {} if is_small(rows.select(*keys)) else (search or find_hot_keys)(rows, keys)
         if hot:
             # The input partition separates even identical rows, and is the same in a retried task.
             rows = rows.withColumn(_SPREAD, F.hash(*keys).cast("bigint") + F.spark_partition_id())
@@ -93,7 +97,9 @@ class JoinSide:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
     """Per column that has any, the values (null too) that would fill half a shuffle partition."""
     piece_share = 0.5 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(*keys).sample(PROBE_SHARE, seed=0).unpivot([], list(keys), "name", "key")
+    # PySpark ignores a named seed unless the fraction is named too.
+    drawn = rows.select(*keys).sample(fraction=PROBE_SHARE, seed=0)
+    probe = drawn.unpivot([], list(keys), "name", "key")
     frequent = frequent_values(probe, "key", max(piece_share, MIN_HOT_SHARE), per=["name"])
     hot: dict[str, dict] = {}
     for name, value, count, total in frequent.collect():

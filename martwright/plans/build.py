@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from martwright.concurrency import run_each
 from martwright.models.enriched import ORDER_ENRICHED
+from martwright.models.key_statistics import record_unique
 from martwright.models.layouts import publish
 from martwright.models.marts import MARTS, Mart
 from martwright.models.snapshot import Snapshot
 from martwright.models.staging import select_list
 from martwright.operators.frames import literal_rows
+from martwright.quality.checks import not_null, unique
 from martwright.quality.declared import MART_CHECKS, STAGING_CHECKS
 from martwright.quality.results import Outcome, Report, Status, check_model, store_report
 from martwright.schema import CORE_TABLES, RawTable
@@ -77,9 +79,11 @@ def build_staging(snapshot: Snapshot) -> list[Outcome]:
     """Define the staging views, and run their tests on the rows of `snapshot`."""
 
     def build(table: RawTable) -> list[Outcome]:
-        view = snapshot.warehouse.staging(table.model)
+        view, version = snapshot.warehouse.staging(table.model), snapshot.versions[table.name]
         view.define(table.name, select_list(table))
-        return check_model(table.model, view.read(snapshot.versions[table.name]))
+        outcomes = check_model(table.model, view.read(version))
+        record_unique(snapshot.warehouse.raw(table.name), version, _proven_keys(table, outcomes))
+        return outcomes
 
     results = run_each(snapshot.warehouse.spark, build, CORE_TABLES)
     return [outcome for outcomes in results for outcome in outcomes]
@@ -109,3 +113,13 @@ def skipped_after_staging() -> list[Outcome]:
     """The outcomes of everything that a failed staging test holds back."""
     nodes = [ORDER_ENRICHED, *(node.name for node in (*MARTS, *MART_CHECKS))]
     return [Outcome(node, Status.SKIPPED) for node in nodes]
+
+
+def _proven_keys(table: RawTable, outcomes: Collection[Outcome]) -> list[str]:
+    """The columns that passed both a test for nulls and one for repeated values."""
+    passed = {outcome.node for outcome in outcomes if outcome.status is Status.PASS}
+    return [
+        column
+        for column in table.columns
+        if {not_null(table.model, column).name, unique(table.model, column).name} <= passed
+    ]

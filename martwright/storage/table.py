@@ -10,6 +10,7 @@ rewriting the buckets that its keys fall in; only the changes are shuffled for t
 
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -130,6 +131,17 @@ class Table:
     def note(self, name: str, default: Any = None) -> Any:
         return self.version().notes.get(name, default)
 
+    def statistics(self, version: int) -> dict[str, Any]:
+        """What jobs have found out about the rows of a version since it was published."""
+        return self._statistics(version).latest() or {}
+
+    def add_statistics(self, version: int, found: Notes) -> None:
+        """Keep `found` for later jobs. It only saves work, so a rival's entry may displace it."""
+        known = self.statistics(version)
+        if (merged := {**known, **found}) != known:
+            with suppress(FileExistsError):
+                self._statistics(version).append(merged)
+
     def read(
         self, version: int | None = None, *, hidden: bool = False, keys: KeySet | None = None
     ) -> DataFrame:
@@ -276,6 +288,9 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return state
 
+    def _statistics(self, version: int) -> Journal:
+        return Journal(self.spark, f"{self.path}/{_JOURNAL_FOLDER}/statistics/{version}")
+
     def _scan(self, state: Version, folders: Sequence[Folder]) -> DataFrame:
         schema = state.schema
         if not folders:
