@@ -9,7 +9,7 @@ import codecs
 import heapq
 import re
 import struct
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from martwright.llm.tokens.vocabulary import Vocabulary, sufficient_lookahead
 WINDOW = 2**14
 # A longer piece is emitted bit by bit. The tokens of shorter ones are remembered.
 LONG_PIECE = 64
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 170_000
 
 # The split of a text is open only in its last piece and its last two characters: "'l" is two
 # pieces, but "'ll" is one. Two characters of a run also tell what kind of run it is.
@@ -156,7 +156,10 @@ class Decoder:
 
 
 class _KnownPieces(dict):
-    """The packed tokens of pieces, computed on first use. It starts afresh when it is full."""
+    """The packed tokens of pieces, computed on first use.
+
+    When it is full, the newer half goes: frequent pieces are met early, so they are in the older.
+    """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
@@ -165,7 +168,9 @@ class _KnownPieces(dict):
     def __missing__(self, piece: str) -> bytes:
         packed = _pack(self._merge(piece.encode()))
         if len(self) >= REMEMBERED_PIECES:
+            older = list(islice(self.items(), REMEMBERED_PIECES // 2))
             self.clear()
+            self.update(older)
         if len(piece) <= LONG_PIECE:
             self[piece] = packed
         return packed

@@ -50,6 +50,13 @@ def test_an_endless_piece_is_encoded_in_constant_memory(transducer, library, sig
     assert max(held) <= 2 * transducer.lookahead + 4 * (LONG_PIECE + transducer.special_length)
 
 
+def test_a_full_cache_keeps_its_first_pieces_and_changes_no_id(vocabulary, library, monkeypatch):
+    monkeypatch.setattr("martwright.llm.tokens.transducer.REMEMBERED_PIECES", 10)
+    forgetful, text = Transducer(vocabulary), "first" + "".join(f" {n % 37}" for n in range(200))
+    assert ids_of(forgetful.encode(text)) == library.encode(text).ids
+    assert "first" in forgetful.known and len(forgetful.known) <= 10
+
+
 def test_lookahead_of_a_chain_of_merges_is_its_length():
     letters = [b"a", b"b", b"c", b"d", b"cd", b"bc", b"ab"]
     assert sufficient_lookahead([(2, 3, 4), (1, 2, 5), (0, 1, 6)], letters) == 3
