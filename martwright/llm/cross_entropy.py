@@ -24,7 +24,7 @@ from martwright.llm.support.arrays import (
     unpack_varints,
 )
 from martwright.llm.support.key_totals import Occurrences, sum_by_key, with_key_totals
-from martwright.llm.support.tasks import map_batches, slices, whole_text
+from martwright.llm.support.tasks import full_slices, map_partitions, whole_text
 from martwright.llm.support.words import split_words
 from martwright.storage.scratch import Scratch
 
@@ -66,12 +66,13 @@ def cross_entropy_difference(
     vocabulary = shared_vocabulary(rows.where("in_target"), min_word_share)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def to_chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (_chunk(part, shared.value, order) for part in slices(batch, "text", CHUNK_BYTES))
+    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in full_slices(batches, "text", CHUNK_BYTES):
+            yield _chunk(part, shared.value, order)
 
     schema = "doc_ids array<long>, in_target array<boolean>, tokens binary, n_keys long"
     return with_key_totals(
-        map_batches(rows, to_chunks, schema),
+        map_partitions(rows, to_chunks, schema),
         partial(_ngrams, order=order),
         partial(_losses, n_ids=len(vocabulary) + _FIRST_WORD - 1, prior_count=prior_count),
         SCHEMA,
@@ -82,13 +83,13 @@ def cross_entropy_difference(
 def shared_vocabulary(target: DataFrame, min_word_share: float) -> np.ndarray:
     """The hashes of the known words, most frequent first: 1 / `min_word_share` of them at most."""
 
-    def count_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch, "text", CHUNK_BYTES):
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in full_slices(batches, "text", CHUNK_BYTES):
             words = np.sort(split_words(part["text"]).hashes.view(np.int64))
             runs = run_offsets(words)
             yield pa.record_batch({"word": words[runs[:-1]], "n": np.diff(runs)})
 
-    partial_counts = map_batches(target.select("text"), count_words, "word long, n long")
+    partial_counts = map_partitions(target.select("text"), count_words, "word long, n long")
     with Scratch(target.sparkSession) as scratch:
         counts = scratch.materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
         total = counts.agg(F.sum("n")).first()[0] or 0

@@ -21,6 +21,9 @@ from martwright.storage.scratch import Scratch
 SLICE_BYTES = 2**20
 # What a row counts for in a slice besides its text, so that empty texts fill one up as well.
 ROW_BYTES = 64
+# Spark would send Python 64 MB at a time, of which a task holds several copies outside the heap.
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = Lock()
@@ -42,6 +45,12 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in small batches, unless the session sets its own limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def whole_text() -> Column:
     """The `text` column, with null as empty and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
@@ -53,6 +62,18 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> list
     return [batch[start:stop] for start, stop in spans_of_size(sizes, limit)]
 
 
+def full_slices(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The `slices` of a whole partition. However its rows arrive, only the last one falls short."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        parts = slices(pa.concat_batches([*rest, batch]), column, limit)
+        yield from parts[:-1]
+        rest = parts[-1:]
+    yield from rest
+
+
 def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
@@ -68,6 +89,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     ship_library(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -79,6 +101,7 @@ def with_text_columns(
     Only the text is sent to Python. Columns that already have one of the names are replaced.
     """
     ship_library(docs.sparkSession)
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf(schema)
     def computed(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.support.arrays import binary_column, offsets_of
 from martwright.llm.support.tables import store_large_rows
-from martwright.llm.support.tasks import map_batches, map_partitions, slices, whole_text
+from martwright.llm.support.tasks import full_slices, map_batches, map_partitions, whole_text
 from martwright.llm.tokens.rans import FrequencyTable, decode_block, encode_block
 from martwright.llm.tokens.vocabulary import default_path
 from martwright.llm.tokens.word_cache import CachingTokenizer
@@ -55,7 +55,7 @@ def write_token_files(
 
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
-        for part in (part for batch in batches for part in slices(batch, "text", block_text_bytes)):
+        for part in full_slices(batches, "text", block_text_bytes):
             block = _draft_block(part, tokenizer.value, end_id)
             place = {"part": [TaskContext.get().partitionId()], "start_in_part": [done]}
             yield pa.record_batch(place | block)

@@ -15,6 +15,7 @@ from martwright.llm.support.components import connected_components
 from martwright.llm.support.key_totals import Occurrences, with_key_totals
 from martwright.llm.support.sampling import MAX_LABELS, sample_per_label
 from martwright.llm.support.tables import with_lookup
+from martwright.llm.support.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, full_slices, map_batches
 from martwright.llm.support.words import split_words
 from martwright.storage.scratch import Scratch, materialize
 from tests.llm.corpus import documents, rows_of, with_clutter
@@ -91,3 +92,27 @@ def test_sample_is_bounded_per_label_and_ignores_copies(spark):
 def test_a_column_with_too_many_values_is_no_label(spark):
     with pytest.raises(ValueError, match="more than"):
         sample_per_label(documents(spark, ["text"] * (MAX_LABELS + 1)), "doc_id", 10)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.none() | st.text("ab", max_size=30), max_size=30)))
+def test_slices_are_full_however_the_rows_arrive(arrivals):
+    batches = [pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in arrivals]
+    parts = [part["text"].to_pylist() for part in full_slices(batches, "text", 1000)]
+    assert sum(parts, []) == sum(arrivals, [])
+    # A row counts for 64 to 94 bytes.
+    assert all(1 <= len(part) <= 16 for part in parts)
+    assert all(len(part) >= 10 for part in parts[:-1])
+
+
+@pytest.mark.parametrize("own_limit", [None, 2 * BATCH_BYTES])
+def test_batches_for_python_are_small_unless_the_session_says_otherwise(spark, set_conf, own_limit):
+    set_conf(BATCH_BYTES_SETTING, own_limit or 1)
+    if own_limit is None:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    text = F.repeat(F.lit("a"), BATCH_BYTES // 10).alias("text")
+    rows = spark.range(50, numPartitions=1).select(text)
+    counted = map_batches(rows, lambda batch: [pa.record_batch({"n": [len(batch)]})], "n long")
+    sizes = [row.n for row in counted.collect()]
+    assert sum(sizes) == 50
+    assert max(sizes) == pytest.approx(20 if own_limit else 10, abs=1)
