@@ -48,7 +48,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(transducer: Transducer, texts: list[bytes]) -> Sequence[pa.Array]:
-    packed = [transducer.encode(text.decode(errors="replace")) for text in texts]
+    packed = transducer.encode_all([text.decode(errors="replace") for text in texts])
     return pa.array(packed), pa.array([len(ids) // 4 for ids in packed])
 
 

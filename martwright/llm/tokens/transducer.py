@@ -9,16 +9,21 @@ import codecs
 import heapq
 import re
 import struct
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from martwright.llm.support.arrays import flat_bytes
+from martwright.llm.tokens.merges import MergeTable
 from martwright.llm.tokens.vocabulary import Vocabulary, sufficient_lookahead
 
 # Whole texts are fed to the machines this many characters, or ids, at a time.
 WINDOW = 2**14
+# The new pieces of this many windows are merged together.
+WINDOWS_AT_ONCE = 128
 # A longer piece is emitted bit by bit. The tokens of shorter ones are remembered.
 LONG_PIECE = 64
 REMEMBERED_PIECES = 170_000
@@ -47,13 +52,29 @@ class Transducer:
         self._byte_ids = {b[0]: token for token, b in enumerate(self.token_bytes) if len(b) == 1}
         self._merges = vocabulary.merges
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
+        self._table = MergeTable(self._merges, self._byte_ids)
 
     def __reduce__(self) -> tuple:
         return type(self), (self._vocabulary,)
 
     def encode(self, text: str) -> bytes:
-        encoder, starts = Encoder(self), range(0, len(text), WINDOW)
-        return b"".join(encoder.feed(text[n : n + WINDOW], n == starts[-1]) for n in starts)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of each text, which runs through an encoder of its own."""
+
+        def windows() -> Iterator[tuple[int, list[bytes]]]:
+            for row, text in enumerate(texts):
+                encoder, starts = Encoder(self), range(0, len(text), WINDOW)
+                for start in starts:
+                    yield row, encoder.advance(text[start : start + WINDOW], start == starts[-1])
+
+        emitted, coming = [[] for _ in texts], windows()
+        while some := list(islice(coming, WINDOWS_AT_ONCE)):
+            self.known.fill_blanks()
+            for row, parts in some:
+                emitted[row].append(b"".join(parts))
+        return [b"".join(parts) for parts in emitted]
 
     def decode(self, packed: bytes) -> str:
         decoder, starts = Decoder(self), range(0, len(packed), 4 * WINDOW)
@@ -62,6 +83,13 @@ class Transducer:
     def split(self, text: str) -> list[str]:
         return self._patterns[not text.isascii() and bool(_BEYOND_BASIC.search(text))].findall(text)
 
+    def merge_all(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The packed tokens of each piece. Short ones are merged side by side."""
+        short = iter(self._table.apply([data for data in pieces if len(data) <= LONG_PIECE]))
+        return [
+            next(short) if len(data) <= LONG_PIECE else _pack(self.merge(data)) for data in pieces
+        ]
+
     def merge(self, data: bytes) -> list[int]:
         """The tokens of one piece: the best merge is always applied first, and leftmost first."""
         rank_of, merges = self._ranks.get, self._merges
@@ -100,30 +128,38 @@ class Encoder:
 
     def feed(self, text: str, final: bool = False) -> bytes:
         """The ids that have become certain with `text`; with `final`, all that are left."""
+        parts = self.advance(text, final)
+        self._shared.known.fill_blanks()
+        return b"".join(parts)
+
+    def advance(self, text: str, final: bool) -> list[bytes]:
+        """The ids of `feed` in parts, of which those of new pieces are still blank."""
         text, emitted, done = self._maybe_special + text, [], 0
         decided = len(text) if final else max(0, len(text) - self._shared.special_length + 1)
         for special in self._shared.specials.finditer(text):
             if special.start() >= decided:
                 break
-            emitted.append(self._feed_plain(text[done : special.start()], final=True))
+            emitted += self._feed_plain(text[done : special.start()], final=True)
             emitted.append(_pack([self._shared.special_ids[special[0]]]))
             done = special.end()
         decided = max(decided, done)
-        emitted.append(self._feed_plain(text[done:decided], final))
+        emitted += self._feed_plain(text[done:decided], final)
         self._maybe_special = text[decided:]
-        return b"".join(emitted)
+        return emitted
 
-    def _feed_plain(self, text: str, final: bool) -> bytes:
+    def _feed_plain(self, text: str, final: bool) -> list[bytes]:
         pieces = self._shared.split(self._open_piece + text)
         self._open_piece = pieces.pop() if pieces and not final else ""
         if pieces and not final and len(pieces[-1] + self._open_piece) <= _OPEN_CHARACTERS:
             self._open_piece = pieces.pop() + self._open_piece
-        emitted = b""
+        emitted = []
         if pieces and self._unstable:
-            emitted = _pack(self._shared.merge(self._unstable + pieces.pop(0).encode()))
+            emitted.append(_pack(self._shared.merge(self._unstable + pieces.pop(0).encode())))
             self._unstable = b""
-        emitted += b"".join(map(self._shared.known.__getitem__, pieces))
-        return emitted + (self._stable_tokens() if len(self._open_piece) > LONG_PIECE else b"")
+        emitted += map(self._shared.known.__getitem__, pieces)
+        if len(self._open_piece) > LONG_PIECE:
+            emitted.append(self._stable_tokens())
+        return emitted
 
     def _stable_tokens(self) -> bytes:
         """Emit those tokens of a long, unfinished piece that the lookahead follows in full."""
@@ -156,24 +192,30 @@ class Decoder:
 
 
 class _KnownPieces(dict):
-    """The packed tokens of pieces, computed on first use.
+    """The packed tokens of pieces. A new piece gets a blank, which `fill_blanks` fills in place.
 
     When it is full, the newer half goes: frequent pieces are met early, so they are in the older.
     """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
-        self._merge = transducer.merge
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = _pack(self._merge(piece.encode()))
-        if len(self) >= REMEMBERED_PIECES:
-            older = list(islice(self.items(), REMEMBERED_PIECES // 2))
-            self.clear()
-            self.update(older)
-        if len(piece) <= LONG_PIECE:
-            self[piece] = packed
-        return packed
+        self._merge_all = transducer.merge_all
+        self._blanks: dict[str, bytearray] = defaultdict(bytearray)
+
+    def __missing__(self, piece: str) -> bytearray:
+        return self._blanks[piece]
+
+    def fill_blanks(self) -> None:
+        blanks, self._blanks = self._blanks, defaultdict(bytearray)
+        merged = self._merge_all(list(map(str.encode, blanks))) if blanks else []
+        for (piece, blank), packed in zip(blanks.items(), merged, strict=True):
+            blank += packed
+            if len(self) >= REMEMBERED_PIECES:
+                older = dict(islice(self.items(), REMEMBERED_PIECES // 2))
+                self.clear()
+                self.update(older)
+            if len(piece) <= LONG_PIECE:
+                self[piece] = packed
 
 
 def _pack(ids: list[int]) -> bytes:

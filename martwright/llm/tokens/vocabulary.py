@@ -55,6 +55,8 @@ class Vocabulary:
         if model["type"] != "BPE" or any(map(model.get, options)) or not splits_plainly(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         ids = model["vocab"]
+        if not ids.keys() >= _BYTE_OF.keys():
+            raise ValueError(f"{path} lacks a token for some byte")
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         spelled = {n: bytes(_BYTE_OF[c] for c in t) for t, n in ids.items() if t not in special_ids}
         spelled |= {number: token.encode() for token, number in special_ids.items()}

@@ -57,6 +57,20 @@ def test_a_full_cache_keeps_its_first_pieces_and_changes_no_id(vocabulary, libra
     assert "first" in forgetful.known and len(forgetful.known) <= 10
 
 
+@settings(deadline=None, database=None)
+@given(pieces=st.lists(st.binary(max_size=80) | st.text("an e0=", max_size=80).map(str.encode)))
+def test_pieces_merge_side_by_side_as_they_do_alone(transducer, pieces):
+    assert list(map(ids_of, transducer.merge_all(pieces))) == list(map(transducer.merge, pieces))
+
+
+def test_texts_encoded_together_keep_their_own_ids(vocabulary, library, monkeypatch):
+    monkeypatch.setattr("martwright.llm.tokens.transducer.WINDOWS_AT_ONCE", 3)
+    monkeypatch.setattr("martwright.llm.tokens.transducer.REMEMBERED_PIECES", 50)
+    texts = ["twice", prose(0, 9000, "east"), *(text or "" for text in ODD_TEXTS), "twice"]
+    encoded = Transducer(vocabulary).encode_all(texts)
+    assert list(map(ids_of, encoded)) == [library.encode(text).ids for text in texts]
+
+
 def test_lookahead_of_a_chain_of_merges_is_its_length():
     letters = [b"a", b"b", b"c", b"d", b"cd", b"bc", b"ab"]
     assert sufficient_lookahead([(2, 3, 4), (1, 2, 5), (0, 1, 6)], letters) == 3
