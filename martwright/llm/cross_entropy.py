@@ -4,6 +4,9 @@ The target model counts the n-grams of the documents that show what is wanted, a
 model those of all documents. Both have the same order, smoothing and vocabulary, so their losses
 can be subtracted token by token. A document's own n-grams are taken out of both models before it
 is scored; otherwise it would gain just by being among the target documents.
+
+The vocabulary grows with the target, so it stays a table. Each chunk of documents asks for the ids
+of its own words, and then for the counts of its own n-grams.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.support.arrays import (
+    binary_column,
     contiguous,
+    flat_bytes,
     mix,
     pack_varints,
     row_numbers,
@@ -24,20 +29,26 @@ from martwright.llm.support.arrays import (
     unpack_varints,
 )
 from martwright.llm.support.key_totals import Occurrences, sum_by_key, with_key_totals
-from martwright.llm.support.tasks import full_slices, map_partitions, whole_text
+from martwright.llm.support.tasks import full_slices, map_batches, map_partitions, whole_text
 from martwright.llm.support.words import split_words
+from martwright.operators.windows import with_running_total
 from martwright.storage.scratch import Scratch
 
-# A word is in the vocabulary if it occurs twice in the target and makes up this share of it.
-MIN_WORD_SHARE = 1e-6
+# A word is in the vocabulary if it occurs this often in the target, however large that is.
+MIN_WORD_COUNT = 2
 # An n-gram's context counts as seen this many more times, followed as the shorter context predicts.
 PRIOR_COUNT = 50.0
+MAX_ORDER = 3
 CHUNK_BYTES = 3 * 2**20
 
 SCHEMA = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
-# An n-gram's key has the ids of its tokens as digits. No id is 0, which is the key of no token.
-_ID_BITS = 21
+# A chunk has its distinct `words`, and as `tokens` positions among these, from _FIRST_WORD on.
+# A piece of the vocabulary has no documents, and as `tokens` the ids of its `words`.
+_SPELLED = "doc_ids array<long>, in_target array<boolean>, tokens binary, n_keys long, words binary"
+_NUMBERED = "doc_ids array<long>, in_target array<boolean>, tokens binary, n_keys long"
+
+# No id is 0, which is the key of no token.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
 
@@ -45,88 +56,138 @@ def cross_entropy_difference(
     docs: DataFrame,
     in_target: str = "in_target",
     order: int = 2,
-    min_word_share: float = MIN_WORD_SHARE,
+    min_word_count: int = MIN_WORD_COUNT,
     prior_count: float = PRIOR_COUNT,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `target_loss`, `background_loss` and their difference `score`.
 
     Losses are in nats per token, and a lower score is more like the target: the rows for which the
     column `in_target` is true, not false or null. Tokens are a text's words and one end mark, so
-    null and empty texts have one token. Words outside the vocabulary are all one unknown token.
+    null and empty texts have one token. Words that the target has fewer than `min_word_count` times
+    are all one unknown token, and there is no limit to the number of the others.
     Texts of any length are taken whole. Repeated rows and those with a null id are counted and
     scored each on their own. Without target rows no word is known, and the target model is
     uniform. An empty table gives no rows, and other columns are ignored.
     """
-    if not 1 <= order <= 63 // _ID_BITS:
-        raise ValueError(f"the order must be from 1 to {63 // _ID_BITS}")
-    if min_word_share * (2**_ID_BITS - _FIRST_WORD) < 1:
-        raise ValueError(f"a share of {min_word_share} admits more words than there are ids")
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     flag = F.col(in_target).eqNullSafe(True).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(), flag)
-    vocabulary = shared_vocabulary(rows.where("in_target"), min_word_share)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in full_slices(batches, "text", CHUNK_BYTES):
-            yield _chunk(part, shared.value, order)
-
-    schema = "doc_ids array<long>, in_target array<boolean>, tokens binary, n_keys long"
-    return with_key_totals(
-        map_partitions(rows, to_chunks, schema),
-        partial(_ngrams, order=order),
-        partial(_losses, n_ids=len(vocabulary) + _FIRST_WORD - 1, prior_count=prior_count),
-        SCHEMA,
-        Scratch(docs.sparkSession),
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        vocabulary = shared_vocabulary(rows.where("in_target"), min_word_count, scratch)
+        n_ids = vocabulary.count() + _FIRST_WORD - 1
+        return with_key_totals(
+            _numbered_chunks(rows, vocabulary, order, scratch),
+            partial(_ngrams, order=order, n_ids=n_ids),
+            partial(_losses, n_ids=n_ids, prior_count=prior_count),
+            SCHEMA,
+            Scratch(docs.sparkSession),
+        )
 
 
-def shared_vocabulary(target: DataFrame, min_word_share: float) -> np.ndarray:
-    """The hashes of the known words, most frequent first: 1 / `min_word_share` of them at most."""
+def shared_vocabulary(target: DataFrame, min_word_count: int, scratch: Scratch) -> DataFrame:
+    """Per known word: its hash `word` and its `id`. The most frequent have the lowest ids."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in full_slices(batches, "text", CHUNK_BYTES):
-            words = np.sort(split_words(part["text"]).hashes.view(np.int64))
+            words = np.sort(_as_keys(split_words(part["text"]).hashes))
             runs = run_offsets(words)
             yield pa.record_batch({"word": words[runs[:-1]], "n": np.diff(runs)})
 
     partial_counts = map_partitions(target.select("text"), count_words, "word long, n long")
-    with Scratch(target.sparkSession) as scratch:
-        counts = scratch.materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        known = counts.where(F.col("n") >= max(2, min_word_share * total)).toArrow()
-    return known.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
+    known = scratch.materialize(counts.where(F.col("n") >= min_word_count))
+    ranked = with_running_total(known, "n", [F.desc("n"), F.asc("word")])
+    return scratch.materialize(ranked.selectExpr("word", f"position + {_FIRST_WORD - 1} AS id"))
+
+
+def _numbered_chunks(
+    rows: DataFrame, vocabulary: DataFrame, order: int, scratch: Scratch
+) -> DataFrame:
+    """The chunks of `rows`, with ids as their tokens.
+
+    The vocabulary adds its id to each word and the chunks add nothing, so the total is the id.
+    """
+
+    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_chunk, full_slices(batches, "text", CHUNK_BYTES))
+
+    chunks = map_partitions(rows, to_chunks, _SPELLED)
+    pieces = map_batches(vocabulary, _vocabulary_piece, "tokens binary, n_keys long, words binary")
+    both = chunks.unionByName(pieces, allowMissingColumns=True)
+    return with_key_totals(both, _word_ids, partial(_numbered, order=order), _NUMBERED, scratch)
 
 
-def _chunk(docs: pa.RecordBatch, vocabulary: np.ndarray, order: int) -> pa.RecordBatch:
-    """Many documents as one row, with their token ids in one sequence."""
+def _chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Many documents as one row, with their tokens in one sequence."""
     words = split_words(docs["text"])
-    ranks = pc.index_in(words.hashes.view(np.int64), pa.array(vocabulary))
-    ids = ranks.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    tokens = np.insert(ids, words.offsets[1:], _BOUNDARY)
+    coded = pc.dictionary_encode(pa.array(_as_keys(words.hashes)))
+    distinct = coded.dictionary.to_numpy()
+    tokens = np.insert(coded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
             "in_target": pa.ListArray.from_arrays([0, len(docs)], docs["in_target"]),
+            **_packed(tokens, distinct),
+        }
+    )
+
+
+def _vocabulary_piece(known: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch(_packed(known["id"].to_numpy(), known["word"].to_numpy()))
+
+
+def _packed(tokens: np.ndarray, words: np.ndarray) -> dict:
+    return {
+        "tokens": pack_varints(tokens, np.array([0, len(tokens)])),
+        "n_keys": [len(words) + _FIRST_WORD],
+        "words": binary_column(words, np.array([0, len(words)])),
+    }
+
+
+def _word_ids(chunk: pa.Table) -> Occurrences:
+    """A chunk's words at their positions, with their ids if it is a piece of the vocabulary."""
+    keys = np.pad(flat_bytes(chunk["words"])[0].view(np.int64), (_FIRST_WORD, 0))
+    ids = np.zeros((len(keys), 1), np.int64)
+    if chunk["doc_ids"].null_count:
+        ids[_FIRST_WORD:, 0] = unpack_varints(chunk["tokens"])[0]
+    return Occurrences(keys, ids)
+
+
+def _numbered(chunk: pa.Table, own: Occurrences, totals: np.ndarray, order: int) -> pa.Table:
+    """The chunk with ids in the place of positions. A piece of the vocabulary gives no row."""
+    if chunk["doc_ids"].null_count:
+        return chunk.select(["doc_ids", "in_target", "tokens", "n_keys"])[:0]
+    ids = np.maximum(totals[:, 0], _UNKNOWN)
+    ids[_BOUNDARY] = _BOUNDARY
+    tokens = ids.take(unpack_varints(chunk["tokens"])[0])
+    return pa.table(
+        {
+            "doc_ids": chunk["doc_ids"],
+            "in_target": chunk["in_target"],
             "tokens": pack_varints(tokens, np.array([0, len(tokens)])),
             "n_keys": [order * len(tokens)],
         }
     )
 
 
-def _ngrams(chunk: pa.Table, order: int) -> Occurrences:
+def _ngrams(chunk: pa.Table, order: int, n_ids: int) -> Occurrences:
     """What a chunk adds to the target's and to the background's counts.
 
     First comes the number of tokens of each document, under the key 0. Then, for each length, come
     the n-grams that end at each token. Boundary marks stand in for tokens before a text's start.
+    An n-gram's key has the ids of its tokens as digits, or is their hash if 63 bits are too few.
     """
     tokens, _ = unpack_varints(chunk["tokens"])
     offsets = _document_offsets(tokens)
-    keys, opening = [np.zeros(len(offsets) - 1, np.int64), tokens], _BOUNDARY
-    for _ in range(1, order):
-        contexts = np.roll(keys[-1], 1)
-        contexts[offsets[:-1]] = opening
-        keys.append(contexts << _ID_BITS | tokens)
-        opening = opening << _ID_BITS | _BOUNDARY
+    keys, earlier, base = [np.zeros(len(offsets) - 1, np.int64), tokens], tokens, n_ids + 1
+    for length in range(2, order + 1):
+        earlier = np.roll(earlier, 1)
+        earlier[offsets[:-1]] = _BOUNDARY
+        if base**length <= 2**63:
+            keys.append(earlier * base ** (length - 1) + keys[-1])
+        else:
+            keys.append(_as_keys(mix(mix(keys[-1].view(np.uint64)) + earlier.view(np.uint64))))
     in_target = contiguous(chunk["in_target"]).flatten().to_numpy(zero_copy_only=False)
     models, lengths = np.column_stack((in_target, np.ones_like(in_target))), np.diff(offsets)
     amounts = [models * lengths[:, None], *[np.repeat(models, lengths, axis=0)] * order]
@@ -169,5 +230,9 @@ def _losses(
     )
 
 
+def _as_keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 1).view(np.int64)
+
+
 def _document_offsets(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(tokens == _BOUNDARY) + 1))

@@ -40,11 +40,12 @@ def test_losses_are_those_of_models_without_the_document(spark, order):
     texts = [*(prose(n % 17, 10 * n) for n in range(20)), "Twice", "Twice", *ODD_TEXTS[:-1]]
     flags = [[True, False, None][n % 3] for n in range(len(texts))]
     in_target = Counter(w for text, flag in zip(texts, flags) if flag for w in words_of(text))
-    known = {word for word, n in in_target.items() if n >= max(2, 0.004 * in_target.total())}
+    least = math.ceil(max(2, 0.004 * in_target.total()))
+    known = {word for word, n in in_target.items() if n >= least}
     tokens = [[*(w if w in known else UNKNOWN for w in words_of(text)), END] for text in texts]
 
     docs = with_clutter(documents(spark, texts, in_target=flags), "score", "chunk")
-    rows = rows_of(cross_entropy_difference(docs, order=order, min_word_share=0.004), "doc_id")
+    rows = rows_of(cross_entropy_difference(docs, order=order, min_word_count=least), "doc_id")
     for own, row in zip(range(len(texts)), rows, strict=True):
         others = [n for n in range(len(texts)) if n != own]
         target, background = (
@@ -55,6 +56,30 @@ def test_losses_are_those_of_models_without_the_document(spark, order):
         assert list(row.values()) == pytest.approx(expected)
 
 
+def test_every_repeated_word_of_a_large_target_is_known(spark):
+    # More than 2**21 words, so the ids of a trigram do not fit into one key side by side.
+    n_texts, length = 22, 100_000
+    texts = [" ".join(f"{n}-{word:x}" for word in range(length)) for n in range(n_texts)] * 2
+    docs = documents(spark, texts, in_target=[True] * len(texts))
+
+    def loss(unigrams, contexts):
+        chance = (unigrams + 1) / (others * (length + 1) + n_texts * length + 2)
+        for _ in ("bigram", "trigram"):
+            chance = (1 + PRIOR_COUNT * chance) / (contexts + PRIOR_COUNT)
+        return -math.log(chance)
+
+    others = len(texts) - 1
+    expected = (loss(1, others) + (length - 1) * loss(1, 1) + loss(others, 1)) / (length + 1)
+    rows = rows_of(cross_entropy_difference(docs, order=3))
+    losses = [row[name] for row in rows for name in ("target_loss", "background_loss")]
+    assert losses == pytest.approx([expected] * 2 * len(texts), rel=1e-9)
+
+
+def test_documents_without_any_word_are_scored(spark):
+    docs = documents(spark, [None, "", " "], in_target=[True, True, False])
+    assert [row["n_tokens"] for row in rows_of(cross_entropy_difference(docs))] == [1] * 3
+
+
 def test_text_like_the_target_scores_lower_however_long_or_repeated(spark):
     texts = [prose(n, 200, "south" if n < 60 else "west") for n in range(120)]
     texts += [prose("long", 200_000, "west"), *[texts[100]] * 60]
