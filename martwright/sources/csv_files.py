@@ -9,9 +9,8 @@ split a file with multi-line fields, nor tell a short record from a long or uncl
 """
 
 import csv
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from uuid import uuid4
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,14 @@ from pyspark.sql import functions as F
 from martwright.functions.conversions import quoted
 from martwright.operators.frames import literal_rows, stack
 from martwright.sources.csv_records import FIELD, ends_inside_quotes, join_lines
-from martwright.storage.files import Entry, FileSystem, base_name, is_hidden, literal_path
+from martwright.storage.files import (
+    Entry,
+    FileSystem,
+    base_name,
+    is_hidden,
+    literal_path,
+    visible_alias,
+)
 from martwright.storage.scratch import Scratch
 
 # The words with which spreadsheets and data frame libraries write "no value".
@@ -64,6 +70,7 @@ class Header:
     line_index: int
     text: str
     columns: Sequence[str]
+    reader_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -116,7 +123,7 @@ def read_records(spark: SparkSession, headers: Sequence[Header], scratch: Scratc
     """
     if not headers:
         return literal_rows(spark, [], "source int, record string, fields array<string>")
-    headers = [_under_visible_name(spark, header, scratch) for header in headers]
+    headers = [_under_visible_name(spark, header) for header in headers]
     header_text = F.get(F.lit([header.text for header in headers]), "source")
     irregular = _irregular_parts(_read_lines(spark, headers, F.lit(True)), header_text)
     is_irregular = F.col(_PART_PATH).isin(irregular)
@@ -158,20 +165,20 @@ def _parts(files: FileSystem, path: str) -> list[Entry]:
     return [e for e in files.entries(path) if e.path == itself or not is_hidden(e.name)]
 
 
-def _under_visible_name(spark: SparkSession, header: Header, scratch: Scratch) -> Header:
-    """Spark reads no file named like `_extra.csv`, even if asked to, so such a one is copied."""
+def _under_visible_name(spark: SparkSession, header: Header) -> Header:
+    """Spark reads no file named like `_extra.csv`, even if asked to, so such a one gets an alias."""
     files, name = FileSystem(spark, header.path), base_name(header.path)
     if not is_hidden(name) or _parts(files, header.path)[0].name != name:
         return header
-    copy = scratch.path(f"{uuid4().hex}/copy-of-{name}")
-    files.copy(header.path, copy)
-    return replace(header, path=copy, uri=FileSystem(spark, copy).uri(copy))
+    alias, options = visible_alias(header.uri)
+    return replace(header, path=alias, uri=alias, reader_options=options)
 
 
 def _read_lines(spark: SparkSession, headers: Sequence[Header], chosen: Column) -> DataFrame:
     """The lines of the `chosen` part files in one scan, with their file's index as `source`."""
     paths = [literal_path(header.path) for header in headers]
-    scan = spark.read.text(paths, lineSep="\n").where(chosen)
+    options = {key: value for header in headers for key, value in header.reader_options.items()}
+    scan = spark.read.options(**options).text(paths, lineSep="\n").where(chosen)
     # Directly above a file scan, these ids follow the line order and survive a task's retry.
     lines = scan.selectExpr(
         f"{_PART_PATH} AS part",

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def visible_alias(uri: str) -> tuple[str, dict[str, str]]:
+    """Another URI of a file, with a name that is not hidden, and the reader options that define it.
+
+    It is a link in a Hadoop view file system, so nothing is written and tasks read the file itself.
+    """
+    view = f"alias-{uuid5(NAMESPACE_URL, uri).hex}"
+    name = "file" + re.sub(r"[^A-Za-z0-9.]", "-", base_name(uri))
+    options = {
+        f"fs.viewfs.mounttable.{view}.link./{name}": uri,
+        # Otherwise each view would open a client of its own for the file's store.
+        "fs.viewfs.enable.inner.cache": "false",
+    }
+    return f"viewfs://{view}/{name}", options
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
@@ -71,12 +87,6 @@ class FileSystem:
         for entry in self.entries(folder):
             yield from self.walk(entry.path) if entry.is_folder else [entry]
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file to `target`, which may be on another file system and must not exist."""
-        settings, destination = self._hadoop.getConf(), self._path(target)
-        ends = self._hadoop, self._path(source), destination.getFileSystem(settings), destination
-        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, False, settings)
-
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

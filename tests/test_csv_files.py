@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from uuid import uuid4
 
 import pytest
 
@@ -13,8 +14,11 @@ from martwright.sources.csv_files import (
     RECORD_ORDER,
     MalformedCsv,
     read_csv,
+    read_header,
+    read_records,
     write_csv,
 )
+from martwright.storage.files import FileSystem
 from martwright.storage.scratch import Scratch
 from tests.support import assert_same_frames, plan_of, rows_of, write_files
 
@@ -107,6 +111,31 @@ def test_only_the_part_files_with_multi_line_fields_are_copied(spark, tmp_path):
     assert spark.read.parquet(*copies).count() < 10
 
 
+@pytest.mark.parametrize("name", ["_extra.csv", ".Week [1], é 5% #{x}.csv", "a.csv._COPYING_"])
+def test_a_file_with_a_hidden_name_is_read_in_splits_without_a_copy(
+    spark, tmp_path, set_conf, name
+):
+    set_conf("spark.sql.files.maxPartitionBytes", 97)
+    for count in (100, 150):
+        values, scratch = [f"{number:03d}" for number in range(count)], Scratch(spark)
+        (tmp_path / name).write_text("\n".join(["a", *values]))
+        rows = read_csv(spark, str(tmp_path / name), scratch)
+        assert rows_of(rows) == [(value,) for value in values]
+        assert rows.rdd.getNumPartitions() > 1
+        assert not FileSystem(spark, scratch.path("")).exists(scratch.path(""))
+
+
+def test_hidden_files_of_one_name_on_a_mounted_store_stay_apart(spark, tmp_path):
+    texts = {"1/_a.csv": "a\none\n", "2/_a.csv": 'a\n"two\nlines"\n', "b.csv": "a\nthree\n"}
+    write_files(tmp_path, texts)
+    store = f"store-{uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{store}.link./drops"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    headers = [read_header(spark, f"viewfs://{store}/drops/{name}") for name in texts]
+    records = read_records(spark, headers, Scratch(spark)).select("source", "record")
+    assert rows_of(records) == [(0, "one"), (1, '"two\nlines"'), (2, "three")]
+
+
 def test_two_stray_quotes_do_not_make_one_record_of_a_file(read_text, set_conf, monkeypatch):
     set_conf("spark.sql.files.maxPartitionBytes", 200)
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
