@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import keyed
 from martwright.operators.frames import literal_rows
 from martwright.operators.frequent import frequent_values
 from martwright.operators.keyed import KeySet, latest_per_key
@@ -77,6 +78,28 @@ def test_many_keys_pick_and_exclude_exactly(spark, as_if_large):
     assert_same_frames(keys.exclude(rows), rows.where("a % 7 != 0"))
 
 
+@pytest.mark.parametrize(("pick", "count"), [(KeySet.select, 600), (KeySet.exclude, ROWS - 600)])
+def test_many_keys_shuffle_few_rows_but_their_own(spark, as_if_large, monkeypatch, pick, count):
+    rows = spark.range(ROWS).selectExpr("string(id) AS k", "id")
+    shuffled, left_join = [], JoinSide.left_join
+
+    def noting_join(side, *arguments):
+        shuffled.append(side.rows.count())
+        return left_join(side, *arguments)
+
+    monkeypatch.setattr(JoinSide, "left_join", noting_join)
+    assert pick(KeySet(rows.where("id % 20 = 0"), ["k"], Scratch(spark)), rows).count() == count
+    assert 600 <= sum(shuffled) < 600 + 0.03 * ROWS
+
+
+def test_an_overfull_sieve_stays_exact_for_integers_of_any_width(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_SIEVE_WORDS", 30)
+    rows = spark.range(ROWS)
+    keys = KeySet(rows.where("id % 20 = 0").selectExpr("int(id) AS id"), ["id"], Scratch(spark))
+    assert_same_frames(keys.select(rows), rows.where("id % 20 = 0"))
+    assert_same_frames(keys.exclude(rows), rows.where("id % 20 != 0"))
+
+
 def test_a_hot_key_is_spread_when_many_keys_are_joined(spark, as_if_large, uncoalesced):
     rows = keyed_rows(spark, "a", "'1'")
     picked = KeySet(rows, ["k"], Scratch(spark)).select(rows)
