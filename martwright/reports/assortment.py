@@ -1,6 +1,6 @@
 """What sells: categories, products, and the drill-down over month, state and category."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import amount_or_zero, ratio
@@ -13,10 +13,13 @@ from martwright.models.measures import (
     TOTAL_ORDERS,
     aggregates,
 )
+from martwright.operators.frames import input_bytes
 from martwright.operators.frequent import frequent_values
 
 # The dimensions of the drill-down, and what each adds to `rolled_up` where it is left out.
 DIMENSIONS = {"order_month": 4, "customer_state": 2, "category": 1}
+# One task sorts the orders that come from this much input.
+INPUT_BYTES_PER_SORT = 16 * 2**20
 
 
 def category_by_month(enriched: DataFrame) -> DataFrame:
@@ -55,8 +58,8 @@ def drilldown(enriched: DataFrame) -> DataFrame:
         F.sum("delivery_days").alias("day_sum"),
         F.count("delivery_days").alias("deliveries"),
     )
-    marks = {f"orders_{level}": mark for level, mark in sorted(_order_marks().items())}
-    marked = cells.withColumns(marks).drop("order_id")
+    marks = [f"orders_{level}" for level in range(2 ** len(DIMENSIONS))]
+    marked = _with_order_marks(cells).drop("order_id")
     sums = [F.sum(name).alias(name) for name in marked.columns if name not in DIMENSIONS]
     totals = marked.groupBy(*DIMENSIONS).agg(*sums)
     cube = totals.cube(*DIMENSIONS).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
@@ -79,18 +82,23 @@ def best_selling_products(items: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def _order_marks() -> dict[int, Column]:
-    """Per `rolled_up` level, 1 in the first of an order's cells within each group, else 0.
+def _with_order_marks(cells: DataFrame) -> DataFrame:
+    """Add `orders_<rolled_up>`: 1 in the first of an order's cells within each group, else 0.
 
-    Every subset of three dimensions begins one of their three rotations, so three sorts do.
+    Every subset of three dimensions begins one of their three rotations, so three sorts do. Each
+    hands only its marks on to the next, and their tasks grow in number with the input, not in size.
     """
-    names, marks = list(DIMENSIONS), {}
+    least = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(max(least, input_bytes(cells) // INPUT_BYTES_PER_SORT), "order_id")
+    names = list(DIMENSIONS)
     for start in range(len(names)):
-        rotation = names[start:] + names[:start]
+        rotation, marks = names[start:] + names[:start], {}
         cells_of_order = Window.partitionBy("order_id").orderBy(*rotation)
         for kept in range(len(names) + 1):
-            group = F.struct("order_id", *rotation[:kept])
-            is_first = ~group.eqNullSafe(F.lag(group).over(cells_of_order))
+            is_first = F.row_number().over(cells_of_order) == 1
+            for name in rotation[:kept]:
+                is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(cells_of_order))
             level = sum(DIMENSIONS[name] for name in rotation[kept:])
-            marks.setdefault(level, (is_first & F.col("order_id").isNotNull()).cast("int"))
-    return marks
+            marks[f"orders_{level}"] = (is_first & F.col("order_id").isNotNull()).cast("int")
+        cells = cells.withColumns(marks)
+    return cells

@@ -9,10 +9,12 @@ import pytest
 from martwright.cli import jobs_of
 from martwright.concurrency import results_in_order, run_each
 from martwright.models.marts import SELLER_PERFORMANCE
+from martwright.plain_sql import plain_sql
 from martwright.plans.build import build_models
+from martwright.reports import assortment
 from martwright.reports import queries as reports
 from martwright.storage.scratch import shared_folder
-from tests.support import plan_of
+from tests.support import assert_matches_sql, plan_of
 
 
 def test_no_report_pairs_all_rows_or_runs_python(spark, shop_dir):
@@ -33,6 +35,18 @@ def test_readers_of_a_warehouse_push_their_filters_into_one_stored_table(spark,
     assert "PushedFilters: [IsNotNull(seller_id)]" in mart and "customer_city" not in mart
 
 
+def test_the_drilldown_sorts_in_more_tasks_as_its_input_grows(spark, shop_dir, monkeypatch):
+    def tasks(bytes_per_sort):
+        monkeypatch.setattr(assortment, "INPUT_BYTES_PER_SORT", bytes_per_sort)
+        plan = plan_of(reports.sales_drilldown(spark, shop_dir))
+        return max(map(int, re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan)))
+
+    assert tasks(250) >= 2 * tasks(500) > 16
+    assert_matches_sql(
+        reports.sales_drilldown(spark, shop_dir), plain_sql("sales_drilldown"), shop_dir
+    )
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
