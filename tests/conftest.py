@@ -14,11 +14,13 @@ from pyspark.sql import SparkSession
 from martwright.operators.frames import SMALL_BYTES_SETTING
 from martwright.schema import RAW_TABLES
 from martwright.sources.export import adopt_export
+from martwright.storage.segment import PLAIN, Segment
 from martwright.storage.split import FOLDER_BYTES_SETTING
+from martwright.storage.table import Table
 from martwright.storage.warehouse import Warehouse
 from tests import shop
 from tests.scrambled import scrambled_tables
-from tests.support import altered_copy, write_export
+from tests.support import altered_copy, plan_of, write_export
 
 # On test-sized data a query spends its time in planning, so several are run side by side.
 CONCURRENT_QUERIES = 6
@@ -86,6 +88,19 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def writes_to(monkeypatch: pytest.MonkeyPatch) -> Callable[[Table], list[int]]:
+    """Gives, for each write to a table during the test, the number of shuffles in its plan."""
+    writes, write = [], Segment.write
+
+    def noting_write(rows, folder, layout=PLAIN, shuffle=True, *others):
+        writes.append((folder, plan_of(layout.arrange(rows, shuffle)).count(") Exchange")))
+        return write(rows, folder, layout, shuffle, *others)
+
+    monkeypatch.setattr(Segment, "write", noting_write)
+    return lambda table: [count for folder, count in writes if f"/{table.name}/" in folder]
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "shop"))

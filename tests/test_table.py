@@ -135,6 +135,18 @@ def test_a_large_upsert_shuffles_only_the_changes(spark, table, set_conf, monkey
     assert rows_of(table.read().selectExpr("count(*)", "count_if(v < 0)")) == [(30_000, 20_000)]
 
 
+@pytest.mark.parametrize(("most_buckets", "shuffles"), [(64, 0), (2, 1)])
+def test_bucketing_shuffles_only_for_very_many_buckets(
+    spark, table, set_conf, monkeypatch, writes_to, most_buckets, shuffles
+):
+    monkeypatch.setattr(tables, "MAX_DIRECT_BUCKETS", most_buckets)
+    set_conf(FOLDER_BYTES_SETTING, 20_000)
+    table.replace(spark.range(30_000))
+    table.bucket("id")
+    assert writes_to(table) == [0, shuffles] and table.row_count() == 30_000
+    assert rows_of(table.read(keys=KeySet(spark.range(7, 8), ["id"], Scratch(spark)))) == [(7,)]
+
+
 def test_appends_by_day_are_rolled_up_and_old_days_stay_closed(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
     table.replace(literal_rows(spark, [[None]], "micros bigint"))
