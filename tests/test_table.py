@@ -13,6 +13,7 @@ from martwright.storage.scratch import CHECKPOINT_SETTING, Scratch
 from martwright.storage.segment import Layout
 from martwright.storage.split import FOLDER_BYTES_SETTING
 from martwright.storage.table import DELETED, Table
+from martwright.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -167,6 +168,15 @@ def test_unused_folders_are_listed_but_kept(table, frame):
     assert rows_of(table.read(version=1)) == [("a", 0)]
 
 
+def test_a_warehouse_writes_zstd_unless_the_session_names_a_codec(spark, tmp_path, frame, set_conf):
+    Warehouse(spark, tmp_path).raw("lines").append(frame(("a", 1)))
+    set_conf("spark.sql.parquet.compression.codec", "gzip")
+    lines = Warehouse(spark, tmp_path).raw("lines")
+    lines.append(frame(("b", 2)))
+    assert sorted(file.split(".")[-2] for file in lines.read().inputFiles()) == ["gz", "zstd"]
+    assert rows_of(lines.read()) == [("a", 1), ("b", 2)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(1, 7):
