@@ -144,7 +144,7 @@ def _rebuild(target: Snapshot, orders: KeySet, marts: Sequence[Mart], scratch: S
     def enrich_again() -> DataFrame:
         staging = staging_for(target, orders, scratch, [extension.key for extension in extensions])
         rows = with_layout_columns(enrich_orders(staging, extensions), before.layout)
-        enriched.upsert(rows, ["order_id"], notes=target.notes)
+        enriched.upsert(rows, ["order_id"], gather=False, notes=target.notes)
         return enriched.written(after=before.number)
 
     inputs = sorted({"order_id", *order_index.ENTITIES}.union(*(mart.inputs for mart in marts)))

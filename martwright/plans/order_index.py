@@ -7,6 +7,7 @@ only ever added: one that is out of date costs a needless rebuild of its order,
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.models.enriched import ORDER_ENRICHED
 from martwright.operators.frames import stack
@@ -34,8 +35,10 @@ def bring_in_step(warehouse: Warehouse) -> None:
 def extend(warehouse: Warehouse, old_rows: DataFrame, new_rows: DataFrame) -> None:
     """Follow the enriched table's last write, in which `new_rows` took the place of `old_rows`."""
     notes = {IN_STEP_WITH: warehouse.intermediate(ORDER_ENRICHED).version().number}
-    added = _mentions(new_rows).subtract(_mentions(old_rows))
-    warehouse.intermediate(ORDER_INDEX).append(added, notes=notes)
+    lines = stack([old_rows.withColumn("is_old", F.lit(True)), new_rows])
+    links = lines.groupBy("order_id", *ENTITIES).agg(F.count("is_old").alias("known"))
+    added = _mentions(links.where("known = 0"))
+    warehouse.intermediate(ORDER_INDEX).append(added, gather=False, notes=notes)
 
 
 def orders_of(

@@ -14,6 +14,7 @@ from martwright.plans.build import build_models, built_tables
 from martwright.plans.incremental import apply_changes, update
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode, load_folder
 from martwright.plans.merge import merge_changes, merge_messages, read_merged
+from martwright.plans.order_index import ORDER_INDEX
 from martwright.schema import CORE_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
 from martwright.sources.export import adopt_export
 from martwright.sources.feed import FEED_QUARANTINE
@@ -218,3 +219,24 @@ def test_a_further_source_is_stored_and_follows_all_changes(spark, stocked):
     assert longitudes() == [(0, 80)]
     with pytest.raises(ValueError, match="unknown source weather"):
         build_models(stocked, sources=["weather"])
+
+
+def test_rebuilt_orders_reach_their_buckets_without_a_further_shuffle(
+    spark, stocked, set_conf, monkeypatch
+):
+    set_conf(FOLDER_BYTES_SETTING, 3_000)
+    update(stocked, marts=[])
+    line = shop.line("o5", "9", "p1", "s2", "1", "1")
+    stocked.raw(ITEMS.name).append(raw_frame(spark, ITEMS, [line]))
+    gathered, arrange = [], Layout.arrange
+
+    def noting_arrange(layout, rows, shuffle):
+        if layout.partition_by:
+            gathered.append(shuffle)
+        return arrange(layout, rows, shuffle)
+
+    monkeypatch.setattr(Layout, "arrange", noting_arrange)
+    update(stocked, marts=[])
+    assert gathered and not any(gathered)
+    entries = rows_of(stocked.intermediate(ORDER_INDEX).read(), "id", "order_id")
+    assert ("s2", "o5") in entries
