@@ -148,6 +148,17 @@ def test_bucketing_shuffles_only_for_very_many_buckets(
     assert rows_of(table.read(keys=KeySet(spark.range(7, 8), ["id"], Scratch(spark)))) == [(7,)]
 
 
+def test_an_upsert_buckets_a_grown_table_in_the_same_rewrite(spark, table, set_conf, writes_to):
+    set_conf(FOLDER_BYTES_SETTING, 40_000)
+    rows = spark.range(30_000).selectExpr("id AS k", "id AS v")
+    table.replace(rows)
+    change = rows.where("k = 10").withColumn("v", -F.col("v"))
+    table.upsert(change, ["k"])
+    assert writes_to(table) == [0, 1, 0]
+    assert len(table.version().folders) > 4 and table.row_count() == 30_000
+    assert rows_of(table.read(keys=KeySet(change, ["k"], Scratch(spark)))) == [(10, -10)]
+
+
 def test_appends_by_day_are_rolled_up_and_old_days_stay_closed(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
     table.replace(literal_rows(spark, [[None]], "micros bigint"))
