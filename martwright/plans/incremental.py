@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.concurrency import run_all, run_each
 from martwright.models.enriched import COLUMNS, ORDER_ENRICHED, enrich_orders
-from martwright.models.layouts import publish, with_layout_columns
+from martwright.models.layouts import with_layout_columns
 from martwright.models.marts import MARTS, Mart
 from martwright.models.snapshot import Snapshot
 from martwright.models.staging import Staging
@@ -37,6 +37,7 @@ from martwright.schema import (
 )
 from martwright.sources.feed import arrival_batches
 from martwright.storage.scratch import Scratch
+from martwright.storage.split import bucketing
 from martwright.storage.warehouse import Warehouse
 
 
@@ -124,7 +125,7 @@ def _advance_to(target: Snapshot, marts: Sequence[Mart]) -> None:
     enriched, shown = warehouse.intermediate(ORDER_ENRICHED), Snapshot.enriched(warehouse)
     written = target.written_since(shown) if shown else None
     if written is None:
-        publish(enriched, target.enrich_all(), enriched.version().layout, target.notes)
+        _build_in_buckets(target)
     enriched.bucket("order_id")
     totals = [partial(mart_totals.bring_in_step, warehouse, mart) for mart in marts]
     run_all(warehouse.spark, partial(order_index.bring_in_step, warehouse), *totals)
@@ -135,6 +136,16 @@ def _advance_to(target: Snapshot, marts: Sequence[Mart]) -> None:
     warehouse.repoint_shared_marts()
 
 
+def _build_in_buckets(target: Snapshot) -> None:
+    """Enrich all orders, straight into as many buckets as the orders and their lines would fill."""
+    warehouse = target.warehouse
+    enriched = warehouse.intermediate(ORDER_ENRICHED)
+    size = sum(warehouse.raw(t.name).version(target.versions[t.name]).size for t in (ORDERS, ITEMS))
+    layout, split = enriched.version().layout, bucketing(warehouse.spark, "order_id", size, None)
+    rows = with_layout_columns(target.enrich_all(), layout)
+    enriched.replace(rows, layout=layout, split=split, notes=target.notes)
+
+
 def _rebuild(target: Snapshot, orders: KeySet, marts: Sequence[Mart], scratch: Scratch) -> None:
     """Enrich `orders` again, and carry the difference on to the index and the marts."""
     warehouse = target.warehouse

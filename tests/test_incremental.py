@@ -240,3 +240,11 @@ def test_rebuilt_orders_reach_their_buckets_without_a_further_shuffle(
     assert gathered and not any(gathered)
     entries = rows_of(stocked.intermediate(ORDER_INDEX).read(), "id", "order_id")
     assert ("s2", "o5") in entries
+
+
+def test_a_first_update_writes_the_enriched_table_once(stocked, shop_dir, set_conf, writes_to):
+    set_conf(FOLDER_BYTES_SETTING, 4_000)
+    update(stocked, marts=[])
+    enriched = stocked.intermediate(ORDER_ENRICHED)
+    assert enriched.version().split and len(writes_to(enriched)) == 1
+    assert_matches_sql(enriched.read(), plain_sql(ORDER_ENRICHED), shop_dir)
