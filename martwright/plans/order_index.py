@@ -51,5 +51,6 @@ def orders_of(
 
 
 def _mentions(enriched: DataFrame) -> DataFrame:
+    """One entry per line and entity. Repeats compress away; removing them would take a shuffle."""
     mentions = enriched.unpivot("order_id", list(ENTITIES), "entity", "id")
-    return mentions.where("id IS NOT NULL").distinct()
+    return mentions.where("id IS NOT NULL")

@@ -248,3 +248,12 @@ def test_a_first_update_writes_the_enriched_table_once(stocked, shop_dir, set_co
     enriched = stocked.intermediate(ORDER_ENRICHED)
     assert enriched.version().split and len(writes_to(enriched)) == 1
     assert_matches_sql(enriched.read(), plain_sql(ORDER_ENRICHED), shop_dir)
+
+
+def test_orders_are_indexed_without_a_shuffle(stocked, at_any_size, writes_to):
+    update(stocked, marts=[])
+    index, lines = stocked.intermediate(ORDER_INDEX), stocked.intermediate(ORDER_ENRICHED).read()
+    assert writes_to(index) == [0]
+    indexed = rows_of(index.read().where("entity = 'seller_id'"), "id", "order_id")
+    sold = rows_of(lines.where("seller_id IS NOT NULL"), "seller_id", "order_id")
+    assert set(indexed) == set(sold)
