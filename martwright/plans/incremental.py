@@ -74,12 +74,13 @@ def catch_up(
     """Work off a stored feed in the order of arrival, publishing before it and after each batch.
 
     The models are built from fixed versions of the raw tables, so the next batch is merged into
-    those meanwhile.
+    those meanwhile. The first merge buckets the tables that it rewrites, so none is copied before.
     """
-    for batch in arrival_batches(feed, batches):
+    for number, batch in enumerate(arrival_batches(feed, batches)):
+        snapshot = _bucketed_snapshot(warehouse) if number else Snapshot.latest(warehouse)
         run_all(
             warehouse.spark,
-            partial(_advance_to, _bucketed_snapshot(warehouse), marts),
+            partial(_advance_to, snapshot, marts),
             partial(merge_messages, warehouse, batch),
         )
     update(warehouse, marts)

@@ -11,7 +11,7 @@ from martwright.models.staging import select_list
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models, built_tables
-from martwright.plans.incremental import apply_changes, update
+from martwright.plans.incremental import apply_changes, catch_up, update
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode, load_folder
 from martwright.plans.merge import merge_changes, merge_messages, read_merged
 from martwright.plans.order_index import ORDER_INDEX
@@ -257,3 +257,11 @@ def test_orders_are_indexed_without_a_shuffle(stocked, at_any_size, writes_to):
     indexed = rows_of(index.read().where("entity = 'seller_id'"), "id", "order_id")
     sold = rows_of(lines.where("seller_id IS NOT NULL"), "seller_id", "order_id")
     assert set(indexed) == set(sold)
+
+
+def test_catching_up_copies_no_table_before_its_first_merge(spark, stocked, shop_dir, set_conf):
+    orders = stocked.raw(ORDERS.name)
+    set_conf(FOLDER_BYTES_SETTING, orders.version().size - 1)
+    catch_up(stocked, feed_frame(spark, shop.FEED), batches=1, marts=[DAILY_SALES])
+    assert orders.version(2).split and orders.version(2).added
+    assert_equals_full_build(stocked, shop_dir)
