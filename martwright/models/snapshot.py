@@ -11,7 +11,7 @@ from martwright.models.enriched import ORDER_ENRICHED, Extension, enrich_orders
 from martwright.models.further_sources import FURTHER_SOURCES
 from martwright.models.key_statistics import stored_hot_keys
 from martwright.models.staging import Staging, stage
-from martwright.operators.keyed import KeySet
+from martwright.operators.keyed import KeySet, KeySieve
 from martwright.operators.skew import HotKeySearch
 from martwright.schema import CORE_TABLES, RawTable
 from martwright.storage.table import Notes
@@ -53,7 +53,7 @@ class Snapshot:
     def sources(self) -> list[str]:
         return [name for name, s in FURTHER_SOURCES.items() if s.raw.name in self.versions]
 
-    def raw(self, table: RawTable, keys: KeySet | None = None) -> DataFrame:
+    def raw(self, table: RawTable, keys: KeySet | KeySieve | None = None) -> DataFrame:
         return self.warehouse.raw(table.name).read(self.versions[table.name], keys=keys)
 
     def staged(self, table: RawTable, keys: KeySet | None = None) -> DataFrame:

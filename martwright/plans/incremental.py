@@ -16,9 +16,9 @@ from martwright.models.enriched import COLUMNS, ORDER_ENRICHED, enrich_orders
 from martwright.models.layouts import with_layout_columns
 from martwright.models.marts import MARTS, Mart
 from martwright.models.snapshot import Snapshot
-from martwright.models.staging import Staging
+from martwright.models.staging import REFUSED, Staging, stage_leniently
 from martwright.operators.frames import stack
-from martwright.operators.keyed import KeySet
+from martwright.operators.keyed import KeySet, KeySieve
 from martwright.plans import mart_totals, order_index
 from martwright.plans.build import build_staging, built_tables, skipped_after_staging
 from martwright.plans.merge import merge_messages
@@ -74,10 +74,14 @@ def catch_up(
     """Work off a stored feed in the order of arrival, publishing before it and after each batch.
 
     The models are built from fixed versions of the raw tables, so the next batch is merged into
-    those meanwhile. The first merge buckets the tables that it rewrites, so none is copied before.
+    those meanwhile. A merge buckets the tables that it rewrites, so only those that the first
+    batch leaves alone are copied for that before the last.
     """
+    start = Snapshot.latest(warehouse)
     for number, batch in enumerate(arrival_batches(feed, batches)):
-        snapshot = _bucketed_snapshot(warehouse) if number else Snapshot.latest(warehouse)
+        now = Snapshot.latest(warehouse)
+        unmerged = [t for t in FEED_TABLES if now.versions[t.name] == start.versions[t.name]]
+        snapshot = _bucketed_snapshot(warehouse, unmerged) if number else now
         run_all(
             warehouse.spark,
             partial(_advance_to, snapshot, marts),
@@ -87,12 +91,20 @@ def catch_up(
 
 
 def staging_for(
-    snapshot: Snapshot, order_ids: KeySet, scratch: Scratch, also: Sequence[str] = ()
+    snapshot: Snapshot,
+    order_ids: KeySet,
+    scratch: Scratch,
+    also: Sequence[str] = (),
+    *,
+    exact_orders: bool = True,
 ) -> Staging:
     """The staging models, cut down to the rows and columns that enriching some orders needs.
 
-    Exactly these are converted, at any size, so a bad value elsewhere never fails the job and one
-    among them always does. `also` names further columns to keep.
+    They are only sifted, which takes no shuffle: the joins drop the few rows too many. The orders
+    are picked exactly, unless the caller filters them anyway and turns `exact_orders` off.
+
+    At any size, a bad value in another order's rows never fails the job, and one in the needed
+    rows always does. `also` names further columns to keep.
     """
     needed = {*COLUMNS, "payment_value", "payment_installments", "review_score", *also}
 
@@ -100,24 +112,37 @@ def staging_for(
         rows = snapshot.staged(table, keys)
         return scratch.materialize(rows.select([name for name in rows.columns if name in needed]))
 
+    def sift(table: RawTable, keys: KeySieve) -> DataFrame | None:
+        """None if a row does not convert: only the exact keys can tell whether it is needed."""
+        rows = scratch.materialize(stage_leniently(snapshot.raw(table, keys), table, needed))
+        converts = REFUSED not in rows.columns or rows.where(REFUSED).isEmpty()
+        return rows.drop(REFUSED) if converts else None
+
+    def of_orders(table: RawTable) -> DataFrame:
+        rows = None if exact_orders and table is ORDERS else sift(table, order_ids.sieve())
+        return extract(table, order_ids) if rows is None else rows
+
     def referred_to(table: RawTable) -> DataFrame:
-        return extract(table, KeySet(orders if table is CUSTOMERS else items, table.key, scratch))
+        referring = orders if table is CUSTOMERS else items
+        if (rows := sift(table, KeySieve.of(referring, table.key, scratch))) is not None:
+            return rows
+        return extract(table, KeySet(order_ids.select(referring), table.key, scratch))
 
     spark, facts = snapshot.warehouse.spark, (ORDERS, ITEMS, PAYMENTS, REVIEWS)
-    orders, items, payments, reviews = run_each(spark, partial(extract, keys=order_ids), facts)
+    orders, items, payments, reviews = run_each(spark, of_orders, facts)
     dimensions = run_each(spark, referred_to, (CUSTOMERS, PRODUCTS, SELLERS))
     return Staging(orders, items, payments, reviews, *dimensions, snapshot.staged(CATEGORIES))
 
 
-def _bucketed_snapshot(warehouse: Warehouse) -> Snapshot:
-    """The latest raw tables. Large ones that were loaded without buckets get them first."""
+def _bucketed_snapshot(warehouse: Warehouse, tables: Sequence[RawTable] = FEED_TABLES) -> Snapshot:
+    """The latest raw tables. Large ones of `tables` that have no buckets get them first."""
 
     def bucket(table: RawTable) -> None:
         # If another job publishes the table meanwhile, its version stands and is read as it is.
         with suppress(FileExistsError):
             warehouse.raw(table.name).bucket(table.bucket_column)
 
-    run_each(warehouse.spark, bucket, FEED_TABLES)
+    run_each(warehouse.spark, bucket, tables)
     return Snapshot.latest(warehouse)
 
 
@@ -131,7 +156,7 @@ def _advance_to(target: Snapshot, marts: Sequence[Mart]) -> None:
     totals = [partial(mart_totals.bring_in_step, warehouse, mart) for mart in marts]
     run_all(warehouse.spark, partial(order_index.bring_in_step, warehouse), *totals)
     if written:
-        with Scratch(warehouse.spark) as scratch:
+        with warehouse.scratch() as scratch:
             order_ids = _affected_orders(written, shown, target, scratch)
             _rebuild(target, KeySet(order_ids, ["order_id"], scratch).prepared(), marts, scratch)
     warehouse.repoint_shared_marts()

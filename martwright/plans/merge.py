@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import run_all, run_each
 from martwright.models.staging import stage
 from martwright.operators.frames import literal_rows, stack
-from martwright.operators.keyed import KeySet, key_columns, latest_per_key
+from martwright.operators.keyed import KeySet, KeySieve, key_columns, latest_per_key
 from martwright.schema import FEED_TABLES, RawTable
 from martwright.sources.feed import (
     FEED_QUARANTINE,
@@ -101,7 +101,8 @@ def merge_changes(stored: Table, table: RawTable, changes: DataFrame) -> None:
     )
     with Scratch(stored.spark) as scratch:
         if MESSAGE_ID in stored.version().schema.names:
-            applied = stored.read(hidden=True, keys=KeySet(changes, key, scratch))
+            # A stored row of another key has no rival, and is dropped with the stored winners.
+            applied = stored.read(hidden=True, keys=KeySieve.of(changes, key, scratch))
             applied = applied.select(*table.key, *version).where(f"{MESSAGE_ID} IS NOT NULL")
             rivals = stack([rivals, applied.withColumn("is_stored", F.lit(True))])
         winners = latest_per_key(rivals, key, [*version, "is_stored"]).where("NOT is_stored")
@@ -130,7 +131,7 @@ def merge_messages(
     warehouse: Warehouse, feed: DataFrame, tables: Sequence[RawTable] = FEED_TABLES
 ) -> None:
     """Check the messages of `feed` against `tables`, and merge them as one batch."""
-    with Scratch(warehouse.spark) as scratch:
+    with warehouse.scratch() as scratch:
         merge_batch(warehouse, check_batch(feed, scratch, tables))
 
 

@@ -1,23 +1,28 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.models.enriched import ORDER_ENRICHED
+from martwright.models.enriched import ORDER_ENRICHED, enrich_orders
 from martwright.models.layers import open_layers
 from martwright.models.layouts import BY_MONTH_AND_SELLER, in_date_range
 from martwright.models.marts import DAILY_SALES, MARTS, STATE_SALES
 from martwright.models.snapshot import Snapshot
 from martwright.models.staging import select_list
+from martwright.operators import keyed
+from martwright.operators.keyed import KeySet
+from martwright.operators.skew import JoinSide
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import backfill, read_backfilled
 from martwright.plans.build import build_models, built_tables
-from martwright.plans.incremental import apply_changes, catch_up, update
+from martwright.plans.incremental import apply_changes, catch_up, staging_for, update
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode, load_folder
 from martwright.plans.merge import merge_changes, merge_messages, read_merged
 from martwright.plans.order_index import ORDER_INDEX
 from martwright.schema import CORE_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
 from martwright.sources.export import adopt_export
 from martwright.sources.feed import FEED_QUARANTINE
+from martwright.storage.scratch import Scratch
 from martwright.storage.segment import Layout
 from martwright.storage.split import FOLDER_BYTES_SETTING
 from martwright.storage.table import Table
@@ -265,3 +270,44 @@ def test_catching_up_copies_no_table_before_its_first_merge(spark, stocked, shop
     catch_up(stocked, feed_frame(spark, shop.FEED), batches=1, marts=[DAILY_SALES])
     assert orders.version(2).split and orders.version(2).added
     assert_equals_full_build(stocked, shop_dir)
+
+
+def test_a_table_that_outgrew_its_folder_is_bucketed_by_its_next_merge(spark, stocked, set_conf):
+    orders = stocked.raw(ORDERS.name)
+    set_conf(FOLDER_BYTES_SETTING, orders.version().size)
+    feed = [
+        message(n, ORDERS.name, shop.order(f"o{n}", "c1", "2024-07-01"), f"2024-07-0{n} 12:00")
+        for n in (6, 7)
+    ]
+    catch_up(stocked, feed_frame(spark, feed), batches=2, marts=[])
+    assert not orders.version(2).split and orders.version(3).split
+    assert orders.version().number == 3 and orders.row_count() == 7
+
+
+def test_picking_many_orders_shuffles_no_other_table(spark, stocked, as_if_large, monkeypatch):
+    snapshot, shuffled, left_join = Snapshot.latest(stocked), [], JoinSide.left_join
+    wanted = "order_id IN ('o1', 'o4')"
+
+    def noting_join(side, *arguments):
+        shuffled.append(side.rows.drop("_key").columns)
+        return left_join(side, *arguments)
+
+    with monkeypatch.context() as watched:
+        watched.setattr(JoinSide, "left_join", noting_join)
+        order_ids = KeySet(snapshot.raw(ORDERS).where(wanted), ["order_id"], Scratch(spark))
+        staging = staging_for(snapshot, order_ids, Scratch(spark))
+    assert shuffled == [list(ORDERS.columns)]
+    assert_same_frames(enrich_orders(staging), snapshot.enrich_all().where(wanted))
+
+
+def test_rows_that_slip_through_a_sieve_change_and_fail_nothing(
+    spark, stocked, as_if_large, monkeypatch
+):
+    # All keys share one bit, so that every row passes.
+    monkeypatch.setattr(keyed, "_sieve_place", lambda key, _: (F.hash(*key) * 0, F.lit(1)))
+    expected = Snapshot.latest(stocked).enrich_all().where("order_id = 'o1'")
+    stocked.raw(REVIEWS.name).append(raw_frame(spark, REVIEWS, [shop.review("r", "o5", "five")]))
+    order_ids = KeySet(raw_frame(spark, ORDERS, [{"order_id": "o1"}]), ORDERS.key, Scratch(spark))
+    staging = staging_for(Snapshot.latest(stocked), order_ids, Scratch(spark))
+    assert staging.items.count() == len(shop.TABLES[ITEMS.name])
+    assert_same_frames(enrich_orders(staging), expected)

@@ -159,6 +159,25 @@ def test_an_upsert_buckets_a_grown_table_in_the_same_rewrite(spark, table, set_c
     assert rows_of(table.read(keys=KeySet(change, ["k"], Scratch(spark)))) == [(10, -10)]
 
 
+def test_a_single_bucket_is_rewritten_without_a_sort(spark, table, set_conf, monkeypatch):
+    set_conf(FOLDER_BYTES_SETTING, 40_000)
+    rows = spark.range(30_000).selectExpr("id AS k", "id AS v")
+    table.replace(rows)
+    table.bucket("k")
+    plans, arrange = [], Layout.arrange
+
+    def noting_arrange(*arguments):
+        plans.append(plan_of(arrange(*arguments)))
+        return arrange(*arguments)
+
+    monkeypatch.setattr(Layout, "arrange", noting_arrange)
+    change = rows.where("k = 10").withColumn("v", -F.col("v"))
+    table.upsert(change, ["k"])
+    assert "LeftAnti" in plans[-1] and ") Sort" not in plans[-1]
+    assert rows_of(table.read(keys=KeySet(change, ["k"], Scratch(spark)))) == [(10, -10)]
+    assert table.row_count() == 30_000
+
+
 def test_appends_by_day_are_rolled_up_and_old_days_stay_closed(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 2)
     table.replace(literal_rows(spark, [[None]], "micros bigint"))
@@ -188,6 +207,12 @@ def test_a_warehouse_writes_zstd_unless_the_session_names_a_codec(spark, tmp_pat
     assert rows_of(lines.read()) == [("a", 1), ("b", 2)]
 
 
+def test_a_warehouse_compresses_working_copies_like_its_tables(warehouse, frame):
+    with warehouse.scratch() as scratch:
+        [file] = scratch.materialize(frame(("a", 1))).inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(1, 7):
