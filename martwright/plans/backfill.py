@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.conversions import Kind, lenient
-from martwright.models.enriched import enrich_orders
+from martwright.models.enriched import enrich_columns
 from martwright.models.layouts import in_date_range, with_layout_columns
 from martwright.models.marts import DAILY_SALES
 from martwright.models.snapshot import Snapshot
@@ -15,7 +15,6 @@ from martwright.operators.keyed import KeySet
 from martwright.plans.incremental import staging_for
 from martwright.plans.mart_totals import IN_STEP_WITH
 from martwright.schema import ORDERS
-from martwright.storage.scratch import Scratch
 from martwright.storage.table import DELETED
 from martwright.storage.warehouse import Warehouse
 
@@ -40,10 +39,11 @@ def backfill(warehouse: Warehouse, first_date: date, last_date: date) -> None:
     withdrawn = in_range(mart.read()).select("order_date", F.lit(True).alias(DELETED))
     snapshot, bought = Snapshot.latest(warehouse), "order_purchase_timestamp"
     dated = snapshot.raw(ORDERS).withColumn(bought, lenient(bought, Kind.TIMESTAMP))
-    with Scratch(warehouse.spark) as scratch:
+    with warehouse.scratch() as scratch:
         order_ids = KeySet(in_range(dated), ["order_id"], scratch).prepared()
-        staging = staging_for(snapshot, order_ids, scratch)
-        enriched = enrich_orders(staging._replace(orders=in_range(staging.orders)))
+        staging = staging_for(snapshot, order_ids, scratch, exact_orders=False)
+        staging = staging._replace(orders=in_range(staging.orders))
+        enriched = enrich_columns(staging, DAILY_SALES.inputs, scratch)
         rebuilt = DAILY_SALES.build(enriched).withColumn(_BACKFILLED, F.lit(True))
         rows = with_layout_columns(stack([rebuilt, withdrawn]), mart.version().layout)
         mart.upsert(rows, DAILY_SALES.keys, notes={IN_STEP_WITH: None})

@@ -13,10 +13,10 @@ from martwright.models.layers import Layers
 from martwright.models.layouts import BY_MONTH_AND_SELLER, in_date_range, publish
 from martwright.models.marts import DAILY_SALES, SELLER_PERFORMANCE, STATE_SALES
 from martwright.models.order_systems import stage_wholesale_items
-from martwright.operators.frames import literal_rows
+from martwright.operators.frames import SMALL_BYTES_SETTING, literal_rows
 from martwright.plain_sql import plain_sql
 from tests import shop
-from tests.support import assert_matches_sql, plan_of, rows_of, write_export
+from tests.support import assert_matches_sql, assert_same_frames, plan_of, rows_of, write_export
 
 
 @pytest.fixture
@@ -112,3 +112,30 @@ def test_wholesale_amounts_go_to_the_nearest_cent_first(spark):
         ("2", None, None),
         ("3", 2, None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("mart", "unread"),
+    [
+        (DAILY_SALES, {"customer_id", "product_id", "seller_id"}),
+        (STATE_SALES, {"product_id", "seller_id"}),
+        (SELLER_PERFORMANCE, {"customer_id", "product_id"}),
+    ],
+)
+def test_unread_lookups_multiply_lines_without_shuffling_them(
+    spark, tmp_path, set_conf, mart, unread
+):
+    set_conf(SMALL_BYTES_SETTING, 20_000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    ids = ["c1", "p1", "s1", "s1", None, None, *map(str, range(20_000))]
+    further = {
+        "raw_customers": [shop.customer(key, "DD") for key in ids],
+        "raw_products": [shop.product(key, "brinquedo") for key in ids],
+        "raw_sellers": [shop.seller(key, "DD") for key in ids],
+    }
+    tables = {name: rows + further.get(name, []) for name, rows in shop.TABLES.items()}
+    layers = Layers(spark, write_export(tmp_path, **tables))
+    rows = layers.mart(mart)
+    assert unread.isdisjoint(re.findall(r"hashpartitioning\((\w+)#", plan_of(rows)))
+    assert_same_frames(rows, mart.build(layers.enriched()))
+    assert_matches_sql(rows, plain_sql(mart.name), layers.data_dir)
