@@ -1,7 +1,7 @@
 """The raw tables at fixed versions. The enriched table notes those from which it was built."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -13,7 +13,8 @@ from martwright.models.key_statistics import stored_hot_keys
 from martwright.models.staging import Staging, stage
 from martwright.operators.keyed import KeySet, KeySieve
 from martwright.operators.skew import HotKeySearch
-from martwright.schema import CORE_TABLES, RawTable
+from martwright.schema import CORE_TABLES, ITEMS, ORDERS, RawTable
+from martwright.session import with_small_tasks
 from martwright.storage.table import Notes
 from martwright.storage.warehouse import Warehouse
 
@@ -53,6 +54,17 @@ class Snapshot:
     def sources(self) -> list[str]:
         return [name for name, s in FURTHER_SOURCES.items() if s.raw.name in self.versions]
 
+    @property
+    def order_bytes(self) -> int:
+        """The stored size of the orders and their lines, and so about that of the enriched rows."""
+        names = (ORDERS.name, ITEMS.name)
+        return sum(self.warehouse.raw(name).version(self.versions[name]).size for name in names)
+
+    def in_small_tasks(self) -> Self:
+        """The same tables for a job that joins all orders, which would otherwise spill."""
+        session = with_small_tasks(self.warehouse.spark, self.order_bytes)
+        return replace(self, warehouse=Warehouse(session, self.warehouse.base))
+
     def raw(self, table: RawTable, keys: KeySet | KeySieve | None = None) -> DataFrame:
         return self.warehouse.raw(table.name).read(self.versions[table.name], keys=keys)
 

@@ -165,10 +165,9 @@ def _advance_to(target: Snapshot, marts: Sequence[Mart]) -> None:
 def _build_in_buckets(target: Snapshot) -> None:
     """Enrich all orders, straight into as many buckets as the orders and their lines would fill."""
     warehouse = target.warehouse
-    enriched = warehouse.intermediate(ORDER_ENRICHED)
-    size = sum(warehouse.raw(t.name).version(target.versions[t.name]).size for t in (ORDERS, ITEMS))
+    enriched, size = warehouse.intermediate(ORDER_ENRICHED), target.order_bytes
     layout, split = enriched.version().layout, bucketing(warehouse.spark, "order_id", size, None)
-    rows = with_layout_columns(target.enrich_all(), layout)
+    rows = with_layout_columns(target.in_small_tasks().enrich_all(), layout)
     enriched.replace(rows, layout=layout, split=split, notes=target.notes)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.models.enriched import ORDER_ENRICHED
 from martwright.models.layouts import publish, with_layout_columns
 from martwright.models.marts import Mart
-from martwright.models.measures import Aggregate, Measure, aggregates
+from martwright.models.measures import TOTAL_ORDERS, Aggregate, Measure, aggregates
 from martwright.operators.frames import stack
 from martwright.operators.keyed import KeySet
 from martwright.storage.scratch import Scratch
@@ -29,7 +29,7 @@ def bring_in_step(warehouse: Warehouse, mart: Mart) -> None:
     enriched, table = warehouse.intermediate(ORDER_ENRICHED), warehouse.mart(mart.name)
     version = enriched.version().number
     if table.note(IN_STEP_WITH) != version:
-        rows = _finished(mart, _totals(mart, enriched.read(version)))
+        rows = _finished(mart, _totals(mart, enriched.in_small_tasks().read(version)))
         publish(table, rows, table.version().layout, {IN_STEP_WITH: version})
 
 
@@ -65,8 +65,18 @@ def _additive(mart: Mart) -> list[Measure]:
 
 
 def _totals(mart: Mart, enriched: DataFrame, *further_keys: str) -> DataFrame:
-    groups = mart.lines(enriched).groupBy(*mart.keys, *further_keys)
-    return groups.agg(*aggregates(*_additive(mart)))
+    """The additive parts per key, of `enriched` rows that come straight from files.
+
+    Orders are counted in a scan of their own. In one aggregate with the sums, each order would
+    carry all of these through the shuffle.
+    """
+    keys, parts = [*mart.keys, *further_keys], _additive(mart)
+    groups = mart.lines(enriched).groupBy(*keys)
+    sums = groups.agg(*aggregates(*(part for part in parts if part != TOTAL_ORDERS)))
+    if TOTAL_ORDERS not in parts:
+        return sums
+    both = stack([sums, groups.agg(TOTAL_ORDERS.column())])
+    return both.groupBy(*keys).agg(*(F.max(part.name).alias(part.name) for part in parts))
 
 
 def _finished(mart: Mart, totals: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def bring_in_step(warehouse: Warehouse) -> None:
     if index.note(IN_STEP_WITH) == shown.number:
         index.bucket("id")
     else:
-        rows, notes = _mentions(enriched.read(shown.number)), {IN_STEP_WITH: shown.number}
+        rows = _mentions(enriched.in_small_tasks().read(shown.number))
+        notes = {IN_STEP_WITH: shown.number}
         index.replace(rows, split=bucketing(warehouse.spark, "id", shown.size, None), notes=notes)
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import shutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -101,6 +102,20 @@ def writes_to(monkeypatch: pytest.MonkeyPatch) -> Callable[[Table], list[int]]:
     return lambda table: [count for folder, count in writes if f"/{table.name}/" in folder]
 
 
+@pytest.fixture
+def tasks_of_writes(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], list[tuple[int, int]]]:
+    """Gives, for each write to a named table, its tasks and those of its widest shuffle."""
+    writes, write = [], Segment.write
+
+    def noting_write(rows, folder, *others):
+        widths = re.findall(r"hashpartitioning\(.*, (\d+)\), ", plan_of(rows))
+        writes.append((folder, rows.rdd.getNumPartitions(), max(map(int, widths), default=0)))
+        return write(rows, folder, *others)
+
+    monkeypatch.setattr(Segment, "write", noting_write)
+    return lambda name: [(tasks, width) for folder, tasks, width in writes if f"/{name}/" in folder]
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "shop"))

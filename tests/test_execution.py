@@ -8,11 +8,14 @@ import pytest
 
 from martwright.cli import jobs_of
 from martwright.concurrency import results_in_order, run_each
-from martwright.models.marts import SELLER_PERFORMANCE
+from martwright.models.layers import Layers
+from martwright.models.marts import SELLER_PERFORMANCE, STATE_SALES
 from martwright.plain_sql import plain_sql
+from martwright.plans import mart_totals
 from martwright.plans.build import build_models
 from martwright.reports import assortment
 from martwright.reports import queries as reports
+from martwright.session import with_small_tasks
 from martwright.storage.scratch import shared_folder
 from tests.support import assert_matches_sql, plan_of
 
@@ -47,6 +50,26 @@ def test_the_drilldown_sorts_in_more_tasks_as_its_input_grows(spark, shop_dir, m
     )
 
 
+def test_small_tasks_follow_the_input_and_leave_the_callers_settings_alone(spark, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "4k")
+    set_conf("spark.sql.parquet.compression.codec", "gzip")
+    settings = spark.conf.getAll
+    assert with_small_tasks(spark, 1024) is spark
+    for size, partitions in [(2048, "8"), (102_400, "100"), (1_024_000, "1000")]:
+        assert with_small_tasks(spark, size).conf.getAll == settings | {
+            "spark.sql.files.maxPartitionBytes": "1024",
+            "spark.sql.shuffle.partitions": partitions,
+        }
+    assert spark.conf.getAll == settings
+
+
+def test_orders_are_counted_without_carrying_sums_through_the_shuffle(spark, shop_dir):
+    enriched = Layers(spark, shop_dir).joined_once().enriched()
+    plan = re.sub(r"#\d+", "", plan_of(mart_totals._totals(STATE_SALES, enriched)))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*order_id.*)\]", plan)
+    assert shuffled == ["customer_state, order_id"]
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):

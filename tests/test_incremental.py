@@ -255,6 +255,20 @@ def test_a_first_update_writes_the_enriched_table_once(stocked, shop_dir, set_co
     assert_matches_sql(enriched.read(), plain_sql(ORDER_ENRICHED), shop_dir)
 
 
+def test_a_first_update_has_more_tasks_for_more_orders(
+    stocked, shop_dir, set_conf, tasks_of_writes
+):
+    size = sum(stocked.raw(table.name).version().size for table in (ORDERS, ITEMS))
+    set_conf("spark.sql.files.maxPartitionBytes", size // 5)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    update(stocked, [STATE_SALES])
+    [(_, joining)], [(indexing, _)] = map(tasks_of_writes, (ORDER_ENRICHED, ORDER_INDEX))
+    enriched = stocked.intermediate(ORDER_ENRICHED).read()
+    assert joining >= 20 and indexing >= 3 * enriched.rdd.getNumPartitions()
+    assert_matches_sql(enriched, plain_sql(ORDER_ENRICHED), shop_dir)
+    assert_matches_sql(stocked.mart(STATE_SALES.name).read(), plain_sql(STATE_SALES.name), shop_dir)
+
+
 def test_orders_are_indexed_without_a_shuffle(stocked, at_any_size, writes_to):
     update(stocked, marts=[])
     index, lines = stocked.intermediate(ORDER_INDEX), stocked.intermediate(ORDER_ENRICHED).read()

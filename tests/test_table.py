@@ -159,6 +159,23 @@ def test_an_upsert_buckets_a_grown_table_in_the_same_rewrite(spark, table, set_c
     assert rows_of(table.read(keys=KeySet(change, ["k"], Scratch(spark)))) == [(10, -10)]
 
 
+@pytest.mark.parametrize("by_upsert", [True, False])
+def test_a_table_is_sorted_into_buckets_in_tasks_smaller_than_a_file_split(
+    spark, table, set_conf, tasks_of_writes, by_upsert
+):
+    rows = spark.range(30_000).selectExpr("id AS k", "id AS v")
+    table.replace(rows)
+    set_conf(FOLDER_BYTES_SETTING, table.version().size // 2)
+    set_conf("spark.sql.files.maxPartitionBytes", table.version().size // 10)
+    if by_upsert:
+        table.upsert(rows.where("k = 10"), ["k"])
+    else:
+        table.bucket("k")
+    tasks, _ = tasks_of_writes(table.name)[-1]
+    assert tasks >= 40 and table.version().split
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_single_bucket_is_rewritten_without_a_sort(spark, table, set_conf, monkeypatch):
     set_conf(FOLDER_BYTES_SETTING, 40_000)
     rows = spark.range(30_000).selectExpr("id AS k", "id AS v")
