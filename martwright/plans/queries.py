@@ -17,6 +17,7 @@ from martwright.plans.incremental import apply_changes, catch_up, update
 from martwright.plans.merge import merge_feed, merge_messages, read_merged
 from martwright.reports.trends import restatements
 from martwright.schema import CORE_TABLES, FEED_TABLES, ITEMS, ORDERS, RAW_TABLES
+from martwright.session import with_small_tasks
 from martwright.sources.export import adopt_export, read_feed, read_raw, scratch_warehouse
 from martwright.sources.feed import arrival_batches, messages_for
 from martwright.storage.scratch import Scratch
@@ -100,9 +101,10 @@ def backfill_daily_sales(
     """The export's daily mart, with one range of dates rebuilt after the feed was merged."""
     warehouse = scratch_warehouse(spark, data_dir, CORE_TABLES)
     mart = warehouse.mart(DAILY_SALES.name)
+    exported = Layers(with_small_tasks(spark, Snapshot.latest(warehouse).order_bytes), data_dir)
     run_all(
         spark,
-        lambda: mart.replace(Layers(spark, data_dir).mart(DAILY_SALES)),
+        lambda: mart.replace(exported.mart(DAILY_SALES)),
         lambda: merge_messages(warehouse, read_feed(spark, data_dir)),
     )
     backfill(warehouse, first_date, last_date)

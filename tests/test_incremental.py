@@ -19,6 +19,7 @@ from martwright.plans.incremental import apply_changes, catch_up, staging_for, u
 from martwright.plans.ingest import LoadMode, LoadOptions, WriteMode, load_folder
 from martwright.plans.merge import merge_changes, merge_messages, read_merged
 from martwright.plans.order_index import ORDER_INDEX
+from martwright.plans.queries import backfill_daily_sales
 from martwright.schema import CORE_TABLES, CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, REVIEWS, SELLERS
 from martwright.sources.export import adopt_export
 from martwright.sources.feed import FEED_QUARANTINE
@@ -154,6 +155,17 @@ def test_repeating_a_backfill_changes_nothing(spark, stocked):
         backfill(stocked, date(2024, 1, 2), date(2024, 1, 1))
 
 
+def test_the_build_before_a_backfill_has_more_tasks_for_more_orders(
+    spark, stocked, shop_dir, set_conf, tasks_of_writes
+):
+    size = sum(stocked.raw(table.name).version().size for table in (ORDERS, ITEMS))
+    set_conf("spark.sql.files.maxPartitionBytes", size // 5)
+    rows = backfill_daily_sales(spark, shop_dir)
+    _, joining = tasks_of_writes(DAILY_SALES.name)[0]
+    assert joining >= 20
+    assert_matches_sql(rows, plain_sql("backfilled_daily_sales"), shop_dir)
+
+
 def test_a_bad_value_no_longer_fails_jobs_once_it_is_corrected(spark, stocked):
     update(stocked, [DAILY_SALES])
     stocked.raw(ORDERS.name).append(raw_frame(spark, ORDERS, [shop.order("o6", "c1", "yesterday")]))
